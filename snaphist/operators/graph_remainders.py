@@ -1,0 +1,58 @@
+"""Finishes a graph search inside one task, once Spark has shrunk it to a checked, small size.
+
+This module is sent to the executors by value, so it must import nothing else from the package.
+"""
+
+import sys
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From edges (a, b) to (node, component), where a component is named by one of its nodes."""
+    neighbours = _neighbours(_rows(batches))
+    component = {}
+    for node in sorted(neighbours):
+        if node not in component:
+            component.update(dict.fromkeys(_distances(neighbours, {node}), node))
+    yield _batch(component, pa.schema({"node": pa.int64(), "component": pa.int64()}))
+
+
+def count_hops(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (member, link, is_start) to (member, hops) for the members that a start link leads to."""
+    rows = list(_rows(batches))
+    neighbours = _neighbours((member, link) for member, link, _ in rows)
+    steps = _distances(neighbours, {link for _, link, is_start in rows if is_start})
+    hops = {node: step // 2 for node, step in steps.items() if step % 2 == 1}
+    yield _batch(hops, pa.schema({"member": pa.int64(), "hops": pa.int32()}))
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*batch.to_pydict().values())
+
+
+def _neighbours(edges: Iterable[tuple]) -> dict[Hashable, list]:
+    neighbours = defaultdict(list)
+    for a, b in edges:
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    return neighbours
+
+
+def _distances(neighbours: dict[Hashable, list], frontier: set) -> dict[Hashable, int]:
+    distances, distance = {}, 0
+    while frontier:
+        distances.update(dict.fromkeys(frontier, distance))
+        frontier = {other for node in frontier for other in neighbours[node] if other not in distances}
+        distance += 1
+    return distances
+
+
+def _batch(values: dict, schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([list(values), list(values.values())], schema=schema)

@@ -1,0 +1,117 @@
+"""The monthly merge for a history that is kept in a SQL database.
+
+Spark reads the open versions and works out the changes; only those are sent back. Tasks write to
+staging tables only, and one transaction then moves the period into the history, so neither a failed
+nor a repeated task can leave it half loaded.
+"""
+
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from snaphist.functions.columns import canonical_values, pick
+from snaphist.functions.periods import period_bounds
+from snaphist.operators import versions
+from snaphist.operators.encoding import conform_snapshot
+from snaphist.operators.lookups import Lookups
+from snaphist.plans.discovery import Delivery
+from snaphist.session import concurrently, small_frame
+from snaphist.sources.database import Database
+from snaphist.sources.inputs import HISTORY, Inputs
+from snaphist.spec import FIRST_START, OPEN_END, SnapshotSpec
+from snaphist.storage.scratch import materialize
+
+
+@dataclass(frozen=True)
+class DatabaseHistory:
+    """A history table, and the three tables of the same columns that hold its latest merge.
+
+    Lookups are read from tables that have the names given in `spec`.
+    """
+
+    database: Database
+    spec: SnapshotSpec
+    table: str = HISTORY
+    new_table: str = "staged_new_keys"
+    changed_table: str = "staged_versions"
+    closed_table: str = "closed_versions"
+
+    def create(self, inputs: Inputs) -> None:
+        """Set the tables up in an empty database, with the history and the lookups of `inputs`."""
+        empty = small_frame(inputs.spark, [], self.spec.history_schema)
+        for name in (self.new_table, self.changed_table, self.closed_table):
+            self.database.append_rows(empty, name)
+        for name in self.spec.lookups:
+            self.database.append_rows(inputs.read(name), name)
+        self.database.append_rows(inputs.read(HISTORY), self.table)
+        key = self.database.column(self.spec.key)
+        self.database.execute(
+            [f"CREATE INDEX {name}_key ON {name} ({key})" for name in (self.table, self.changed_table)]
+        )
+
+    def read(self, table: str | None = None) -> DataFrame:
+        rows = self.database.read(table or self.table, split_on=self.spec.key)
+        return canonical_values(rows, self.spec.history_schema)
+
+    def lookups(self) -> Lookups:
+        return Lookups({name: self.database.read_lookup(name) for name in self.spec.lookups})
+
+    def last_period(self) -> int | None:
+        """The latest period that added a version."""
+        return self._highest(self.spec.load_period) or None
+
+    def merge(self, delivery: Delivery) -> dict[int, int]:
+        """Apply a delivery's periods, oldest first, each whole or not at all. Returns their load ids.
+
+        Raises DatabaseWriteError if a write fails; the periods before it stay.
+        """
+        spec, stage_rows = self.spec, self.database.stage_rows
+        last_id = self._highest(spec.load_id)
+        load_ids = {period: last_id + number for number, period in enumerate(delivery.periods, start=1)}
+        if not load_ids:
+            staging = (self.new_table, self.changed_table, self.closed_table)
+            self.database.execute([f"TRUNCATE TABLE {name}" for name in staging])
+            return load_ids
+        snapshots = conform_snapshot(delivery.rows, spec, self.lookups(), delivery.order)
+        changes = versions.diff_snapshot(snapshots, self.read(), spec, versions.load_id_by_period(load_ids))
+        changes = materialize(changes, "changes")
+        counts = {row.period: row[1:3] for row in versions.count_changes(changes, spec).collect()}
+        for period in delivery.periods:
+            of_period = changes.where(F.col(spec.load_period) == period)
+            n_new, n_changed = counts.get(period, (0, 0))
+            concurrently(
+                changes.sparkSession,
+                partial(stage_rows, versions.new_keys(of_period, spec), self.new_table, n_new),
+                partial(stage_rows, versions.changed_rows(of_period, spec), self.changed_table, n_changed),
+            )
+            self.database.execute(self._statements(period))
+        return load_ids
+
+    def touched_rows(self, load_id: int | None) -> DataFrame:
+        """The rows that the latest merge, which had `load_id`, `inserted`, `reopened` or `closed`."""
+        spec = self.spec
+        added = self.read().where(F.col(spec.load_id) == load_id)
+        effect = F.when(F.col(spec.valid_from) == FIRST_START, "inserted").otherwise("reopened")
+        closed = self.read(self.closed_table).withColumn("effect", F.lit("closed"))
+        return pick(added.withColumn("effect", effect).unionByName(closed), ["effect", *spec.history_columns])
+
+    def _highest(self, column: str) -> int:
+        return self.database.select_value(f"SELECT MAX({self.database.column(column)}) FROM {self.table}")
+
+    def _statements(self, period: int) -> list[str]:
+        """Note the rows to close, close them, and add the staged versions by column name."""
+        key, valid_to = self.database.column(self.spec.key), self.database.column(self.spec.valid_to)
+        names = ", ".join(map(self.database.column, self.spec.history_columns))
+        replaced = f"{valid_to} = '{OPEN_END}' AND {key} IN (SELECT {key} FROM {self.changed_table})"
+        last_day = period_bounds(period)[0] - timedelta(days=1)
+        return [
+            f"DELETE FROM {self.closed_table}",
+            f"INSERT INTO {self.closed_table} ({names}) SELECT {names} FROM {self.table} WHERE {replaced}",
+            f"UPDATE {self.closed_table} SET {valid_to} = '{last_day}'",
+            f"UPDATE {self.table} SET {valid_to} = '{last_day}' WHERE {replaced}",
+            f"INSERT INTO {self.table} ({names}) SELECT {names} FROM {self.changed_table}",
+            f"INSERT INTO {self.table} ({names}) SELECT {names} FROM {self.new_table}",
+        ]
