@@ -22,6 +22,10 @@ _FORM_ENDINGS = (
 # An address and date of incorporation under which more names are filed belong to an agent, not a company.
 _MOST_NAMES_AT_A_SEAT = 2
 
+# Ids that end in six zeros stand in for many companies: the placeholder, and ids that a spreadsheet
+# has shortened to something like 3.07E+10.
+_STAND_IN_MULTIPLE = 1_000_000
+
 _ADDRESS = ("nb_localidad_dom_fiscal", "nb_calle_dom_fiscal", "nu_calle_dom_fiscal")
 _SEAT = ("fh_contrato_social", *_ADDRESS)
 _RECORD = ("nu_cuit", "nb_razon_social", *_SEAT)
@@ -138,7 +142,7 @@ def _distinct_records(cleaned: DataFrame, history: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.max(REGISTRY.load_period).alias("last_period"))
     )
     key = F.col("nu_cuit")
-    is_real = valid_tax_id(key.cast("string"), TAX_ID_PATTERN, strict=True) & (key != PLACEHOLDER_ID)
+    is_real = valid_tax_id(key.cast("string"), TAX_ID_PATTERN, strict=True) & (key % _STAND_IN_MULTIPLE != 0)
     identified = records.where(is_real | F.expr("nb_razon_social != '' AND fh_contrato_social IS NOT NULL"))
     return identified.withColumns(
         {

@@ -1,7 +1,7 @@
 """Helpers for rows that have many columns."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,16 @@ def evaluated_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often `body` looks at it.
+
+    Spark leaves a projection that has a lambda out of whole-stage code generation and compiles it
+    into many small methods. For a very wide projection that is a gain: as part of a whole stage it
+    becomes one method too large for the JVM to compile, which runs at little over half the speed.
+    """
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
 def differences(old: str, new: str, names: Iterable[str]) -> Column:
     """Compare two struct columns: an array with one element per name, null where they agree.
 

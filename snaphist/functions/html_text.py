@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snaphist.functions.columns import literal_map
 
-_VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
+_VALUE = r"""(?>"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
 _ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
 _ATTRIBUTES = rf"(?:[\s/]++|{_ATTRIBUTE})*+"
 _NAME_END = r"(?=[\s/>])"

@@ -7,6 +7,7 @@ the wrong type is then null and spoils nothing beside it.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from snaphist.functions.columns import let
 from snaphist.functions.numbers import coerce_number
 
 _STANDARD_QUOTES = {"allowSingleQuotes": "false"}
@@ -21,7 +22,7 @@ def parse_object(text: Column, schema: str) -> Column:
     """
     pair = F.concat(F.lit("["), text, F.lit(",{}]"))
     parsed = F.try_parse_json(pair).try_cast(f"array<{schema}>")
-    usual = F.get(F.get(F.filter(F.array(parsed), lambda values: F.size(values) == 2), 0), 0)
+    usual = let(parsed, lambda values: F.when(F.size(values) == 2, values[0]))
     complete = F.size(F.from_json(pair, "array<string>", _STANDARD_QUOTES)) == 2
     lenient = F.when(complete, F.from_json(text, schema, _STANDARD_QUOTES))
     bare = F.btrim(text, F.lit(" \t\r\n"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"\A[0-9]{1,18}+\z"
+_DIGITS = r"\A[0-9]+\z"
 
 _SIGN = r"\A *+[+-]?+(?=\.?[0-9])"
 _EXPONENT = r"(?:[eE][+-]?+[0-9]++)?+ *+\z"

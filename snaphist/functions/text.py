@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Printable ASCII and Latin letters: text in which the only white space is the plain space.
-_PLAIN_TEXT = r"\A[ -~¡-ſ]*+\z"
+_PLAIN_TEXT = r"\A[ -~¡-ſ]*\z"
 
 _ACCENTED = "".join(
     letter for letter in map(chr, range(0xC0, 0x180)) if unicodedata.normalize("NFD", letter)[0].isascii()

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaphist.functions.columns import let
 from snaphist.functions.text import fold_text
 from snaphist.models.decision_list import DecisionList
 from snaphist.operators.versions import is_open
@@ -30,7 +31,7 @@ def predict_legal_form(history: DataFrame, test_from: date = TEST_FROM) -> DataF
         ]
         return F.array(_clue("first", F.get(words, 0)), *endings)
 
-    clues = F.flatten(F.transform(F.array(F.split(fold_text(F.col(name)), " ")), word_clues))
+    clues = let(F.split(fold_text(F.col(name)), " "), word_clues)
     return _predict(current.distinct(), [name], clues, label, test_from)
 
 

@@ -1,12 +1,13 @@
 """From delivered text to typed, comparable values, and the verdict on each row."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaphist.functions.columns import evaluated_once, let
 from snaphist.functions.dates import null_future_date, parse_date_prefix
 from snaphist.functions.numbers import coerce_number, valid_tax_id
 from snaphist.functions.text import normalize_text, null_if_longer
@@ -35,8 +36,8 @@ def clean_snapshot(
     that cleaning can't make null then stays as it came, which saves most of the work.
     """
     carried = [name for name in raw.columns if name not in spec.raw_columns]
-    parsed, limited = _cleaning_steps(spec, rules, normalize)
-    return raw.select(*carried, *parsed).select(*carried, *limited)
+    decisive, verdict, cleaned = _cleaning_steps(spec, rules, normalize)
+    return raw.withColumns(decisive).withColumn(IS_VALID, verdict).select(*carried, *cleaned)
 
 
 def filter_valid(cleaned: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def rejected_rows(raw: DataFrame, spec: SnapshotSpec, rules: Rules = INCREMENTAL
     """The raw rows that a load drops, with `malformed_key` and a `missing_<column>` per required field."""
     reasons = {f"missing_{field.raw}": ~has_value(field, rules) for field in spec.fields if field.required}
     malformed = _key_flag(spec).eqNullSafe(False)
-    return raw.where(~is_valid(spec, rules)).withColumns({**reasons, "malformed_key": malformed})
+    rejected = raw.withColumn(IS_VALID, evaluated_once(is_valid(spec, rules))).where(~F.col(IS_VALID))
+    return rejected.drop(IS_VALID).withColumns({**reasons, "malformed_key": malformed})
 
 
 # Expressions are immutable and take many calls into the JVM to build, so they are built once.
@@ -62,10 +64,7 @@ def rejected_rows(raw: DataFrame, spec: SnapshotSpec, rules: Rules = INCREMENTAL
 @cache
 def is_valid(spec: SnapshotSpec, rules: Rules = INCREMENTAL) -> Column:
     """Whether a load accepts a raw row."""
-    checks = [has_value(field, rules) for field in spec.fields if field.required]
-    if rules.reject_malformed_keys:
-        checks.append(_key_flag(spec).eqNullSafe(True))
-    return reduce(and_, checks)
+    return _verdict(spec, rules, lambda field: has_value(field, rules), _key_flag(spec))
 
 
 @cache
@@ -77,35 +76,52 @@ def has_value(field: Field, rules: Rules = INCREMENTAL) -> Column:
 @cache
 def clean_value(field: Field, rules: Rules = INCREMENTAL) -> Column:
     """One cleaned field of a raw row."""
-    return _within_limits(_parsed(field), field, rules)
+    text = F.col(field.raw)
+    if field.kind is Kind.NUMBER:
+        return coerce_number(text)
+    if field.kind is Kind.DATE:
+        return _not_in_future(parse_date_prefix(text), rules)
+    if field.kind is Kind.SHORT_TEXT and rules.short_text_limit is not None:
+        return let(normalize_text(text), lambda tidy: null_if_longer(tidy, rules.short_text_limit))
+    return normalize_text(text)
 
 
 @cache
 def _cleaning_steps(
     spec: SnapshotSpec, rules: Rules, normalize: bool
-) -> tuple[Sequence[Column], Sequence[Column]]:
-    """Two projections: a limit looks at its value twice, which must not mean parsing it twice."""
-    parsed, limited = [], []
-    for field in spec.fields_in_file_order:
-        as_it_came = field.kind in LOSSLESS_KINDS and not normalize
-        parsed.append((F.col(field.raw) if as_it_came else _parsed(field)).alias(field.cleaned))
-        limited.append(_within_limits(F.col(field.cleaned), field, rules).alias(field.cleaned))
-    parsed += [_key_flag(spec).alias(spec.key_flag), is_valid(spec, rules).alias(IS_VALID)]
-    return parsed, [limited[0], F.col(spec.key_flag), *limited[1:], F.col(IS_VALID)]
-
+) -> tuple[dict[str, Column], Column, list[Column]]:
+    """First the values that the verdict rests on, then the verdict, then all cleaned columns.
 
-@cache
-def _parsed(field: Field) -> Column:
-    parsers = {Kind.NUMBER: coerce_number, Kind.DATE: parse_date_prefix}
-    return parsers.get(field.kind, normalize_text)(F.col(field.raw))
+    A filter on the verdict thus parses nothing twice, and spares rejected rows the last step.
+    """
+    decisive, values = {spec.key_flag: _key_flag(spec)}, {}
+    for field in spec.fields_in_file_order:
+        if field.kind is Kind.DATE:
+            decisive[field.cleaned] = parse_date_prefix(F.col(field.raw))
+            values[field] = _not_in_future(F.col(field.cleaned), rules)
+        elif field.required and field.kind not in LOSSLESS_KINDS:
+            decisive[field.cleaned] = clean_value(field, rules)
+            values[field] = F.col(field.cleaned)
+        elif field.kind in LOSSLESS_KINDS:
+            values[field] = F.col(field.raw)
+        else:
+            values[field] = clean_value(field, rules)
+    verdict = _verdict(spec, rules, lambda field: values[field].isNotNull(), F.col(spec.key_flag))
+    if normalize:
+        values |= {field: clean_value(field, rules) for field in values if field.kind in LOSSLESS_KINDS}
+    key, *others = (value.alias(field.cleaned) for field, value in values.items())
+    return decisive, evaluated_once(verdict), [key, F.col(spec.key_flag), *others, F.col(IS_VALID)]
+
+
+def _verdict(spec: SnapshotSpec, rules: Rules, has: Callable[[Field], Column], well_formed: Column) -> Column:
+    checks = [has(field) for field in spec.fields if field.required]
+    if rules.reject_malformed_keys:
+        checks.append(well_formed.eqNullSafe(True))
+    return reduce(and_, checks)
 
 
-def _within_limits(value: Column, field: Field, rules: Rules) -> Column:
-    if field.kind is Kind.DATE:
-        return null_future_date(value, F.col("period"), rules.allow_month_end)
-    if field.kind is Kind.SHORT_TEXT and rules.short_text_limit is not None:
-        return null_if_longer(value, rules.short_text_limit)
-    return value
+def _not_in_future(day: Column, rules: Rules) -> Column:
+    return null_future_date(day, F.col("period"), rules.allow_month_end)
 
 
 def _key_flag(spec: SnapshotSpec) -> Column:

@@ -35,11 +35,15 @@ def valid_records(
 
 
 def conform_snapshot(
-    cleaned: DataFrame, spec: SnapshotSpec, lookups: Lookups, order: Sequence[str]
+    cleaned: DataFrame, spec: SnapshotSpec, lookups: Lookups, order: Sequence[str], one_period: bool = False
 ) -> DataFrame:
-    """One record per period and key: of its valid rows, the greatest by the `order` columns."""
+    """One record per period and key: of its valid rows, the greatest by the `order` columns.
+
+    If the rows are known to be of `one_period`, they are shuffled by the key alone, and a diff that
+    follows needs no shuffle of its own for them.
+    """
     records = valid_records(cleaned, spec, lookups, keep=["period", *order])
-    return latest_per_key(records, [spec.key, "period"], order).drop(*order)
+    return latest_per_key(records, [spec.key] if one_period else [spec.key, "period"], order).drop(*order)
 
 
 def unknown_label_cells(

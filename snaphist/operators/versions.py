@@ -8,13 +8,14 @@ The rules:
 - Nothing is deleted. A key that a snapshot lacks simply stays open.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from snaphist.functions.columns import literal_map, pick, struct_of
+from snaphist.functions.columns import literal_map, pick, quoted, struct_of
 from snaphist.functions.periods import period_start
 from snaphist.operators.partitioning import attach
 from snaphist.spec import FIRST_START, OPEN_END, SnapshotSpec
@@ -86,7 +87,7 @@ def match_current(snapshots: DataFrame, history: DataFrame, spec: SnapshotSpec)
         spec.key,
         "period",
         "incoming",
-        F.expr("if(previous IS NULL, coalesce(n_open, 0), 1) AS n_open"),
+        F.expr("coalesce(n_open, 0) AS n_open"),
         F.expr("coalesce(previous, lowest) AS lowest"),
         F.expr("coalesce(previous, highest) AS highest"),
     )
@@ -97,12 +98,14 @@ def diff_snapshot(snapshots: DataFrame, history: DataFrame, spec: SnapshotSpec,
 
     All periods are compared in one pass, with the result of merging them one after the other.
     """
-    is_new = F.col("n_open") == 0
+    is_new = F.col("n_closed") == 0
+    is_first_change = F.row_number().over(Window.partitionBy(spec.key).orderBy("period")) == 1
+    n_closed = F.when(is_first_change, F.col("n_open")).otherwise(1)
     changes = (
         match_current(snapshots, history, spec)
         .where("NOT (incoming <=> lowest AND incoming <=> highest)")
-        .select(spec.key, "incoming.*", "period", "n_open")
-        .withColumns({"change_type": F.when(is_new, NEW).otherwise(CHANGED), "n_closed": F.col("n_open")})
+        .select(spec.key, "incoming.*", "period", n_closed.alias("n_closed"))
+        .withColumn("change_type", F.when(is_new, NEW).otherwise(CHANGED))
     )
     return pick(open_versions(changes, spec, is_new, F.col("period"), load_id), change_schema(spec).names)
 
@@ -117,13 +120,39 @@ def changed_rows(changes: DataFrame, spec: SnapshotSpec) -> DataFrame:
     return pick(changes.where(F.col("change_type") == CHANGED), spec.history_columns)
 
 
-def count_changes(changes: DataFrame, spec: SnapshotSpec) -> DataFrame:
-    """Per period of a change set: its new keys, its changed keys and the rows that these close."""
-    return changes.groupBy(F.col(spec.load_period).alias("period")).agg(
-        F.count_if(F.col("change_type") == NEW).alias("n_inserted"),
-        F.count_if(F.col("change_type") == CHANGED).alias("n_updated"),
-        F.sum("n_closed").alias("n_closed"),
-    )
+class ChangeCounts(NamedTuple):
+    """A period's new keys, its changed keys and the rows that these close."""
+
+    n_inserted: int
+    n_updated: int
+    n_closed: int
+
+
+class ChangeCounter:
+    """Counts a change set per period while it is written, which saves reading it again.
+
+    The counting happens in the tasks that write, and Spark takes each of those into account once,
+    also if it had to be repeated.
+    """
+
+    def __init__(self, spec: SnapshotSpec, periods: Sequence[int]):
+        self._spec = spec
+        self._periods = periods
+        self._observation = Observation()
+
+    def watch(self, changes: DataFrame) -> DataFrame:
+        terms = (f"int(change_type = '{NEW}')", f"int(change_type = '{CHANGED}')", "n_closed")
+        metrics = []
+        for period in self._periods:
+            in_period = f"{quoted(self._spec.load_period)} = {period:d}"
+            sums = ", ".join(f"coalesce(sum(if({in_period}, {term}, 0)), 0)" for term in terms)
+            metrics.append(F.expr(f"array({sums}) AS `{period}`"))
+        return changes.observe(self._observation, *metrics)
+
+    def counts(self) -> dict[int, ChangeCounts]:
+        """Call this once the watched change set has been written."""
+        observed = self._observation.get
+        return {period: ChangeCounts(*observed[str(period)]) for period in self._periods}
 
 
 def close_versions(history: DataFrame, successors: DataFrame, spec: SnapshotSpec) -> DataFrame:

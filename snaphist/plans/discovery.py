@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from snaphist.functions.periods import add_months
 from snaphist.operators.cleaning import clean_snapshot
+from snaphist.operators.encoding import conform_snapshot
+from snaphist.operators.lookups import Lookups
 from snaphist.operators.partitioning import distinct_periods, spread
 from snaphist.session import concurrently, small_frame
 from snaphist.sources import archives, portal
-from snaphist.sources.csv_files import READABLE, files_of, pending_snapshots, records_of, scan_csv
+from snaphist.sources.csv_files import READABLE, files_of, pending_snapshots, records_of
 from snaphist.sources.inputs import PORTAL_PAGES, SNAPSHOT_ARCHIVES, SNAPSHOT_FILES, SNAPSHOT_ROWS, Inputs
+from snaphist.sources.landing import scan_landed_files
 from snaphist.sources.run_logs import ERROR, NOTHING_NEW, OK
+from snaphist.spec import SnapshotSpec
 from snaphist.storage.scratch import materialize
 
 
@@ -51,6 +55,10 @@ class Delivery:
     url: str | None = None
     error: str | None = None
 
+    def snapshots(self, spec: SnapshotSpec, lookups: Lookups) -> DataFrame:
+        """One conformed record per period and key."""
+        return conform_snapshot(self.rows, spec, lookups, self.order, one_period=len(self.periods) == 1)
+
 
 def parsed_rows(inputs: Inputs, watermark: int | None, max_periods: int | None = None) -> Delivery:
     """The pending periods of the table of parsed rows, or only the oldest `max_periods` of them."""
@@ -63,8 +71,8 @@ def parsed_rows(inputs: Inputs, watermark: int | None, max_periods: int | None =
 
 def landed_files(inputs: Inputs, watermark: int | None) -> Delivery:
     """The CSV files in the landing folder whose period is pending."""
-    pending = pending_snapshots(inputs.read(SNAPSHOT_FILES), watermark).drop("landed_at")
-    return _from_scan(inputs, scan_csv(pending, inputs.spec), "file_name", ["file_id"])
+    scan = scan_landed_files(inputs, F.col("period") > (watermark or 0))
+    return _from_scan(inputs, scan, "file_name", ["file_id"])
 
 
 def publisher_archive(inputs: Inputs, watermark: int | None) -> Delivery:

@@ -31,7 +31,7 @@ def stage_next_snapshot(inputs: Inputs, output: str) -> DataFrame:
         inputs.lookups,
         warehouse.history.last_load_id,
     )
-    snapshot = conform_snapshot(delivery.rows, spec, lookups, delivery.order)
+    snapshot = delivery.snapshots(spec, lookups)
     changes = diff_snapshot(snapshot, warehouse.history.open_versions(), spec, F.lit(last_id + 1))
     changes = materialize(changes, "changes")
     warehouse.table(STAGING).replace(changed_rows(changes, spec))
@@ -78,6 +78,6 @@ def restate_late_snapshot(inputs: Inputs, output: str, period: int) -> None:
     spec, history = inputs.spec, Warehouse.seeded(inputs, output).history
     lookups, last_id = concurrently(inputs.spark, inputs.lookups, history.last_load_id)
     rows = spread(inputs.read(SNAPSHOT_ROWS).where(F.col("period") == period), "row_id")
-    snapshot = conform_snapshot(clean_snapshot(rows, spec), spec, lookups, ["row_id"])
+    snapshot = conform_snapshot(clean_snapshot(rows, spec), spec, lookups, ["row_id"], one_period=True)
     restated = upkeep.restate_period(history.read(), snapshot, spec, period, last_id + 1)
     history.replace(restated, {"restatement": period}, last_load_id=last_id + 1)

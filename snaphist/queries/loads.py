@@ -5,16 +5,14 @@ from contextlib import nullcontext, suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from snaphist.plans import bootstrap, journal, load, maintenance
-from snaphist.plans.database_load import DatabaseHistory
-from snaphist.plans.discovery import parsed_rows
 from snaphist.plans.journal import PeriodLoad
 from snaphist.plans.load import LoadOptions
 from snaphist.plans.warehouse import Warehouse
 from snaphist.queries.common import output_location, publish, written_history
-from snaphist.session import concurrently, small_frame
+from snaphist.session import small_frame
 from snaphist.sources.database import Database, embedded_database
-from snaphist.sources.inputs import RUN_LOGS, Inputs
-from snaphist.sources.run_logs import current_watermark
+from snaphist.sources.inputs import Inputs
+from snaphist.storage.database_history import DatabaseHistory
 
 JDBC_URL_SETTING = "spark.snaphist.jdbc.url"
 
@@ -147,16 +145,13 @@ def database_merge(
     The database is that of the JDBC `url` or of the setting JDBC_URL_SETTING. Without either it is
     an embedded one, which only works when Spark runs on one machine.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, output = Inputs(spark, data_dir), output_location(spark, output)
     url = url or spark.conf.get(JDBC_URL_SETTING, None)
     with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
         history = DatabaseHistory(database, inputs.spec)
-        _, delivery = concurrently(
-            spark,
-            lambda: history.create(inputs),
-            lambda: parsed_rows(inputs, current_watermark(inputs.read(RUN_LOGS)), max_periods=1),
-        )
-        load_id = max(history.merge(delivery).values(), default=None)
+        history.create(inputs)
+        run = load.catch_up(inputs, output, LoadOptions(profile=False, database=history), max_periods=1)
+        load_id = run.loaded[-1].load_id if run.loaded else None
         return publish(history.touched_rows(load_id), output, "touched_rows")
 
 

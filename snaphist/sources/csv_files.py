@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaphist.functions.columns import evaluated_once, quoted
+from snaphist.functions.columns import evaluated_once, let, quoted
 from snaphist.functions.csv_text import closes_all_quotes, is_broken_off, split_fields, split_records
 from snaphist.functions.periods import period_from_name
 from snaphist.operators.partitioning import spread, with_position
@@ -21,8 +21,7 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# The status of a file that can be read. The others, in the order in which they are tested:
-# no_content, bad_header, bad_encoding, open_quote, long_record.
+# The status of a file that can be read. The others are those of `file_status`, and "no_content".
 READABLE = "ok"
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -62,6 +61,24 @@ def header_status(text: Column, spec: SnapshotSpec) -> Column:
     return F.when(is_header, "header").when(is_data, "no_header").otherwise("invalid")
 
 
+def file_status(start: Column, is_utf8: Column, has_open_quote: Column, has_long_record: Column) -> Column:
+    """The first fault of a file whose `header_status` is `start`, or READABLE."""
+    return (
+        F.when(start == "invalid", "bad_header")
+        .when(~is_utf8, "bad_encoding")
+        .when(has_open_quote, "open_quote")
+        .when(has_long_record, "long_record")
+        .otherwise(READABLE)
+    )
+
+
+def column_positions(header: Column, spec: SnapshotSpec) -> Column:
+    """Where a header first names each raw column, counting from 0, or -1 where it doesn't."""
+    names = F.lit(list(spec.raw_columns))
+    found = let(split_fields(header), lambda given: F.transform(names, lambda name: F.array_position(given, name)))
+    return F.transform(found, lambda position: position.cast("int") - 1)
+
+
 def unreadable_files(files: DataFrame, spec: SnapshotSpec) -> DataFrame:
     """The files that give no records, with their `status`. No record is split into fields for this."""
     text, lines, status = _file_steps(spec)
@@ -83,16 +100,23 @@ def scan_csv(files: DataFrame, spec: SnapshotSpec, by_name: bool = False) -> Dat
     """
     carried = [name for name in files.columns if name != "content"]
     text, lines, status = _file_steps(spec)
-    positions, numbered, fields = _record_steps(spec)
+    positions, numbered = _record_steps(spec)
     checked = files.select(*carried, text).select("*", *lines).withColumn("status", status)
     if by_name:
         checked = checked.withColumn("positions", positions)
     records = checked.select("*", numbered).drop("text", "lines", "start")
     block = F.floor(F.col("record_no") / _RECORDS_PER_BLOCK)
     balanced = spread(records, *carried, block, bytes_per_core=_LARGEST_FILE_BYTES)
+    return split_into_columns(balanced, spec, carried, by_name)
+
+
+def split_into_columns(
+    records: DataFrame, spec: SnapshotSpec, carried: Sequence[str], by_name: bool
+) -> DataFrame:
+    """The last step of a scan: each `record` becomes the raw columns, with `by_name` at its `positions`."""
     position = "coalesce(positions[{0}], {0})" if by_name else "{0}"
     raw = (f"get(fields, {position.format(i)}) AS {quoted(name)}" for i, name in enumerate(spec.raw_columns))
-    return balanced.select("*", fields).selectExpr(
+    return records.select("*", _fields()).selectExpr(
         *map(quoted, carried), "status", "record_no", "array_size(fields) AS n_fields", *raw
     )
 
@@ -142,35 +166,35 @@ def null_if_token(value: Column) -> Column:
 def _file_steps(spec: SnapshotSpec) -> tuple[Column, list[Column], Column]:
     """A file's `text`, then its `start` and `lines`, then its status. Each step builds on the one before."""
     text = F.col("text")
-    status = (
-        F.when(text.isNull(), "no_content")
-        .when(F.col("start") == "invalid", "bad_header")
-        .when(~F.is_valid_utf8(text), "bad_encoding")
-        .when(~is_broken_off(F.col("lines")), READABLE)
-        .when(~closes_all_quotes(text), "open_quote")
-        .otherwise("long_record")
-    )
+    broken = is_broken_off(F.col("lines"))
+    status = file_status(F.col("start"), F.is_valid_utf8(text), broken & ~closes_all_quotes(text), broken)
     start, lines = header_status(text, spec), split_records(text, len(spec.raw_columns))
-    return _without_bom(F.col("content")).alias("text"), [start.alias("start"), lines.alias("lines")], status
+    return (
+        _without_bom(F.col("content")).alias("text"),
+        [start.alias("start"), lines.alias("lines")],
+        F.when(text.isNull(), "no_content").otherwise(status),
+    )
 
 
 @cache
-def _record_steps(spec: SnapshotSpec) -> tuple[Column, Column, Column]:
-    """Where a file's header puts each raw column, its numbered lines, and the `fields` of one."""
+def _record_steps(spec: SnapshotSpec) -> tuple[Column, Column]:
+    """Where a file's header puts each raw column, and its lines, numbered so that the header is 0."""
     lines = F.col("lines")
     readable = F.col("status") == READABLE
     has_header = readable & (F.col("start") == "header")
-    header = split_fields(F.get(lines, 0))
-    positions = F.transform(F.lit(list(spec.raw_columns)), lambda name: F.array_position(header, name) - 1)
     no_header = F.array(F.lit(None).cast("string"))
     header_first = F.when(has_header, lines).when(readable, F.concat(no_header, lines)).otherwise(no_header)
     return (
-        F.when(has_header, positions.cast("array<int>")),
+        F.when(has_header, column_positions(F.get(lines, 0), spec)),
         F.posexplode_outer(header_first).alias("record_no", "record"),
-        evaluated_once(F.transform(split_fields(F.col("record")), null_if_token)).alias("fields"),
     )
 
 
+@cache
+def _fields() -> Column:
+    return evaluated_once(F.transform(split_fields(F.col("record")), null_if_token)).alias("fields")
+
+
 def _has_bom(content: Column) -> Column:
     return F.startswith(content, F.lit(_BYTE_ORDER_MARK))
 

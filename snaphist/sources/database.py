@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaphist.storage.scratch import runs_on_one_machine
 
-BATCH_ROWS = 10_000
-
 # The SQL state with which the embedded database confirms that it has been dropped.
 _DROPPED = "08006"
 
@@ -25,15 +23,13 @@ class DatabaseWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Database:
-    """A database, and how many connections to it a job may hold at once.
-
-    The tables' owner is expected to have created them, though `append_rows` creates a missing one.
-    """
+    """A database, how many connections a read or write may hold, and how many rows go in one batch."""
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    batch_rows: int = 10_000
 
     def column(self, name: str) -> str:
         """A column name as this database wants it in a statement."""
@@ -56,24 +52,25 @@ class Database:
         lookup = self.read(table)
         return lookup.select(lookup[0].cast("bigint").alias("code"), lookup[1].alias("label"))
 
-    def append_rows(self, rows: DataFrame, table: str, batch_rows: int = BATCH_ROWS) -> None:
+    def create_table(self, rows: DataFrame, table: str) -> None:
+        """Create a table with the columns and rows of a DataFrame. It is an error if it exists."""
+        self._write(rows, table, "errorifexists")
+
+    def append_rows(self, rows: DataFrame, table: str) -> None:
         """Append by column name. Each task commits on its own, so a retried one can double its rows."""
-        writer = rows.write.options(batchsize=batch_rows, numPartitions=self.connections)
-        try:
-            writer.jdbc(self.url, table, "append", dict(self.properties))
-        except (Py4JJavaError, PySparkException) as error:
-            raise DatabaseWriteError(f"appending to {table} failed") from error
+        self._write(rows, table, "append")
 
-    def stage_rows(self, rows: DataFrame, table: str, n_rows: int, attempts: int = 3) -> None:
-        """Make the `n_rows` given rows, which may be none, the exact content of a staging table.
+    def stage_rows(self, rows: DataFrame, table: str, attempts: int = 3) -> None:
+        """Make the given rows, which may be none, the exact content of a staging table.
 
-        A task that is lost just after its commit runs again. The count shows that, and the table
-        is then loaded anew.
+        A task that is lost just after its commit runs again. A count shows that, and the table is
+        then loaded anew.
         """
+        n_rows = rows.count()
         for _ in range(attempts):
             self.execute([f"TRUNCATE TABLE {table}"])
             self.append_rows(rows, table)
-            if self.select_value(f"SELECT COUNT(*) FROM {table}") == n_rows:
+            if self.select_numbers(f"SELECT COUNT(*) FROM {table}") == [n_rows]:
                 return
         raise DatabaseWriteError(f"{table} doesn't hold the {n_rows} rows that were sent to it")
 
@@ -89,14 +86,19 @@ class Database:
                 connection.rollback()
                 raise DatabaseWriteError(error.java_exception.getMessage()) from error
 
-    def select_value(self, query: str) -> int:
-        """The single number that a query returns, or 0 for null."""
+    def select_numbers(self, query: str) -> list[int]:
+        """The one row of numbers that a query returns, with 0 for null."""
         with self._connect() as connection:
             result = connection.createStatement().executeQuery(query)
             result.next()
-            value = result.getLong(1)
-            result.close()
-            return value
+            return [result.getLong(column + 1) for column in range(result.getMetaData().getColumnCount())]
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        writer = rows.write.options(batchsize=self.batch_rows, numPartitions=self.connections)
+        try:
+            writer.jdbc(self.url, table, mode, dict(self.properties))
+        except (Py4JJavaError, PySparkException) as error:
+            raise DatabaseWriteError(f"writing to {table} failed") from error
 
     @cached_property
     def _quote(self) -> str:

@@ -1,25 +1,28 @@
-"""Folders of ordinary files, read as tables with one row per file."""
+"""Folders of ordinary files, read as tables with one row per file. Such a file must be under 2 GiB."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snaphist.operators.partitioning import with_position
+from snaphist.session import small_frame
 
 
-def landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A landing folder as (file_id, file_name, landed_at, content). Later deliveries have higher ids."""
-    return _numbered_files(spark, folder, "*").toDF("file_id", "file_name", "landed_at", "content")
+def landed_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """A folder as (file_id, file_name, landed_at, content)."""
+    contents = _binary_files(spark, folder, pattern).select(plain_path("_metadata.file_path"), "content")
+    files = numbered_listing(spark, folder, pattern).join(contents, "path", "left")
+    return files.selectExpr("file_id", "file_name", "landed_at", "coalesce(content, X'') AS content")
 
 
 def downloaded_archives(spark: SparkSession, folder: str) -> DataFrame:
     """ZIP files as (archive_id, url, fetched_at, content). A file's name stands in for its link."""
-    return _numbered_files(spark, folder, "*.zip").toDF("archive_id", "url", "fetched_at", "content")
+    return landed_files(spark, folder, "*.zip").toDF("archive_id", "url", "fetched_at", "content")
 
 
 def fetched_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Saved copies of the download page as (page_id, url, fetched_at, html)."""
-    return _numbered_files(spark, folder, "*.{htm,html}").selectExpr(
-        "id AS page_id", "name AS url", "modified_at AS fetched_at", "make_valid_utf8(string(content)) AS html"
-    )
+    pages = landed_files(spark, folder, "*.{htm,html}").toDF("page_id", "url", "fetched_at", "html")
+    return pages.withColumn("html", F.make_valid_utf8(F.col("html").cast("string")))
 
 
 def json_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,10 +31,24 @@ def json_logs(spark: SparkSession, folder: str) -> DataFrame:
     return logs.selectExpr("_metadata.file_name AS log_name", "value AS body")
 
 
-def _numbered_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Files numbered in order of arrival. Only their listing is sorted, not their content."""
-    found = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    ids = with_position(found.select("path", "modificationTime"), ["modificationTime", "path"], "id")
-    return found.join(ids.drop("modificationTime"), "path").selectExpr(
-        "id", "substring_index(path, '/', -1) AS name", "modificationTime AS modified_at", "content"
-    )
+def numbered_listing(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """(path, landed_at, file_id, file_name) of a folder's files, with higher ids for later arrivals.
+
+    Spark lists an empty file but gives no row for it. It must be seen all the same, since it stands
+    for a failed delivery, so the rows come from Spark's listing. Such a file has no `landed_at`.
+    """
+    scan = _binary_files(spark, folder, pattern)
+    listed = small_frame(spark, [(uri,) for uri in scan.inputFiles()], "uri string").select(plain_path("uri"))
+    times = scan.select(plain_path("_metadata.file_path"), F.col("modificationTime").alias("landed_at"))
+    numbered = with_position(listed.join(times, "path", "left"), ["landed_at", "path"], "file_id")
+    return numbered.withColumn("file_name", F.substring_index("path", "/", -1))
+
+
+def plain_path(uri: str) -> Column:
+    """The decoded `path` of a column of file URIs, which Spark spells in more than one way."""
+    path = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("path")
+
+
+def _binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from snaphist.spec import SnapshotSpec
 from snaphist.storage import files
 from snaphist.storage.ledger import Ledger
 
+_LAST_PERIOD = 9999_12
+
 
 @dataclass(frozen=True)
 class Totals:
@@ -30,7 +33,7 @@ class HistoryStore:
 
     - `closed`: versions that have ended. A load neither reads nor rewrites them.
     - `open`: the current versions as of the last consolidation.
-    - `changes`: the change sets committed since, which `read` applies on the fly.
+    - `changes`: the change sets since, each with its last committed period. `read` applies them.
 
     A new store starts from the Parquet table at `seed`, if any, which it only reads. It holds its
     own copy from the first consolidation on.
@@ -42,11 +45,12 @@ class HistoryStore:
         self.ledger = Ledger(spark, location)
         if not self.ledger.state:
             seed = seed and files.qualified(spark, seed)
-            self.ledger.state = {"seed": seed, "closed": [], "open": [], "changes": []}
+            self.ledger.state = {"seed": seed, "closed": [], "open": [], "changes": {}}
 
     def read(self) -> DataFrame:
         """The whole history as the last commit left it."""
-        return self._changeable().unionByName(self._read_parts(self.ledger.state["closed"]))
+        closed = self.ledger.state["closed"]
+        return self._changeable().unionByName(self._read_parts(closed)) if closed else self._changeable()
 
     def open_versions(self, with_changes: bool = True) -> DataFrame:
         """The current versions or, without changes, those as of the last consolidation."""
@@ -59,28 +63,34 @@ class HistoryStore:
     def last_load_id(self) -> int:
         return self.totals().last_load_id
 
-    def write_changes(self, changes: DataFrame) -> dict[int, str]:
-        """Store a change set, a part for each period in it. No reader sees them before their commit."""
+    def write_changes(self, changes: DataFrame) -> str:
+        """Store a change set and return the name of its part. No reader sees it before a commit."""
         part = self.ledger.new_part()
-        by_period = changes.withColumn("period", F.col(self.spec.load_period))
-        by_period.write.partitionBy("period").parquet(self.ledger.path(part))
-        return {int(period): folder for period, folder in self._partitions(part, "period").items()}
+        changes.write.parquet(self.ledger.path(part))
+        return part
 
-    def read_changes(self, parts: Sequence[str]) -> DataFrame:
+    def read_changes(self, *parts: str) -> DataFrame:
         return self._read_parts(parts, change_schema(self.spec))
 
-    @property
-    def pending_changes(self) -> list[str]:
-        """The parts of the change sets committed since the last consolidation."""
-        return self.ledger.state["changes"]
+    def commit_period(self, part: str, period: int, event: dict | None = None, **state: Any) -> None:
+        """Put a stored change set in force up to and including `period`."""
+        self.ledger.commit(event, changes={**self.ledger.state["changes"], part: period}, **state)
+
+    def replace_changes(self, changes: DataFrame, **state: Any) -> None:
+        """Store a change set and put it in force instead of all those since the last consolidation."""
+        self.ledger.commit(changes={self.write_changes(changes): _LAST_PERIOD}, **state)
 
-    def commit_changes(self, parts: Sequence[str], event: dict | None = None, **state: Any) -> None:
-        """Make `parts` the change sets in force."""
-        self.ledger.commit(event, changes=list(parts), **state)
+    def committed_changes(self) -> DataFrame:
+        """The changes in force since the last consolidation."""
+        in_force = [
+            self.read_changes(part).where(F.col(self.spec.load_period) <= last_period)
+            for part, last_period in self.ledger.state["changes"].items()
+        ]
+        return reduce(DataFrame.unionByName, in_force or [self.read_changes()])
 
     def consolidate(self) -> None:
         """Write the committed changes into the stored versions, so that reading needs no join."""
-        if self.pending_changes or self.ledger.state["seed"]:
+        if self.ledger.state["changes"] or self.ledger.state["seed"]:
             self.rewrite_open(lambda versions: versions)
 
     def rewrite_open(
@@ -103,30 +113,24 @@ class HistoryStore:
         return self._read_parts(self.ledger.state["open"])
 
     def _changeable(self) -> DataFrame:
-        if not self.pending_changes:
+        if not self.ledger.state["changes"]:
             return self._base()
-        return apply_changes(self._base(), self.read_changes(self.pending_changes), self.spec)
+        return apply_changes(self._base(), self.committed_changes(), self.spec)
 
     def _commit_versions(self, versions: DataFrame, kept: list[str], event: dict | None, state: dict) -> None:
         part = self.ledger.new_part()
         flagged = pick(versions, self.spec.history_columns).withColumn("open", is_open(self.spec))
         flagged.write.partitionBy("open").parquet(self.ledger.path(part))
-        written = self._partitions(part, "open")
+        written = [name for name in files.names_in(self.spark, self.ledger.path(part)) if "=" in name]
         self.ledger.commit(
             event,
             seed=None,
-            closed=kept + [folder for flag, folder in written.items() if flag != "true"],
-            open=[folder for flag, folder in written.items() if flag == "true"],
-            changes=[],
+            closed=kept + [f"{part}/{name}" for name in written if name != "open=true"],
+            open=[f"{part}/{name}" for name in written if name == "open=true"],
+            changes={},
             **state,
         )
 
-    def _partitions(self, part: str, column: str) -> dict[str, str]:
-        """The subfolders that a partitioned write made, by the value of `column`."""
-        prefix = f"{column}="
-        names = files.names_in(self.spark, self.ledger.path(part))
-        return {name.removeprefix(prefix): f"{part}/{name}" for name in names if name.startswith(prefix)}
-
     def _read_parts(self, parts: Sequence[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.spec.history_schema
         if not parts:

@@ -47,9 +47,9 @@ def merge_into_history(rows: DataFrame, inputs: Inputs, output: str) -> DataStre
             touched = stored.where(F.col("batch_id") == batch_id).select(spec.key).distinct()
             snapshots = best_per_period(stored.join(touched, spec.key, "left_semi"))
             current = attach(original, touched, [spec.key], "left_semi")
-            untouched = history.read_changes(history.pending_changes).join(touched, spec.key, "left_anti")
+            untouched = history.committed_changes().join(touched, spec.key, "left_anti")
             changes = diff_snapshot(snapshots, current, spec, load_id).unionByName(untouched)
-        history.commit_changes(list(history.write_changes(changes).values()), batch_id=batch_id)
+        history.replace_changes(changes, batch_id=batch_id)
 
     return checkpointed(rows.where(F.col("period") > (start["watermark"] or 0)), output).foreachBatch(merge)
 
