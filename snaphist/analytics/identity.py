@@ -98,13 +98,13 @@ def link_records(cleaned: DataFrame, history: DataFrame) -> DataFrame:
         .where(F.col("one_id") & F.col("n_names").between(2, _MOST_NAMES_AT_A_SEAT))
     )
     memberships = (
-        _linked_by(records, "id", F.expr("coalesce(real_id, -1 - member)"))
-        .union(_linked_by(named, "name", "fh_contrato_social", "name_key"))
+        _linked_by(named, "name", "fh_contrato_social", "name_key")
         .union(_linked_by(misspelt, "name", "fh_contrato_social", "text_a"))
         .union(_linked_by(attach(seated, own_seats, _SEAT, "left_semi"), "seat", *_SEAT))
     )
-    groups = linked_groups(materialize(memberships, "record-links"))
-    return records.join(groups, "member").withColumnRenamed("group", "entity").drop("member")
+    groups = linked_groups(materialize(memberships.distinct(), "record-links"))
+    grouped = attach(records, groups, ["member"]).withColumn("entity", F.coalesce("group", "member"))
+    return grouped.drop("member", "group")
 
 
 def best_records(linked: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def best_records(linked: DataFrame) -> DataFrame:
     Each value comes from the latest record that has it, so a blank in the newest one hides nothing.
     `nu_cuit` is null for a company that has never had a real id.
     """
-    recency = f"struct(last_period, n_rows, {', '.join(_RECORD)})"
+    recency = f"last_period, n_rows, xxhash64({', '.join(_RECORD)})"
 
     def latest(value: str, known: str) -> Column:
         return F.expr(f"max_by({value}, struct(coalesce({known}, false), {recency}))")
@@ -133,7 +133,10 @@ def best_records(linked: DataFrame) -> DataFrame:
 
 
 def _distinct_records(cleaned: DataFrame, history: DataFrame) -> DataFrame:
-    """The records that identify a company at all: by a real id, or by a name and a date."""
+    """The records that identify a company at all: by a real id, or by a name and a date.
+
+    All records of a real id are one `member` of the graph. Any other gets a negative number of its own.
+    """
     cleaned_name = {field.stored: field.cleaned for field in REGISTRY.fields}
     records = (
         history.select(*_RECORD, REGISTRY.load_period)
@@ -148,7 +151,7 @@ def _distinct_records(cleaned: DataFrame, history: DataFrame) -> DataFrame:
         {
             "real_id": F.when(is_real, key),
             "name_key": name_key(F.col("nb_razon_social")),
-            "member": F.monotonically_increasing_id(),
+            "member": F.when(is_real, key).otherwise(-1 - F.monotonically_increasing_id()),
         }
     )
 

@@ -37,8 +37,10 @@ ABBREVIATIONS = {
     "villa": ("vla",),
 }
 
-# A spelling is taken for an error only if another is used by this many times as many companies.
-DOMINANCE = 5
+# A spelling is taken for an error only if another is used by this many times as many companies. One
+# postal code hardly holds two localities of nearly the same name; a locality may well have such streets.
+LOCALITY_DOMINANCE = 2
+STREET_DOMINANCE = 5
 
 # Short names, such as "sol" and "sal", are often one edit apart without being the same.
 _SHORTEST_CORRECTED = 5
@@ -51,7 +53,7 @@ def standard_form(name: Column) -> Column:
     return F.array_join(F.transform(words, lambda word: F.coalesce(F.try_element_at(full, word), word)), " ")
 
 
-def learn_spellings(uses: DataFrame, dominance: int = DOMINANCE) -> DataFrame:
+def learn_spellings(uses: DataFrame, dominance: int) -> DataFrame:
     """From rows of (company, area, spelling) to one row of (spelling, standard) per spelling.
 
     A form is corrected to one that is a single edit away, has the same digits, and within one area
@@ -64,14 +66,14 @@ def learn_spellings(uses: DataFrame, dominance: int = DOMINANCE) -> DataFrame:
         .agg(F.greatest(F.count_distinct("company"), F.lit(1)).alias("n"))
     )
     spellings = materialize(spellings.withColumn("form", standard_form(F.col("spelling"))), "spellings")
-    long_enough = spellings.where(F.length("form") >= _SHORTEST_CORRECTED)
+    located = spellings.where(F.col("area").isNotNull() & (F.length("form") >= _SHORTEST_CORRECTED))
     neighbours = (
-        similar_pairs(long_enough, ["area"], "form", max_edits=1)
+        similar_pairs(located, ["area"], "form", max_edits=1)
         .where("regexp_replace(text_a, '[^0-9]', '') = regexp_replace(text_b, '[^0-9]', '')")
         .selectExpr("area", "stack(2, text_a, text_b, text_b, text_a) AS (form, target)")
     )
-    in_area = spellings.groupBy("area", F.col("form").alias("target")).agg(F.sum("n").alias("n_target"))
-    anywhere = spellings.groupBy("form").agg(F.sum("n").alias("n_form"))
+    in_area = located.groupBy("area", F.col("form").alias("target")).agg(F.sum("n").alias("n_target"))
+    anywhere = located.groupBy("form").agg(F.sum("n").alias("n_form"))
     corrections = materialize(
         neighbours.join(in_area, ["area", "target"])
         .join(anywhere, "form")
@@ -87,15 +89,17 @@ def learn_spellings(uses: DataFrame, dominance: int = DOMINANCE) -> DataFrame:
 
 def standardize_addresses(cleaned: DataFrame) -> DataFrame:
     """Both addresses of every cleaned row, with `standard_locality` and `standard_street` added."""
-    both = (f"'{role}', dom_{role}_provincia, dom_{role}_localidad, dom_{role}_calle" for role in ADDRESS_ROLES)
-    stacked = f"stack({len(ADDRESS_ROLES)}, {', '.join(both)}) AS (role, province, locality, street)"
+    both = (f"'{role}', dom_{role}_cp, dom_{role}_localidad, dom_{role}_calle" for role in ADDRESS_ROLES)
+    stacked = f"stack({len(ADDRESS_ROLES)}, {', '.join(both)}) AS (role, postal_code, locality, street)"
     addresses = materialize(cleaned.selectExpr("row_id", "period", "cuit AS nu_cuit", stacked), "addresses")
 
-    def learn(area: str, name: str) -> DataFrame:
+    def learn(name: str, area: str, dominance: int) -> DataFrame:
         uses = addresses.select("nu_cuit", area, name).toDF("company", "area", "spelling")
-        return learn_spellings(uses).toDF(name, f"standard_{name}")
+        return learn_spellings(uses, dominance).toDF(name, f"standard_{name}")
 
     localities, streets = concurrently(
-        cleaned.sparkSession, lambda: learn("province", "locality"), lambda: learn("locality", "street")
+        cleaned.sparkSession,
+        lambda: learn("locality", "postal_code", LOCALITY_DOMINANCE),
+        lambda: learn("street", "locality", STREET_DOMINANCE),
     )
-    return attach(attach(addresses, localities, ["locality"]), streets, ["street"]).drop("province")
+    return attach(attach(addresses, localities, ["locality"]), streets, ["street"])

@@ -22,7 +22,7 @@ def coerce_number(text: Column) -> Column:
     exact = text.try_cast("decimal(38,19)")
     whole = text.rlike(_DECIMAL) & (F.abs(text.try_cast("double")) >= 1) & (exact % 1 == 0)
     return (
-        F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
+        F.when(text.rlike(_DIGITS) & (F.octet_length(text) < 19), text.try_cast("bigint"))
         .when(text.rlike(_ZERO), 0)
         .when(whole, exact.try_cast("bigint"))
     )

@@ -21,7 +21,9 @@ def normalize_text(text: Column) -> Column:
     spaced well already, and testing for that is much cheaper than rewriting them.
     """
     well_spaced = text.rlike(_PLAIN_TEXT) & ~text.contains("  ")
-    return F.lower(F.trim(F.when(well_spaced, text).otherwise(F.regexp_replace(text, r"(?U)\s+", " "))))
+    tidy = F.lower(F.trim(F.when(well_spaced, text).otherwise(F.regexp_replace(text, r"(?U)\s+", " "))))
+    # Spelled this way, Spark sees that only null gives null, and tests for null without doing the work.
+    return F.when(text.isNotNull(), F.coalesce(tidy, F.lit("")))
 
 
 def null_if_longer(text: Column, limit: int) -> Column:

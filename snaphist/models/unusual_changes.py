@@ -11,8 +11,8 @@ from math import log2
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaphist.functions.columns import literal_map
-from snaphist.operators.successions import change_feed
+from snaphist.functions.columns import count_differences
+from snaphist.operators.successions import successions
 from snaphist.registry import PLACEHOLDER_ID, REGISTRY
 from snaphist.session import small_frame
 from snaphist.storage.scratch import materialize
@@ -20,47 +20,42 @@ from snaphist.storage.scratch import materialize
 # The rarest kinds of change are flagged until they make up this share of all changes.
 FLAGGED_SHARE = 0.01
 
-# Each aspect, and what the names of its columns contain. The first that fits counts.
-_ASPECTS = {
-    "name": "razon_social",
-    "legal_form": "tipo_societario",
-    "incorporation_date": "contrato_social",
-    "address_status": "estado_dom",
-    "tax_address": "dom_fiscal",
-    "legal_address": "dom_legal",
+_ADDRESS_PARTS = ("cd_provincia", "nb_localidad", "cd_postal", "nb_calle", "nu_calle", "tx_piso", "tx_depto")
+
+# The last-update date is no aspect, since it moves with any change.
+ASPECTS = {
+    "name": ["nb_razon_social"],
+    "legal_form": ["cd_tipo_societario"],
+    "incorporation_date": ["fh_contrato_social"],
+    "tax_address": [f"{part}_dom_fiscal" for part in _ADDRESS_PARTS],
+    "legal_address": [f"{part}_dom_legal" for part in _ADDRESS_PARTS],
+    "address_status": ["cd_estado_dom_fiscal", "cd_estado_dom_legal"],
 }
 
 
 def flag_unusual_changes(history: DataFrame, flagged_share: float = FLAGGED_SHARE) -> DataFrame:
     """One row per key and day of change: its `aspects`, their `surprise` in bits, and `is_unusual`.
 
-    The last-update date is no aspect, since it moves with any change. The placeholder id stands for
-    another company every month, so its changes are scored but not learned from.
+    The placeholder id stands for another company every month, so its changes are scored but not
+    learned from.
     """
-    aspect_of = literal_map({name: _aspect_bit(name) for name in REGISTRY.tracked}, "int")
-    changes = materialize(
-        change_feed(history, REGISTRY)
-        .groupBy(REGISTRY.key, "changed_on")
-        .agg(F.bit_or(aspect_of[F.col("column_name")]).alias("kind")),
-        "change-kinds",
-    )
+    touched = (count_differences("old", "new", columns) > 0 for columns in ASPECTS.values())
+    kind = sum(F.shiftleft(aspect.cast("int"), bit) for bit, aspect in enumerate(touched))
+    changes = successions(history, REGISTRY).select(REGISTRY.key, "changed_on", kind.alias("kind"))
+    changes = materialize(changes, "change-kinds")
     counts = dict(changes.where(F.col(REGISTRY.key) != PLACEHOLDER_ID).groupBy("kind").count().collect())
     schema = "kind int, aspects string, n_alike bigint, surprise double, is_unusual boolean"
     kinds = small_frame(history.sparkSession, _score_kinds(counts, flagged_share), schema)
     return changes.join(F.broadcast(kinds), "kind").drop("kind")
 
 
-def _aspect_bit(column: str) -> int:
-    return next((1 << bit for bit, marker in enumerate(_ASPECTS.values()) if marker in column), 0)
-
-
 def _score_kinds(counts: dict[int, int], flagged_share: float) -> list[tuple]:
-    """A row for each of the few possible combinations of aspects, also those never seen."""
-    total, n_kinds = sum(counts.values()), 2 ** len(_ASPECTS)
+    """A row for each of the 64 possible combinations of aspects, also those never seen."""
+    total, n_kinds = sum(counts.values()), 2 ** len(ASPECTS)
     scored = []
     for kind in range(n_kinds):
         n_alike = counts.get(kind, 0)
-        aspects = "+".join(name for bit, name in enumerate(_ASPECTS) if kind >> bit & 1) or "update_date_only"
+        aspects = "+".join(name for bit, name in enumerate(ASPECTS) if kind >> bit & 1) or "none"
         surprise = -log2((n_alike + 0.5) / (total + 0.5 * n_kinds))
         as_rare = sum(count for count in counts.values() if count <= n_alike)
         scored.append((kind, aspects, n_alike, surprise, as_rare <= flagged_share * total))

@@ -16,9 +16,6 @@ from snaphist.spec import INCREMENTAL, Field, Kind, Rules, SnapshotSpec
 # The column in which `clean_snapshot` says whether a load accepts the row. Never null.
 IS_VALID = "is_valid"
 
-# Kinds of field that cleaning never turns into null.
-LOSSLESS_KINDS = (Kind.TEXT, Kind.LABEL)
-
 
 def drop_unused(raw: DataFrame, spec: SnapshotSpec) -> DataFrame:
     """Without the delivered columns that never reach the history."""
@@ -26,17 +23,14 @@ def drop_unused(raw: DataFrame, spec: SnapshotSpec) -> DataFrame:
     return raw.drop(*(name for name in spec.raw_columns if name not in used))
 
 
-def clean_snapshot(
-    raw: DataFrame, spec: SnapshotSpec, rules: Rules = INCREMENTAL, normalize: bool = True
-) -> DataFrame:
+def clean_snapshot(raw: DataFrame, spec: SnapshotSpec, rules: Rules = INCREMENTAL) -> DataFrame:
     """Clean rows that have a `period` and the raw columns; any number of periods at once.
 
     Every row is kept, with its other columns. Added are the flag that tells whether the key is well
-    formed, and IS_VALID. Callers that only ask which values are null can turn `normalize` off: text
-    that cleaning can't make null then stays as it came, which saves most of the work.
+    formed, and IS_VALID.
     """
     carried = [name for name in raw.columns if name not in spec.raw_columns]
-    decisive, verdict, cleaned = _cleaning_steps(spec, rules, normalize)
+    decisive, verdict, cleaned = _cleaning_steps(spec, rules)
     return raw.withColumns(decisive).withColumn(IS_VALID, verdict).select(*carried, *cleaned)
 
 
@@ -47,12 +41,12 @@ def filter_valid(cleaned: DataFrame) -> DataFrame:
 
 def require_fields(cleaned: DataFrame, spec: SnapshotSpec) -> DataFrame:
     """The rows that have every required field, whatever their key looks like. Empty text counts."""
-    return cleaned.dropna(subset=[field.cleaned for field in spec.fields if field.required])
+    return cleaned.dropna(subset=[field.cleaned for field in spec.required])
 
 
 def rejected_rows(raw: DataFrame, spec: SnapshotSpec, rules: Rules = INCREMENTAL) -> DataFrame:
     """The raw rows that a load drops, with `malformed_key` and a `missing_<column>` per required field."""
-    reasons = {f"missing_{field.raw}": ~has_value(field, rules) for field in spec.fields if field.required}
+    reasons = {f"missing_{field.raw}": clean_value(field, rules).isNull() for field in spec.required}
     malformed = _key_flag(spec).eqNullSafe(False)
     rejected = raw.withColumn(IS_VALID, evaluated_once(is_valid(spec, rules))).where(~F.col(IS_VALID))
     return rejected.drop(IS_VALID).withColumns({**reasons, "malformed_key": malformed})
@@ -64,13 +58,7 @@ def rejected_rows(raw: DataFrame, spec: SnapshotSpec, rules: Rules = INCREMENTAL
 @cache
 def is_valid(spec: SnapshotSpec, rules: Rules = INCREMENTAL) -> Column:
     """Whether a load accepts a raw row."""
-    return _verdict(spec, rules, lambda field: has_value(field, rules), _key_flag(spec))
-
-
-@cache
-def has_value(field: Field, rules: Rules = INCREMENTAL) -> Column:
-    """Whether a raw row has a value for the field once it is cleaned."""
-    return (F.col(field.raw) if field.kind in LOSSLESS_KINDS else clean_value(field, rules)).isNotNull()
+    return _verdict(spec, rules, lambda field: clean_value(field, rules), _key_flag(spec))
 
 
 @cache
@@ -82,14 +70,15 @@ def clean_value(field: Field, rules: Rules = INCREMENTAL) -> Column:
     if field.kind is Kind.DATE:
         return _not_in_future(parse_date_prefix(text), rules)
     if field.kind is Kind.SHORT_TEXT and rules.short_text_limit is not None:
-        return let(normalize_text(text), lambda tidy: null_if_longer(tidy, rules.short_text_limit))
+        # Normalising never yields more characters than there were bytes, so few values need measuring.
+        tidy, limit = normalize_text(text), rules.short_text_limit
+        measured = let(tidy, lambda value: null_if_longer(value, limit))
+        return F.when(F.octet_length(text) > limit, measured).otherwise(tidy)
     return normalize_text(text)
 
 
 @cache
-def _cleaning_steps(
-    spec: SnapshotSpec, rules: Rules, normalize: bool
-) -> tuple[dict[str, Column], Column, list[Column]]:
+def _cleaning_steps(spec: SnapshotSpec, rules: Rules) -> tuple[dict[str, Column], Column, list[Column]]:
     """First the values that the verdict rests on, then the verdict, then all cleaned columns.
 
     A filter on the verdict thus parses nothing twice, and spares rejected rows the last step.
@@ -99,24 +88,20 @@ def _cleaning_steps(
         if field.kind is Kind.DATE:
             decisive[field.cleaned] = parse_date_prefix(F.col(field.raw))
             values[field] = _not_in_future(F.col(field.cleaned), rules)
-        elif field.required and field.kind not in LOSSLESS_KINDS:
+        elif field.kind is Kind.NUMBER and field.required:
             decisive[field.cleaned] = clean_value(field, rules)
             values[field] = F.col(field.cleaned)
-        elif field.kind in LOSSLESS_KINDS:
-            values[field] = F.col(field.raw)
         else:
             values[field] = clean_value(field, rules)
-    verdict = _verdict(spec, rules, lambda field: values[field].isNotNull(), F.col(spec.key_flag))
-    if normalize:
-        values |= {field: clean_value(field, rules) for field in values if field.kind in LOSSLESS_KINDS}
+    verdict = _verdict(spec, rules, values.get, F.col(spec.key_flag))
     key, *others = (value.alias(field.cleaned) for field, value in values.items())
     return decisive, evaluated_once(verdict), [key, F.col(spec.key_flag), *others, F.col(IS_VALID)]
 
 
-def _verdict(spec: SnapshotSpec, rules: Rules, has: Callable[[Field], Column], well_formed: Column) -> Column:
-    checks = [has(field) for field in spec.fields if field.required]
+def _verdict(spec: SnapshotSpec, rules: Rules, value: Callable[[Field], Column], flag: Column) -> Column:
+    checks = [value(field).isNotNull() for field in spec.required]
     if rules.reject_malformed_keys:
-        checks.append(well_formed.eqNullSafe(True))
+        checks.append(flag.eqNullSafe(True))
     return reduce(and_, checks)
 
 

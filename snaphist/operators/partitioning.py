@@ -11,14 +11,15 @@ from snaphist.session import small_frame
 from snaphist.storage import files
 from snaphist.storage.scratch import materialize
 
-# By default Spark cuts no input split smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+# By default Spark cuts no input split under 4 MiB. With half of that per core, half of the cores are
+# busy, and a shuffle would cost more than the others can make up for.
+_HALF_A_SPLIT_BYTES = 2 * 2**20
 
 # Compressed input of less than this is handled faster by one task than it can be shuffled.
 _NOT_WORTH_SHUFFLING_BYTES = 64 * 2**10
 
 
-def spread(rows: DataFrame, *by: Column | str, bytes_per_core: int = _SMALLEST_SPLIT_BYTES) -> DataFrame:
+def spread(rows: DataFrame, *by: Column | str, bytes_per_core: int = _HALF_A_SPLIT_BYTES) -> DataFrame:
     """Deal rows out to all cores ahead of costly per-row work, unless their files already do.
 
     Input that gives each core `bytes_per_core` or more is left as it is, so large jobs get no

@@ -10,7 +10,7 @@ from snaphist.functions.columns import quoted
 from snaphist.functions.dates import parse_date_prefix, utc_date
 from snaphist.functions.numbers import valid_tax_id
 from snaphist.functions.periods import period_end, period_of, period_start, shift_period
-from snaphist.operators.cleaning import IS_VALID, LOSSLESS_KINDS, filter_valid, has_value, is_valid
+from snaphist.operators.cleaning import IS_VALID, clean_value, filter_valid, is_valid
 from snaphist.spec import INCREMENTAL, INITIAL, Field, Kind, Rules, SnapshotSpec
 
 
@@ -34,7 +34,7 @@ def invalid_id_rate(well_formed: Column) -> Column:
 def period_profile(cleaned: DataFrame, spec: SnapshotSpec) -> DataFrame:
     """Per period: `n_rows`, the `n_accepted` of them, the id counts and a map of `null_counts`."""
     names = [field.cleaned for field in spec.fields_in_file_order]
-    null_counts = ", ".join(f"'{name}', count(*) - count({quoted(name)})" for name in names)
+    null_counts = ", ".join(f"'{name}', count_if({quoted(name)} IS NULL)" for name in names)
     return cleaned.groupBy("period").agg(
         F.count("*").alias("n_rows"),
         F.count_if(IS_VALID).alias("n_accepted"),
@@ -103,7 +103,7 @@ def reject_summary(
 
 def cleaning_losses(raw: DataFrame, spec: SnapshotSpec, rules: Rules = INCREMENTAL) -> DataFrame:
     """The values that cleaning turns into null, per period, column and reason, with the most frequent."""
-    losses = [_loss(field, rules) for field in spec.fields if field.kind not in LOSSLESS_KINDS]
+    losses = [_loss(field, rules) for field in spec.fields if field.kind not in (Kind.TEXT, Kind.LABEL)]
     lost = raw.select("period", F.explode(F.array(*losses)).alias("loss")).where("loss IS NOT NULL")
     per_value = lost.groupBy("period", "loss.column_name", "loss.reason", "loss.value").count()
     return per_value.groupBy("period", "column_name", "reason").agg(
@@ -119,7 +119,7 @@ def _loss(field: Field, rules: Rules) -> Column:
     else:
         reason = F.lit("not_integer" if field.kind is Kind.NUMBER else "too_long")
     loss = F.struct(F.lit(field.raw).alias("column_name"), reason.alias("reason"), value.alias("value"))
-    return F.when(value.isNotNull() & ~has_value(field, rules), loss)
+    return F.when(value.isNotNull() & clean_value(field, rules).isNull(), loss)
 
 
 def duplicate_keys(cleaned: DataFrame, spec: SnapshotSpec, row_id: str) -> DataFrame:

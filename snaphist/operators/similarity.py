@@ -15,11 +15,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaphist.operators.partitioning import attach
+from snaphist.functions.columns import evaluated_once
+from snaphist.operators.partitioning import attach, spread
 from snaphist.storage.scratch import materialize
 
 # A bucket that would take more comparisons than this is divided further.
-BUCKET_PAIRS = 100_000
+BUCKET_PAIRS = 20_000
 
 
 def similar_pairs(
@@ -42,15 +43,19 @@ def similar_pairs(
         remaining = materialize(attach(entries, crowded, ["bucket"], "left_semi").distinct(), "crowded-texts")
         entries = _strip_shared_ends(remaining)
     pairs = reduce(DataFrame.unionByName, candidates).distinct()
-    return pairs.select("block.*", "text_a", "text_b", "distance")
+    distance = evaluated_once(F.levenshtein("text_a", "text_b", max_edits))
+    return pairs.select("block.*", "text_a", "text_b", distance.alias("distance")).where("distance >= 0")
 
 
 def _enter(rows: DataFrame, block: Sequence[str], column: str, max_edits: int) -> DataFrame:
     """Put each text in the bucket of its own length, and of each shorter one that it has a `surplus` over."""
     texts = rows.dropna(subset=[column]).select(F.struct(*block).alias("block"), F.col(column).alias("text"))
-    entries = texts.distinct().withColumn("surplus", F.explode(F.lit(list(range(max_edits + 1)))))
+    surplus = F.explode(F.lit(list(range(max_edits + 1))))
+    entries = spread(texts.distinct(), "text").withColumn("surplus", surplus)
     return entries.where("length(text) >= surplus").selectExpr(
-        "block", "text", "surplus", "text AS rest", "surplus = 0 AS home",
+        "*",
+        "text AS rest",
+        "surplus = 0 AS home",
         "xxhash64(block, length(text) - surplus) AS bucket",
     )
 
@@ -115,12 +120,11 @@ def _shared_prefix(text: Column) -> Column:
 
 
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
-    hosts = entries.where("home").selectExpr("bucket", "block", "text AS host")
-    met = entries.join(hosts, ["bucket", "block"]).where("surplus > 0 AND host != text OR host < text")
-    measured = met.selectExpr(
-        "block",
-        "least(host, text) AS text_a",
-        "greatest(host, text) AS text_b",
-        f"levenshtein(host, text, {max_edits}) AS distance",
+    """The pairs in each bucket that are close in what remains of their texts."""
+    hosts = entries.where("home").selectExpr("bucket", "block", "text AS host", "rest AS host_rest")
+    close = (
+        entries.join(hosts, ["bucket", "block"])
+        .where("host < text OR surplus > 0 AND host != text")
+        .where(f"levenshtein(host_rest, rest, {max_edits}) >= 0")
     )
-    return measured.where("distance >= 0")
+    return close.selectExpr("block", "least(host, text) AS text_a", "greatest(host, text) AS text_b")

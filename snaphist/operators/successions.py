@@ -5,8 +5,6 @@ Rows that end before they start take no part. A damaged history can have many ro
 of one day, so the sides are always reduced to distinct values before they meet.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,28 +14,45 @@ from snaphist.operators.versions import covers_any_day
 from snaphist.spec import SnapshotSpec
 from snaphist.storage.scratch import materialize
 
+# Where many old values meet many new ones, they do so in tiles of about this many rows a side.
+TILE_ROWS = 500
+
+
+def successions(history: DataFrame, spec: SnapshotSpec) -> DataFrame:
+    """One row per key and `changed_on` day of a succession, with the tracked values `old` and `new`.
+
+    `n_old` and `n_new` count the rows on the two sides. Unless the day `is_plain`, the rows of a
+    side disagree, and the lowest stands for them.
+    """
+    when = [spec.key, "changed_on"]
+    older, newer = (
+        rows.groupBy(*when).agg(
+            F.min(side).alias(side),
+            F.count("*").alias(f"n_{side}"),
+            (F.min(side) == F.max(side)).alias(f"one_{side}"),
+        )
+        for side, rows in _sides(history, spec, struct_of(spec.tracked)).items()
+    )
+    return older.join(newer, when).withColumn("is_plain", F.expr("one_old AND one_new")).drop("one_old", "one_new")
+
 
-def change_feed(history: DataFrame, spec: SnapshotSpec) -> DataFrame:
+def change_feed(history: DataFrame, spec: SnapshotSpec, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The distinct (key, changed_on, column_name, old_value, new_value) of all successions, as text.
 
     Nearly always one version ends and one starts, and the two are simply compared. Only where
     there are more are the rows read again, to match the distinct values of each column.
     """
     when = [spec.key, "changed_on"]
-    older, newer = (
-        side.groupBy(*when).agg(F.min(name).alias(name), (F.min(name) == F.max(name)).alias(f"one_{name}"))
-        for side, name in zip(_sides(history, spec, struct_of(spec.tracked)), ("old", "new"))
-    )
-    changes = F.when(F.expr("one_old AND one_new"), F.array_compact(differences("old", "new", spec.tracked)))
-    days = materialize(older.join(newer, when).select(*when, changes.alias("changes")), "successions")
+    changes = F.when(F.col("is_plain"), F.array_compact(differences("old", "new", spec.tracked)))
+    tiles = (F.ceil(F.col(f"n_{side}") / tile_rows).alias(f"{side}_tiles") for side in ("old", "new"))
+    days = materialize(successions(history, spec).select(*when, changes.alias("changes"), *tiles), "days")
     plain = days.select(*when, F.inline("changes"))
-    crowded = days.where("changes IS NULL").select(*when)
-    return plain.unionByName(_changes_by_column(history, spec, crowded))
+    return plain.unionByName(_changes_by_column(history, spec, days.where("changes IS NULL").drop("changes")))
 
 
 def transitions(history: DataFrame, spec: SnapshotSpec, column: str) -> DataFrame:
-    """The distinct (key, changed_on, old, new) of the successions that differ in one column."""
-    older, newer = (side.distinct() for side in _sides(history, spec, F.col(column)))
+    """The distinct (key, changed_on, old, new) of the successions that differ in a column of codes."""
+    older, newer = (rows.distinct() for rows in _sides(history, spec, F.col(column)).values())
     return older.join(newer, [spec.key, "changed_on"]).where("NOT old <=> new")
 
 
@@ -58,32 +73,45 @@ def reverted_changes(history: DataFrame, spec: SnapshotSpec) -> DataFrame:
     )
     when = [spec.key, "changed_on", "reverted_on"]
     between = rows.select(spec.key, start.alias("changed_on"), stop.alias("reverted_on"), "values")
-    reverted = attach(between, returns, when, "inner").groupBy(*when).agg(
-        F.datediff("reverted_on", "changed_on").alias("days_in_force"),
-        F.max(count_differences("restored", "values", spec.substantive)).alias("n_columns"),
+    return (
+        attach(between, returns, when, "inner")
+        .groupBy(*when)
+        .agg(
+            F.datediff("reverted_on", "changed_on").alias("days_in_force"),
+            F.max(count_differences("restored", "values", spec.substantive)).alias("n_columns"),
+        )
+        .where("n_columns > 0")
     )
-    return reverted.where("n_columns > 0")
 
 
-def _sides(history: DataFrame, spec: SnapshotSpec, value: Column) -> tuple[DataFrame, DataFrame]:
+def _sides(history: DataFrame, spec: SnapshotSpec, value: Column) -> dict[str, DataFrame]:
     """Each row's `value` as the `old` one on the day after it ends, and as the `new` one when it starts."""
     rows = history.where(covers_any_day(spec))
-    return (
-        rows.select(spec.key, F.date_add(spec.valid_to, 1).alias("changed_on"), value.alias("old")),
-        rows.select(spec.key, F.col(spec.valid_from).alias("changed_on"), value.alias("new")),
-    )
+    days = {"old": F.date_add(spec.valid_to, 1), "new": F.col(spec.valid_from)}
+    return {side: rows.select(spec.key, day.alias("changed_on"), value.alias(side)) for side, day in days.items()}
 
 
 def _changes_by_column(history: DataFrame, spec: SnapshotSpec, days: DataFrame) -> DataFrame:
-    """The feed for the given keys and days. Every pair of values that meets here is a row of it."""
-    cell = [*days.columns, "column_name"]
-    older, newer = (
-        attach(side, days, days.columns, "left_semi").select(*days.columns, _cells(name, spec.tracked)).distinct()
-        for side, name in zip(_sides(history, spec, struct_of(spec.tracked)), ("old", "new"))
-    )
-    return older.join(newer, cell).where("NOT old_value <=> new_value")
-
+    """The feed for the given keys and days.
 
-def _cells(side: str, names: Sequence[str]) -> Column:
-    cells = ", ".join(f"'{name}', string({side}.{quoted(name)})" for name in names)
-    return F.expr(f"stack({len(names)}, {cells})").alias("column_name", f"{side}_value")
+    Every two different values that meet here are a row of the feed, so there is no less work to be
+    had. It is shared out as a grid: a value goes to one tile of its own side and all of the other's.
+    """
+    when = [spec.key, "changed_on"]
+    tile = [*when, "column_name", "old_tile", "new_tile"]
+    n_tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = _sides(history, spec, struct_of(spec.tracked))
+
+    def tiled(side: str, other: str) -> DataFrame:
+        cells = ", ".join(f"'{name}', string({side}.{quoted(name)})" for name in spec.tracked)
+        stacked = f"stack({len(spec.tracked)}, {cells}) AS (column_name, {side}_value)"
+        values = attach(sides[side], days, when, "inner").selectExpr(*map(quoted, days.columns), stacked)
+        return (
+            values.distinct()
+            .withColumn(f"{side}_tile", F.expr(f"pmod(xxhash64({side}_value), {side}_tiles)"))
+            .withColumn(f"{other}_tile", F.expr(f"explode(sequence(0L, {other}_tiles - 1))"))
+            .repartition(n_tasks, *tile)
+        )
+
+    met = tiled("old", "new").join(tiled("new", "old"), tile).where("NOT old_value <=> new_value")
+    return met.select(*when, "column_name", "old_value", "new_value")

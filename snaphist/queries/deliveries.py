@@ -67,10 +67,10 @@ def read_archives(
     spark: SparkSession, data_dir: str, output: str | None = None, min_period: int = 202110
 ) -> DataFrame:
     """The raw records of all archived months from `min_period` on. Faults are listed under `output`."""
-    volumes = Inputs(spark, data_dir).read(SNAPSHOT_ARCHIVES)
-    publish(archives.unreadable_members(volumes, REGISTRY, min_period), output, "unreadable_members")
-    records = archives.read_archives(volumes, REGISTRY, min_period)
-    return pick(records, ["archive_id", "member_no", "record_no", "period", *REGISTRY.raw_columns])
+    scan = archives.scan_archives(Inputs(spark, data_dir).read(SNAPSHOT_ARCHIVES), REGISTRY, min_period)
+    publish(archives.unreadable_members(scan), output, "unreadable_members")
+    origin = ["archive_id", "member_no", "record_no", "period"]
+    return pick(csv_files.records_of(scan), [*origin, *REGISTRY.raw_columns])
 
 
 def _landed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

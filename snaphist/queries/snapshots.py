@@ -75,8 +75,7 @@ def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's share of missing values per cleaned column."""
-    cleaned = cleaning.clean_snapshot(raw_rows(spark, data_dir), REGISTRY, normalize=False)
-    return quality.null_profile(cleaned, REGISTRY)
+    return quality.null_profile(cleaned_rows(spark, data_dir), REGISTRY)
 
 
 def null_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,6 @@
 Python only opens the volumes. Their members are parsed in the JVM like any other CSV file.
 """
 
-import re
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,8 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snaphist.functions.periods import period_from_member_name
-from snaphist.sources.csv_files import READABLE, records_of, scan_csv, unreadable_files
-from snaphist.sources.unzip import unzip_batches
+from snaphist.sources import unzip
+from snaphist.sources.csv_blocks import scan_lines
+from snaphist.sources.csv_files import READABLE, files_of, scan_csv, text_of
 from snaphist.spec import SnapshotSpec
 
 # The status of a volume whose directory can't be read.
@@ -23,8 +22,12 @@ CORRUPT = "corrupt"
 # The columns that tell where a record of `scan_archives` came from.
 MEMBER_COLUMNS = ("archive_id", "member_no", "member_name", "period")
 
-_ENTRY_SCHEMA = (
-    "archive_id bigint, url string, member_no int, member_name string, n_bytes bigint, content binary"
+# No task holds more of an unpacked member than about this.
+BLOCK_BYTES = 64 * 2**20
+
+_ROW_SCHEMA = (
+    "archive_id bigint, url string, member_no int, member_name string, n_bytes bigint, "
+    "block bigint, content binary"
 )
 
 
@@ -33,44 +36,53 @@ def list_archive_members(volumes: DataFrame) -> DataFrame:
 
     A corrupt volume gives one row with `member_no` 0.
     """
-    entries = _open_volumes(volumes, lambda name: False).withColumn("status", F.lit(READABLE))
+    entries = _open_volumes(volumes, unzip.list_only).withColumn("status", F.lit(READABLE))
     columns = ["archive_id", "member_no", "url", "status", "member_name", "period", "n_bytes"]
     return _name_corrupt_volumes(entries).select(columns)
 
 
-def scan_archives(volumes: DataFrame, spec: SnapshotSpec, min_period: int) -> DataFrame:
+def scan_archives(
+    volumes: DataFrame, spec: SnapshotSpec, min_period: int, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """`scan_csv` of the members from `min_period` on; no others are unpacked.
 
-    A corrupt volume appears as a file with status CORRUPT and no period.
+    A corrupt volume appears as a file with status CORRUPT and no period. Members larger than a block
+    are streamed out of their volume and parsed by many tasks.
     """
-    return _name_corrupt_volumes(scan_csv(_wanted_members(volumes, min_period), spec))
+    limits = {"min_period": min_period, "block_bytes": block_bytes}
+    wanted = F.col("period") >= min_period
+    small = _open_volumes(volumes, partial(unzip.whole_if_small, **limits))
+    scan = scan_csv(small.where(wanted | (F.col("member_no") == 0)).select(*MEMBER_COLUMNS, "content"), spec)
 
+    large = _open_volumes(volumes, unzip.list_only).where(wanted & (F.col("n_bytes") > block_bytes))
+    if not large.isEmpty():
+        path = F.concat_ws("/", "archive_id", "member_no").alias("path")
+        blocks = _open_volumes(volumes, partial(unzip.blocks_if_large, **limits)).where(wanted)
+        lines = _lines(blocks.select(path, "block", "content"))
+        scan = scan.unionByName(scan_lines(large.select(path, *MEMBER_COLUMNS), lines, spec))
+    return _name_corrupt_volumes(scan)
 
-def read_archives(volumes: DataFrame, spec: SnapshotSpec, min_period: int) -> DataFrame:
-    """The raw records of all readable members from `min_period` on."""
-    return records_of(scan_archives(volumes, spec, min_period))
 
+def unreadable_members(scan: DataFrame) -> DataFrame:
+    """What gave no records in a `scan_archives`, and why: corrupt volumes and unreadable members."""
+    return files_of(scan, MEMBER_COLUMNS).where(F.col("status") != READABLE)
 
-def unreadable_members(volumes: DataFrame, spec: SnapshotSpec, min_period: int) -> DataFrame:
-    """What `read_archives` leaves out, with its `status`: corrupt volumes and unreadable members."""
-    return _name_corrupt_volumes(unreadable_files(_wanted_members(volumes, min_period), spec).drop("content"))
 
+def _open_volumes(volumes: DataFrame, unpack: unzip.Unpack) -> DataFrame:
+    schema = StructType.fromDDL(_ROW_SCHEMA)
+    opener = partial(unzip.unzip_batches, schema=to_arrow_schema(schema), unpack=unpack)
+    rows = volumes.select("archive_id", "url", "content").mapInArrow(opener, schema)
+    return rows.withColumn("period", period_from_member_name(F.col("member_name")))
 
-def _wanted_members(volumes: DataFrame, min_period: int) -> DataFrame:
-    def is_wanted(name: str) -> bool:
-        digits = re.search("[0-9]{6}", name)
-        return digits is not None and int(digits[0]) >= min_period
 
-    entries = _open_volumes(volumes, is_wanted).where(f"member_no = 0 OR period >= {min_period:d}")
-    return entries.select(*MEMBER_COLUMNS, "content")
+def _lines(blocks: DataFrame) -> DataFrame:
+    """A block that isn't UTF-8 is passed on uncut, since cutting would mend it."""
+    content = F.col("content")
+    text = F.when(F.col("block") == 0, text_of(content)).otherwise(content.cast("string"))
+    lines = F.when(F.is_valid_utf8("text"), F.split("text", "\n")).otherwise(F.array("text"))
+    dealt_out = blocks.repartition("path", "block").withColumn("text", text)
+    return dealt_out.select("path", "block", F.posexplode_outer(lines).alias("position", "line"))
 
 
 def _name_corrupt_volumes(entries: DataFrame) -> DataFrame:
     return entries.withColumn("status", F.when(F.col("member_no") == 0, CORRUPT).otherwise(F.col("status")))
-
-
-def _open_volumes(volumes: DataFrame, is_wanted: Callable[[str], bool]) -> DataFrame:
-    schema = StructType.fromDDL(_ENTRY_SCHEMA)
-    unzip = partial(unzip_batches, schema=to_arrow_schema(schema), is_wanted=is_wanted)
-    entries = volumes.select("archive_id", "url", "content").mapInArrow(unzip, schema)
-    return entries.withColumn("period", period_from_member_name(F.col("member_name")))

@@ -21,8 +21,9 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# The status of a file that can be read. The others are those of `file_status`, and "no_content".
+# The statuses of a file that can be read, and of one whose bytes can't be had. `file_status` has the rest.
 READABLE = "ok"
+NO_CONTENT = "no_content"
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
@@ -48,7 +49,7 @@ def order_snapshots(snapshots: DataFrame) -> DataFrame:
 def detect_headers(files: DataFrame, spec: SnapshotSpec) -> DataFrame:
     """Replace `content` by `has_bom` and a `status`: `header`, `no_header` or `invalid`."""
     content = F.col("content")
-    verdict = {"has_bom": _has_bom(content), "status": header_status(_without_bom(content), spec)}
+    verdict = {"has_bom": _has_bom(content), "status": header_status(text_of(content), spec)}
     return files.withColumns(verdict).drop("content")
 
 
@@ -158,6 +159,12 @@ def validate_files(files: DataFrame, spec: SnapshotSpec) -> DataFrame:
     )
 
 
+def text_of(content: Column) -> Column:
+    """A file's bytes as text, without a byte-order mark. Bytes that aren't UTF-8 stay as they are."""
+    first_byte = F.when(_has_bom(content), len(_BYTE_ORDER_MARK) + 1).otherwise(1)
+    return F.substr(content, first_byte).cast("string")
+
+
 def null_if_token(value: Column) -> Column:
     return F.when(~value.isin(*NULL_TOKENS), value)
 
@@ -170,9 +177,9 @@ def _file_steps(spec: SnapshotSpec) -> tuple[Column, list[Column], Column]:
     status = file_status(F.col("start"), F.is_valid_utf8(text), broken & ~closes_all_quotes(text), broken)
     start, lines = header_status(text, spec), split_records(text, len(spec.raw_columns))
     return (
-        _without_bom(F.col("content")).alias("text"),
+        text_of(F.col("content")).alias("text"),
         [start.alias("start"), lines.alias("lines")],
-        F.when(text.isNull(), "no_content").otherwise(status),
+        F.when(text.isNull(), NO_CONTENT).otherwise(status),
     )
 
 
@@ -197,8 +204,3 @@ def _fields() -> Column:
 
 def _has_bom(content: Column) -> Column:
     return F.startswith(content, F.lit(_BYTE_ORDER_MARK))
-
-
-def _without_bom(content: Column) -> Column:
-    first_byte = F.when(_has_bom(content), len(_BYTE_ORDER_MARK) + 1).otherwise(1)
-    return F.substr(content, first_byte).cast("string")

@@ -5,10 +5,12 @@ This module is sent to the executors by value, so it must import nothing else fr
 
 import io
 import lzma
+import re
 import struct
 import sys
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import count
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
@@ -16,39 +18,70 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Unpack = Callable[[ZipFile, ZipInfo], Iterable[dict]]
+
 # What `zipfile` raises on damaged, encrypted or unsupported bytes.
 _DAMAGE = (
-    BadZipFile, EOFError, OSError, OverflowError, RuntimeError, ValueError,
-    lzma.LZMAError, struct.error, zlib.error,
+    BadZipFile,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+    lzma.LZMAError,
+    struct.error,
+    zlib.error,
 )
 
 _BATCH_BYTES = 32 * 2**20
-_BYTES_PER_ENTRY = 256
+_BYTES_PER_ROW = 256
 
 
-def unzip_batches(
-    batches: Iterable[pa.RecordBatch], schema: pa.Schema, is_wanted
-) -> Iterator[pa.RecordBatch]:
-    """Turn volumes into their directory entries, with the content of those whose name `is_wanted`.
+def unzip_batches(batches: Iterable[pa.RecordBatch], schema: pa.Schema, unpack: Unpack) -> Iterator:
+    """Turn volumes into the rows that `unpack` makes of each member, in batches of bounded size.
 
-    A volume without a readable directory gives one entry with `member_no` 0. A member that can't
-    be unpacked has no content. Output is handed over whenever it reaches a bounded size.
+    A volume without a readable directory gives one row with `member_no` 0.
     """
-    entries, size = [], 0
+    rows, size = [], 0
     for batch in batches:
         for index in range(batch.num_rows):
             (volume,) = batch.slice(index, 1).to_pylist()
-            for entry in _entries(volume.pop("content"), is_wanted):
-                entries.append(volume | entry)
-                size += _BYTES_PER_ENTRY + len(entry.get("content") or b"")
+            for row in _rows(volume.pop("content"), unpack):
+                rows.append(volume | row)
+                size += _BYTES_PER_ROW + len(row.get("content") or b"")
                 if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(entries, schema)
-                    entries, size = [], 0
-    if entries:
-        yield pa.RecordBatch.from_pylist(entries, schema)
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def list_only(archive: ZipFile, member: ZipInfo) -> Iterator[dict]:
+    yield {}
+
+
+def whole_if_small(archive: ZipFile, member: ZipInfo, min_period: int, block_bytes: int) -> Iterator[dict]:
+    """The content of a wanted member that fits in one block; null if it can't be unpacked."""
+    if _is_wanted(member, min_period) and member.file_size <= block_bytes:
+        try:
+            yield {"content": archive.read(member)}
+        except _DAMAGE:
+            yield {"content": None}
 
 
-def _entries(content: bytes, is_wanted) -> Iterator[dict]:
+def blocks_if_large(archive: ZipFile, member: ZipInfo, min_period: int, block_bytes: int) -> Iterator[dict]:
+    """A larger wanted member in blocks of whole lines. A block that can't be unpacked is null, and the last."""
+    if _is_wanted(member, min_period) and member.file_size > block_bytes:
+        numbers = count()
+        try:
+            with archive.open(member) as stream:
+                while block := stream.read(block_bytes) + stream.readline():
+                    yield {"block": next(numbers), "content": block.removesuffix(b"\n")}
+        except _DAMAGE:
+            yield {"block": next(numbers), "content": None}
+
+
+def _rows(content: bytes, unpack: Unpack) -> Iterator[dict]:
     try:
         archive = ZipFile(io.BytesIO(content))
     except _DAMAGE:
@@ -56,16 +89,10 @@ def _entries(content: bytes, is_wanted) -> Iterator[dict]:
         return
     with archive:
         for number, member in enumerate(archive.infolist(), start=1):
-            yield {
-                "member_no": number,
-                "member_name": member.filename,
-                "n_bytes": member.file_size,
-                "content": _unpack(archive, member) if is_wanted(member.filename) else None,
-            }
+            entry = {"member_no": number, "member_name": member.filename, "n_bytes": member.file_size}
+            yield from (entry | row for row in unpack(archive, member))
 
 
-def _unpack(archive: ZipFile, member: ZipInfo) -> bytes | None:
-    try:
-        return archive.read(member)
-    except _DAMAGE:
-        return None
+def _is_wanted(member: ZipInfo, min_period: int) -> bool:
+    digits = re.search("[0-9]{6}", member.filename)
+    return digits is not None and int(digits[0]) >= min_period

@@ -122,6 +122,10 @@ class SnapshotSpec:
         """The tracked columns without the last-update date."""
         return tuple(name for name in self.tracked if name != self.last_update)
 
+    @property
+    def required(self) -> tuple[Field, ...]:
+        return tuple(field for field in self.fields if field.required)
+
     @property
     def labels(self) -> tuple[Field, ...]:
         return tuple(field for field in self.fields if field.kind is Kind.LABEL)

@@ -21,7 +21,7 @@ def spark():
         # Not UTC, and not by whole hours, so that any reliance on the session's time zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = get_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -123,7 +123,7 @@ def test_change_scores_rank_well_and_know_nothing_of_later_loads(spark, data_dir
 def test_sweeping_changes_are_flagged_and_everyday_ones_are_not(spark, sample_dir):
     changes = records(estimates.flag_unusual_changes(spark, sample_dir))
     sweeping = [row for row in changes if {"name", "legal_form", "tax_address"} <= set(row["aspects"].split("+"))]
-    everyday = [row for row in changes if row["aspects"] in ("update_date_only", "tax_address", "name")]
+    everyday = [row for row in changes if row["aspects"] in ("none", "tax_address", "name")]
     assert sweeping and all(row["is_unusual"] for row in sweeping)
     assert everyday and not any(row["is_unusual"] for row in everyday)
     assert min(row["surprise"] for row in sweeping) > max(row["surprise"] for row in everyday)

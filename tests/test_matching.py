@@ -24,7 +24,8 @@ def test_rare_misspellings_follow_the_common_form_and_real_neighbours_stay(spark
     }
     uses += [(99, "north", name) for name in rare for _ in range(20)]
     uses += [(None, "south", "villa lomaz"), (98, None, "vila lomas"), (97, "north", None)]
-    learned = spelling.learn_spellings(small_frame(spark, uses, "company long, area string, spelling string"))
+    rows = small_frame(spark, uses, "company long, area string, spelling string")
+    learned = spelling.learn_spellings(rows, dominance=5)
     unchanged = {name: name for name in [*common[1:], "villa limas", "villa lomaz"]}
     assert_same_rows(learned, (rare | unchanged | {common[0]: "avenida general pena"}).items())
 

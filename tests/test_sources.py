@@ -5,6 +5,7 @@ import os
 import random
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from snaphist.session import small_frame
@@ -61,7 +62,7 @@ def test_random_files_in_a_table(spark):
 
 
 def test_random_files_in_a_folder_cut_into_blocks_of_a_few_bytes(spark, tmp_path):
-    contents = [b"", *random_files(250, most_pieces=50)]
+    contents = [b"", *random_files(50, most_pieces=50), b"30,,,,", b"30\xff"]
     for number, content in enumerate(contents):
         (tmp_path / f"{number} ñ-202002.csv").write_bytes(content)
     (tmp_path / "loaded-202001.csv").write_bytes(b"301")
@@ -100,17 +101,27 @@ def test_header_detection_looks_only_at_the_first_bytes(spark):
     assert_same_rows(csv_files.detect_headers(files_of(spark, *cases), SHOPS), expected)
 
 
-def test_a_damaged_member_spoils_neither_its_volume_nor_the_job(spark):
+@pytest.mark.parametrize("block_bytes", [archives.BLOCK_BYTES, 9], ids=["whole", "in blocks"])
+def test_a_damaged_member_spoils_neither_its_volume_nor_the_job(spark, block_bytes):
     members = {"a-202001.csv": b"301,sound", "a-202002.csv": b"302,flipped", "a-201912.csv": b"old", "note": b""}
     damaged = zipped(members, zipfile.ZIP_STORED).replace(b"flipped", b"flopped")
-    volumes = volumes_of(spark, damaged, damaged[:60], zipped({}), zipped({"202003": b'303,"open'}))
-    assert_same_rows(archives.read_archives(volumes, SHOPS, 202001).select("period", "name"), [(202001, "sound")])
+    volumes = volumes_of(spark, damaged, damaged[:60], zipped({}), zipped({"202003": b'303,"never closed'}))
+    scan = archives.scan_archives(volumes, SHOPS, 202001, block_bytes)
+    assert_same_rows(csv_files.records_of(scan).select("period", "name"), [(202001, "sound")])
     assert_same_rows(
-        archives.unreadable_members(volumes, SHOPS, 202001).select("archive_id", "member_no", "status"),
+        archives.unreadable_members(scan).select("archive_id", "member_no", "status"),
         [(0, 2, "no_content"), (1, 0, "corrupt"), (3, 1, "open_quote")],
     )
 
 
+def test_random_members_unpacked_in_blocks_of_a_few_bytes(spark):
+    contents = random_files(2000, most_pieces=40)
+    volume = zipped({f"202001-{number}.csv": content for number, content in enumerate(contents)})
+    scan = archives.scan_archives(volumes_of(spark, volume), SHOPS, 202001, block_bytes=4)
+    by_number = scan.selectExpr("member_no - 1 AS file_id", "*").drop(*archives.MEMBER_COLUMNS)
+    assert_read_as_by_the_standard_library(by_number, contents)
+
+
 def test_choosing_an_archive(spark):
     links = {
         1: [],

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from snaphist.operators import upkeep, versions
+from snaphist.operators import successions, upkeep, versions
 from snaphist.operators.cleaning import clean_snapshot
 from snaphist.operators.encoding import conform_snapshot
 from snaphist.operators.lookups import Lookups
@@ -116,6 +116,14 @@ def test_a_repaired_history_is_sound_and_stays_as_it_is(damaged):
     assert_same_rows(upkeep.repair_history(repaired, SHOPS), repaired)
 
 
+def test_the_change_feed_of_a_crowded_day_is_the_same_in_small_tiles(spark):
+    older = [version(1, f"name {n % 20}", end="2019-06-30") for n in range(30)]
+    newer = [version(1, f"name {n}", "2019-07-01", town=1 + n % 2) for n in range(15, 25)]
+    names = [("name", f"name {old}", f"name {new}") for old in range(20) for new in range(15, 25) if old != new]
+    feed = successions.change_feed(history_of(spark, *older, *newer), SHOPS, tile_rows=4)
+    assert_same_rows(feed.drop("shop", "changed_on"), [*names, ("town_code", "1", "2")])
+
+
 def test_rolling_back_undoes_a_merge(spark):
     before = history_of(spark, version(1, "a", end="2019-11-30"), version(1, "b", "2019-12-01"), version(2, "c"))
     snapshots = snapshots_of(spark, (202001, 1, "x", 1), (202002, 2, "y", 1), (202002, 3, "z", 1))
