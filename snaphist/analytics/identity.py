@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snaphist.functions.numbers import valid_tax_id
 from snaphist.functions.text import fold_text
-from snaphist.operators.cleaning import filter_valid
+from snaphist.operators.cleaning import clean_value, filter_valid
 from snaphist.operators.graphs import linked_groups
 from snaphist.operators.partitioning import attach
 from snaphist.operators.similarity import BUCKET_PAIRS, similar_pairs
@@ -51,6 +51,29 @@ def resolve_placeholder_ids(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def recoverable_tax_ids(raw: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows whose id is unusable only for how it is written, as in `30-12345678-9` or `30123456789x`.
+
+    `nu_cuit` is the id that its digits spell. `evidence` says whether a current company has that
+    id and the `same_name`, has it under an `other_name`, or the id is `unknown`.
+    """
+    key, name = REGISTRY.fields[:2]
+    usable = valid_tax_id(F.col(key.raw), TAX_ID_PATTERN) & clean_value(key).isNotNull()
+    digits = F.regexp_replace(key.raw, "[^0-9]+", "")
+    mended = raw.where(~usable & valid_tax_id(digits, TAX_ID_PATTERN, strict=True)).select(
+        "row_id",
+        "period",
+        F.col(key.raw).alias("raw_cuit"),
+        digits.try_cast("bigint").alias(key.stored),
+        clean_value(name).alias(name.stored),
+    )
+    current = history.where(is_open(REGISTRY))
+    for evidence, columns in (("same_name", [key.stored, name.stored]), ("other_name", [key.stored])):
+        mended = attach(mended, current.select(*columns, F.lit(evidence).alias(evidence)).distinct(), columns)
+    best = F.coalesce("same_name", "other_name", F.lit("unknown"))
+    return mended.select("row_id", "period", "raw_cuit", key.stored, best.alias("evidence"))
+
+
 def similar_company_names(
     history: DataFrame, max_edits: int = 2, bucket_pairs: int = BUCKET_PAIRS
 ) -> DataFrame:

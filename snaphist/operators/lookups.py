@@ -12,6 +12,8 @@ from snaphist.operators.partitioning import attach
 # Lookups with no more rows than this in all are compiled into the plan as constant maps.
 INLINE_LIMIT = 256
 
+_TYPES = {"code": "bigint", "label": "string"}
+
 
 class Lookups:
     """A set of (code, label) tables, by name.
@@ -41,9 +43,8 @@ class Lookups:
         self, rows: DataFrame, columns: Mapping[str, tuple[str, str]], given: str, wanted: str
     ) -> DataFrame:
         if self._inlined is not None:
-            maps = {lookup: self._as_map(lookup, given, wanted) for lookup in {c[1] for c in columns.values()}}
             return rows.withColumns(
-                {new: F.try_element_at(maps[lookup], F.col(old)) for new, (old, lookup) in columns.items()}
+                {new: self._look_up(F.col(old), lookup, given, wanted) for new, (old, lookup) in columns.items()}
             )
         for new, (old, lookup) in columns.items():
             entries = self.entries.where(F.col("lookup") == lookup)
@@ -52,8 +53,7 @@ class Lookups:
             rows = joined.withColumn(new, F.col("_wanted")).drop("_given", "_wanted")
         return rows
 
-    def _as_map(self, lookup: str, given: str, wanted: str) -> Column:
-        types = {"code": "bigint", "label": "string"}
+    def _look_up(self, value: Column, lookup: str, given: str, wanted: str) -> Column:
         entries = [row for row in self._inlined if row.lookup == lookup and row.label is not None]
         pairs = {str(row[given]): row[wanted] for row in entries}
-        return literal_map(pairs, types[wanted]).cast(f"map<{types[given]},{types[wanted]}>")
+        return F.try_element_at(literal_map(pairs, _TYPES[wanted]), value.cast("string"))

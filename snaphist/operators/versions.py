@@ -8,14 +8,13 @@ The rules:
 - Nothing is deleted. A key that a snapshot lacks simply stays open.
 """
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from snaphist.functions.columns import literal_map, pick, quoted, struct_of
+from snaphist.functions.columns import literal_map, pick, struct_of
 from snaphist.functions.periods import period_start
 from snaphist.operators.partitioning import attach
 from snaphist.spec import FIRST_START, OPEN_END, SnapshotSpec
@@ -120,39 +119,13 @@ def changed_rows(changes: DataFrame, spec: SnapshotSpec) -> DataFrame:
     return pick(changes.where(F.col("change_type") == CHANGED), spec.history_columns)
 
 
-class ChangeCounts(NamedTuple):
-    """A period's new keys, its changed keys and the rows that these close."""
-
-    n_inserted: int
-    n_updated: int
-    n_closed: int
-
-
-class ChangeCounter:
-    """Counts a change set per period while it is written, which saves reading it again.
-
-    The counting happens in the tasks that write, and Spark takes each of those into account once,
-    also if it had to be repeated.
-    """
-
-    def __init__(self, spec: SnapshotSpec, periods: Sequence[int]):
-        self._spec = spec
-        self._periods = periods
-        self._observation = Observation()
-
-    def watch(self, changes: DataFrame) -> DataFrame:
-        terms = (f"int(change_type = '{NEW}')", f"int(change_type = '{CHANGED}')", "n_closed")
-        metrics = []
-        for period in self._periods:
-            in_period = f"{quoted(self._spec.load_period)} = {period:d}"
-            sums = ", ".join(f"coalesce(sum(if({in_period}, {term}, 0)), 0)" for term in terms)
-            metrics.append(F.expr(f"array({sums}) AS `{period}`"))
-        return changes.observe(self._observation, *metrics)
-
-    def counts(self) -> dict[int, ChangeCounts]:
-        """Call this once the watched change set has been written."""
-        observed = self._observation.get
-        return {period: ChangeCounts(*observed[str(period)]) for period in self._periods}
+def count_changes(changes: DataFrame, spec: SnapshotSpec) -> DataFrame:
+    """Per period of a change set: its new keys, its changed keys and the rows that these close."""
+    return changes.groupBy(F.col(spec.load_period).alias("period")).agg(
+        F.count_if(F.col("change_type") == NEW).alias("n_inserted"),
+        F.count_if(F.col("change_type") == CHANGED).alias("n_updated"),
+        F.sum("n_closed").alias("n_closed"),
+    )
 
 
 def close_versions(history: DataFrame, successors: DataFrame, spec: SnapshotSpec) -> DataFrame:
@@ -180,8 +153,15 @@ def apply_changes(history: DataFrame, changes: DataFrame, spec: SnapshotSpec) ->
 
 
 def scd2_merge(history: DataFrame, snapshots: DataFrame, spec: SnapshotSpec, load_id: Column) -> DataFrame:
-    """The history after the given snapshots, which must be newer than all it has loaded."""
+    """The history after the given snapshots. Merging the latest period again changes nothing.
+
+    Raises ValueError if a period that isn't newer than all in the history would change it, because
+    a version would then end before it starts. `restate_period` is the way to add such a period.
+    """
     changes = materialize(diff_snapshot(snapshots, history, spec, load_id), "changes")
+    (earliest,) = changes.agg(F.min(spec.load_period)).first()
+    if earliest and not history.where(F.col(spec.load_period) >= earliest).isEmpty():
+        raise ValueError(f"the history has reached {earliest} already")
     return apply_changes(history, changes, spec)
 
 

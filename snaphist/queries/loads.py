@@ -155,6 +155,13 @@ def database_merge(
         return publish(history.touched_rows(load_id), output, "touched_rows")
 
 
+def stage_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """For each pending month of the parsed rows: how many are read, valid, new and changed."""
+    output = output_location(spark, output)
+    load.catch_up(Inputs(spark, data_dir), output, LoadOptions(profile=False, consolidate=False))
+    return journal.stage_counts(Warehouse(spark, output)).drop("attempt", "history_rows", "open_rows")
+
+
 def step_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The audit trail of an incremental load: its steps per period, up to the one that failed."""
     output = output_location(spark, output)

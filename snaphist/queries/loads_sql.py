@@ -86,6 +86,13 @@ SELECT period, if(row_number() OVER (ORDER BY period) <= 2, 1, 2) AS attempt,
 FROM loads LEFT JOIN changes ON cd_periodo_proceso <= period
 GROUP BY period"""
 
+STAGE_COUNTS = f"""
+WITH {merge_steps()}
+SELECT period, count(*) AS n_read, count(*) FILTER (is_valid) AS n_valid,
+       (SELECT count(*) FROM changes WHERE cd_periodo_proceso = period AND change_type = 'new') AS n_inserted,
+       (SELECT count(*) FROM changes WHERE cd_periodo_proceso = period AND change_type <> 'new') AS n_updated
+FROM cleaned JOIN loads USING (period) GROUP BY period"""
+
 BACKFILL_HISTORY = f"""
 WITH {CONFORMED},
 records AS (SELECT *, period::BIGINT AS cd_log_proceso, period AS cd_periodo_proceso FROM conformed),

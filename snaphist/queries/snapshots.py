@@ -68,6 +68,12 @@ def resolve_placeholder_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.resolve_placeholder_ids(cleaned_rows(spark, data_dir))
 
 
+def recoverable_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected tax ids that only need their hyphens, padding or tail removed, checked against the history."""
+    rows = Inputs(spark, data_dir).read(SNAPSHOT_ROWS)
+    return identity.recoverable_tax_ids(rows, company_history(spark, data_dir))
+
+
 def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both addresses of every row, with one standard spelling for the locality and the street."""
     return spelling.standardize_addresses(cleaned_rows(spark, data_dir))

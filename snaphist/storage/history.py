@@ -74,8 +74,13 @@ class HistoryStore:
 
     def commit_period(self, part: str, period: int, event: dict | None = None, **state: Any) -> None:
         """Put a stored change set in force up to and including `period`."""
+        self._refuse_if_pinned()
         self.ledger.commit(event, changes={**self.ledger.state["changes"], part: period}, **state)
 
+    def pin(self, **state: Any) -> None:
+        """Hold the stored versions as they are, for a stream that keeps working out its changes from them."""
+        self.ledger.commit(pinned=True, **state)
+
     def replace_changes(self, changes: DataFrame, **state: Any) -> None:
         """Store a change set and put it in force instead of all those since the last consolidation."""
         self.ledger.commit(changes={self.write_changes(changes): _LAST_PERIOD}, **state)
@@ -107,6 +112,10 @@ class HistoryStore:
         state = self.ledger.state
         return self.ledger.unused_folders([*state["closed"], *state["open"], *state["changes"]])
 
+    def _refuse_if_pinned(self) -> None:
+        if self.ledger.state.get("pinned"):
+            raise RuntimeError(f"a stream keeps the history at {self.ledger.location}; nothing else may change it")
+
     def _base(self) -> DataFrame:
         if seed := self.ledger.state["seed"]:
             return self.spark.read.schema(self.spec.history_schema).parquet(seed)
@@ -118,6 +127,7 @@ class HistoryStore:
         return apply_changes(self._base(), self.committed_changes(), self.spec)
 
     def _commit_versions(self, versions: DataFrame, kept: list[str], event: dict | None, state: dict) -> None:
+        self._refuse_if_pinned()
         part = self.ledger.new_part()
         flagged = pick(versions, self.spec.history_columns).withColumn("open", is_open(self.spec))
         flagged.write.partitionBy("open").parquet(self.ledger.path(part))

@@ -27,7 +27,7 @@ def merge_into_history(rows: DataFrame, inputs: Inputs, output: str) -> DataStre
 
     A late row or a correction can change versions that an earlier batch made. So the history as of
     the first start stays as it is, each key's best record per period is kept, and a batch works
-    the changes out anew for just the keys that it touches. The stream must be the only writer.
+    the changes out anew for just the keys that it touches. Other jobs can no longer change it.
     """
     spec, warehouse = inputs.spec, Warehouse.seeded(inputs, output)
     history, records = warehouse.history, warehouse.table("streamed_records")
@@ -61,7 +61,7 @@ def _starting_point(warehouse: Warehouse, inputs: Inputs) -> dict:
         watermark, last_id, _ = concurrently(
             inputs.spark, partial(warehouse.watermark, inputs), history.last_load_id, history.consolidate
         )
-        history.ledger.commit(stream_start={"watermark": watermark, "last_load_id": last_id})
+        history.pin(stream_start={"watermark": watermark, "last_load_id": last_id})
     return history.ledger.state["stream_start"]
 
 

@@ -24,8 +24,8 @@ def random_memberships(chain_length: int) -> set[tuple[int, str]]:
 @pytest.mark.parametrize("remainder", [0, REMAINDER_ROWS])
 def test_linked_groups(spark, remainder):
     memberships = random_memberships(chain_length=40)
-    found = defaultdict(set)
-    for member, group in linked_groups(small_frame(spark, memberships, "member long, link string"), remainder).collect():
+    graph, found = small_frame(spark, memberships, "member long, link string"), defaultdict(set)
+    for member, group in linked_groups(graph, remainder).collect():
         found[group].add(member)
     assert set(map(frozenset, found.values())) == plain.groups(memberships)
     assert all(group in members for group, members in found.items())

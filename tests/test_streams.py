@@ -9,13 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from snaphist.plans.maintenance import roll_back
+from snaphist.plans.warehouse import Warehouse
 from snaphist.queries import streams, streams_sql
 from snaphist.session import small_frame
-from snaphist.sources.inputs import SNAPSHOT_FILES
+from snaphist.sources.inputs import SNAPSHOT_FILES, SNAPSHOT_ROWS
 from snaphist.streaming.ingest import FileIngest
+from snaphist.streaming.register import merge_into_history
 from snaphist.streaming.sinks import UpsertTable, drain
 from tests.rough_tables import TABLES
-from tests.shops import LANDED, SHOPS, shop_inputs
+from tests.shops import LANDED, SHOPS, delivered, shop_inputs, version
 from tests.support import add_rows, assert_same_rows
 
 
@@ -77,6 +80,16 @@ def test_a_file_is_ingested_once_however_often_it_lands(spark, tmp_path, output)
     assert_same_rows(job.quarantine.read().select("file_id", "status"), [(3, "bad_header")])
 
 
+def test_a_late_correction_withdraws_a_version_and_no_other_job_may_interfere(spark, tmp_path, output):
+    inputs = shop_inputs(spark, tmp_path, version(301, "old"))
+    for row_id, name, n_versions in [(1, "mistake", 2), (2, "old", 1)]:
+        add_rows(inputs, SNAPSHOT_ROWS, [delivered(row_id, 202001, "301", name)])
+        drain(merge_into_history(inputs.stream(SNAPSHOT_ROWS), inputs, output))
+        assert Warehouse(spark, output, SHOPS).history.read().count() == n_versions
+    with pytest.raises(RuntimeError, match="a stream keeps"):
+        roll_back(inputs, output, 201911)
+
+
 def test_an_upsert_table_is_the_same_before_and_after_it_is_compacted(spark, output):
     table = UpsertTable(spark, output, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), max_parts=2)
     for batch_id in range(4):

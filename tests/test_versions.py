@@ -124,6 +124,13 @@ def test_the_change_feed_of_a_crowded_day_is_the_same_in_small_tiles(spark):
     assert_same_rows(feed.drop("shop", "changed_on"), [*names, ("town_code", "1", "2")])
 
 
+def test_an_old_period_is_refused_unless_it_changes_nothing(spark):
+    history = history_of(spark, version(1, "a", "2019-12-01"))
+    assert_same_rows(versions.scd2_merge(history, snapshots_of(spark, (201912, 1, "a", 1)), SHOPS, F.lit(2)), history)
+    with pytest.raises(ValueError, match="201911"):
+        versions.scd2_merge(history, snapshots_of(spark, (201911, 1, "b", 1)), SHOPS, F.lit(2))
+
+
 def test_rolling_back_undoes_a_merge(spark):
     before = history_of(spark, version(1, "a", end="2019-11-30"), version(1, "b", "2019-12-01"), version(2, "c"))
     snapshots = snapshots_of(spark, (202001, 1, "x", 1), (202002, 2, "y", 1), (202002, 3, "z", 1))
