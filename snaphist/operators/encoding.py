@@ -9,7 +9,7 @@ from snaphist.functions.columns import quoted
 from snaphist.functions.text import normalize_text
 from snaphist.operators.cleaning import filter_valid
 from snaphist.operators.lookups import Lookups
-from snaphist.operators.partitioning import attach, latest_per_key
+from snaphist.operators.partitioning import attach, latest_per_period
 from snaphist.operators.versions import is_open
 from snaphist.spec import UNKNOWN_CODE, Kind, SnapshotSpec
 
@@ -35,15 +35,14 @@ def valid_records(
 
 
 def conform_snapshot(
-    cleaned: DataFrame, spec: SnapshotSpec, lookups: Lookups, order: Sequence[str], one_period: bool = False
+    cleaned: DataFrame, spec: SnapshotSpec, lookups: Lookups, order: Sequence[str], periods: Sequence[int] = ()
 ) -> DataFrame:
     """One record per period and key: of its valid rows, the greatest by the `order` columns.
 
-    If the rows are known to be of `one_period`, they are shuffled by the key alone, and a diff that
-    follows needs no shuffle of its own for them.
+    A caller that goes on to compare each key's periods saves a shuffle by naming all `periods`.
     """
     records = valid_records(cleaned, spec, lookups, keep=["period", *order])
-    return latest_per_key(records, [spec.key] if one_period else [spec.key, "period"], order).drop(*order)
+    return latest_per_period(records, spec.key, order, periods).drop(*order)
 
 
 def unknown_label_cells(

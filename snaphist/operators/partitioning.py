@@ -6,7 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaphist.functions.columns import pick, quoted, struct_of
+from snaphist.functions.columns import evaluated_once, pick, quoted, struct_of
 from snaphist.session import small_frame
 from snaphist.storage import files
 from snaphist.storage.scratch import materialize
@@ -18,6 +18,8 @@ _HALF_A_SPLIT_BYTES = 2 * 2**20
 # Compressed input of less than this is handled faster by one task than it can be shuffled.
 _NOT_WORTH_SHUFFLING_BYTES = 64 * 2**10
 
+_MOST_PERIODS_SIDE_BY_SIDE = 24
+
 
 def spread(rows: DataFrame, *by: Column | str, bytes_per_core: int = _HALF_A_SPLIT_BYTES) -> DataFrame:
     """Deal rows out to all cores ahead of costly per-row work, unless their files already do.
@@ -75,6 +77,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return pick(best.select(*keys, "_best.*"), rows.columns)
 
 
+def latest_per_period(rows: DataFrame, key: str, order: Sequence[str], periods: Sequence[int] = ()) -> DataFrame:
+    """`latest_per_key` for each key and `period`.
+
+    If all `periods` that occur are given and are few, each gets its own aggregate and the rows are
+    shuffled by the key alone. Comparing a key's periods then needs no second shuffle.
+    """
+    if not 0 < len(periods) <= _MOST_PERIODS_SIDE_BY_SIDE:
+        return latest_per_key(rows, [key, "period"], order)
+    others = [name for name in rows.columns if name not in (key, *order)]
+    records = rows.select(key, "period", evaluated_once(struct_of([*order, *others])).alias("_record"))
+    latest = ", ".join(f"max(_record) FILTER (WHERE period = {period:d})" for period in periods)
+    side_by_side = records.groupBy(key).agg(F.expr(f"array({latest})").alias("_records"))
+    return pick(side_by_side.select(key, F.inline_outer("_records")).where("period IS NOT NULL"), rows.columns)
+
+
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, without gathering them in one task.
 

@@ -57,7 +57,7 @@ class Delivery:
 
     def snapshots(self, spec: SnapshotSpec, lookups: Lookups) -> DataFrame:
         """One conformed record per period and key."""
-        return conform_snapshot(self.rows, spec, lookups, self.order, one_period=len(self.periods) == 1)
+        return conform_snapshot(self.rows, spec, lookups, self.order, self.periods)
 
 
 def parsed_rows(inputs: Inputs, watermark: int | None, max_periods: int | None = None) -> Delivery:

@@ -78,6 +78,6 @@ def restate_late_snapshot(inputs: Inputs, output: str, period: int) -> None:
     spec, history = inputs.spec, Warehouse.seeded(inputs, output).history
     lookups, last_id = concurrently(inputs.spark, inputs.lookups, history.last_load_id)
     rows = spread(inputs.read(SNAPSHOT_ROWS).where(F.col("period") == period), "row_id")
-    snapshot = conform_snapshot(clean_snapshot(rows, spec), spec, lookups, ["row_id"], one_period=True)
+    snapshot = conform_snapshot(clean_snapshot(rows, spec), spec, lookups, ["row_id"], [period])
     restated = upkeep.restate_period(history.read(), snapshot, spec, period, last_id + 1)
     history.replace(restated, {"restatement": period}, last_load_id=last_id + 1)

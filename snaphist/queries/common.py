@@ -1,6 +1,9 @@
 """The inputs and outputs that many queries share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snaphist.operators.cleaning import clean_snapshot
 from snaphist.operators.encoding import conform_snapshot
@@ -22,9 +25,11 @@ def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_snapshot(raw_rows(spark, data_dir), REGISTRY)
 
 
-def conformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    lookups = Inputs(spark, data_dir).lookups()
-    return conform_snapshot(cleaned_rows(spark, data_dir), REGISTRY, lookups, ["row_id"])
+def conformed_rows(spark: SparkSession, data_dir: str, periods: Sequence[int] = ()) -> DataFrame:
+    """The conformed records of the given `periods`, or of all."""
+    cleaned = cleaned_rows(spark, data_dir)
+    wanted = cleaned.where(F.col("period").isin(*periods)) if periods else cleaned
+    return conform_snapshot(wanted, REGISTRY, Inputs(spark, data_dir).lookups(), ["row_id"], periods)
 
 
 def delivered_periods(spark: SparkSession, data_dir: str) -> list[int]:

@@ -1,7 +1,6 @@
 """Queries about the parsed snapshot rows: cleaning, quality, labels and month-to-month movement."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snaphist.analytics import identity, spelling
 from snaphist.operators import cleaning, comparison, encoding, quality
@@ -106,8 +105,7 @@ def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field by field, how the newest snapshot differs from the current versions."""
-    newest = max(delivered_periods(spark, data_dir), default=None)
-    snapshot = conformed_rows(spark, data_dir).where(F.col("period") == newest)
+    snapshot = conformed_rows(spark, data_dir, delivered_periods(spark, data_dir)[-1:])
     return comparison.column_changes(snapshot, company_history(spark, data_dir), REGISTRY)
 
 
@@ -121,7 +119,7 @@ def absent_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many companies appear, vanish, change and stay the same from each snapshot to the next."""
     periods = delivered_periods(spark, data_dir)
-    return comparison.snapshot_churn(conformed_rows(spark, data_dir), REGISTRY, periods)
+    return comparison.snapshot_churn(conformed_rows(spark, data_dir, periods), REGISTRY, periods)
 
 
 def presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:

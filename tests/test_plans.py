@@ -7,6 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from snaphist.functions.periods import add_months
 from snaphist.operators import versions
 from snaphist.operators.audit import exact_median
 from snaphist.operators.partitioning import attach, spread, with_position
@@ -43,15 +44,16 @@ def test_a_key_with_a_third_of_the_rows_is_split_even_between_aggregations(spark
     assert "skew=true" in final_plan(regrouped)
 
 
-@pytest.mark.parametrize(("n_periods", "n_shuffles"), [(1, 2), (6, 3)])
+@pytest.mark.parametrize(("n_periods", "n_shuffles"), [(1, 2), (6, 2), (30, 3)])
 def test_a_diff_reduces_both_sides_before_its_few_shuffles(spark, tmp_path, as_if_large, n_periods, n_shuffles):
     inputs = shop_inputs(spark, tmp_path, version(301, "old"))
-    add_rows(inputs, SNAPSHOT_ROWS, [delivered(n, 202001 + n, "301", f"name {n}") for n in range(n_periods)])
+    rows = [delivered(n, add_months(202001, n), "301", f"name {n}") for n in range(n_periods)]
+    add_rows(inputs, SNAPSHOT_ROWS, rows)
     incoming = parsed_rows(inputs, 201912).snapshots(SHOPS, inputs.lookups())
     plan = final_plan(versions.diff_snapshot(incoming, inputs.read(HISTORY), SHOPS, F.lit(2)))
     assert len(re.findall(r"\bExchange ", plan)) == n_shuffles
     assert len(re.findall(r"Join\b", plan)) == 1
-    assert "partial_max_by" in plan and "partial_min" in plan
+    assert "partial_max" in plan and "partial_min" in plan
     assert "GreaterThan(period,201912)" in plan and "EqualTo(valid_to,2100-12-31)" in plan
 
 
