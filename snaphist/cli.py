@@ -1,7 +1,7 @@
 """The command line: `python -m snaphist JOB --input FOLDER --output LOCATION`."""
 
 import json
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from inspect import getdoc, getmembers, isfunction, signature
@@ -80,9 +80,14 @@ def _parser() -> ArgumentParser:
         command = add_job(name, job, lambda inputs, given: given.job(inputs, given.output, given.period))
         command.add_argument("period", type=int, help="a month, as YYYYMM")
 
-    command = commands.add_parser("query", help="Run one of the ready-made queries and store its result.")
+    command = commands.add_parser(
+        "query",
+        help="Run one of the ready-made queries and store its result.",
+        epilog="\n".join(f"{name:28}{getdoc(query).splitlines()[0]}" for name, query in QUERIES.items()),
+        formatter_class=RawDescriptionHelpFormatter,
+    )
     command.set_defaults(run=_run_query)
-    command.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    command.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     _add_locations(command)
     return parser
 

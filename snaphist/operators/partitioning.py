@@ -17,6 +17,7 @@ _HALF_A_SPLIT_BYTES = 2 * 2**20
 
 # Compressed input of less than this is handled faster by one task than it can be shuffled.
 _NOT_WORTH_SHUFFLING_BYTES = 64 * 2**10
+_STORED_BYTES_PER_TASK = 32 * 2**20
 
 _MOST_PERIODS_SIDE_BY_SIDE = 24
 
@@ -34,7 +35,9 @@ def spread(rows: DataFrame, *by: Column | str, bytes_per_core: int = _HALF_A_SPL
         stored += files.size(spark, unquote(uri))
         if stored >= cores * bytes_per_core:
             return rows
-    return rows if 0 < stored < _NOT_WORTH_SHUFFLING_BYTES else rows.repartition(cores, *by)
+    if 0 < stored < _NOT_WORTH_SHUFFLING_BYTES:
+        return rows
+    return rows.repartition(max(cores, stored // _STORED_BYTES_PER_TASK), *by)
 
 
 def spread_batch(batch: DataFrame, *by: Column | str) -> DataFrame:

@@ -62,7 +62,9 @@ def apply_staged_versions(inputs: Inputs, output: str) -> bool:
 def roll_back(inputs: Inputs, output: str, period: int) -> None:
     """Undo all loads after `period` and make it the watermark, so that later periods load again."""
     warehouse = Warehouse.seeded(inputs, output)
-    history = warehouse.history
+    history, watermark = warehouse.history, warehouse.own_watermark()
+    if watermark and period > watermark:
+        raise ValueError(f"can't roll back to {period}: the loads have only reached {watermark}")
     history.replace(
         upkeep.rollback_history(history.read(), inputs.spec, period),
         {"rollback": period},
@@ -70,7 +72,7 @@ def roll_back(inputs: Inputs, output: str, period: int) -> None:
         last_load_id=history.last_load_id(),
         staged_digests=[],
     )
-    warehouse.write_log(watermark_log(period, period))
+    warehouse.write_log(watermark_log(watermark, period))
 
 
 def restate_late_snapshot(inputs: Inputs, output: str, period: int) -> None:

@@ -46,15 +46,14 @@ class Warehouse:
     def logs(self) -> DataFrame:
         return json_logs(self.spark, self._log_folder)
 
-    def watermark(self, inputs: Inputs) -> int | None:
-        """The last period loaded, by the newest usable log here or, failing that, among `inputs`."""
+    def own_watermark(self) -> int | None:
+        """The last period loaded, if a run has left word of it here."""
         state = self.history.ledger.state
-        watermark = state.get("unlogged_watermark")
-        if watermark is None and "last_log" in state:
-            watermark = current_watermark(self.logs())
-        if watermark is None:
-            watermark = current_watermark(inputs.read(RUN_LOGS))
-        return watermark
+        return state.get("unlogged_watermark") or (current_watermark(self.logs()) if "last_log" in state else None)
+
+    def watermark(self, inputs: Inputs) -> int | None:
+        """The warehouse's own watermark or, until it has one, that of the run logs among `inputs`."""
+        return self.own_watermark() or current_watermark(inputs.read(RUN_LOGS))
 
     def write_log(self, document: dict[str, Any]) -> None:
         """Add a run log, named by the current UTC time but always after the one before."""

@@ -9,9 +9,12 @@ from snaphist.session import small_frame
 
 def landed_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """A folder as (file_id, file_name, landed_at, content)."""
+    listing = numbered_listing(spark, folder, pattern)
     contents = _binary_files(spark, folder, pattern).select(plain_path("_metadata.file_path"), "content")
-    files = numbered_listing(spark, folder, pattern).join(contents, "path", "left")
-    return files.selectExpr("file_id", "file_name", "landed_at", "coalesce(content, X'') AS content")
+    # The name is taken from the scan, so that a filter on it keeps other files from being opened.
+    filled = contents.withColumn("file_name", _name_in("path")).join(listing.drop("file_name"), "path")
+    empty = listing.where("landed_at IS NULL").withColumn("content", F.lit(b""))
+    return filled.unionByName(empty).select("file_id", "file_name", "landed_at", "content")
 
 
 def downloaded_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +44,7 @@ def numbered_listing(spark: SparkSession, folder: str, pattern: str = "*") -> Da
     listed = small_frame(spark, [(uri,) for uri in scan.inputFiles()], "uri string").select(plain_path("uri"))
     times = scan.select(plain_path("_metadata.file_path"), F.col("modificationTime").alias("landed_at"))
     numbered = with_position(listed.join(times, "path", "left"), ["landed_at", "path"], "file_id")
-    return numbered.withColumn("file_name", F.substring_index("path", "/", -1))
+    return numbered.withColumn("file_name", _name_in("path"))
 
 
 def plain_path(uri: str) -> Column:
@@ -50,5 +53,9 @@ def plain_path(uri: str) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("path")
 
 
+def _name_in(path: str) -> Column:
+    return F.substring_index(path, "/", -1)
+
+
 def _binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)

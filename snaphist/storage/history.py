@@ -31,21 +31,22 @@ class Totals:
 class HistoryStore:
     """A history as three lists of folders, so that a load writes little more than what changed.
 
-    - `closed`: versions that have ended. A load neither reads nor rewrites them.
+    - `closed`: versions that have ended. A load neither compares nor rewrites them.
     - `open`: the current versions as of the last consolidation.
     - `changes`: the change sets since, each with its last committed period. `read` applies them.
 
-    A new store starts from the Parquet table at `seed`, if any, which it only reads. It holds its
-    own copy from the first consolidation on.
+    A new store starts from the Parquet table at `seed`, if any, which it only reads. The seed is
+    fixed by the first committed change, and no longer needed after the first consolidation.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: SnapshotSpec, seed: str | None = None):
         self.spark = spark
         self.spec = spec
         self.ledger = Ledger(spark, location)
-        if not self.ledger.state:
-            seed = seed and files.qualified(spark, seed)
-            self.ledger.state = {"seed": seed, "closed": [], "open": [], "changes": {}}
+        state = {"seed": seed, "closed": [], "open": [], "changes": {}} | self.ledger.state
+        if seed and state["seed"] and not state["changes"]:
+            state["seed"] = files.qualified(spark, seed)
+        self.ledger.state = state
 
     def read(self) -> DataFrame:
         """The whole history as the last commit left it."""

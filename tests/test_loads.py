@@ -1,15 +1,24 @@
 """What the jobs write, and how they behave when a run fails, stops or is repeated."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from snaphist.plans import bootstrap, journal, load, maintenance
 from snaphist.plans.load import LoadOptions
 from snaphist.plans.warehouse import Warehouse
 from snaphist.queries.loads import AbruptStop
-from snaphist.sources.inputs import PORTAL_PAGES, SNAPSHOT_ARCHIVES, SNAPSHOT_FILES, SNAPSHOT_ROWS, STAGED_VERSIONS
+from snaphist.sources.inputs import (
+    HISTORY,
+    PORTAL_PAGES,
+    SNAPSHOT_ARCHIVES,
+    SNAPSHOT_FILES,
+    SNAPSHOT_ROWS,
+    STAGED_VERSIONS,
+)
 from snaphist.sources.run_logs import parse_run_logs
 from tests.shops import LANDED, SHOPS, delivered, shop_inputs, version, zipped
 from tests.support import add_rows, assert_same_rows
@@ -127,6 +136,14 @@ def test_an_error_is_logged_and_raised_and_keeps_its_period_out(spark, three_mon
     assert_same_rows(names_and_periods(spark, output), [("old", 201912), ("name 1", 202001)])
 
 
+def test_a_run_with_wrong_locations_is_logged_and_does_not_bind_the_next(spark, three_months, output):
+    astray = replace(three_months, tables=dict.fromkeys([HISTORY, SNAPSHOT_ROWS], f"{output}-nowhere"))
+    with pytest.raises(AnalysisException):
+        load.catch_up(astray, output)
+    assert logs_in(output)[0]["descargas"]["status"] == "ERROR"
+    assert load.catch_up(three_months, output, QUICK).loaded[-1].history_rows == 4
+
+
 def test_loads_leave_closed_versions_alone_and_can_write_only_their_changes(spark, three_months, output):
     load.catch_up(three_months, output, QUICK, max_periods=1)
     after_january = stored(spark, output).history.ledger.state
@@ -148,6 +165,8 @@ def test_loads_leave_closed_versions_alone_and_can_write_only_their_changes(spar
 
 def test_periods_load_again_after_a_rollback_under_new_ids(spark, three_months, output):
     first = load.catch_up(three_months, output, QUICK)
+    with pytest.raises(ValueError, match="only reached 202003"):
+        maintenance.roll_back(three_months, output, 202004)
     maintenance.roll_back(three_months, output, 202001)
     assert logs_in(output)[-1]["ultimo_periodo_actualizado"] == 202001
     second = load.catch_up(three_months, output, QUICK)
