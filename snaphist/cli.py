@@ -1,6 +1,7 @@
 """The command line: `python -m snaphist JOB --input FOLDER --output LOCATION`."""
 
 import json
+import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -43,6 +44,8 @@ QUERIES = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and print its outcome as JSON. The exit status is 1 if a load ended on a fault."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("snaphist").setLevel(logging.INFO)
     inputs = Inputs(
         SparkSession.getActiveSession() or get_session(),
         arguments.input,

@@ -120,10 +120,13 @@ def _shared_prefix(text: Column) -> Column:
 
 
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
-    """The pairs in each bucket that are close in what remains of their texts."""
+    """The pairs in each bucket that are close in what remains of their texts.
+
+    Spark underestimates exploded rows, and without the hint would broadcast sides that are far too large.
+    """
     hosts = entries.where("home").selectExpr("bucket", "block", "text AS host", "rest AS host_rest")
     close = (
-        entries.join(hosts, ["bucket", "block"])
+        entries.join(hosts.hint("merge"), ["bucket", "block"])
         .where("host < text OR surplus > 0 AND host != text")
         .where(f"levenshtein(host_rest, rest, {max_edits}) >= 0")
     )

@@ -46,8 +46,9 @@ def change_feed(history: DataFrame, spec: SnapshotSpec, tile_rows: int = TILE_RO
     changes = F.when(F.col("is_plain"), F.array_compact(differences("old", "new", spec.tracked)))
     tiles = (F.ceil(F.col(f"n_{side}") / tile_rows).alias(f"{side}_tiles") for side in ("old", "new"))
     days = materialize(successions(history, spec).select(*when, changes.alias("changes"), *tiles), "days")
-    plain = days.select(*when, F.inline("changes"))
-    return plain.unionByName(_changes_by_column(history, spec, days.where("changes IS NULL").drop("changes")))
+    plain, crowded = days.select(*when, F.inline("changes")), days.where("changes IS NULL").drop("changes")
+    (n_tiles,) = crowded.selectExpr("sum(old_tiles * new_tiles)").first()
+    return plain.unionByName(_changes_by_column(history, spec, crowded, n_tiles)) if n_tiles else plain
 
 
 def transitions(history: DataFrame, spec: SnapshotSpec, column: str) -> DataFrame:
@@ -91,7 +92,7 @@ def _sides(history: DataFrame, spec: SnapshotSpec, value: Column) -> dict[str, D
     return {side: rows.select(spec.key, day.alias("changed_on"), value.alias(side)) for side, day in days.items()}
 
 
-def _changes_by_column(history: DataFrame, spec: SnapshotSpec, days: DataFrame) -> DataFrame:
+def _changes_by_column(history: DataFrame, spec: SnapshotSpec, days: DataFrame, n_tiles: int) -> DataFrame:
     """The feed for the given keys and days.
 
     Every two different values that meet here are a row of the feed, so there is no less work to be
@@ -99,7 +100,7 @@ def _changes_by_column(history: DataFrame, spec: SnapshotSpec, days: DataFrame)
     """
     when = [spec.key, "changed_on"]
     tile = [*when, "column_name", "old_tile", "new_tile"]
-    n_tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(n_tiles, int(history.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sides = _sides(history, spec, struct_of(spec.tracked))
 
     def tiled(side: str, other: str) -> DataFrame:
@@ -113,5 +114,5 @@ def _changes_by_column(history: DataFrame, spec: SnapshotSpec, days: DataFrame)
             .repartition(n_tasks, *tile)
         )
 
-    met = tiled("old", "new").join(tiled("new", "old"), tile).where("NOT old_value <=> new_value")
+    met = tiled("old", "new").join(tiled("new", "old").hint("merge"), tile).where("NOT old_value <=> new_value")
     return met.select(*when, "column_name", "old_value", "new_value")

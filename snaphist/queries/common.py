@@ -1,5 +1,6 @@
 """The inputs and outputs that many queries share."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from snaphist.storage import files
 from snaphist.storage.scratch import scratch_folder
 from snaphist.storage.table import Table
 
+logger = logging.getLogger(__name__)
+
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed snapshot rows, ready for work on every row."""
@@ -50,5 +53,6 @@ def written_history(spark: SparkSession, output: str) -> DataFrame:
 
 def publish(rows: DataFrame, output: str | None, name: str, *partition_by: str) -> DataFrame:
     """Make `rows` the content of the table `name` under `output`, and read it back."""
-    spark = rows.sparkSession
-    return Table(spark, files.join(output_location(spark, output), name), partition_by).replace(rows).read()
+    location = files.join(output_location(rows.sparkSession, output), name)
+    logger.info("writing the table %s", location)
+    return Table(rows.sparkSession, location, partition_by).replace(rows).read()

@@ -61,14 +61,14 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str, output: str | None =
 def stream_quality_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The volume and quality of the arriving rows in six-hour windows."""
     rows, output = Inputs(spark, data_dir).stream(SNAPSHOT_ROWS), output_location(spark, output)
-    drain(monitoring.track_quality(rows, REGISTRY, PLACEHOLDER_ID, output))
+    drain(monitoring.track_quality(rows, REGISTRY, PLACEHOLDER_ID, output), monitoring.WINDOW_STATE_PARTITIONS)
     return monitoring.quality_table(spark, output).read()
 
 
 def stream_delivery_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The bursts in which each month's snapshot arrives, which tell when a delivery has gone quiet."""
-    output = output_location(spark, output)
-    drain(monitoring.track_delivery_sessions(Inputs(spark, data_dir).stream(SNAPSHOT_ROWS), output))
+    rows, output = Inputs(spark, data_dir).stream(SNAPSHOT_ROWS), output_location(spark, output)
+    drain(monitoring.track_delivery_sessions(rows, output), monitoring.WINDOW_STATE_PARTITIONS)
     return monitoring.sessions_table(spark, output).read()
 
 

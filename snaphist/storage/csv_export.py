@@ -15,6 +15,8 @@ from snaphist.storage.ledger import Ledger
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this is the NUL character, which the reader then drops from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -11,6 +11,9 @@ from snaphist.storage import files
 from snaphist.storage.table import Table
 from snaphist.streaming.sinks import AggregateTable
 
+# Windows and slots grow with time, not with the number of rows, so a few state stores hold them.
+WINDOW_STATE_PARTITIONS = 8
+
 _MICROS_PER_HOUR = 3_600_000_000
 
 

@@ -10,10 +10,24 @@ from snaphist.operators.partitioning import latest_per_key
 from snaphist.storage import files
 from snaphist.storage.table import Table
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+
+def drain(writer: DataStreamWriter, most_partitions: int | None = None) -> None:
+    """Process everything that has arrived, then stop.
+
+    A stream keeps its state in as many stores as the session has shuffle partitions when it first
+    starts, and writes them all in every batch. Give `most_partitions` where the state stays small.
+    """
+    settings = SparkSession.active().conf
+    usual = settings.get(_PARTITIONS_SETTING)
+    if most_partitions:
+        settings.set(_PARTITIONS_SETTING, min(int(usual), most_partitions))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        settings.set(_PARTITIONS_SETTING, usual)
+    query.awaitTermination()
 
 
 def checkpointed(stream: DataFrame, output: str) -> DataStreamWriter:

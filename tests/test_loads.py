@@ -5,9 +5,12 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from snaphist.plans import bootstrap, journal, load, maintenance
+from snaphist.plans.discovery import parsed_rows
 from snaphist.plans.load import LoadOptions
 from snaphist.plans.warehouse import Warehouse
 from snaphist.queries.loads import AbruptStop
@@ -123,6 +126,22 @@ def test_a_stopped_run_leaves_the_last_whole_period_and_is_finished_by_the_next(
     assert load.catch_up(three_months, output, QUICK).discovery_status == "Sin actualizaciones"
 
 
+def test_tasks_that_fail_and_run_again_change_neither_rows_nor_counts(spark, three_months, output):
+    @F.udf("boolean")
+    def survives_only_a_second_attempt(row_id):
+        if TaskContext.get().attemptNumber() == 0 and row_id == 3:
+            raise OSError("made-up loss of an executor")
+        return True
+
+    def flaky_rows(inputs, watermark):
+        delivery = parsed_rows(inputs, watermark)
+        return replace(delivery, rows=delivery.rows.where(survives_only_a_second_attempt("row_id")))
+
+    run = load.run_load(three_months, output, flaky_rows)
+    assert [(period.n_read, period.n_updated) for period in run.loaded] == [(1, 1)] * 3
+    assert stored(spark, output).history.read().count() == 4
+
+
 def test_an_error_is_logged_and_raised_and_keeps_its_period_out(spark, three_months, output):
     def refuse_february(period):
         if period.period == 202002:

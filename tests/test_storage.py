@@ -1,4 +1,5 @@
 import csv
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -53,6 +54,14 @@ def test_an_export_loses_nothing_and_replaces_the_one_before(spark, output):
     assert_same_rows(lines, [(text or "", "-1", text or "") for text in texts])
 
 
+def test_random_text_survives_an_export(spark, output):
+    dice = random.Random(9)
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "\x00", "\x85", "\ufeff", "#", "a", "ñ" * 200]
+    rows = [(0, *("".join(dice.choices(pieces, k=dice.randint(0, 6))) for _ in "ab")) for _ in range(30_000)]
+    export_csv(small_frame(spark, rows, "town int, first string, last string").coalesce(1), output, "town")
+    assert_same_rows(read_export(spark, output).drop("town"), [row[1:] for row in rows])
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names():
     def session(folder):
         context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
