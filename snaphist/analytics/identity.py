@@ -35,20 +35,19 @@ def resolve_placeholder_ids(cleaned: DataFrame) -> DataFrame:
     """For each valid row filed under the placeholder id, the real id if exactly one fits.
 
     An id fits if it has a valid row, in any period, with the same name and date of incorporation.
+    Nothing fits an empty name.
     """
     identity = ["razon_social", "fh_contrato_social"]
     valid = filter_valid(cleaned)
     candidates = (
-        valid.where((F.col("cuit") != PLACEHOLDER_ID) & (F.col("razon_social") != ""))
+        valid.where(F.col("cuit") != PLACEHOLDER_ID)
         .groupBy(*identity)
         .agg(F.count_distinct("cuit").alias("n_candidates"), F.min("cuit").alias("candidate"))
     )
-    return attach(valid.where(F.col("cuit") == PLACEHOLDER_ID), candidates, identity).selectExpr(
-        "row_id",
-        "period",
-        "coalesce(n_candidates, 0) AS n_candidates",
-        "if(n_candidates = 1, candidate, NULL) AS nu_cuit",
+    matched = attach(valid.where(F.col("cuit") == PLACEHOLDER_ID), candidates, identity).withColumn(
+        "n_candidates", F.expr("if(razon_social = '', 0, coalesce(n_candidates, 0))")
     )
+    return matched.selectExpr("row_id", "period", "n_candidates", "if(n_candidates = 1, candidate, NULL) AS nu_cuit")
 
 
 def recoverable_tax_ids(raw: DataFrame, history: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def recoverable_tax_ids(raw: DataFrame, history: DataFrame) -> DataFrame:
     `nu_cuit` is the id that its digits spell. `evidence` says whether a current company has that
     id and the `same_name`, has it under an `other_name`, or the id is `unknown`.
     """
-    key, name = REGISTRY.fields[:2]
+    key, name = REGISTRY.key_field, REGISTRY.field("nb_razon_social")
     usable = valid_tax_id(F.col(key.raw), TAX_ID_PATTERN) & clean_value(key).isNotNull()
     digits = F.regexp_replace(key.raw, "[^0-9]+", "")
     mended = raw.where(~usable & valid_tax_id(digits, TAX_ID_PATTERN, strict=True)).select(
@@ -160,10 +159,9 @@ def _distinct_records(cleaned: DataFrame, history: DataFrame) -> DataFrame:
 
     All records of a real id are one `member` of the graph. Any other gets a negative number of its own.
     """
-    cleaned_name = {field.stored: field.cleaned for field in REGISTRY.fields}
     records = (
         history.select(*_RECORD, REGISTRY.load_period)
-        .union(cleaned.select(*(cleaned_name[name] for name in _RECORD), "period"))
+        .union(cleaned.select(*(REGISTRY.field(name).cleaned for name in _RECORD), "period"))
         .groupBy(*_RECORD)
         .agg(F.count("*").alias("n_rows"), F.max(REGISTRY.load_period).alias("last_period"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaphist.spec import FIRST_START, SnapshotSpec
+from snaphist.storage.scratch import materialize
 
 LOAD_ID = "cd_log_proceso"
 
@@ -19,18 +20,24 @@ def step_statistics(steps: DataFrame) -> DataFrame:
     """Per period and step: how attempts ended, and the rows and seconds that the successful ones took."""
     group = ["period", "step_name"]
     duration = F.expr("if(step_status = 'OK', unix_micros(ended_at) - unix_micros(started_at), NULL)")
+    histogram = (
+        steps.distinct()
+        .groupBy(*group, "step_status", duration.alias("micros"))
+        .agg(F.count("*").alias("count"), F.sum("registros_procesados").alias("n_rows"))
+    )
+    histogram = materialize(histogram, "durations")
     counts = {
-        "n_started": "count(*)",
-        "n_ok": "count_if(step_status = 'OK')",
-        "n_error": "count_if(step_status = 'ERROR')",
-        "n_unfinished": "count_if(step_status IS NULL)",
-        "total_rows": "coalesce(sum(registros_procesados) FILTER (WHERE step_status = 'OK'), 0)",
+        "n_started": "sum(count)",
+        "n_ok": "sum(count) FILTER (WHERE step_status = 'OK')",
+        "n_error": "sum(count) FILTER (WHERE step_status = 'ERROR')",
+        "n_unfinished": "sum(count) FILTER (WHERE step_status IS NULL)",
+        "total_rows": "sum(n_rows) FILTER (WHERE step_status = 'OK')",
     }
-    timed = steps.distinct().withColumn("micros", duration)
-    totals = timed.groupBy(*group).agg(
-        *(F.expr(count).alias(name) for name, count in counts.items()), F.max("micros").alias("longest")
+    totals = histogram.groupBy(*group).agg(
+        *(F.expr(f"coalesce({count}, 0)").alias(name) for name, count in counts.items()),
+        F.max("micros").alias("longest"),
     )
-    medians = exact_median(timed, group, "micros", bucket_width=_MICROS_PER_SECOND)
+    medians = exact_median(histogram, group, "micros", bucket_width=_MICROS_PER_SECOND)
     return totals.join(medians, group, "left").select(
         *group,
         *counts,
@@ -39,14 +46,15 @@ def step_statistics(steps: DataFrame) -> DataFrame:
     )
 
 
-def exact_median(rows: DataFrame, group: Sequence[str], column: str, bucket_width: int) -> DataFrame:
+def exact_median(histogram: DataFrame, group: Sequence[str], column: str, bucket_width: int) -> DataFrame:
     """Each group's exact `median` of an integer column, without holding a group's values in one task.
 
-    Values are first counted in buckets. Only those in the one or two buckets that hold the middle
-    are then ranked, and a bucket has at most `bucket_width` different values.
+    `histogram` has one row per group and value, with its `count`. Values are first counted in
+    buckets. Only those in the one or two buckets that hold the middle are then ranked, and a bucket
+    has at most `bucket_width` of them.
     """
     bucket = F.floor(F.col(column) / bucket_width).alias("bucket")
-    values = rows.dropna(subset=[column]).groupBy(*group, bucket, F.col(column).alias("value")).count()
+    values = histogram.dropna(subset=[column]).select(*group, bucket, F.col(column).alias("value"), "count")
     of_group = Window.partitionBy(*group)
     middle = (
         values.groupBy(*group, "bucket")

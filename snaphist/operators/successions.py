@@ -58,13 +58,16 @@ def transitions(history: DataFrame, spec: SnapshotSpec, column: str) -> DataFram
 
 
 def reverted_changes(history: DataFrame, spec: SnapshotSpec) -> DataFrame:
-    """The changes that the very next version undid, the last-update date aside.
+    """The changes that the very next version undid, and how many columns they touched, the last update aside.
 
-    First come the values that a key left and later took up again, which are rare. Only those are
-    compared with the rows that fill exactly the time in between.
+    First come the values that a key left and later took up again. The rows that fill exactly the
+    time in between are then compared with one of those values, which settles the matter if it is the
+    only one or if a row differs from it in every column. Only otherwise are they compared with all.
     """
+    when = [spec.key, "changed_on", "reverted_on"]
     start, stop = F.col(spec.valid_from), F.date_add(spec.valid_to, 1)
     rows = history.where(covers_any_day(spec)).withColumn("values", struct_of(spec.substantive))
+    between = rows.select(spec.key, start.alias("changed_on"), stop.alias("reverted_on"), "values")
     returns = (
         rows.groupBy(spec.key, F.col("values").alias("restored"))
         .agg(F.collect_set(stop).alias("stops"), F.collect_set(start).alias("starts"))
@@ -72,17 +75,18 @@ def reverted_changes(history: DataFrame, spec: SnapshotSpec) -> DataFrame:
         .withColumn("reverted_on", F.explode(F.filter("starts", lambda day: day > F.col("changed_on"))))
         .drop("stops", "starts")
     )
-    when = [spec.key, "changed_on", "reverted_on"]
-    between = rows.select(spec.key, start.alias("changed_on"), stop.alias("reverted_on"), "values")
-    return (
-        attach(between, returns, when, "inner")
-        .groupBy(*when)
-        .agg(
-            F.datediff("reverted_on", "changed_on").alias("days_in_force"),
-            F.max(count_differences("restored", "values", spec.substantive)).alias("n_columns"),
-        )
-        .where("n_columns > 0")
-    )
+    n_columns = F.max(count_differences("restored", "values", spec.substantive)).alias("n_columns")
+
+    first_return = returns.groupBy(*when).agg(F.min("restored").alias("restored"), F.count("*").alias("n_returns"))
+    found = attach(between, first_return, when, "inner").groupBy(*when, "n_returns").agg(n_columns)
+    found = materialize(found, "reverts")
+    is_settled = (F.col("n_returns") == 1) | (F.col("n_columns") == len(spec.substantive))
+    reverts, unsettled = found.where(is_settled).drop("n_returns"), found.where(~is_settled).select(*when)
+    if not unsettled.isEmpty():
+        variants = attach(between, unsettled, when, "left_semi").distinct()
+        reverts = reverts.unionByName(attach(variants, returns, when, "inner").groupBy(*when).agg(n_columns))
+    days_in_force = F.datediff("reverted_on", "changed_on").alias("days_in_force")
+    return reverts.where("n_columns > 0").select(*when, days_in_force, "n_columns")
 
 
 def _sides(history: DataFrame, spec: SnapshotSpec, value: Column) -> dict[str, DataFrame]:

@@ -10,8 +10,9 @@ from snaphist.analytics import addresses, identity, population
 from snaphist.functions.columns import pick
 from snaphist.functions.periods import period_of
 from snaphist.operators import encoding, successions, temporal, upkeep
+from snaphist.operators.cleaning import clean_value
 from snaphist.operators.versions import is_open
-from snaphist.queries.common import cleaned_rows, company_history, output_location, publish
+from snaphist.queries.common import cleaned_rows, company_history, output_location, publish, raw_rows
 from snaphist.registry import REGISTRY
 from snaphist.sources.inputs import Inputs
 from snaphist.storage import files
@@ -42,7 +43,8 @@ def history_as_of(spark: SparkSession, data_dir: str, days: Sequence[date] = AS_
 
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each snapshot row, the company's version on the day on which the row says it was updated."""
-    dated = cleaned_rows(spark, data_dir).selectExpr("row_id", "cuit AS nu_cuit", "fh_actualizacion AS as_of")
+    key, day = (clean_value(REGISTRY.field(name)) for name in (REGISTRY.key, REGISTRY.last_update))
+    dated = raw_rows(spark, data_dir).select("row_id", key.alias(REGISTRY.key), day.alias("as_of"))
     columns = ["nb_razon_social", "cd_provincia_dom_fiscal"]
     return temporal.point_in_time_join(dated, company_history(spark, data_dir), REGISTRY, "as_of", columns)
 

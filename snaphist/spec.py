@@ -99,6 +99,10 @@ class SnapshotSpec:
         if not self.key_field.required:
             raise ValueError("the key must be a required field")
 
+    def field(self, stored: str) -> Field:
+        """The field with the given history name."""
+        return self.fields[self.business.index(stored)]
+
     @property
     def key_field(self) -> Field:
         return self.fields[0]

@@ -18,6 +18,7 @@ from snaphist.session import concurrently
 from snaphist.sources.inputs import Inputs
 from snaphist.spec import SnapshotSpec
 from snaphist.storage import files
+from snaphist.storage.scratch import materialize
 from snaphist.storage.table import Table
 from snaphist.streaming.sinks import UpsertTable, checkpointed
 
@@ -93,41 +94,31 @@ def _combine_latest(rows: DataFrame, spec: SnapshotSpec) -> DataFrame:
     return combined.select(spec.key, "latest.*", "first_period", "n_rows")
 
 
-def change_alerts(
-    rows: DataFrame, history: DataFrame, spec: SnapshotSpec, lookups: Lookups, watched: Mapping[str, str]
-) -> DataFrame:
-    """The valid rows of known keys in which a watched value equals that of none of the key's open rows.
+def raise_change_alerts(
+    rows: DataFrame, history: DataFrame, spec: SnapshotSpec, lookups: Lookups, watched: Mapping[str, str], output: str
+) -> DataStreamWriter:
+    """Append to `alerts_table` each valid row of a known key with a value that none of its open rows has.
 
     `watched` maps the name of a flag to the column that it is about; the columns must not be null.
-    Most rows equal the first open row that they are compared with. Only the others are joined
-    column by column with all the values that their key holds.
+    The history is summed up once, at the start, as one open row per key. The few keys whose open
+    rows disagree keep their other values in a second table.
     """
-    columns = list(watched.values())
+    table, columns = alerts_table(rows.sparkSession, output), list(watched.values())
     values = struct_of(columns)
-    current = history.where(is_open(spec))
-    first_open = current.groupBy(spec.key).agg(F.min(values).alias("held"))
-    known = attach(_valid_records(rows, spec, lookups), first_open, [spec.key], "inner")
-    suspects = known.where(values != F.col("held"))
-    for flag, column in watched.items():
-        held = current.select(spec.key, column, F.lit(False).alias(flag)).distinct()
-        suspects = attach(suspects, held, [spec.key, column])
-    alerts = suspects.fillna(True, list(watched)).where(" OR ".join(watched))
-    return pick(alerts, ["row_id", "period", spec.key, *columns, *watched])
-
-
-def raise_change_alerts(
-    rows: DataFrame,
-    history: DataFrame,
-    spec: SnapshotSpec,
-    lookups: Lookups,
-    watched: Mapping[str, str],
-    output: str,
-) -> DataStreamWriter:
-    """Append the `change_alerts` of each batch to `alerts_table`."""
-    table = alerts_table(rows.sparkSession, output)
+    current = history.where(is_open(spec)).select(spec.key, *columns)
+    first_open = materialize(current.groupBy(spec.key).agg(F.min(values).alias("held")), "watched")
+    others = attach(current, first_open, [spec.key], "inner").where(values != F.col("held")).drop("held")
+    others = materialize(others, "watched-conflicts")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.append(change_alerts(spread_batch(batch, "row_id"), history, spec, lookups, watched), batch_id)
+        valid = _valid_records(spread_batch(batch, "row_id"), spec, lookups)
+        alerts = attach(valid, first_open, [spec.key], "inner").where(values != F.col("held"))
+        for flag, column in watched.items():
+            also_held = others.select(spec.key, column, F.lit(False).alias(flag)).distinct()
+            is_new = F.coalesce(flag, F.col(column) != F.col("held")[column])
+            alerts = attach(alerts, also_held, [spec.key, column]).withColumn(flag, is_new)
+        raised = alerts.where(" OR ".join(watched))
+        table.append(pick(raised, ["row_id", "period", spec.key, *columns, *watched]), batch_id)
 
     return checkpointed(rows, output).foreachBatch(store)
 

@@ -83,5 +83,6 @@ def test_exact_median_also_when_the_middle_spans_buckets(spark):
     dice = random.Random(8)
     groups = [[dice.randint(-30, 30) for _ in range(dice.randint(1, 12))] for _ in range(200)]
     rows = [(number, value) for number, values in enumerate(groups) for value in [*values, None]]
-    medians = exact_median(small_frame(spark, rows, "number int, value long"), ["number"], "value", 10)
+    histogram = small_frame(spark, rows, "number int, value long").groupBy("number", "value").count()
+    medians = exact_median(histogram, ["number"], "value", 10)
     assert_same_rows(medians, enumerate(map(statistics.median, groups)))

@@ -124,6 +124,21 @@ def test_the_change_feed_of_a_crowded_day_is_the_same_in_small_tiles(spark):
     assert_same_rows(feed.drop("shop", "changed_on"), [*names, ("town_code", "1", "2")])
 
 
+def test_a_revert_counts_the_most_columns_of_any_fitting_triple(spark):
+    def there_and_back(shop, name, town):
+        return version(shop, name, end="2019-06-30", town=town), version(shop, name, "2019-08-01", town=town)
+
+    july = {"start": "2019-07-01", "end": "2019-07-31"}
+    history = history_of(
+        spark,
+        *(*there_and_back(1, "a", 1), *there_and_back(1, "b", 2), version(1, "a", **july)),
+        *(*there_and_back(2, "a", 1), *there_and_back(2, "b", 2), version(2, "c", town=3, **july)),
+        *(*there_and_back(3, "a", 1), version(3, "a", seen="2019-07-01", **july)),
+    )
+    reverts = successions.reverted_changes(history, SHOPS)
+    assert_same_rows(reverts.select("shop", "days_in_force", "n_columns"), [(1, 31, 2), (2, 31, 2)])
+
+
 def test_an_old_period_is_refused_unless_it_changes_nothing(spark):
     history = history_of(spark, version(1, "a", "2019-12-01"))
     assert_same_rows(versions.scd2_merge(history, snapshots_of(spark, (201912, 1, "a", 1)), SHOPS, F.lit(2)), history)
