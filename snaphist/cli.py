@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from snaphist.plans import bootstrap, load, maintenance
 from snaphist.plans.journal import Run
+from snaphist.plans.warehouse import Warehouse
 from snaphist.queries import deliveries, estimates, history, loads, operations, snapshots, streams
 from snaphist.queries.common import publish
 from snaphist.registry import ARCHIVE_STEM
@@ -61,14 +62,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="snaphist", description="Keep a version history of monthly snapshots.")
-    parser.set_defaults(table=[], files=[], archive_stem=ARCHIVE_STEM)
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     def add_job(name: str, job: Callable, run: Callable[[Inputs, Namespace], Any]) -> ArgumentParser:
-        command = commands.add_parser(name, help=getdoc(job).splitlines()[0], description=getdoc(job))
+        text = getdoc(job)
+        command = commands.add_parser(
+            name, help=text.splitlines()[0], description=text, formatter_class=RawDescriptionHelpFormatter
+        )
         command.set_defaults(job=job, run=run)
         _add_locations(command)
-        _add_input_options(command)
         return command
 
     for name, job in _LOADS.items():
@@ -82,48 +84,44 @@ def _parser() -> ArgumentParser:
     for name, job in _PERIOD_JOBS.items():
         command = add_job(name, job, lambda inputs, given: given.job(inputs, given.output, given.period))
         command.add_argument("period", type=int, help="a month, as YYYYMM")
+    add_job("status", Warehouse.status, lambda inputs, given: given.job(Warehouse.existing(inputs.spark, given.output)))
 
-    command = commands.add_parser(
-        "query",
-        help="Run one of the ready-made queries and store its result.",
-        epilog="\n".join(f"{name:28}{getdoc(query).splitlines()[0]}" for name, query in QUERIES.items()),
-        formatter_class=RawDescriptionHelpFormatter,
-    )
-    command.set_defaults(run=_run_query)
+    command = add_job("query", _run_query, _run_query)
     command.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
-    _add_locations(command)
+    command.add_argument("--warehouse", help="read the history, logs and audit trail from this location")
+    command.epilog = "\n".join(f"{name:28}{getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())
     return parser
 
 
 def _add_locations(command: ArgumentParser) -> None:
-    command.add_argument("--input", required=True, help="the folder that holds <table>.parquet")
-    command.add_argument("--output", required=True, help="the location of the history, logs and tables")
-
-
-def _add_input_options(command: ArgumentParser) -> None:
     def assignment(text: str) -> tuple[str, str]:
         table, location = text.split("=", 1)
         return table, location
 
     repeatable = {"action": "append", "default": [], "type": assignment, "metavar": "TABLE=LOCATION"}
+    command.add_argument("--input", default=".", help="the folder that holds <table>.parquet")
+    command.add_argument("--output", required=True, help="the location of the history, logs and tables")
     command.add_argument("--table", help="another Parquet location for a table", **repeatable)
     command.add_argument("--files", help=f"ordinary files for {', '.join(FOLDER_READERS)}", **repeatable)
     command.add_argument("--archive-stem", default=ARCHIVE_STEM, help="what precedes the year in a link")
 
 
 def _run_load(inputs: Inputs, arguments: Namespace) -> Run | list[Run]:
-    database = arguments.database_url and Database(inputs.spark, arguments.database_url)
-    options = load.LoadOptions(
-        profile=not arguments.no_profile,
-        consolidate=not arguments.changes_only,
-        database=database and DatabaseHistory(database, inputs.spec, arguments.database_table),
-    )
+    database = None
+    if arguments.database_url:
+        connection = Database.configured(inputs.spark, arguments.database_url)
+        database = DatabaseHistory(connection, inputs.spec, arguments.database_table)
+        database.prepare_staging()
+    options = load.LoadOptions(not arguments.no_profile, not arguments.changes_only, database=database)
     return arguments.job(inputs, arguments.output, options)
 
 
 def _run_query(inputs: Inputs, arguments: Namespace) -> dict[str, Any]:
+    """Run one of the ready-made queries and store its result."""
+    if arguments.warehouse:
+        inputs = Warehouse.existing(inputs.spark, arguments.warehouse).overlay(inputs)
     query = QUERIES[arguments.name]
     output = {"output": arguments.output} if "output" in signature(query).parameters else {}
     table = f"results/{arguments.name}"
-    result = publish(query(inputs.spark, inputs.folder, **output), arguments.output, table)
+    result = publish(query(inputs.spark, inputs, **output), arguments.output, table)
     return {"table": table, "rows": result.count()}

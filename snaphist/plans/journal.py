@@ -10,16 +10,11 @@ from pyspark.sql import functions as F
 
 from snaphist.functions.periods import add_months
 from snaphist.plans.discovery import Delivery, Failure
-from snaphist.plans.warehouse import Warehouse
+from snaphist.plans.warehouse import AUDIT, FILES_SEEN, UNKNOWN_LABELS, Warehouse
 from snaphist.session import small_frame
 from snaphist.sources.inputs import STEP_LOG_SCHEMA
 from snaphist.sources.run_logs import ERROR, OK
 
-# The warehouse's tables that loads append to.
-AUDIT = "audit"
-UNKNOWN_LABELS = "unknown_labels"
-FILES_SEEN = "files_seen"
-
 STEPS = ("read", "clean", "filter", "encode", "diff", "insert", "update", "end")
 
 # A log spells out file names and unknown labels up to this many. Beyond it, it names their table.

@@ -1,6 +1,7 @@
 """The output location of the jobs, and what lies in it."""
 
 import json
+from dataclasses import asdict, replace
 from datetime import UTC, datetime, timedelta
 from typing import Any
 from uuid import uuid4
@@ -9,13 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaphist.registry import REGISTRY
 from snaphist.sources.folders import json_logs
-from snaphist.sources.inputs import HISTORY, RUN_LOGS, Inputs
+from snaphist.sources.inputs import HISTORY, RUN_LOGS, STEP_LOGS, Inputs
 from snaphist.sources.run_logs import current_watermark
 from snaphist.spec import SnapshotSpec
 from snaphist.storage import files
 from snaphist.storage.history import HistoryStore
 from snaphist.storage.table import Table
 
+# The tables that loads append to.
+AUDIT = "audit"
+UNKNOWN_LABELS = "unknown_labels"
+FILES_SEEN = "files_seen"
+
 _LOG_NAME = "log_%Y%m%d_%H%M%S.json"
 
 
@@ -40,12 +46,38 @@ class Warehouse:
         """The warehouse at `location`. If it has no history yet, it starts from that of `inputs`."""
         return cls(inputs.spark, location, inputs.spec, inputs.location(HISTORY))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str, spec: SnapshotSpec = REGISTRY) -> "Warehouse":
+        """The warehouse at `location`, for reading. A mistyped location is an error, not an empty history."""
+        warehouse = cls(spark, location, spec)
+        if warehouse.history.ledger.is_empty():
+            raise FileNotFoundError(f"no job has written a history to {location}")
+        return warehouse
+
     def table(self, name: str, *partition_by: str) -> Table:
         return Table(self.spark, files.join(self.location, name), partition_by)
 
     def logs(self) -> DataFrame:
         return json_logs(self.spark, self._log_folder)
 
+    def overlay(self, inputs: Inputs) -> Inputs:
+        """`inputs` with this warehouse's history, logs and audit trail in place of their own, for queries."""
+        frames, audit = {HISTORY: self.history.read()}, self.table(AUDIT)
+        if "last_log" in self.history.ledger.state:
+            frames[RUN_LOGS] = self.logs()
+        if audit.exists():
+            frames[STEP_LOGS] = audit.read()
+        return replace(inputs, frames={**inputs.frames, **frames})
+
+    def status(self) -> dict[str, Any]:
+        """How far the loads have come, where the history lies, and which of its folders can be removed."""
+        return {
+            "watermark": self.own_watermark(),
+            **asdict(self.history.totals()),
+            "folders": self.history.folders(),
+            "unused_folders": self.history.unused_folders(),
+        }
+
     def own_watermark(self) -> int | None:
         """The last period loaded, if a run has left word of it here."""
         state = self.history.ledger.state

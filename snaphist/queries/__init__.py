@@ -1,5 +1,6 @@
 """Ready-made queries over the register. Each takes a session and the folder of the input tables.
 
+`Inputs` can stand in for the folder; `Warehouse.overlay` gives those that show a warehouse's history.
 A query that writes takes an `output` location as well, and uses a new scratch folder without one.
 Beside each module, `<module>_sql` states the same results in DuckDB's SQL for the tests to compare.
 """

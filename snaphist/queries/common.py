@@ -11,7 +11,7 @@ from snaphist.operators.encoding import conform_snapshot
 from snaphist.operators.partitioning import distinct_periods, spread
 from snaphist.plans.warehouse import Warehouse
 from snaphist.registry import REGISTRY
-from snaphist.sources.inputs import HISTORY, SNAPSHOT_ROWS, Inputs
+from snaphist.sources.inputs import HISTORY, SNAPSHOT_ROWS, Data, as_inputs
 from snaphist.storage import files
 from snaphist.storage.scratch import scratch_folder
 from snaphist.storage.table import Table
@@ -19,28 +19,28 @@ from snaphist.storage.table import Table
 logger = logging.getLogger(__name__)
 
 
-def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_rows(spark: SparkSession, data: Data) -> DataFrame:
     """The parsed snapshot rows, ready for work on every row."""
-    return spread(Inputs(spark, data_dir).read(SNAPSHOT_ROWS), "row_id")
+    return spread(as_inputs(spark, data).read(SNAPSHOT_ROWS), "row_id")
 
 
-def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_snapshot(raw_rows(spark, data_dir), REGISTRY)
+def cleaned_rows(spark: SparkSession, data: Data) -> DataFrame:
+    return clean_snapshot(raw_rows(spark, data), REGISTRY)
 
 
-def conformed_rows(spark: SparkSession, data_dir: str, periods: Sequence[int] = ()) -> DataFrame:
+def conformed_rows(spark: SparkSession, data: Data, periods: Sequence[int] = ()) -> DataFrame:
     """The conformed records of the given `periods`, or of all."""
-    cleaned = cleaned_rows(spark, data_dir)
+    cleaned = cleaned_rows(spark, data)
     wanted = cleaned.where(F.col("period").isin(*periods)) if periods else cleaned
-    return conform_snapshot(wanted, REGISTRY, Inputs(spark, data_dir).lookups(), ["row_id"], periods)
+    return conform_snapshot(wanted, REGISTRY, as_inputs(spark, data).lookups(), ["row_id"], periods)
 
 
-def delivered_periods(spark: SparkSession, data_dir: str) -> list[int]:
-    return distinct_periods(Inputs(spark, data_dir).read(SNAPSHOT_ROWS))
+def delivered_periods(spark: SparkSession, data: Data) -> list[int]:
+    return distinct_periods(as_inputs(spark, data).read(SNAPSHOT_ROWS))
 
 
-def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).read(HISTORY)
+def company_history(spark: SparkSession, data: Data) -> DataFrame:
+    return as_inputs(spark, data).read(HISTORY)
 
 
 def output_location(spark: SparkSession, output: str | None) -> str:
@@ -48,7 +48,7 @@ def output_location(spark: SparkSession, output: str | None) -> str:
 
 
 def written_history(spark: SparkSession, output: str) -> DataFrame:
-    return Warehouse(spark, output).history.read()
+    return Warehouse.existing(spark, output).history.read()
 
 
 def publish(rows: DataFrame, output: str | None, name: str, *partition_by: str) -> DataFrame:

@@ -7,75 +7,76 @@ from snaphist.functions.periods import period_range
 from snaphist.operators.partitioning import spread
 from snaphist.plans import discovery
 from snaphist.queries.common import publish
-from snaphist.registry import ARCHIVE_STEM, REGISTRY
+from snaphist.registry import REGISTRY
 from snaphist.sources import archives, csv_files, portal
-from snaphist.sources.inputs import PORTAL_PAGES, RUN_LOGS, SNAPSHOT_ARCHIVES, SNAPSHOT_FILES, Inputs
+from snaphist.sources.inputs import PORTAL_PAGES, RUN_LOGS, SNAPSHOT_ARCHIVES, SNAPSHOT_FILES, Data, as_inputs
 from snaphist.sources.run_logs import current_watermark
 
 
-def discover_updates(spark: SparkSession, data_dir: str, first: int = 202109, last: int = 202212) -> DataFrame:
+def discover_updates(spark: SparkSession, data: Data, first: int = 202109, last: int = 202212) -> DataFrame:
     """What a run would load from each watermark from `first` to `last`: files, an archive, or nothing."""
-    return discovery.discover_updates(Inputs(spark, data_dir), period_range(first, last))
+    return discovery.discover_updates(as_inputs(spark, data), period_range(first, last))
 
 
-def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_files(spark: SparkSession, data: Data) -> DataFrame:
     """The landed snapshots that still need loading, in load order."""
-    inputs = Inputs(spark, data_dir)
+    inputs = as_inputs(spark, data)
     watermark = current_watermark(inputs.read(RUN_LOGS))
     return csv_files.order_snapshots(csv_files.pending_snapshots(inputs.read(SNAPSHOT_FILES), watermark))
 
 
-def detect_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_headers(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each landed file starts with a header, starts with data, or must be refused."""
-    return csv_files.detect_headers(Inputs(spark, data_dir).read(SNAPSHOT_FILES).drop("landed_at"), REGISTRY)
+    return csv_files.detect_headers(as_inputs(spark, data).read(SNAPSHOT_FILES).drop("landed_at"), REGISTRY)
 
 
-def read_snapshot_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_snapshot_files(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The raw records of all landed snapshots. The unreadable ones are listed in a table under `output`."""
-    snapshots = _landed_snapshots(spark, data_dir)
+    snapshots = _landed_snapshots(spark, data)
     publish(csv_files.unreadable_files(snapshots, REGISTRY).drop("content"), output, "unreadable_files")
     records = csv_files.read_snapshot(snapshots.drop("file_name"), REGISTRY)
     return pick(records, ["file_id", "record_no", "period", *REGISTRY.raw_columns])
 
 
-def validate_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_snapshot_files(spark: SparkSession, data: Data) -> DataFrame:
     """For each landed snapshot: why it would fail, or its short records and the drift of its header."""
-    return csv_files.validate_files(_landed_snapshots(spark, data_dir).drop("file_name"), REGISTRY)
+    return csv_files.validate_files(_landed_snapshots(spark, data).drop("file_name"), REGISTRY)
 
 
-def extract_archive_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_archive_links(spark: SparkSession, data: Data) -> DataFrame:
     """The links to snapshot archives on every fetched page."""
-    return portal.extract_links(_pages(spark, data_dir), ARCHIVE_STEM)
+    return portal.extract_links(*_pages_and_stem(spark, data))
 
 
-def select_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_archive(spark: SparkSession, data: Data) -> DataFrame:
     """The archive to download for each of the twelve months up to a page's fetch."""
-    return portal.select_archive(_pages(spark, data_dir), ARCHIVE_STEM, portal.months_up_to_fetch(12))
+    return portal.select_archive(*_pages_and_stem(spark, data), portal.months_up_to_fetch(12))
 
 
-def latest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_archive(spark: SparkSession, data: Data) -> DataFrame:
     """Each year's latest archive on every page, by the older rule that compares the ends of the links."""
-    return portal.latest_archive(_pages(spark, data_dir), ARCHIVE_STEM)
+    return portal.latest_archive(*_pages_and_stem(spark, data))
 
 
-def list_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_archive_members(spark: SparkSession, data: Data) -> DataFrame:
     """What the downloaded ZIP volumes hold, and which are corrupt."""
-    return archives.list_archive_members(Inputs(spark, data_dir).read(SNAPSHOT_ARCHIVES))
+    return archives.list_archive_members(as_inputs(spark, data).read(SNAPSHOT_ARCHIVES))
 
 
 def read_archives(
-    spark: SparkSession, data_dir: str, output: str | None = None, min_period: int = 202110
+    spark: SparkSession, data: Data, output: str | None = None, min_period: int = 202110
 ) -> DataFrame:
     """The raw records of all archived months from `min_period` on. Faults are listed under `output`."""
-    scan = archives.scan_archives(Inputs(spark, data_dir).read(SNAPSHOT_ARCHIVES), REGISTRY, min_period)
+    scan = archives.scan_archives(as_inputs(spark, data).read(SNAPSHOT_ARCHIVES), REGISTRY, min_period)
     publish(archives.unreadable_members(scan), output, "unreadable_members")
     origin = ["archive_id", "member_no", "record_no", "period"]
     return pick(csv_files.records_of(scan), [*origin, *REGISTRY.raw_columns])
 
 
-def _landed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_files.pending_snapshots(Inputs(spark, data_dir).read(SNAPSHOT_FILES).drop("landed_at"))
+def _landed_snapshots(spark: SparkSession, data: Data) -> DataFrame:
+    return csv_files.pending_snapshots(as_inputs(spark, data).read(SNAPSHOT_FILES).drop("landed_at"))
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(Inputs(spark, data_dir).read(PORTAL_PAGES), "page_id")
+def _pages_and_stem(spark: SparkSession, data: Data) -> tuple[DataFrame, str]:
+    inputs = as_inputs(spark, data)
+    return spread(inputs.read(PORTAL_PAGES), "page_id"), inputs.archive_stem

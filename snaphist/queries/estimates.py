@@ -13,70 +13,70 @@ from snaphist.operators.versions import is_open
 from snaphist.plans.warehouse import Warehouse
 from snaphist.queries.common import cleaned_rows, company_history, output_location, publish, raw_rows
 from snaphist.registry import REGISTRY
-from snaphist.sources.inputs import Inputs
+from snaphist.sources.inputs import Data, as_inputs
 
 
-def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_profile(spark: SparkSession, data: Data) -> DataFrame:
     """About how many different values each raw column has in each month."""
-    return sketches.approx_distinct_profile(raw_rows(spark, data_dir), REGISTRY.raw_columns)
+    return sketches.approx_distinct_profile(raw_rows(spark, data), REGISTRY.raw_columns)
 
 
-def approx_companies_in_range(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_companies_in_range(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """About how many different companies any range of months lists, from a stored sketch per month."""
-    keys = cleaned_rows(spark, data_dir).withColumn("cuit", F.when(F.col(IS_VALID), F.col("cuit")))
+    keys = cleaned_rows(spark, data).withColumn("cuit", F.when(F.col(IS_VALID), F.col("cuit")))
     summaries = publish(sketches.key_summaries(keys, "cuit"), output, "key_summaries")
     return sketches.approx_keys_in_range(summaries).withColumnRenamed("approx_keys", "approx_companies")
 
 
-def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_age_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """The spread of company ages in each month's snapshot, per legal form."""
     keys = [REGISTRY.key, "period"]
-    lookups = Inputs(spark, data_dir).lookups()
-    records = valid_records(cleaned_rows(spark, data_dir), REGISTRY, lookups, keep=["period", "row_id"])
+    lookups = as_inputs(spark, data).lookups()
+    records = valid_records(cleaned_rows(spark, data), REGISTRY, lookups, keep=["period", "row_id"])
     needed = records.select(*keys, "row_id", "cd_tipo_societario", "fh_contrato_social")
     return population.approx_age_quantiles(latest_per_key(needed, keys, ["row_id"]))
 
 
-def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_values(spark: SparkSession, data: Data) -> DataFrame:
     """The values that fill a hundredth of a raw column, such as placeholder ids and filler dates."""
-    return sketches.approx_frequent_values(raw_rows(spark, data_dir), REGISTRY.raw_columns)
+    return sketches.approx_frequent_values(raw_rows(spark, data), REGISTRY.raw_columns)
 
 
-def approx_known_key_screen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_known_key_screen(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Which delivered tax ids are surely new, told from a stored filter of the open keys alone."""
     key = REGISTRY.key
-    open_keys = company_history(spark, data_dir).where(is_open(REGISTRY)).select(key)
+    open_keys = company_history(spark, data).where(is_open(REGISTRY)).select(key)
     blocks = publish(sketches.key_filter(open_keys, key), output, "open_key_filter")
-    delivered = filter_valid(cleaned_rows(spark, data_dir)).groupBy(F.col("cuit").alias(key))
+    delivered = filter_valid(cleaned_rows(spark, data)).groupBy(F.col("cuit").alias(key))
     return sketches.screen_keys(delivered.agg(F.min("period").alias("first_period")), key, blocks)
 
 
-def predict_legal_form(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_legal_form(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The legal form that each company's name suggests. The accuracy is reported under `output`."""
-    predictions = missing_codes.predict_legal_form(company_history(spark, data_dir))
+    predictions = missing_codes.predict_legal_form(company_history(spark, data))
     return _publish_with_accuracy(predictions, output, "legal_form_predictions", "cd_tipo_societario")
 
 
-def predict_province(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_province(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The province that each locality and postal code suggest. The accuracy is reported under `output`."""
-    predictions = missing_codes.predict_province(company_history(spark, data_dir))
+    predictions = missing_codes.predict_province(company_history(spark, data))
     return _publish_with_accuracy(predictions, output, "province_predictions", "cd_provincia_dom_fiscal")
 
 
 def predict_next_change(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: int = 202103
+    spark: SparkSession, data: Data, output: str | None = None, cutoff: int = 202103
 ) -> DataFrame:
     """How likely each record was to change within six months of `cutoff`, and whether it did."""
     output = output_location(spark, output)
-    scores = next_change.predict_next_change(company_history(spark, data_dir), REGISTRY, cutoff)
+    scores = next_change.predict_next_change(company_history(spark, data), REGISTRY, cutoff)
     scores = publish(scores, output, "change_scores")
     Warehouse(spark, output).write_report("change_scores", next_change.ranking_report(scores))
     return scores
 
 
-def flag_unusual_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_unusual_changes(spark: SparkSession, data: Data) -> DataFrame:
     """Every change between versions, with the rare kinds flagged for a second look."""
-    return unusual_changes.flag_unusual_changes(company_history(spark, data_dir))
+    return unusual_changes.flag_unusual_changes(company_history(spark, data))
 
 
 def _publish_with_accuracy(predictions: DataFrame, output: str | None, name: str, label: str) -> DataFrame:

@@ -14,119 +14,119 @@ from snaphist.operators.cleaning import clean_value
 from snaphist.operators.versions import is_open
 from snaphist.queries.common import cleaned_rows, company_history, output_location, publish, raw_rows
 from snaphist.registry import REGISTRY
-from snaphist.sources.inputs import Inputs
+from snaphist.sources.inputs import Data, as_inputs
 from snaphist.storage import files
 from snaphist.storage.csv_export import export_csv, read_export
 
 AS_OF_DAYS = (date(2019, 12, 31), date(2020, 12, 31), date(2021, 6, 1))
 
 
-def current_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def current_versions(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The current register: every open version, with its codes spelled out."""
-    lookups = Inputs(spark, data_dir).lookups()
-    register = population.current_register(company_history(spark, data_dir), lookups)
+    lookups = as_inputs(spark, data).lookups()
+    register = population.current_register(company_history(spark, data), lookups)
     return publish(register, output, "current_register")
 
 
-def export_current_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_current_csv(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The current register as CSV files, a folder per tax province, read back as text."""
     location = files.join(output_location(spark, output), "current_csv")
-    current = pick(company_history(spark, data_dir).where(is_open(REGISTRY)), REGISTRY.business)
+    current = pick(company_history(spark, data).where(is_open(REGISTRY)), REGISTRY.business)
     export_csv(current, location, "cd_provincia_dom_fiscal")
     return read_export(spark, location)
 
 
-def history_as_of(spark: SparkSession, data_dir: str, days: Sequence[date] = AS_OF_DAYS) -> DataFrame:
+def history_as_of(spark: SparkSession, data: Data, days: Sequence[date] = AS_OF_DAYS) -> DataFrame:
     """The register as it stood on each of the given days."""
-    return temporal.history_as_of(company_history(spark, data_dir), REGISTRY, days)
+    return temporal.history_as_of(company_history(spark, data), REGISTRY, days)
 
 
-def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_join(spark: SparkSession, data: Data) -> DataFrame:
     """For each snapshot row, the company's version on the day on which the row says it was updated."""
     key, day = (clean_value(REGISTRY.field(name)) for name in (REGISTRY.key, REGISTRY.last_update))
-    dated = raw_rows(spark, data_dir).select("row_id", key.alias(REGISTRY.key), day.alias("as_of"))
+    dated = raw_rows(spark, data).select("row_id", key.alias(REGISTRY.key), day.alias("as_of"))
     columns = ["nb_razon_social", "cd_provincia_dom_fiscal"]
-    return temporal.point_in_time_join(dated, company_history(spark, data_dir), REGISTRY, "as_of", columns)
+    return temporal.point_in_time_join(dated, company_history(spark, data), REGISTRY, "as_of", columns)
 
 
-def lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Codes in use that the lookups lack, and labels of theirs that can never match."""
-    lookups = Inputs(spark, data_dir).lookups()
-    return encoding.lookup_audit(company_history(spark, data_dir), REGISTRY, lookups)
+    lookups = as_inputs(spark, data).lookups()
+    return encoding.lookup_audit(company_history(spark, data), REGISTRY, lookups)
 
 
-def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_integrity(spark: SparkSession, data: Data) -> DataFrame:
     """The companies whose version history is damaged, and how."""
-    return upkeep.history_integrity(company_history(spark, data_dir), REGISTRY)
+    return upkeep.history_integrity(company_history(spark, data), REGISTRY)
 
 
-def repair_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def repair_history(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """A new table with sound validity intervals, rebuilt from the load periods."""
-    repaired = upkeep.repair_history(company_history(spark, data_dir), REGISTRY)
+    repaired = upkeep.repair_history(company_history(spark, data), REGISTRY)
     return publish(repaired, output, "repaired_history")
 
 
-def compact_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def compact_history(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """A new, slimmer table that ignores the last-update date."""
-    compacted = upkeep.compact_history(company_history(spark, data_dir), REGISTRY)
+    compacted = upkeep.compact_history(company_history(spark, data), REGISTRY)
     return publish(compacted, output, "compacted_history")
 
 
-def history_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def history_change_feed(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Every recorded change of a field, written by the month of the change."""
-    feed = successions.change_feed(company_history(spark, data_dir), REGISTRY)
+    feed = successions.change_feed(company_history(spark, data), REGISTRY)
     by_month = feed.withColumn("month", period_of(F.col("changed_on")))
     return publish(by_month, output, "change_feed", "month").drop("month")
 
 
-def reverted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def reverted_changes(spark: SparkSession, data: Data) -> DataFrame:
     """Changes that the next version undid, which point to errors in a snapshot."""
-    return successions.reverted_changes(company_history(spark, data_dir), REGISTRY)
+    return successions.reverted_changes(company_history(spark, data), REGISTRY)
 
 
 def monthly_company_stock(
-    spark: SparkSession, data_dir: str, first: int = 201909, last: int = 202109
+    spark: SparkSession, data: Data, first: int = 201909, last: int = 202109
 ) -> DataFrame:
     """The registered companies at the end of each month from `first` to `last`, by province and form."""
-    return population.monthly_company_stock(company_history(spark, data_dir), first, last)
+    return population.monthly_company_stock(company_history(spark, data), first, last)
 
 
-def province_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_moves(spark: SparkSession, data: Data) -> DataFrame:
     """Moves of tax addresses between provinces per year, with the net flow."""
-    return population.province_moves(company_history(spark, data_dir))
+    return population.province_moves(company_history(spark, data))
 
 
-def version_survival(spark: SparkSession, data_dir: str, until: date = date(2021, 9, 30)) -> DataFrame:
+def version_survival(spark: SparkSession, data: Data, until: date = date(2021, 9, 30)) -> DataFrame:
     """How long a company's record stays current, per legal form, as observed up to `until`."""
-    return population.version_survival(company_history(spark, data_dir), until)
+    return population.version_survival(company_history(spark, data), until)
 
 
-def incorporation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def incorporation_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Current companies by year of incorporation, province and legal form, with subtotals."""
-    return population.incorporation_rollup(company_history(spark, data_dir))
+    return population.incorporation_rollup(company_history(spark, data))
 
 
-def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_addresses(spark: SparkSession, data: Data) -> DataFrame:
     """Each province's ten legal addresses with the most companies."""
-    return addresses.shared_addresses(company_history(spark, data_dir))
+    return addresses.shared_addresses(company_history(spark, data))
 
 
-def linked_company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_company_groups(spark: SparkSession, data: Data) -> DataFrame:
     """The groups of current companies that shared addresses connect."""
-    return addresses.linked_company_groups(company_history(spark, data_dir))
+    return addresses.linked_company_groups(company_history(spark, data))
 
 
-def address_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_link_distance(spark: SparkSession, data: Data) -> DataFrame:
     """How closely shared addresses tie each company to the register's most used address."""
-    return addresses.address_link_distance(company_history(spark, data_dir))
+    return addresses.address_link_distance(company_history(spark, data))
 
 
-def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_company_names(spark: SparkSession, data: Data) -> DataFrame:
     """Companies that may be registered twice: the same incorporation date and nearly the same name."""
-    return identity.similar_company_names(company_history(spark, data_dir))
+    return identity.similar_company_names(company_history(spark, data))
 
 
-def resolve_company_entities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def resolve_company_entities(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """One best record per real company. Which record went into which is written under `output`."""
-    linked = identity.link_records(cleaned_rows(spark, data_dir), company_history(spark, data_dir))
+    linked = identity.link_records(cleaned_rows(spark, data), company_history(spark, data))
     return identity.best_records(publish(linked, output, "entity_records"))

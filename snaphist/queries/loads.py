@@ -10,45 +10,43 @@ from snaphist.plans.load import LoadOptions
 from snaphist.plans.warehouse import Warehouse
 from snaphist.queries.common import output_location, publish, written_history
 from snaphist.session import small_frame
-from snaphist.sources.database import Database, embedded_database
-from snaphist.sources.inputs import Inputs
+from snaphist.sources.database import URL_SETTING, Database, embedded_database
+from snaphist.sources.inputs import Data, as_inputs
 from snaphist.storage.database_history import DatabaseHistory
 
-JDBC_URL_SETTING = "spark.snaphist.jdbc.url"
 
-
-def initial_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def initial_load(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The history that the first month's CSV files give under the looser rules of an initial load."""
     output = output_location(spark, output)
-    bootstrap.initial_load(Inputs(spark, data_dir), output)
+    bootstrap.initial_load(as_inputs(spark, data), output)
     return written_history(spark, output)
 
 
-def backfill_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def backfill_history(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """A history rebuilt from nothing but the monthly snapshots."""
     output = output_location(spark, output)
-    bootstrap.backfill(Inputs(spark, data_dir), output)
+    bootstrap.backfill(as_inputs(spark, data), output)
     return written_history(spark, output)
 
 
-def incremental_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def incremental_load(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The history after loading the pending CSV files, up to the first period with an unreadable one."""
     output = output_location(spark, output)
-    load.incremental_load(Inputs(spark, data_dir), output)
+    load.incremental_load(as_inputs(spark, data), output)
     return written_history(spark, output)
 
 
-def archive_refresh_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def archive_refresh_load(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The history after loading the pending months of the archive that the download page points to."""
     output = output_location(spark, output)
-    load.archive_refresh(Inputs(spark, data_dir), output)
+    load.archive_refresh(as_inputs(spark, data), output)
     return written_history(spark, output)
 
 
-def scheduled_refresh_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def scheduled_refresh_runs(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """One row per archive refresh, started again and again until the history is current or a run fails."""
     options = LoadOptions(profile=False)
-    runs = load.refresh_until_current(Inputs(spark, data_dir), output_location(spark, output), options)
+    runs = load.refresh_until_current(as_inputs(spark, data), output_location(spark, output), options)
     rows = [
         (
             number,
@@ -70,17 +68,17 @@ def scheduled_refresh_runs(spark: SparkSession, data_dir: str, output: str | Non
     return small_frame(spark, rows, schema)
 
 
-def merge_next_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_next_snapshot(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The history after merging just the next pending month of the parsed rows."""
     output = output_location(spark, output)
-    load.catch_up(Inputs(spark, data_dir), output, LoadOptions(profile=False), max_periods=1)
+    load.catch_up(as_inputs(spark, data), output, LoadOptions(profile=False), max_periods=1)
     return written_history(spark, output)
 
 
-def catch_up_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def catch_up_history(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The history after merging all pending months of the parsed rows."""
     output = output_location(spark, output)
-    load.catch_up(Inputs(spark, data_dir), output, LoadOptions(profile=False))
+    load.catch_up(as_inputs(spark, data), output, LoadOptions(profile=False))
     return written_history(spark, output)
 
 
@@ -89,10 +87,10 @@ class AbruptStop(BaseException):
 
 
 def resume_after_stop(
-    spark: SparkSession, data_dir: str, output: str | None = None, periods_before_stop: int = 2
+    spark: SparkSession, data: Data, output: str | None = None, periods_before_stop: int = 2
 ) -> DataFrame:
     """A recovery drill: stop a catch-up in the middle of a period, restart it, and show its progress."""
-    inputs, output = Inputs(spark, data_dir), output_location(spark, output)
+    inputs, output = as_inputs(spark, data), output_location(spark, output)
     admitted = []
 
     def stop_in_time(period: PeriodLoad) -> None:
@@ -106,48 +104,48 @@ def resume_after_stop(
     return journal.stage_counts(Warehouse(spark, output)).drop("n_read", "n_valid")
 
 
-def diff_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def diff_snapshot(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The new and changed companies of the next pending month, staged but not applied."""
-    changes = maintenance.stage_next_snapshot(Inputs(spark, data_dir), output_location(spark, output))
+    changes = maintenance.stage_next_snapshot(as_inputs(spark, data), output_location(spark, output))
     return changes.drop("n_closed")
 
 
-def apply_staged_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def apply_staged_versions(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The history after finishing a stopped load from its staging table."""
     output = output_location(spark, output)
-    maintenance.apply_staged_versions(Inputs(spark, data_dir), output)
+    maintenance.apply_staged_versions(as_inputs(spark, data), output)
     return written_history(spark, output)
 
 
 def rollback_history(
-    spark: SparkSession, data_dir: str, output: str | None = None, period: int = 202012
+    spark: SparkSession, data: Data, output: str | None = None, period: int = 202012
 ) -> DataFrame:
     """The history after undoing all loads that followed `period`."""
     output = output_location(spark, output)
-    maintenance.roll_back(Inputs(spark, data_dir), output, period)
+    maintenance.roll_back(as_inputs(spark, data), output, period)
     return written_history(spark, output)
 
 
 def restate_late_snapshot(
-    spark: SparkSession, data_dir: str, output: str | None = None, period: int = 202107
+    spark: SparkSession, data: Data, output: str | None = None, period: int = 202107
 ) -> DataFrame:
     """The history with the snapshot of `period`, which came after later ones were loaded, spliced in."""
     output = output_location(spark, output)
-    maintenance.restate_late_snapshot(Inputs(spark, data_dir), output, period)
+    maintenance.restate_late_snapshot(as_inputs(spark, data), output, period)
     return written_history(spark, output)
 
 
 def database_merge(
-    spark: SparkSession, data_dir: str, output: str | None = None, url: str | None = None
+    spark: SparkSession, data: Data, output: str | None = None, url: str | None = None
 ) -> DataFrame:
     """Move the history into an empty SQL database, merge the next month there, and show the touched rows.
 
-    The database is that of the JDBC `url` or of the setting JDBC_URL_SETTING. Without either it is
-    an embedded one, which only works when Spark runs on one machine.
+    The database is that of the JDBC `url` or of the setting `spark.snaphist.jdbc.url`. Without
+    either it is an embedded one, which only works when Spark runs on one machine.
     """
-    inputs, output = Inputs(spark, data_dir), output_location(spark, output)
-    url = url or spark.conf.get(JDBC_URL_SETTING, None)
-    with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
+    inputs, output = as_inputs(spark, data), output_location(spark, output)
+    url = url or spark.conf.get(URL_SETTING, None)
+    with nullcontext(Database.configured(spark, url)) if url else embedded_database(spark) as database:
         history = DatabaseHistory(database, inputs.spec)
         history.create(inputs)
         run = load.catch_up(inputs, output, LoadOptions(profile=False, database=history), max_periods=1)
@@ -155,24 +153,24 @@ def database_merge(
         return publish(history.touched_rows(load_id), output, "touched_rows")
 
 
-def stage_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stage_counts(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """For each pending month of the parsed rows: how many are read, valid, new and changed."""
     output = output_location(spark, output)
-    load.catch_up(Inputs(spark, data_dir), output, LoadOptions(profile=False, consolidate=False))
+    load.catch_up(as_inputs(spark, data), output, LoadOptions(profile=False, consolidate=False))
     return journal.stage_counts(Warehouse(spark, output)).drop("attempt", "history_rows", "open_rows")
 
 
-def step_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def step_audit(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The audit trail of an incremental load: its steps per period, up to the one that failed."""
     output = output_location(spark, output)
-    load.incremental_load(Inputs(spark, data_dir), output, LoadOptions(profile=False, consolidate=False))
+    load.incremental_load(as_inputs(spark, data), output, LoadOptions(profile=False, consolidate=False))
     return journal.audit_trail(Warehouse(spark, output)).selectExpr(
         "period", "step_num", "step_name", "step_status", "registros_procesados AS n_rows", "cd_log_proceso"
     )
 
 
-def run_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_report(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The report of a catch-up: each month's counts, null rates, invalid ids and unknown labels."""
     output = output_location(spark, output)
-    load.catch_up(Inputs(spark, data_dir), output, LoadOptions(consolidate=False))
+    load.catch_up(as_inputs(spark, data), output, LoadOptions(consolidate=False))
     return journal.run_report(Warehouse(spark, output))

@@ -7,39 +7,39 @@ from snaphist.operators.partitioning import spread
 from snaphist.queries.common import company_history, publish
 from snaphist.registry import REGISTRY
 from snaphist.sources import run_logs
-from snaphist.sources.inputs import RUN_LOGS, STEP_LOGS, Inputs
+from snaphist.sources.inputs import RUN_LOGS, STEP_LOGS, Data, as_inputs
 
 
-def last_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_watermark(spark: SparkSession, data: Data) -> DataFrame:
     """The last period loaded, by the newest usable run log, and the period to load next."""
-    return run_logs.last_watermark(_logs(spark, data_dir))
+    return run_logs.last_watermark(_logs(spark, data))
 
 
-def parse_run_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def parse_run_logs(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The nested run logs as a typed table with one row per run."""
-    return publish(run_logs.parse_run_logs(_logs(spark, data_dir)), output, "runs")
+    return publish(run_logs.parse_run_logs(_logs(spark, data)), output, "runs")
 
 
-def logged_unknown_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def logged_unknown_labels(spark: SparkSession, data: Data) -> DataFrame:
     """The backlog of labels that past runs reported and that the lookups still lack."""
-    return run_logs.logged_unknown_labels(_logs(spark, data_dir), REGISTRY, Inputs(spark, data_dir).lookups())
+    return run_logs.logged_unknown_labels(_logs(spark, data), REGISTRY, as_inputs(spark, data).lookups())
 
 
-def watermark_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_chain_breaks(spark: SparkSession, data: Data) -> DataFrame:
     """Runs that didn't start where the previous one ended, a sign of skipped or reloaded months."""
-    return run_logs.watermark_chain_breaks(_logs(spark, data_dir))
+    return run_logs.watermark_chain_breaks(_logs(spark, data))
 
 
-def step_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def step_statistics(spark: SparkSession, data: Data) -> DataFrame:
     """Where past loads failed and spent their time, per month and step."""
-    return audit.step_statistics(Inputs(spark, data_dir).read(STEP_LOGS))
+    return audit.step_statistics(as_inputs(spark, data).read(STEP_LOGS))
 
 
-def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """What each load says it wrote against what the history holds, to find lost or doubled writes."""
-    steps = Inputs(spark, data_dir).read(STEP_LOGS)
-    return audit.load_reconciliation(steps, company_history(spark, data_dir), REGISTRY)
+    steps = as_inputs(spark, data).read(STEP_LOGS)
+    return audit.load_reconciliation(steps, company_history(spark, data), REGISTRY)
 
 
-def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(Inputs(spark, data_dir).read(RUN_LOGS), "log_name")
+def _logs(spark: SparkSession, data: Data) -> DataFrame:
+    return spread(as_inputs(spark, data).read(RUN_LOGS), "log_name")

@@ -13,22 +13,22 @@ from snaphist.queries.common import (
     raw_rows,
 )
 from snaphist.registry import REGISTRY
-from snaphist.sources.inputs import SNAPSHOT_ROWS, Inputs
+from snaphist.sources.inputs import SNAPSHOT_ROWS, Data, as_inputs
 
 
-def clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_snapshot(spark: SparkSession, data: Data) -> DataFrame:
     """Every row as typed, comparable values, with a flag for whether its tax id is a company's."""
-    return cleaned_rows(spark, data_dir).drop("landed_at", cleaning.IS_VALID)
+    return cleaned_rows(spark, data).drop("landed_at", cleaning.IS_VALID)
 
 
-def conform_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def conform_snapshot(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """One valid, encoded record per company and month, written by period."""
-    return publish(conformed_rows(spark, data_dir), output, "conformed_snapshots", "period")
+    return publish(conformed_rows(spark, data), output, "conformed_snapshots", "period")
 
 
-def rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rejected_rows(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The rows that a monthly load drops, and why. They are quarantined with all their raw values."""
-    quarantined = publish(cleaning.rejected_rows(raw_rows(spark, data_dir), REGISTRY), output, "quarantine")
+    quarantined = publish(cleaning.rejected_rows(raw_rows(spark, data), REGISTRY), output, "quarantine")
     return quarantined.selectExpr(
         "row_id",
         "period",
@@ -40,89 +40,89 @@ def rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, data: Data) -> DataFrame:
     """Tax ids that come more than once in a month, as copies or in conflict."""
-    return quality.duplicate_keys(cleaned_rows(spark, data_dir), REGISTRY, "row_id")
+    return quality.duplicate_keys(cleaned_rows(spark, data), REGISTRY, "row_id")
 
 
-def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_losses(spark: SparkSession, data: Data) -> DataFrame:
     """The values that cleaning sets to null, by month, column and cause."""
-    return quality.cleaning_losses(raw_rows(spark, data_dir), REGISTRY)
+    return quality.cleaning_losses(raw_rows(spark, data), REGISTRY)
 
 
-def unknown_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_labels(spark: SparkSession, data: Data) -> DataFrame:
     """The provinces, legal forms and address statuses that the lookups lack, per month and column."""
-    lookups = Inputs(spark, data_dir).lookups()
-    return encoding.unknown_labels(cleaned_rows(spark, data_dir), REGISTRY, lookups, "row_id")
+    lookups = as_inputs(spark, data).lookups()
+    return encoding.unknown_labels(cleaned_rows(spark, data), REGISTRY, lookups, "row_id")
 
 
-def suggest_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_label_codes(spark: SparkSession, data: Data) -> DataFrame:
     """A code for each unknown label that is a misspelling of a listed one."""
-    lookups = Inputs(spark, data_dir).lookups()
-    return encoding.suggest_label_codes(cleaned_rows(spark, data_dir), REGISTRY, lookups)
+    lookups = as_inputs(spark, data).lookups()
+    return encoding.suggest_label_codes(cleaned_rows(spark, data), REGISTRY, lookups)
 
 
-def resolve_placeholder_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_placeholder_ids(spark: SparkSession, data: Data) -> DataFrame:
     """The real tax id of each record filed under the placeholder, where another month gives it away."""
-    return identity.resolve_placeholder_ids(cleaned_rows(spark, data_dir))
+    return identity.resolve_placeholder_ids(cleaned_rows(spark, data))
 
 
-def recoverable_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def recoverable_tax_ids(spark: SparkSession, data: Data) -> DataFrame:
     """Rejected tax ids that only need their hyphens, padding or tail removed, checked against the history."""
-    rows = Inputs(spark, data_dir).read(SNAPSHOT_ROWS)
-    return identity.recoverable_tax_ids(rows, company_history(spark, data_dir))
+    rows = as_inputs(spark, data).read(SNAPSHOT_ROWS)
+    return identity.recoverable_tax_ids(rows, company_history(spark, data))
 
 
-def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_addresses(spark: SparkSession, data: Data) -> DataFrame:
     """Both addresses of every row, with one standard spelling for the locality and the street."""
-    return spelling.standardize_addresses(cleaned_rows(spark, data_dir))
+    return spelling.standardize_addresses(cleaned_rows(spark, data))
 
 
-def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Each month's share of missing values per cleaned column."""
-    return quality.null_profile(cleaned_rows(spark, data_dir), REGISTRY)
+    return quality.null_profile(cleaned_rows(spark, data), REGISTRY)
 
 
-def null_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_rate_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Whether a column's share of missing values jumped by over five points since the previous snapshot."""
-    return quality.null_rate_drift(null_profile(spark, data_dir))
+    return quality.null_rate_drift(null_profile(spark, data))
 
 
-def tax_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def tax_id_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Well-formed, malformed and missing tax ids per month."""
-    return quality.tax_id_audit(Inputs(spark, data_dir).read(SNAPSHOT_ROWS), REGISTRY)
+    return quality.tax_id_audit(as_inputs(spark, data).read(SNAPSHOT_ROWS), REGISTRY)
 
 
-def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_summary(spark: SparkSession, data: Data) -> DataFrame:
     """How many rows of each month the initial and the monthly rules would drop."""
-    return quality.reject_summary(raw_rows(spark, data_dir), REGISTRY)
+    return quality.reject_summary(raw_rows(spark, data), REGISTRY)
 
 
-def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """The snapshot calendar, with the months that never came and the rows that came late."""
-    return quality.period_coverage(Inputs(spark, data_dir).read(SNAPSHOT_ROWS))
+    return quality.period_coverage(as_inputs(spark, data).read(SNAPSHOT_ROWS))
 
 
-def column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_changes(spark: SparkSession, data: Data) -> DataFrame:
     """Field by field, how the newest snapshot differs from the current versions."""
-    snapshot = conformed_rows(spark, data_dir, delivered_periods(spark, data_dir)[-1:])
-    return comparison.column_changes(snapshot, company_history(spark, data_dir), REGISTRY)
+    snapshot = conformed_rows(spark, data, delivered_periods(spark, data)[-1:])
+    return comparison.column_changes(snapshot, company_history(spark, data), REGISTRY)
 
 
-def absent_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def absent_companies(spark: SparkSession, data: Data) -> DataFrame:
     """Companies that stay open in the history although the newest snapshot doesn't deliver them."""
-    newest = max(delivered_periods(spark, data_dir), default=None)
-    history = company_history(spark, data_dir)
-    return comparison.absent_keys(cleaned_rows(spark, data_dir), history, REGISTRY, newest)
+    newest = max(delivered_periods(spark, data), default=None)
+    history = company_history(spark, data)
+    return comparison.absent_keys(cleaned_rows(spark, data), history, REGISTRY, newest)
 
 
-def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_churn(spark: SparkSession, data: Data) -> DataFrame:
     """How many companies appear, vanish, change and stay the same from each snapshot to the next."""
-    periods = delivered_periods(spark, data_dir)
-    return comparison.snapshot_churn(conformed_rows(spark, data_dir, periods), REGISTRY, periods)
+    periods = delivered_periods(spark, data)
+    return comparison.snapshot_churn(conformed_rows(spark, data, periods), REGISTRY, periods)
 
 
-def presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def presence_spells(spark: SparkSession, data: Data) -> DataFrame:
     """The unbroken stretches of snapshots in which each company was listed."""
-    periods = delivered_periods(spark, data_dir)
-    return comparison.presence_spells(cleaned_rows(spark, data_dir), REGISTRY, periods)
+    periods = delivered_periods(spark, data)
+    return comparison.presence_spells(cleaned_rows(spark, data), REGISTRY, periods)

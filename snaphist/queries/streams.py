@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from snaphist.queries.common import company_history, output_location, written_history
 from snaphist.registry import PLACEHOLDER_ID, REGISTRY
-from snaphist.sources.inputs import SNAPSHOT_FILES, SNAPSHOT_ROWS, STEP_LOGS, Inputs
+from snaphist.sources.inputs import SNAPSHOT_FILES, SNAPSHOT_ROWS, STEP_LOGS, Data, as_inputs
 from snaphist.streaming import ingest, monitoring, register
 from snaphist.streaming.sinks import drain
 
@@ -19,61 +19,61 @@ WATCHED_COLUMNS = {
 }
 
 
-def stream_history_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_history_merge(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The history, kept up to date while rows arrive late and out of period order."""
-    inputs, output = Inputs(spark, data_dir), output_location(spark, output)
+    inputs, output = as_inputs(spark, data), output_location(spark, output)
     drain(register.merge_into_history(inputs.stream(SNAPSHOT_ROWS), inputs, output))
     return written_history(spark, output)
 
 
-def stream_latest_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_state(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Each company's latest record, kept by upserts."""
-    inputs, output = Inputs(spark, data_dir), output_location(spark, output)
+    inputs, output = as_inputs(spark, data), output_location(spark, output)
     drain(register.track_latest_records(inputs.stream(SNAPSHOT_ROWS), REGISTRY, inputs.lookups(), output))
     return register.latest_records_table(spark, REGISTRY, output).read()
 
 
 def stream_change_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, after_period: int = 202109
+    spark: SparkSession, data: Data, output: str | None = None, after_period: int = 202109
 ) -> DataFrame:
     """The arriving records that give a known company another name, legal form or tax province."""
-    inputs, output = Inputs(spark, data_dir), output_location(spark, output)
+    inputs, output = as_inputs(spark, data), output_location(spark, output)
     rows = inputs.stream(SNAPSHOT_ROWS).where(F.col("period") > after_period)
-    known = company_history(spark, data_dir).where(F.col(REGISTRY.key) != PLACEHOLDER_ID)
+    known = company_history(spark, data).where(F.col(REGISTRY.key) != PLACEHOLDER_ID)
     drain(register.raise_change_alerts(rows, known, REGISTRY, inputs.lookups(), WATCHED_COLUMNS, output))
     return register.alerts_table(spark, output).read()
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Per month, what came of parsing each delivered CSV snapshot once."""
     job = ingest.FileIngest(spark, REGISTRY, output_location(spark, output))
-    drain(job.follow(Inputs(spark, data_dir).stream(SNAPSHOT_FILES)))
+    drain(job.follow(as_inputs(spark, data).stream(SNAPSHOT_FILES)))
     return job.summary()
 
 
-def stream_drop_repeats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_drop_repeats(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The snapshot rows without redelivered copies; corrections stay."""
     output = output_location(spark, output)
-    drain(ingest.drop_repeats(Inputs(spark, data_dir).stream(SNAPSHOT_ROWS), REGISTRY, output))
+    drain(ingest.drop_repeats(as_inputs(spark, data).stream(SNAPSHOT_ROWS), REGISTRY, output))
     return ingest.distinct_rows_table(spark, output).read()
 
 
-def stream_quality_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_quality_windows(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The volume and quality of the arriving rows in six-hour windows."""
-    rows, output = Inputs(spark, data_dir).stream(SNAPSHOT_ROWS), output_location(spark, output)
+    rows, output = as_inputs(spark, data).stream(SNAPSHOT_ROWS), output_location(spark, output)
     drain(monitoring.track_quality(rows, REGISTRY, PLACEHOLDER_ID, output), monitoring.WINDOW_STATE_PARTITIONS)
     return monitoring.quality_table(spark, output).read()
 
 
-def stream_delivery_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_delivery_sessions(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The bursts in which each month's snapshot arrives, which tell when a delivery has gone quiet."""
-    rows, output = Inputs(spark, data_dir).stream(SNAPSHOT_ROWS), output_location(spark, output)
+    rows, output = as_inputs(spark, data).stream(SNAPSHOT_ROWS), output_location(spark, output)
     drain(monitoring.track_delivery_sessions(rows, output), monitoring.WINDOW_STATE_PARTITIONS)
     return monitoring.sessions_table(spark, output).read()
 
 
-def stream_load_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_load_status(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The live status of every load attempt: done, failed or unfinished."""
     output = output_location(spark, output)
-    drain(monitoring.track_load_status(Inputs(spark, data_dir).stream(STEP_LOGS), output))
+    drain(monitoring.track_load_status(as_inputs(spark, data).stream(STEP_LOGS), output))
     return monitoring.load_status_table(spark, output).read()

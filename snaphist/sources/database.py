@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaphist.storage.scratch import runs_on_one_machine
 
+SETTINGS_PREFIX = "spark.snaphist.jdbc."
+URL_SETTING = f"{SETTINGS_PREFIX}url"
+
 # The SQL state with which the embedded database confirms that it has been dropped.
 _DROPPED = "08006"
 
@@ -31,6 +34,13 @@ class Database:
     connections: int = 8
     batch_rows: int = 10_000
 
+    @classmethod
+    def configured(cls, spark: SparkSession, url: str) -> "Database":
+        """The database at `url`, with the session's settings under SETTINGS_PREFIX as connection properties."""
+        settings = {name: value for name, value in spark.conf.getAll.items() if name.startswith(SETTINGS_PREFIX)}
+        settings.pop(URL_SETTING, None)
+        return cls(spark, url, {name.removeprefix(SETTINGS_PREFIX): value for name, value in settings.items()})
+
     def column(self, name: str) -> str:
         """A column name as this database wants it in a statement."""
         return f"{self._quote}{name}{self._quote}"
@@ -124,7 +134,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     It opens no port and no other process can see it, so it serves trials on one machine only.
     """
     if not runs_on_one_machine(spark):
-        raise RuntimeError("executors can't reach an embedded database; give the URL of a shared one")
+        raise RuntimeError(f"executors can't reach an embedded database; set {URL_SETTING} to a shared one")
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:snaphist{uuid4().hex}"

@@ -51,7 +51,7 @@ class Inputs:
     """Where a job finds its input.
 
     A table is the Parquet file or folder `<folder>/<table>.parquet`, unless `tables` gives it
-    another Parquet location or `file_folders` names a folder of ordinary files to read as it.
+    another Parquet location, `file_folders` a folder of ordinary files, or `frames` a DataFrame.
     `archive_stem` is what precedes the year in the links to the publisher's archives.
     """
 
@@ -60,9 +60,12 @@ class Inputs:
     spec: SnapshotSpec = REGISTRY
     tables: Mapping[str, str] = field(default_factory=dict)
     file_folders: Mapping[str, str] = field(default_factory=dict)
+    frames: Mapping[str, DataFrame] = field(default_factory=dict)
     archive_stem: str = ARCHIVE_STEM
 
     def location(self, table: str) -> str:
+        if table in self.frames:
+            raise ValueError(f"this job needs {table} as stored files, not as a DataFrame")
         given = self.file_folders.get(table) or self.tables.get(table)
         return given or files.join(self.folder, f"{table}.parquet")
 
@@ -75,6 +78,8 @@ class Inputs:
         return LOOKUP_SCHEMA if table in self.spec.lookups else _FIXED_SCHEMAS[table]
 
     def read(self, table: str) -> DataFrame:
+        if table in self.frames:
+            return self.frames[table]
         if table in self.file_folders:
             return FOLDER_READERS[table](self.spark, self.location(table))
         return self.spark.read.schema(self.schema(table)).parquet(self.location(table))
@@ -95,3 +100,11 @@ class Inputs:
 
     def _absolute(self, table: str) -> str:
         return files.qualified(self.spark, self.location(table))
+
+
+# What a query reads: the folder of the input tables, or `Inputs` where they lie apart.
+Data = str | Inputs
+
+
+def as_inputs(spark: SparkSession, data: Data) -> Inputs:
+    return data if isinstance(data, Inputs) else Inputs(spark, str(data))

@@ -16,6 +16,7 @@ from snaphist.spec import SnapshotSpec
 from snaphist.storage import files
 from snaphist.storage.ledger import Ledger
 
+_KINDS_OF_PART = ("closed", "open", "changes")
 _LAST_PERIOD = 9999_12
 
 
@@ -109,9 +110,12 @@ class HistoryStore:
         """Make `history` the whole content. It may be derived from `read()`."""
         self._commit_versions(history, [], event, state)
 
+    def folders(self) -> dict[str, list[str]]:
+        """The folders in force. Once consolidated, the closed and the open ones are the history as plain Parquet."""
+        return {kind: [self.ledger.path(part) for part in self.ledger.state[kind]] for kind in _KINDS_OF_PART}
+
     def unused_folders(self) -> list[str]:
-        state = self.ledger.state
-        return self.ledger.unused_folders([*state["closed"], *state["open"], *state["changes"]])
+        return self.ledger.unused_folders(part for kind in _KINDS_OF_PART for part in self.ledger.state[kind])
 
     def _refuse_if_pinned(self) -> None:
         if self.ledger.state.get("pinned"):

@@ -31,6 +31,9 @@ class Ledger:
         """A name for a folder that no other write, finished or not, has used."""
         return f"write=w{uuid4().hex}"
 
+    def is_empty(self) -> bool:
+        return self._length == 0
+
     def path(self, part: str) -> str:
         return files.join(self.data_folder, part)
 
@@ -48,7 +51,10 @@ class Ledger:
         return [event[kind] for event in events if event and kind in event]
 
     def unused_folders(self, parts_in_use: Iterable[str]) -> list[str]:
-        """The written folders of which nothing is in use: superseded, or left by a failed write."""
+        """The written folders of which nothing is in use: superseded, or left by a failed write.
+
+        A write that is still under way looks the same, so ask only while no job runs.
+        """
         in_use = {part.partition("/")[0] for part in parts_in_use}
         names = files.names_in(self.spark, self.data_folder)
         return [self.path(name) for name in names if name not in in_use]

@@ -5,6 +5,11 @@ import pytest
 
 from snaphist import cli
 from snaphist.plans.warehouse import Warehouse
+from snaphist.registry import REGISTRY
+from snaphist.sources.database import embedded_database
+from snaphist.sources.inputs import HISTORY, Inputs
+from snaphist.storage.database_history import DatabaseHistory
+from snaphist.storage.history import Totals
 from snaphist.storage.table import Table
 from tests.shops import zipped
 from tests.support import assert_same_rows
@@ -32,6 +37,28 @@ def test_ordinary_files_are_loaded_from_the_first_month_to_a_broken_one(spark, s
     assert json.loads(capsys.readouterr().out)["failure"]["period"] == 202003
     assert_same_rows(Warehouse(spark, output).history.read().select("nb_razon_social"), [("alfa",), ("beta",)])
 
+    assert cli.main(["status", "--output", output]) == 0
+    status = json.loads(capsys.readouterr().out)
+    assert (status["watermark"], status["history_rows"]) == (202002, 2)
+    assert spark.read.parquet(*status["folders"]["open"]).count() == 1
+
+    assert cli.main(["query", "load_reconciliation", "--warehouse", output, *arguments]) == 0
+    reconciled = Table(spark, f"{output}/results/load_reconciliation").read()
+    assert_same_rows(reconciled.select("stored_updated", "status"), [(1, "ok"), (0, "ok")])
+
+
+def test_a_load_can_keep_its_history_in_a_database(spark, sample_dir, output, capsys):
+    inputs = Inputs(spark, sample_dir)
+    with embedded_database(spark) as database:
+        for name in REGISTRY.lookups:
+            database.create_table(inputs.read(name).toDF("cd_value", "nb_value"), name)
+        database.create_table(inputs.read(HISTORY), "companies")
+        options = ["--no-profile", "--database-url", database.url, "--database-table", "companies"]
+        cli.main(["load-files", "--input", sample_dir, "--output", output, *options])
+        last = json.loads(capsys.readouterr().out)["loaded"][-1]
+        totals = DatabaseHistory(database, REGISTRY, "companies").totals()
+    assert totals == Totals(last["history_rows"], last["open_rows"], last["load_id"])
+
 
 def test_a_query_stores_its_result(spark, sample_dir, output, capsys):
     assert cli.main(["query", "last_watermark", "--input", sample_dir, "--output", output]) == 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from snaphist.plans import bootstrap, journal, load, maintenance
 from snaphist.plans.discovery import parsed_rows
 from snaphist.plans.load import LoadOptions
-from snaphist.plans.warehouse import Warehouse
+from snaphist.plans.warehouse import FILES_SEEN, Warehouse
 from snaphist.queries.loads import AbruptStop
 from snaphist.sources.inputs import (
     HISTORY,
@@ -101,7 +101,7 @@ def test_an_unreadable_file_ends_the_load_before_its_period(spark, inputs, outpu
         journal.audit_trail(warehouse).groupBy("cd_log_proceso", "period", "step_status").count(),
         [(2, 202001, "OK", 8), (3, 202002, "OK", 8), (4, 202004, "ERROR", 1), (5, 202004, "ERROR", 1)],
     )
-    broken = warehouse.table(journal.FILES_SEEN).read().where("status != 'ok' AND attempt = 1")
+    broken = warehouse.table(FILES_SEEN).read().where("status != 'ok' AND attempt = 1")
     assert_same_rows(broken.select("name", "status"), [("b-202004.csv", "open_quote")])
 
 
