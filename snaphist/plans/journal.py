@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaphist.functions.periods import add_months
+from snaphist.operators.partitioning import with_position
 from snaphist.plans.discovery import Delivery, Failure
 from snaphist.plans.warehouse import AUDIT, FILES_SEEN, UNKNOWN_LABELS, Warehouse
 from snaphist.session import small_frame
@@ -18,9 +19,12 @@ from snaphist.sources.run_logs import ERROR, OK
 STEPS = ("read", "clean", "filter", "encode", "diff", "insert", "update", "end")
 
 # A log spells out file names and unknown labels up to this many. Beyond it, it names their table.
-LIST_LIMIT = 50_000
+LIST_LIMIT = 10_000
 
-_REPORT_SCHEMA = """
+_LOG_SCHEMA = """
+    periodo_actual_en_mysql string,
+    ultimo_periodo_actualizado int,
+    descargas struct<status: string, url: string>,
     archivo_procesado map<string, struct<
         cd_log_proceso: bigint,
         inicio: struct<registros_iniciales: bigint, load_status: string>,
@@ -126,9 +130,8 @@ def run_log(warehouse: Warehouse, run: Run, delivery: Delivery, loaded: Sequence
 def run_report(warehouse: Warehouse) -> DataFrame:
     """One row per logged, profiled load of a period: its counts, and its whole entry as JSON in `report`."""
     entries = (
-        warehouse.logs()
-        .select(F.from_json("body", _REPORT_SCHEMA).alias("log"))
-        .selectExpr("explode(log.archivo_procesado) AS (period, entry)")
+        _own_logs(warehouse)
+        .selectExpr("explode(archivo_procesado) AS (period, entry)")
         .where("entry.resumen IS NOT NULL")
         .selectExpr("int(period)", "entry.cd_log_proceso AS load_id", "entry")
     )
@@ -156,12 +159,36 @@ def run_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def run_summaries(warehouse: Warehouse) -> DataFrame:
+    """One row per logged run that had a watermark, numbered in order: what it found and how far it got."""
+
+    def total(count: str) -> str:
+        return f"coalesce(aggregate(map_values(archivo_procesado).{count}, 0L, (n, more) -> n + nvl(more, 0)), 0)"
+
+    failed = f"map_filter(archivo_procesado, (period, entry) -> entry.load_status = '{ERROR}')"
+    runs = _own_logs(warehouse).selectExpr(
+        "log_name",
+        "int(periodo_actual_en_mysql) AS start_period",
+        "descargas.url",
+        "descargas.status AS discovery_status",
+        f"int(array_min(map_keys({failed}))) AS failed_period",
+        "ultimo_periodo_actualizado AS end_period",
+        f"{total('registros_insertados')} AS n_inserted",
+        f"{total('registros_updateados')} AS n_updated",
+    )
+    numbered = with_position(runs.where("start_period IS NOT NULL"), ["log_name"], "run_no")
+    return numbered.select(F.col("run_no").cast("int"), *runs.columns[1:])
+
+
 def stage_counts(warehouse: Warehouse) -> DataFrame:
     """The stored record of every period that has been applied: which run did it, and the row counts."""
-    counts = ["n_read", "n_valid", "n_inserted", "n_updated", "history_rows", "open_rows"]
-    columns = {"period": "int", "attempt": "int"} | dict.fromkeys(counts, "bigint")
-    rows = [[event[name] for name in columns] for event in warehouse.history.ledger.events("period")]
-    return small_frame(warehouse.spark, rows, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    counts = ("n_read", "n_valid", "n_inserted", "n_updated", "history_rows", "open_rows")
+    fields = ["period int", "attempt int", *(f"{name} bigint" for name in counts)]
+    return warehouse.history.ledger.events("period", ", ".join(fields))
+
+
+def _own_logs(warehouse: Warehouse) -> DataFrame:
+    return warehouse.logs().select("log_name", F.from_json("body", _LOG_SCHEMA).alias("log")).select("*", "log.*")
 
 
 def _period_entry(load: PeriodLoad, labels: dict | None) -> dict[str, Any]:

@@ -9,7 +9,6 @@ from snaphist.plans.journal import PeriodLoad
 from snaphist.plans.load import LoadOptions
 from snaphist.plans.warehouse import Warehouse
 from snaphist.queries.common import output_location, publish, written_history
-from snaphist.session import small_frame
 from snaphist.sources.database import URL_SETTING, Database, embedded_database
 from snaphist.sources.inputs import Data, as_inputs
 from snaphist.storage.database_history import DatabaseHistory
@@ -45,27 +44,9 @@ def archive_refresh_load(spark: SparkSession, data: Data, output: str | None = N
 
 def scheduled_refresh_runs(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """One row per archive refresh, started again and again until the history is current or a run fails."""
-    options = LoadOptions(profile=False)
-    runs = load.refresh_until_current(as_inputs(spark, data), output_location(spark, output), options)
-    rows = [
-        (
-            number,
-            run.start_period,
-            run.url,
-            run.discovery_status,
-            run.failure and run.failure.period,
-            run.end_period,
-            sum(period.n_inserted for period in run.loaded),
-            sum(period.n_updated for period in run.loaded),
-        )
-        for number, run in enumerate(runs, start=1)
-        if run.start_period is not None
-    ]
-    schema = (
-        "run_no int, start_period int, url string, discovery_status string, failed_period int, "
-        "end_period int, n_inserted bigint, n_updated bigint"
-    )
-    return small_frame(spark, rows, schema)
+    output = output_location(spark, output)
+    load.refresh_until_current(as_inputs(spark, data), output, LoadOptions(profile=False))
+    return journal.run_summaries(Warehouse(spark, output))
 
 
 def merge_next_snapshot(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from snaphist.storage import files
 
@@ -23,6 +23,7 @@ class Ledger:
         self.spark = spark
         self.location = location
         self.data_folder = files.join(location, "data")
+        self._record_folder = files.join(location, "ledger")
         self._length = self._count_records()
         self.state: dict[str, Any] = self._read(self._length)["state"] if self._length else {}
 
@@ -45,10 +46,10 @@ class Ledger:
         self._length += 1
         self.state = state
 
-    def events(self, kind: str) -> list[dict[str, Any]]:
-        """What was committed under `event={kind: ...}`, oldest first."""
-        events = (self._read(number)["event"] for number in range(1, self._length + 1))
-        return [event[kind] for event in events if event and kind in event]
+    def events(self, kind: str, fields: str) -> DataFrame:
+        """The `fields`, given as a schema, of everything that was committed with `event={kind: {...}}`."""
+        records = self.spark.read.schema(f"event struct<{kind}: struct<{fields}>>").json(self._record_folder)
+        return records.where(f"event.{kind} IS NOT NULL").select(f"event.{kind}.*")
 
     def unused_folders(self, parts_in_use: Iterable[str]) -> list[str]:
         """The written folders of which nothing is in use: superseded, or left by a failed write.
@@ -60,7 +61,7 @@ class Ledger:
         return [self.path(name) for name in names if name not in in_use]
 
     def _record_path(self, number: int) -> str:
-        return files.join(self.location, "ledger", f"{number:010d}.json")
+        return files.join(self._record_folder, f"{number:010d}.json")
 
     def _read(self, number: int) -> dict[str, Any]:
         return json.loads(files.read_text(self.spark, self._record_path(number)))

@@ -13,6 +13,7 @@ from snaphist.operators import sketches
 from snaphist.queries import estimates
 from snaphist.queries.common import company_history
 from snaphist.queries.common_sql import CLEANED, CONFORMED, OPEN, first_day
+from snaphist.queries.estimates_sql import CHANGE_OUTCOMES, LEGAL_FORM_EXAMPLES, PROVINCE_EXAMPLES
 from snaphist.registry import PLACEHOLDER_ID, REGISTRY
 from tests.support import assert_same_rows, read_table, records
 
@@ -85,14 +86,17 @@ def test_the_key_filter_is_rarely_wrong_and_an_empty_one_knows_nothing(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "inputs", "label"),
+    ("query", "examples", "inputs"),
     [
-        (estimates.predict_legal_form, ["nb_razon_social"], "cd_tipo_societario"),
-        (estimates.predict_province, ["nb_localidad_dom_fiscal", "cd_postal_dom_fiscal"], "cd_provincia_dom_fiscal"),
+        (estimates.predict_legal_form, LEGAL_FORM_EXAMPLES, ["nb_razon_social"]),
+        (estimates.predict_province, PROVINCE_EXAMPLES, ["nb_localidad_dom_fiscal", "cd_postal_dom_fiscal"]),
     ],
+    ids=["legal form", "province"],
 )
-def test_missing_codes_are_predicted_far_better_than_by_the_commonest(spark, data_dir, output, query, inputs, label):
-    rows = records(query(spark, data_dir, output))
+def test_codes_are_predicted_far_better_than_by_the_commonest(spark, duck, data_dir, output, query, examples, inputs):
+    predicted = query(spark, data_dir, output).toArrow()
+    assert_same_rows(predicted.drop_columns("predicted_code"), duck.sql(examples).fetchall())
+    rows, label = records(predicted), predicted.column_names[3]
     held_out = [row for row in rows if row["split"] == "test"]
     accuracy = sum(row[label] == row["predicted_code"] for row in held_out) / len(held_out)
     baseline = max(Counter(row[label] for row in held_out).values()) / len(held_out)
@@ -108,8 +112,10 @@ def test_nothing_is_predicted_without_training_rows(spark, data_dir):
     assert {row.predicted_code for row in missing_codes.predict_province(recent).collect()} == {None}
 
 
-def test_change_scores_rank_well_and_know_nothing_of_later_loads(spark, data_dir, output):
+def test_change_scores_rank_well_and_know_nothing_of_later_loads(spark, duck, data_dir, output):
     scores = estimates.predict_next_change(spark, data_dir, output).collect()
+    assert_same_rows([row[:2] for row in scores], duck.sql(CHANGE_OUTCOMES).fetchall())
+    assert all(0 < row.score < 1 for row in scores)
     changed, unchanged = (Counter(row.score for row in scores if row.changed == flag) for flag in (True, False))
     wins = sum(m * n * ((a > b) + (a == b) / 2) for a, m in changed.items() for b, n in unchanged.items())
     auc = wins / changed.total() / unchanged.total()

@@ -219,6 +219,8 @@ def test_a_refresh_that_finds_nothing_to_load_says_why(spark, tmp_path, output,
     (run,) = load.refresh_until_current(inputs, output)
     assert (run.discovery_status, run.end_period) == (status, watermark)
     assert logs_in(output)[0]["descargas"]["status"] == status
+    summaries = journal.run_summaries(stored(spark, output)).drop("url")
+    assert_same_rows(summaries, [(1, watermark, status, None, watermark, 0, 0)] if watermark else [])
     assert_same_rows(stored(spark, output).history.read(), [version(301, "old")])
 
 

@@ -33,11 +33,11 @@ def test_a_replayed_batch_is_stored_once(spark, output):
 def test_a_ledger_finds_its_newest_record_and_refuses_a_stale_writer(spark, output):
     stale = Ledger(spark, output)
     for number in range(1, 10):
-        Ledger(spark, output).commit({"step": number}, number=number)
+        Ledger(spark, output).commit({"step": {"number": number}}, number=number)
         assert Ledger(spark, output).state == {"number": number}
     with pytest.raises(FileExistsError):
         stale.commit(number=0)
-    assert Ledger(spark, output).events("step") == list(range(1, 10))
+    assert_same_rows(Ledger(spark, output).events("step", "number int"), zip(range(1, 10)))
 
 
 def test_an_export_loses_nothing_and_replaces_the_one_before(spark, output):
