@@ -151,13 +151,14 @@ def best_records(linked: DataFrame) -> DataFrame:
         F.expr("max(last_period) AS last_period"),
     )
     counts = ["n_tax_ids", "n_rows", "n_placeholder_rows", "last_period"]
-    return entities.select("nu_cuit", "nb_razon_social", "fh_contrato_social", "address.*", *counts)
+    return entities.select("entity", "nu_cuit", "nb_razon_social", "fh_contrato_social", "address.*", *counts)
 
 
 def _distinct_records(cleaned: DataFrame, history: DataFrame) -> DataFrame:
     """The records that identify a company at all: by a real id, or by a name and a date.
 
-    All records of a real id are one `member` of the graph. Any other gets a negative number of its own.
+    All records of a real id are one `member` of the graph. So are the others of one name key and
+    date, under a negative hash of the two.
     """
     records = (
         history.select(*_RECORD, REGISTRY.load_period)
@@ -168,13 +169,9 @@ def _distinct_records(cleaned: DataFrame, history: DataFrame) -> DataFrame:
     key = F.col("nu_cuit")
     is_real = valid_tax_id(key.cast("string"), TAX_ID_PATTERN, strict=True) & (key % _STAND_IN_MULTIPLE != 0)
     identified = records.where(is_real | F.expr("nb_razon_social != '' AND fh_contrato_social IS NOT NULL"))
-    return identified.withColumns(
-        {
-            "real_id": F.when(is_real, key),
-            "name_key": name_key(F.col("nb_razon_social")),
-            "member": F.when(is_real, key).otherwise(-1 - F.monotonically_increasing_id()),
-        }
-    )
+    keyed = identified.withColumns({"real_id": F.when(is_real, key), "name_key": name_key(F.col("nb_razon_social"))})
+    without_id = "xxhash64(fh_contrato_social, if(name_key = '', nb_razon_social, name_key))"
+    return keyed.withColumn("member", F.expr(f"coalesce(real_id, -1 - shiftrightunsigned({without_id}, 1))"))
 
 
 def _linked_by(records: DataFrame, kind: str, *values: Column | str) -> DataFrame:

@@ -65,13 +65,17 @@ def open_versions(
     )
 
 
-def match_current(snapshots: DataFrame, history: DataFrame, spec: SnapshotSpec) -> DataFrame:
+def match_current(
+    snapshots: DataFrame, history: DataFrame, spec: SnapshotSpec, pending: DataFrame | None = None
+) -> DataFrame:
     """Set each incoming record beside what is in force for its key when its period is loaded.
 
     `snapshots` has one row per `period` and key, for any number of periods. What is in force is
     the key's previous record or, for its first, its `n_open` open versions. Those are reduced to
     their `lowest` and `highest` values before the shuffle: the record equals them all exactly if
     it equals these two. Both sides thus have few rows per key, however often a key is repeated.
+
+    `pending` is a change set that follows `history`. Giving it here saves the shuffle of applying it.
     """
     values = struct_of(spec.tracked)
     current = (
@@ -82,7 +86,13 @@ def match_current(snapshots: DataFrame, history: DataFrame, spec: SnapshotSpec)
     incoming = snapshots.select(spec.key, "period", values.alias("incoming")).withColumn(
         "previous", F.lag("incoming").over(Window.partitionBy(spec.key).orderBy("period"))
     )
-    return incoming.join(current, spec.key, "left").select(
+    matched = incoming.join(current, spec.key, "left")
+    if pending is not None:
+        latest = pending.groupBy(spec.key).agg(F.max_by(values, spec.load_period).alias("latest"))
+        matched = matched.join(latest, spec.key, "left").withColumns(
+            {"previous": F.coalesce("previous", "latest"), "n_open": F.expr("if(latest IS NULL, n_open, 1)")}
+        )
+    return matched.select(
         spec.key,
         "period",
         "incoming",
@@ -92,7 +102,9 @@ def match_current(snapshots: DataFrame, history: DataFrame, spec: SnapshotSpec)
     )
 
 
-def diff_snapshot(snapshots: DataFrame, history: DataFrame, spec: SnapshotSpec, load_id: Column) -> DataFrame:
+def diff_snapshot(
+    snapshots: DataFrame, history: DataFrame, spec: SnapshotSpec, load_id: Column, pending: DataFrame | None = None
+) -> DataFrame:
     """The change set: each NEW or CHANGED record as an open version, with the rows it closes counted.
 
     All periods are compared in one pass, with the result of merging them one after the other.
@@ -101,7 +113,7 @@ def diff_snapshot(snapshots: DataFrame, history: DataFrame, spec: SnapshotSpec,
     is_first_change = F.row_number().over(Window.partitionBy(spec.key).orderBy("period")) == 1
     n_closed = F.when(is_first_change, F.col("n_open")).otherwise(1)
     changes = (
-        match_current(snapshots, history, spec)
+        match_current(snapshots, history, spec, pending)
         .where("NOT (incoming <=> lowest AND incoming <=> highest)")
         .select(spec.key, "incoming.*", "period", n_closed.alias("n_closed"))
         .withColumn("change_type", F.when(is_new, NEW).otherwise(CHANGED))

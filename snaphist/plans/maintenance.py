@@ -8,7 +8,7 @@ from snaphist.operators import upkeep
 from snaphist.operators.cleaning import clean_snapshot
 from snaphist.operators.encoding import conform_snapshot
 from snaphist.operators.partitioning import spread
-from snaphist.operators.versions import append_versions, changed_rows, close_versions, diff_snapshot
+from snaphist.operators.versions import append_versions, changed_rows, close_versions
 from snaphist.plans.discovery import parsed_rows
 from snaphist.plans.journal import watermark_log
 from snaphist.plans.warehouse import Warehouse
@@ -31,9 +31,7 @@ def stage_next_snapshot(inputs: Inputs, output: str) -> DataFrame:
         inputs.lookups,
         warehouse.history.last_load_id,
     )
-    snapshot = delivery.snapshots(spec, lookups)
-    changes = diff_snapshot(snapshot, warehouse.history.open_versions(), spec, F.lit(last_id + 1))
-    changes = materialize(changes, "changes")
+    changes = materialize(warehouse.history.diff(delivery.snapshots(spec, lookups), F.lit(last_id + 1)), "changes")
     warehouse.table(STAGING).replace(changed_rows(changes, spec))
     return changes
 

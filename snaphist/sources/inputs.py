@@ -84,23 +84,21 @@ class Inputs:
             return FOLDER_READERS[table](self.spark, self.location(table))
         return self.spark.read.schema(self.schema(table)).parquet(self.location(table))
 
-    def stream(self, table: str, max_batch_bytes: int | None = None) -> DataFrame:
-        """A Parquet table as a stream of the files that are added to it."""
-        reader = self.spark.readStream.schema(self.schema(table))
-        if max_batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-        # A file source passes over files that are much older than the newest it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        # It also refuses the path of a single file, but takes a pattern that matches file and folder alike.
-        parent, _, name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", self._absolute(table)).rpartition("/")
+    def stream(self, table: str, batch_bytes_per_core: int = 2**30) -> DataFrame:
+        """A Parquet table as a stream of the files that are added to it. A backlog comes in several batches."""
+        reader = self.spark.readStream.schema(self.schema(table)).options(
+            maxBytesPerTrigger=batch_bytes_per_core * self.spark.sparkContext.defaultParallelism,
+            # By default a file is passed over if it is a week older than the newest that has been seen.
+            maxFileAge="36500d",
+        )
+        # The source refuses the path of a single file, but takes a pattern that matches file and folder alike.
+        literal = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", files.qualified(self.spark, self.location(table)))
+        parent, _, name = literal.rpartition("/")
         return reader.parquet(f"{parent}/{{{name}}}")
 
     def lookups(self) -> Lookups:
         return Lookups({name: self.read(name) for name in self.spec.lookups})
 
-    def _absolute(self, table: str) -> str:
-        return files.qualified(self.spark, self.location(table))
-
 
 # What a query reads: the folder of the input tables, or `Inputs` where they lie apart.
 Data = str | Inputs

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snaphist.functions.columns import pick
-from snaphist.operators.versions import apply_changes, change_schema, is_open
+from snaphist.operators.versions import apply_changes, change_schema, diff_snapshot, is_open
 from snaphist.session import small_frame
 from snaphist.spec import SnapshotSpec
 from snaphist.storage import files
@@ -54,9 +54,14 @@ class HistoryStore:
         closed = self.ledger.state["closed"]
         return self._changeable().unionByName(self._read_parts(closed)) if closed else self._changeable()
 
-    def open_versions(self, with_changes: bool = True) -> DataFrame:
-        """The current versions or, without changes, those as of the last consolidation."""
-        return (self._changeable() if with_changes else self._base()).where(is_open(self.spec))
+    def consolidated_open_versions(self) -> DataFrame:
+        """The versions that were current at the last consolidation."""
+        return self._base().where(is_open(self.spec))
+
+    def diff(self, snapshots: DataFrame, load_id: Column) -> DataFrame:
+        """The changes that conformed snapshots make to the history."""
+        pending = self.committed_changes() if self.ledger.state["changes"] else None
+        return diff_snapshot(snapshots, self._base(), self.spec, load_id, pending)
 
     def totals(self) -> Totals:
         last_id = F.greatest(F.max(self.spec.load_id), F.lit(self.ledger.state.get("last_load_id", 0)))

@@ -41,7 +41,7 @@ def merge_into_history(rows: DataFrame, inputs: Inputs, output: str) -> DataStre
             return
         arrived = best_per_period(_valid_records(spread_batch(batch, "row_id"), spec, lookups))
         records.append(arrived.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        stored, original = records.read(), history.open_versions(with_changes=False)
+        stored, original = records.read(), history.consolidated_open_versions()
         if len(records.folders) == 1:
             changes = diff_snapshot(stored, original, spec, load_id)
         else:

@@ -7,8 +7,8 @@ from snaphist.plans.load import LoadOptions, catch_up
 from snaphist.sources.database import Database, DatabaseWriteError, embedded_database
 from snaphist.sources.inputs import SNAPSHOT_ROWS
 from snaphist.storage.database_history import DatabaseHistory
-from tests.shops import SHOPS, delivered, shop_inputs, version
-from tests.support import add_rows, assert_same_rows
+from tests.shops import SHOPS, delivered, shop_inputs, snapshots_of, version
+from tests.support import add_rows, assert_same_rows, final_plan
 
 BEFORE = [version(301, "old"), version(301, "old"), version(302, "", seen="1677-09-22", load=None, period=None)]
 LONG_NAME = "ñ" * 40_000
@@ -48,6 +48,11 @@ def test_periods_are_merged_in_place_and_staging_is_emptied_without_changes(hist
     assert history.read(history.changed_table).isEmpty()
 
 
+def test_only_open_rows_leave_the_database(spark, history):
+    plan = final_plan(history.diff(snapshots_of(spark, (202001, 301, "new", 1)), F.lit(2)))
+    assert "*EqualTo(valid_to,2100-12-31)" in plan
+
+
 def test_a_refused_row_undoes_the_whole_period(database, history, inputs, output):
     database.execute([f'ALTER TABLE {history.table} ADD CHECK ("shop" <> 303)'])
     with pytest.raises(DatabaseWriteError):

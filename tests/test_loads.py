@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from snaphist.operators.versions import is_open
 from snaphist.plans import bootstrap, journal, load, maintenance
 from snaphist.plans.discovery import parsed_rows
 from snaphist.plans.load import LoadOptions
@@ -114,7 +115,7 @@ def test_a_stopped_run_leaves_the_last_whole_period_and_is_finished_by_the_next(
         load.catch_up(three_months, output, LoadOptions(profile=False, before_commit=stop_in_march))
     so_far = [("old", 201912), ("name 1", 202001), ("name 2", 202002)]
     assert_same_rows(names_and_periods(spark, output), so_far)
-    assert_same_rows(stored(spark, output).history.open_versions().select("name"), [("name 2",)])
+    assert_same_rows(stored(spark, output).history.read().where(is_open(SHOPS)).select("name"), [("name 2",)])
     assert logs_in(output) == []
 
     resumed = load.catch_up(three_months, output, QUICK)

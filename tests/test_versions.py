@@ -105,6 +105,8 @@ def test_one_pass_over_all_periods_equals_merging_them_in_turn(spark, damaged):
     assert_same_rows(merged, expected)
     opened = sum(1 - change["n_closed"] for change in records(changes))
     assert damaged.where(versions.is_open(SHOPS)).count() + opened == merged.where(versions.is_open(SHOPS)).count()
+    earlier, later = changes.where("load_period <= 202001"), snapshots.where("period > 202001")
+    assert_same_rows(earlier.union(versions.diff_snapshot(later, damaged, SHOPS, F.col("period"), earlier)), changes)
     assert versions.diff_snapshot(snapshots.where("period = 202004"), merged, SHOPS, F.lit(0)).isEmpty()
 
 
