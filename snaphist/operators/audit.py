@@ -97,7 +97,10 @@ def load_reconciliation(steps: DataFrame, history: DataFrame, spec: SnapshotSpec
 
 
 def load_status(steps: DataFrame) -> DataFrame:
-    """Per load: how far it got, and whether it is `done`, `failed` or `unfinished`. Works on streams."""
+    """Per load: how far it got, and whether it is `done`, `failed` or `unfinished`.
+
+    Works on streams, whose state per load is the set of its few step numbers however many copies come.
+    """
     failed = F.expr("bool_or(step_status = 'ERROR')")
     done = F.expr("bool_or(step_name = 'end' AND step_status = 'OK')")
     return steps.groupBy(LOAD_ID).agg(

@@ -86,7 +86,10 @@ def snapshot_churn(snapshots: DataFrame, spec: SnapshotSpec, periods: Sequence[i
 
 
 def presence_spells(cleaned: DataFrame, spec: SnapshotSpec, periods: Sequence[int]) -> DataFrame:
-    """Each key's unbroken runs of snapshots in which it has a valid row."""
+    """Each key's unbroken runs of snapshots in which it has a valid row.
+
+    What is gathered per key is its set of periods, not its rows.
+    """
     listed = (
         filter_valid(cleaned)
         .groupBy(F.col(spec.key_field.cleaned).alias(spec.key))

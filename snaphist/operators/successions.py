@@ -60,9 +60,10 @@ def transitions(history: DataFrame, spec: SnapshotSpec, column: str) -> DataFram
 def reverted_changes(history: DataFrame, spec: SnapshotSpec) -> DataFrame:
     """The changes that the very next version undid, and how many columns they touched, the last update aside.
 
-    First come the values that a key left and later took up again. The rows that fill exactly the
-    time in between are then compared with one of those values, which settles the matter if it is the
-    only one or if a row differs from it in every column. Only otherwise are they compared with all.
+    First come the values that a key left and later took up again, found from their sets of days,
+    which the calendar bounds. The rows that fill exactly the time in between are then compared with
+    one of those values. That settles the matter if it is the only one or if a row differs from it in
+    every column. Only otherwise are they compared with all.
     """
     when = [spec.key, "changed_on", "reverted_on"]
     start, stop = F.col(spec.valid_from), F.date_add(spec.valid_to, 1)

@@ -42,6 +42,13 @@ def archive_refresh_load(spark: SparkSession, data: Data, output: str | None = N
     return written_history(spark, output)
 
 
+def monthly_update(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """The outcome of the monthly job, which takes landed files if any are pending and else the archive."""
+    output = output_location(spark, output)
+    load.monthly_update(as_inputs(spark, data), output)
+    return journal.run_summaries(Warehouse(spark, output))
+
+
 def scheduled_refresh_runs(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """One row per archive refresh, started again and again until the history is current or a run fails."""
     output = output_location(spark, output)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaphist.functions.columns import evaluated_once, let, quoted
-from snaphist.functions.csv_text import closes_all_quotes, is_broken_off, split_fields, split_records
+from snaphist.functions.csv_text import closes_all_quotes, fits_fields, is_broken_off, split_fields, split_records
 from snaphist.functions.periods import period_from_name
 from snaphist.operators.partitioning import spread, with_position
 from snaphist.spec import SnapshotSpec
@@ -81,10 +81,11 @@ def column_positions(header: Column, spec: SnapshotSpec) -> Column:
 
 
 def unreadable_files(files: DataFrame, spec: SnapshotSpec) -> DataFrame:
-    """The files that give no records, with their `status`. No record is split into fields for this."""
-    text, lines, status = _file_steps(spec)
-    checked = files.select("*", text).select("*", *lines).withColumn("status", evaluated_once(status))
-    return checked.select(*files.columns, "status").where(F.col("status") != READABLE)
+    """The files that give no records, with their `status`. They are only checked, not cut up."""
+    texts = files.withColumn("text", text_of(F.col("content")))
+    checked = texts.withColumn("broken", ~fits_fields(F.col("text"), len(spec.raw_columns)))
+    status = evaluated_once(_status(F.col("text"), F.col("broken"), spec)).alias("status")
+    return checked.select(*files.columns, status).where(F.col("status") != READABLE)
 
 
 def scan_csv(files: DataFrame, spec: SnapshotSpec, by_name: bool = False) -> DataFrame:
@@ -100,9 +101,12 @@ def scan_csv(files: DataFrame, spec: SnapshotSpec, by_name: bool = False) -> Dat
     blocks, so that a file much larger than the others is parsed by all cores.
     """
     carried = [name for name in files.columns if name != "content"]
-    text, lines, status = _file_steps(spec)
-    positions, numbered = _record_steps(spec)
-    checked = files.select(*carried, text).select("*", *lines).withColumn("status", status)
+    status, positions, numbered = _record_steps(spec)
+    checked = (
+        files.select(*carried, text_of(F.col("content")).alias("text"))
+        .withColumn("lines", split_records(F.col("text"), len(spec.raw_columns)))
+        .withColumns({"status": status, "start": header_status(F.col("text"), spec)})
+    )
     if by_name:
         checked = checked.withColumn("positions", positions)
     records = checked.select("*", numbered).drop("text", "lines", "start")
@@ -169,29 +173,22 @@ def null_if_token(value: Column) -> Column:
     return F.when(~value.isin(*NULL_TOKENS), value)
 
 
-@cache
-def _file_steps(spec: SnapshotSpec) -> tuple[Column, list[Column], Column]:
-    """A file's `text`, then its `start` and `lines`, then its status. Each step builds on the one before."""
-    text = F.col("text")
-    broken = is_broken_off(F.col("lines"))
-    status = file_status(F.col("start"), F.is_valid_utf8(text), broken & ~closes_all_quotes(text), broken)
-    start, lines = header_status(text, spec), split_records(text, len(spec.raw_columns))
-    return (
-        text_of(F.col("content")).alias("text"),
-        [start.alias("start"), lines.alias("lines")],
-        F.when(text.isNull(), NO_CONTENT).otherwise(status),
-    )
+def _status(text: Column, broken: Column, spec: SnapshotSpec) -> Column:
+    """The status of a file, from its text and whether a record in it is broken."""
+    fault = file_status(header_status(text, spec), F.is_valid_utf8(text), broken & ~closes_all_quotes(text), broken)
+    return F.when(text.isNull(), NO_CONTENT).otherwise(fault)
 
 
 @cache
-def _record_steps(spec: SnapshotSpec) -> tuple[Column, Column]:
-    """Where a file's header puts each raw column, and its lines, numbered so that the header is 0."""
+def _record_steps(spec: SnapshotSpec) -> tuple[Column, Column, Column]:
+    """A file's status, where its header puts each raw column, and its lines, numbered so that the header is 0."""
     lines = F.col("lines")
     readable = F.col("status") == READABLE
     has_header = readable & (F.col("start") == "header")
     no_header = F.array(F.lit(None).cast("string"))
     header_first = F.when(has_header, lines).when(readable, F.concat(no_header, lines)).otherwise(no_header)
     return (
+        _status(F.col("text"), is_broken_off(lines), spec),
         F.when(has_header, column_positions(F.get(lines, 0), spec)),
         F.posexplode_outer(header_first).alias("record_no", "record"),
     )

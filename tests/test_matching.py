@@ -1,9 +1,13 @@
-"""Standard spellings and company entities, on made-up companies whose right answer is known."""
+"""Standard spellings and company entities, on cases whose right answer is known."""
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from snaphist.analytics import identity, spelling
+from snaphist.operators.cleaning import filter_valid
 from snaphist.queries import history, snapshots
+from snaphist.queries.common import cleaned_rows, company_history, delivered_periods
 from snaphist.registry import PLACEHOLDER_ID, REGISTRY
 from snaphist.session import small_frame
 from tests.support import assert_same_rows, read_table, records
@@ -39,6 +43,43 @@ def test_standardizing_keeps_every_address_and_leaves_fewer_spellings(spark, dat
         assert all((name is None) == (standard is None) for name, standard in forms)
 
 
+def test_respelled_copies_of_real_addresses_get_the_standard_form_of_their_originals(spark, sample_dir):
+    originals = cleaned_rows(spark, sample_dir)
+    in_use = originals.groupBy("dom_fiscal_localidad", "dom_fiscal_cp").agg(
+        F.min("row_id").alias("row_id"), F.count_distinct("cuit").alias("n_companies")
+    )
+    chosen = originals.join(in_use.dropna().where("n_companies >= 3").select("row_id"), "row_id")
+    # Made up for the test: a doubled last letter in the locality, and the street's type written another way.
+    respelled = chosen.where("length(dom_fiscal_localidad) >= 5").withColumns(
+        {
+            "row_id": -F.col("row_id"),
+            "dom_fiscal_localidad": F.regexp_replace("dom_fiscal_localidad", "(.)$", "$1$1"),
+            "dom_fiscal_calle": F.regexp_replace("dom_fiscal_calle", r"^(av\.|avenida) ", "avda "),
+        }
+    )
+    standardized = spelling.standardize_addresses(originals.unionByName(respelled)).where("role = 'fiscal'")
+    forms = {row["row_id"]: (row["standard_locality"], row["standard_street"]) for row in records(standardized)}
+    recovered = [forms[row_id] == forms[-row_id] for row_id in forms if row_id < 0]
+    assert len(recovered) >= 50 and sum(recovered) >= 0.95 * len(recovered)
+
+
+def test_a_month_with_its_ids_hidden_is_linked_back_to_the_right_companies(spark, sample_dir):
+    rows = filter_valid(cleaned_rows(spark, sample_dir))
+    last = F.col("period") == max(delivered_periods(spark, sample_dir))
+    hidden = rows.withColumn("cuit", F.when(last, PLACEHOLDER_ID).otherwise(F.col("cuit")))
+    linked = records(identity.link_records(hidden, company_history(spark, sample_dir)))
+    by_id = {row["real_id"]: row["entity"] for row in linked if row["real_id"]}
+    without_id = (row for row in linked if not row["real_id"])
+    by_name = {(row["nb_razon_social"], row["fh_contrato_social"]): row["entity"] for row in without_id}
+
+    truths = [row for row in records(rows.where(last)) if row["cuit"] in by_id]
+    outcomes = [(by_name.get((row["razon_social"], row["fh_contrato_social"])), by_id[row["cuit"]]) for row in truths]
+    with_an_id = set(by_id.values())
+    n_right = sum(found == true for found, true in outcomes)
+    n_linked = sum(found in with_an_id for found, _ in outcomes)
+    assert n_right >= 0.95 * len(outcomes) and n_right >= 0.995 * n_linked
+
+
 def test_records_of_one_company_become_one_entity(spark):
     def record(key, name, year, street, period=202201):
         return (key, name, date(year, 1, 1), "town", street, 1, period)

@@ -182,15 +182,24 @@ def test_archive_refresh_load(spark, data_dir, versions, pages, volumes, lookups
     assert_same_rows(loads.archive_refresh_load(spark, data_dir), versions)
 
 
+def run_summary(run_no, watermark, url, status, applied, failed):
+    end = add_months(failed, -1) if failed else max(applied, default=watermark)
+    totals = (sum(counts[index] for counts in applied.values()) for index in (2, 3))
+    return (run_no, watermark, url, status, failed, end, *totals)
+
+
+def test_monthly_update(spark, data_dir, versions, landed, lookups, watermark):
+    applied, failed = load_files(versions, [file for file in landed if file["period"] > watermark], lookups)
+    assert_same_rows(loads.monthly_update(spark, data_dir), [run_summary(1, watermark, None, "OK", applied, failed)])
+
+
 def test_scheduled_refresh_runs(spark, data_dir, versions, pages, volumes, lookups, watermark):
     expected, applied, failed = [], True, None
     while applied and not failed:
         status, url, pending = find_archive(pages, volumes, watermark)
         applied, failed = load_files(versions, pending, lookups)
-        end = add_months(failed, -1) if failed else max(applied, default=watermark)
-        totals = (sum(counts[index] for counts in applied.values()) for index in (2, 3))
-        expected.append((len(expected) + 1, watermark, url, status, failed, end, *totals))
-        watermark = end
+        expected.append(run_summary(len(expected) + 1, watermark, url, status, applied, failed))
+        watermark = max(applied, default=watermark)
     assert_same_rows(loads.scheduled_refresh_runs(spark, data_dir), expected)
 
 

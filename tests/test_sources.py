@@ -58,7 +58,11 @@ def assert_read_as_by_the_standard_library(scan, contents: list[bytes], by_name:
 
 def test_random_files_in_a_table(spark):
     contents = random_files(3000, most_pieces=20)
-    assert_read_as_by_the_standard_library(csv_files.scan_csv(files_of(spark, *contents), SHOPS), contents)
+    files = files_of(spark, *contents)
+    scan = csv_files.scan_csv(files, SHOPS)
+    assert_read_as_by_the_standard_library(scan, contents)
+    faults = csv_files.files_of(scan, ["file_id"]).where("status != 'ok'")
+    assert_same_rows(csv_files.unreadable_files(files, SHOPS).drop("content"), faults)
 
 
 def test_random_files_in_a_folder_cut_into_blocks_of_a_few_bytes(spark, tmp_path):
