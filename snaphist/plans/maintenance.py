@@ -14,6 +14,7 @@ from snaphist.plans.journal import watermark_log
 from snaphist.plans.warehouse import Warehouse
 from snaphist.session import concurrently
 from snaphist.sources.inputs import SNAPSHOT_ROWS, STAGED_VERSIONS, Inputs
+from snaphist.storage.history import HistoryStore
 from snaphist.storage.scratch import materialize
 
 STAGING = "staging"
@@ -63,6 +64,8 @@ def roll_back(inputs: Inputs, output: str, period: int) -> None:
     history, watermark = warehouse.history, warehouse.own_watermark()
     if watermark and period > watermark:
         raise ValueError(f"can't roll back to {period}: the loads have only reached {watermark}")
+    if period <= (restated := _last_restated(history)):
+        raise ValueError(f"can't roll back to {period}: versions were cut apart to restate {restated}")
     history.replace(
         upkeep.rollback_history(history.read(), inputs.spec, period),
         {"rollback": period},
@@ -80,4 +83,10 @@ def restate_late_snapshot(inputs: Inputs, output: str, period: int) -> None:
     rows = spread(inputs.read(SNAPSHOT_ROWS).where(F.col("period") == period), "row_id")
     snapshot = conform_snapshot(clean_snapshot(rows, spec), spec, lookups, ["row_id"], [period])
     restated = upkeep.restate_period(history.read(), snapshot, spec, period, last_id + 1)
-    history.replace(restated, {"restatement": period}, last_load_id=last_id + 1)
+    last_restated = max(period, _last_restated(history))
+    history.replace(restated, {"restatement": period}, last_load_id=last_id + 1, last_restated=last_restated)
+
+
+def _last_restated(history: HistoryStore) -> int:
+    """Both pieces of a version cut by a restatement keep its load period, so a rollback would reopen both."""
+    return history.ledger.state.get("last_restated", 0)

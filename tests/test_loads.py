@@ -238,6 +238,15 @@ def test_the_initial_load_reports_and_hands_over_to_the_monthly_one(spark, tmp_p
     assert [json.loads(path.read_text()) for path in Path(output, "reports").glob("initial_*")] == [report]
     assert load.incremental_load(inputs, output, QUICK).loaded[0].open_rows == 2
     assert_same_rows(names_and_periods(spark, output), [("a", None), ("a", None), ("b", None), ("c", 202002)])
+    with pytest.raises(ValueError, match="would discard"):
+        bootstrap.initial_load(inputs, output)
+
+
+def test_a_rollback_does_not_reach_behind_a_restatement(inputs, output):
+    add_rows(inputs, SNAPSHOT_ROWS, [delivered(1, 201907, "301", "late")])
+    maintenance.restate_late_snapshot(inputs, output, 201907)
+    with pytest.raises(ValueError, match="to restate 201907"):
+        maintenance.roll_back(inputs, output, 201907)
 
 
 def test_a_backfill_sets_the_watermark(three_months, output):
