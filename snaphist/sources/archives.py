@@ -1,4 +1,4 @@
-"""Downloaded ZIP volumes, given as a table with `archive_id`, `url` and `content`.
+"""Downloaded ZIP volumes, given as a table with `archive_id`, `url` and `content` or `location`.
 
 Python only opens the volumes. Their members are parsed in the JVM like any other CSV file.
 """
@@ -71,7 +71,8 @@ def unreadable_members(scan: DataFrame) -> DataFrame:
 def _open_volumes(volumes: DataFrame, unpack: unzip.Unpack) -> DataFrame:
     schema = StructType.fromDDL(_ROW_SCHEMA)
     opener = partial(unzip.unzip_batches, schema=to_arrow_schema(schema), unpack=unpack)
-    rows = volumes.select("archive_id", "url", "content").mapInArrow(opener, schema)
+    needed = [name for name in ("archive_id", "url", "content", "location") if name in volumes.columns]
+    rows = volumes.select(needed).mapInArrow(opener, schema)
     return rows.withColumn("period", period_from_member_name(F.col("member_name")))
 
 

@@ -1,4 +1,4 @@
-"""Folders of ordinary files, read as tables with one row per file. Such a file must be under 2 GiB."""
+"""Folders of ordinary files, read as tables with one row per file."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,25 +6,27 @@ from pyspark.sql import functions as F
 from snaphist.operators.partitioning import with_position
 from snaphist.session import small_frame
 
+# Spark can't hold more than 2 GiB in one value. Larger files than this are passed on by location.
+LARGEST_CONTENT_BYTES = 2**30
 
-def landed_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """A folder as (file_id, file_name, landed_at, content)."""
-    listing = numbered_listing(spark, folder, pattern)
-    contents = _binary_files(spark, folder, pattern).select(plain_path("_metadata.file_path"), "content")
-    # The name is taken from the scan, so that a filter on it keeps other files from being opened.
-    filled = contents.withColumn("file_name", _name_in("path")).join(listing.drop("file_name"), "path")
-    empty = listing.where("landed_at IS NULL").withColumn("content", F.lit(b""))
-    return filled.unionByName(empty).select("file_id", "file_name", "landed_at", "content")
 
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder as (file_id, file_name, landed_at, content). Loads read large files by `landing` instead."""
+    return _with_content(spark, folder, "*")
 
-def downloaded_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """ZIP files as (archive_id, url, fetched_at, content). A file's name stands in for its link."""
-    return landed_files(spark, folder, "*.zip").toDF("archive_id", "url", "fetched_at", "content")
+
+def downloaded_archives(spark: SparkSession, folder: str, largest_content: int = LARGEST_CONTENT_BYTES) -> DataFrame:
+    """ZIP files as (archive_id, url, fetched_at, content, location). A file's name stands in for its link.
+
+    A large volume has no content but a `location`, which the task that unpacks it opens by itself.
+    """
+    volumes = _with_content(spark, folder, "*.zip", largest_content)
+    return volumes.toDF("archive_id", "url", "fetched_at", "content", "location")
 
 
 def fetched_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Saved copies of the download page as (page_id, url, fetched_at, html)."""
-    pages = landed_files(spark, folder, "*.{htm,html}").toDF("page_id", "url", "fetched_at", "html")
+    pages = _with_content(spark, folder, "*.{htm,html}").toDF("page_id", "url", "fetched_at", "html")
     return pages.withColumn("html", F.make_valid_utf8(F.col("html").cast("string")))
 
 
@@ -53,6 +55,22 @@ def plain_path(uri: str) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("path")
 
 
+def _with_content(spark: SparkSession, folder: str, pattern: str, largest_content: int | None = None) -> DataFrame:
+    listing, scan = numbered_listing(spark, folder, pattern), _binary_files(spark, folder, pattern)
+    path = plain_path("_metadata.file_path")
+    if largest_content is None:
+        contents = scan.select(path, "content")
+    else:
+        is_large = F.col("length") > largest_content
+        located = scan.where(is_large).select(path, F.col("_metadata.file_path").alias("location"))
+        contents = scan.where(~is_large).select(path, "content").unionByName(located, allowMissingColumns=True)
+    # The name is taken from the scan, so that a filter on it keeps other files from being opened.
+    filled = contents.withColumn("file_name", _name_in("path")).join(listing.drop("file_name"), "path")
+    empty = listing.where("landed_at IS NULL").withColumn("content", F.lit(b""))
+    files = filled.unionByName(empty, allowMissingColumns=True)
+    return files.select("file_id", "file_name", "landed_at", *contents.columns[1:])
+
+
 def _name_in(path: str) -> Column:
     return F.substring_index(path, "/", -1)
 

@@ -6,14 +6,18 @@ This module is sent to the executors by value, so it must import nothing else fr
 import io
 import lzma
 import re
+import string
 import struct
 import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import count
+from typing import BinaryIO
+from urllib.parse import quote
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,7 +50,7 @@ def unzip_batches(batches: Iterable[pa.RecordBatch], schema: pa.Schema, unpack:
     for batch in batches:
         for index in range(batch.num_rows):
             (volume,) = batch.slice(index, 1).to_pylist()
-            for row in _rows(volume.pop("content"), unpack):
+            for row in _rows(_open(volume.pop("content"), volume.pop("location", None)), unpack):
                 rows.append(volume | row)
                 size += _BYTES_PER_ROW + len(row.get("content") or b"")
                 if size >= _BATCH_BYTES:
@@ -81,13 +85,22 @@ def blocks_if_large(archive: ZipFile, member: ZipInfo, min_period: int, block_by
             yield {"block": next(numbers), "content": None}
 
 
-def _rows(content: bytes, unpack: Unpack) -> Iterator[dict]:
-    try:
-        archive = ZipFile(io.BytesIO(content))
-    except _DAMAGE:
-        yield {"member_no": 0}
-        return
-    with archive:
+def _open(content: bytes | None, location: str | None) -> BinaryIO:
+    if location is None:
+        return io.BytesIO(content)
+    # Hadoop leaves accented letters in a URI unescaped and has its own name for S3; pyarrow takes neither.
+    uri = quote(re.sub("^s3a:", "s3:", location), safe=string.punctuation)
+    file_system, path = FileSystem.from_uri(uri)
+    return file_system.open_input_file(path)
+
+
+def _rows(volume: BinaryIO, unpack: Unpack) -> Iterator[dict]:
+    with volume:
+        try:
+            archive = ZipFile(volume)
+        except _DAMAGE:
+            yield {"member_no": 0}
+            return
         for number, member in enumerate(archive.infolist(), start=1):
             entry = {"member_no": number, "member_name": member.filename, "n_bytes": member.file_size}
             yield from (entry | row for row in unpack(archive, member))

@@ -126,6 +126,17 @@ def test_random_members_unpacked_in_blocks_of_a_few_bytes(spark):
     assert_read_as_by_the_standard_library(by_number, contents)
 
 
+def test_volumes_too_large_for_one_value_are_opened_where_they_lie(spark, tmp_path):
+    small, large = zipped({"202001": b"301,small"}), zipped({"202001": b"302,large", "202002": b"303,larger"})
+    for name, content in {"small": small, "large +%ñ": large, "cut off": large[:-5], "empty": b""}.items():
+        (tmp_path / f"{name}.zip").write_bytes(content)
+    volumes = folders.downloaded_archives(spark, str(tmp_path), largest_content=len(small))
+    assert_same_rows(volumes.where("content IS NULL").select("url"), [("large +%ñ.zip",), ("cut off.zip",)])
+    scan = archives.scan_archives(volumes, SHOPS, 202001).where("record_no > 0 OR status != 'ok'")
+    expected = [("ok", "small"), ("ok", "large"), ("ok", "larger"), ("corrupt", None), ("corrupt", None)]
+    assert_same_rows(scan.select("status", "name"), expected)
+
+
 def test_choosing_an_archive(spark):
     links = {
         1: [],
