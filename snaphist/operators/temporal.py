@@ -35,15 +35,28 @@ def timeline(history: DataFrame, spec: SnapshotSpec, columns: Sequence[str]) ->
     latest start, then the greatest values. Rows with equal dates are merged before anything else,
     so the calendar, not the number of rows, bounds the work for one key.
     """
-    intervals = (
-        history.where(covers_any_day(spec))
-        .groupBy(spec.key, F.col(spec.valid_from).alias("start"), F.date_add(spec.valid_to, 1).alias("stop"))
-        .agg(F.count("*").alias("n_rows"), F.max(struct_of([spec.valid_from, *columns])).alias("version"))
+    spans = history.where(covers_any_day(spec)).select(
+        spec.key,
+        F.col(spec.valid_from).alias("start"),
+        F.date_add(spec.valid_to, 1).alias("stop"),
+        struct_of([spec.valid_from, *columns]).alias("version"),
     )
-    of_key = Window.partitionBy(spec.key)
-    cuts = F.sort_array(F.array_union(F.collect_set("start").over(of_key), F.collect_set("stop").over(of_key)))
-    pieces = intervals.withColumn("cuts", cuts).withColumn(
-        "cut", F.expr("explode(sequence(int(array_position(cuts, start)), int(array_position(cuts, stop)) - 1))")
+    cuts = spans.groupBy(spec.key).agg(F.expr("sort_array(array_union(collect_set(start), collect_set(stop))) AS cuts"))
+    intervals = spans.groupBy(spec.key, "start", "stop").agg(
+        F.count("*").alias("n_rows"), F.max("version").alias("version")
+    )
+    # Rows with one start are nested. Each speaks for itself and the longer ones, but only from where the
+    # next shorter one stops, so a start covers every day at most once.
+    longest_first = Window.partitionBy(spec.key, "start").orderBy(F.desc("stop"))
+    tails = intervals.repartition(spec.key).withColumns(
+        {
+            "since": F.coalesce(F.lead("stop").over(longest_first), "start"),
+            "n_rows": F.sum("n_rows").over(longest_first),
+            "version": F.max("version").over(longest_first),
+        }
+    )
+    pieces = tails.join(cuts, spec.key).withColumn(
+        "cut", F.expr("explode(sequence(int(array_position(cuts, since)), int(array_position(cuts, stop)) - 1))")
     )
     stretches = pieces.groupBy(
         spec.key, F.expr("cuts[cut - 1] AS first_day"), F.expr("date_sub(cuts[cut], 1) AS last_day")

@@ -11,7 +11,10 @@ LARGEST_CONTENT_BYTES = 2**30
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder as (file_id, file_name, landed_at, content). Loads read large files by `landing` instead."""
+    """A folder as (file_id, file_name, landed_at, content), for files of under 2 GiB.
+
+    The loads have no such limit, because they go through `landing.scan_csv_folder`.
+    """
     return _with_content(spark, folder, "*")
 
 
