@@ -1,9 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pytest
 
+from snaphist.cli import QUERIES
 from snaphist.session import get_session
 from tests.rough_tables import TABLES, write_rough_copy
 
@@ -49,6 +51,27 @@ def duck(data_dir):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """A query's result as an Arrow table.
+
+    The queries that the module's selected tests are named after run a few at a time, since one alone
+    leaves most cores idle.
+    """
+    selected = " ".join(item.name for item in request.session.items if item.module is request.module)
+
+    def compute(query):
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(3) as batch_pool, ThreadPoolExecutor(1) as stream_pool:
+        running = {
+            query: (stream_pool if name.startswith("stream_") else batch_pool).submit(compute, query)
+            for name, query in QUERIES.items()
+            if name in selected
+        }
+        yield lambda query: running[query].result()
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

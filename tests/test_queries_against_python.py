@@ -71,46 +71,46 @@ def find_archive(pages, volumes, watermark):
     return "OK" if pending else "Sin actualizaciones", url, pending
 
 
-def test_read_snapshot_files(spark, data_dir, landed):
+def test_read_snapshot_files(result_of, landed):
     expected = [
         (file["file_id"], number, file["period"], *raw.values())
         for file in landed
         for number, raw in enumerate(plain.raw_records(file["content"]), start=1)
     ]
-    assert_same_rows(deliveries.read_snapshot_files(spark, data_dir), expected)
+    assert_same_rows(result_of(deliveries.read_snapshot_files), expected)
 
 
-def test_validate_snapshot_files(spark, data_dir, landed):
+def test_validate_snapshot_files(result_of, landed):
     expected = []
     for file in landed:
         status, header, lines = plain.parse_csv(file["content"])
         mismatches = header and 22 - sum(name == wanted for name, wanted in zip(header, REGISTRY.raw_columns))
         counts = (len(lines), sum(len(line) < 22 for line in lines)) if status == "ok" else (None, None)
         expected.append((file["file_id"], file["period"], status, *counts, mismatches))
-    assert_same_rows(deliveries.validate_snapshot_files(spark, data_dir), expected)
+    assert_same_rows(result_of(deliveries.validate_snapshot_files), expected)
 
 
-def test_stream_file_ingest(spark, data_dir, landed):
+def test_stream_file_ingest(result_of, landed):
     expected = []
     for period, n_deliveries in Counter(file["period"] for file in landed).items():
         different = {(file["file_name"], file["content"]) for file in landed if file["period"] == period}
         parsed = [plain.parse_csv(content) for _, content in different]
         n_unreadable = sum(status != "ok" for status, _, _ in parsed)
         expected.append((period, n_deliveries, len(parsed), n_unreadable, sum(len(p[2]) for p in parsed)))
-    assert_same_rows(streams.stream_file_ingest(spark, data_dir), expected)
+    assert_same_rows(result_of(streams.stream_file_ingest), expected)
 
 
-def test_list_archive_members(spark, data_dir, volumes):
+def test_list_archive_members(result_of, volumes):
     corrupt = [(v["archive_id"], 0, v["url"], "corrupt", None, None, None) for v in volumes if v["members"] is None]
     entries = [
         (*member["order"], volume["url"], "ok", member["name"], member["period"], len(member["content"]))
         for volume in volumes
         for member in volume["members"] or []
     ]
-    assert_same_rows(deliveries.list_archive_members(spark, data_dir), corrupt + entries)
+    assert_same_rows(result_of(deliveries.list_archive_members), corrupt + entries)
 
 
-def test_read_archives(spark, data_dir, volumes):
+def test_read_archives(result_of, volumes):
     expected = [
         (*member["order"], number, member["period"], *raw.values())
         for volume in volumes
@@ -118,34 +118,34 @@ def test_read_archives(spark, data_dir, volumes):
         if (member["period"] or 0) >= 202110
         for number, raw in enumerate(plain.raw_records(member["content"]), start=1)
     ]
-    assert_same_rows(deliveries.read_archives(spark, data_dir), expected)
+    assert_same_rows(result_of(deliveries.read_archives), expected)
 
 
-def test_extract_archive_links(spark, data_dir, pages):
+def test_extract_archive_links(result_of, pages):
     expected = [(page["page_id"], no, *link) for page in pages for no, link in enumerate(page["links"], start=1)]
-    assert_same_rows(deliveries.extract_archive_links(spark, data_dir), expected)
+    assert_same_rows(result_of(deliveries.extract_archive_links), expected)
 
 
-def test_select_archive(spark, data_dir, pages):
+def test_select_archive(result_of, pages):
     expected = [
         (page["page_id"], period, *plain.choose_link(page["links"], period))
         for page in pages
         for period in (add_months(int(f"{page['fetched_at']:%Y%m}"), -back) for back in range(12))
     ]
-    assert_same_rows(deliveries.select_archive(spark, data_dir), expected)
+    assert_same_rows(result_of(deliveries.select_archive), expected)
 
 
-def test_latest_archive(spark, data_dir, pages):
+def test_latest_archive(result_of, pages):
     expected = []
     for page in pages:
         for year in {year for _, year in page["links"]}:
             hrefs = sorted((href for href, of in page["links"] if of == year), key=lambda href: href[-14:])
             choice = ("chosen", hrefs[-1]) if len(hrefs) <= 2 else ("error", None)
             expected.append((page["page_id"], year, len(hrefs), *choice))
-    assert_same_rows(deliveries.latest_archive(spark, data_dir), expected)
+    assert_same_rows(result_of(deliveries.latest_archive), expected)
 
 
-def test_discover_updates(spark, data_dir, landed, pages, volumes):
+def test_discover_updates(result_of, landed, pages, volumes):
     expected = []
     for watermark in period_range(202109, 202212):
         n_landed = sum(file["period"] > watermark for file in landed)
@@ -153,33 +153,33 @@ def test_discover_updates(spark, data_dir, landed, pages, volumes):
         portal = ("portal", status, url, None if status == "ERROR" else len(pending))
         source = ("local", "OK", None, n_landed) if n_landed else portal
         expected.append((watermark, add_months(watermark, 1), *source))
-    assert_same_rows(deliveries.discover_updates(spark, data_dir), expected)
+    assert_same_rows(result_of(deliveries.discover_updates), expected)
 
 
-def test_initial_load(spark, data_dir, landed, lookups):
+def test_initial_load(result_of, landed, lookups):
     period = min(file["period"] for file in landed)
     first_files = [file["content"] for file in landed if file["period"] == period]
     raws = [raw for content in first_files for raw in plain.raw_records(content, by_name=True)]
     accepted = plain.accepted(raws, period, lookups, INITIAL)
     expected = [(*record.values(), FIRST_START, OPEN_END, None, None) for record in accepted]
-    assert_same_rows(loads.initial_load(spark, data_dir), expected)
+    assert_same_rows(result_of(loads.initial_load), expected)
 
 
-def test_incremental_load_and_its_audit(spark, data_dir, versions, landed, lookups, watermark):
+def test_incremental_load_and_its_step_audit(result_of, versions, landed, lookups, watermark):
     applied, failed = load_files(versions, [file for file in landed if file["period"] > watermark], lookups)
-    assert_same_rows(loads.incremental_load(spark, data_dir), versions)
+    assert_same_rows(result_of(loads.incremental_load), versions)
 
     expected = [(failed, 1, "read", "ERROR", None)] if failed else []
     for period, (read, valid, new, changed) in applied.items():
         counts = {"read": read, "clean": read, "filter": valid, "encode": valid, "diff": new + changed}
         counts |= {"insert": new, "update": changed, "end": None}
         expected += [(period, no, step, "OK", counts[step]) for no, step in enumerate(counts, start=1)]
-    assert_same_rows(loads.step_audit(spark, data_dir).drop("cd_log_proceso"), expected)
+    assert_same_rows(result_of(loads.step_audit).drop_columns("cd_log_proceso"), expected)
 
 
-def test_archive_refresh_load(spark, data_dir, versions, pages, volumes, lookups, watermark):
+def test_archive_refresh_load(result_of, versions, pages, volumes, lookups, watermark):
     load_files(versions, find_archive(pages, volumes, watermark)[2], lookups)
-    assert_same_rows(loads.archive_refresh_load(spark, data_dir), versions)
+    assert_same_rows(result_of(loads.archive_refresh_load), versions)
 
 
 def run_summary(run_no, watermark, url, status, applied, failed):
@@ -188,22 +188,22 @@ def run_summary(run_no, watermark, url, status, applied, failed):
     return (run_no, watermark, url, status, failed, end, *totals)
 
 
-def test_monthly_update(spark, data_dir, versions, landed, lookups, watermark):
+def test_monthly_update(result_of, versions, landed, lookups, watermark):
     applied, failed = load_files(versions, [file for file in landed if file["period"] > watermark], lookups)
-    assert_same_rows(loads.monthly_update(spark, data_dir), [run_summary(1, watermark, None, "OK", applied, failed)])
+    assert_same_rows(result_of(loads.monthly_update), [run_summary(1, watermark, None, "OK", applied, failed)])
 
 
-def test_scheduled_refresh_runs(spark, data_dir, versions, pages, volumes, lookups, watermark):
+def test_scheduled_refresh_runs(result_of, versions, pages, volumes, lookups, watermark):
     expected, applied, failed = [], True, None
     while applied and not failed:
         status, url, pending = find_archive(pages, volumes, watermark)
         applied, failed = load_files(versions, pending, lookups)
         expected.append(run_summary(len(expected) + 1, watermark, url, status, applied, failed))
         watermark = max(applied, default=watermark)
-    assert_same_rows(loads.scheduled_refresh_runs(spark, data_dir), expected)
+    assert_same_rows(result_of(loads.scheduled_refresh_runs), expected)
 
 
-def test_run_report(spark, duck, data_dir, versions, lookups, watermark):
+def test_run_report(result_of, duck, data_dir, versions, lookups, watermark):
     rows = sorted(read_table(data_dir, "snapshot_rows"), key=lambda row: row["row_id"])
     null_rates, labels = defaultdict(dict), defaultdict(lambda: {field.raw: [] for field in REGISTRY.labels})
     for period, column, _, _, rate in duck.sql(snapshots_sql.NULL_PROFILE).fetchall():
@@ -212,7 +212,7 @@ def test_run_report(spark, duck, data_dir, versions, lookups, watermark):
         labels[period][column].append(label)
     invalid_rates = dict(duck.sql(f"SELECT period, invalid_rate FROM ({snapshots_sql.TAX_ID_AUDIT})").fetchall())
 
-    reports = {row.pop("period"): row for row in records(loads.run_report(spark, data_dir))}
+    reports = {row.pop("period"): row for row in records(result_of(loads.run_report))}
     assert set(reports) == {row["period"] for row in rows if row["period"] > watermark}
     for period, actual in sorted(reports.items()):
         raws = [row for row in rows if row["period"] == period]
@@ -235,7 +235,7 @@ def test_run_report(spark, duck, data_dir, versions, lookups, watermark):
         assert actual == read | counts | rate | {"n_unknown_labels": sum(map(len, labels[period].values()))}
 
 
-def test_suggest_label_codes(spark, duck, data_dir, lookups):
+def test_suggest_label_codes(result_of, duck, lookups):
     lookup_of, totals = {field.raw: field.lookup for field in REGISTRY.labels}, Counter()
     for _, column, label, n_rows, _ in duck.sql(snapshots_sql.UNKNOWN_LABELS).fetchall():
         totals[lookup_of[column], label] += n_rows
@@ -246,10 +246,10 @@ def test_suggest_label_codes(spark, duck, data_dir, lookups):
             (plain.edit_distance(label, entry["label"], 2), -entry["code"], entry["label"]) for entry in entries
         )
         expected.append((lookup, label, total, *((-code, nearest, distance) if distance <= 2 else [None] * 3)))
-    assert_same_rows(snapshots.suggest_label_codes(spark, data_dir), expected)
+    assert_same_rows(result_of(snapshots.suggest_label_codes), expected)
 
 
-def test_similar_company_names(spark, data_dir, versions):
+def test_similar_company_names(result_of, versions):
     by_date, nearest = defaultdict(set), {}
     for row in versions:
         if row["fh_fin_registro"] == OPEN_END and row["nb_razon_social"]:
@@ -258,7 +258,7 @@ def test_similar_company_names(spark, data_dir, versions):
         for (a, name_a), (b, name_b) in combinations(sorted(companies), 2):
             if a != b and (distance := plain.edit_distance(name_a, name_b, 2)) < nearest.get((a, b), 3):
                 nearest[a, b] = distance
-    assert_same_rows(history.similar_company_names(spark, data_dir), [(*p, d) for p, d in nearest.items()])
+    assert_same_rows(result_of(history.similar_company_names), [(*p, d) for p, d in nearest.items()])
 
 
 def addresses_of(versions):
@@ -271,16 +271,16 @@ def addresses_of(versions):
     return {(key, address) for key, address in pairs if address[0] != -1 and all(address[1:]) and address[3] > 0}
 
 
-def test_linked_company_groups(spark, data_dir, versions):
+def test_linked_company_groups(result_of, versions):
     current = [row for row in versions if row["fh_fin_registro"] == OPEN_END]
     groups = plain.groups(addresses_of(current) | {(row["nu_cuit"], row["nu_cuit"]) for row in current})
     expected = [(key, min(group), len(group)) for group in groups for key in group]
-    assert_same_rows(history.linked_company_groups(spark, data_dir), expected)
+    assert_same_rows(result_of(history.linked_company_groups), expected)
 
 
-def test_address_link_distance(spark, data_dir, versions):
+def test_address_link_distance(result_of, versions):
     memberships = addresses_of(versions)
     sizes = Counter(address for _, address in memberships)
     hops = plain.hops(memberships, {min(sizes, key=lambda address: (-sizes[address], address))})
     expected = {(row["nu_cuit"], hops.get(row["nu_cuit"])) for row in versions}
-    assert_same_rows(history.address_link_distance(spark, data_dir), expected)
+    assert_same_rows(result_of(history.address_link_distance), expected)

@@ -36,8 +36,8 @@ CASES = [
 
 
 @pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_matches_its_sql(spark, duck, data_dir, query, statement):
-    actual, expected = query(spark, data_dir).toArrow(), duck.sql(statement).to_arrow_table()
+def test_query_matches_its_sql(result_of, duck, query, statement):
+    actual, expected = result_of(query), duck.sql(statement).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual, expected)
