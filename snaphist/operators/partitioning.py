@@ -1,14 +1,12 @@
 """Building blocks that keep work even when a single key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaphist.functions.columns import evaluated_once, pick, quoted, struct_of
 from snaphist.session import small_frame
-from snaphist.storage import files
 from snaphist.storage.scratch import materialize
 
 # By default Spark cuts no input split under 4 MiB. With half of that per core, half of the cores are
@@ -19,6 +17,8 @@ _HALF_A_SPLIT_BYTES = 2 * 2**20
 _NOT_WORTH_SHUFFLING_BYTES = 64 * 2**10
 _STORED_BYTES_PER_TASK = 32 * 2**20
 
+_UNKNOWN_SIZE = 2**63 - 1
+_MOST_BROADCAST_VALUES = 2_000_000
 _MOST_PERIODS_SIDE_BY_SIDE = 24
 
 
@@ -28,18 +28,30 @@ def spread(rows: DataFrame, *by: Column | str, bytes_per_core: int = _HALF_A_SPL
     Input that gives each core `bytes_per_core` or more is left as it is, so large jobs get no
     extra shuffle.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    stored = 0
-    for uri in rows.inputFiles():
-        stored += files.size(spark, unquote(uri))
-        if stored >= cores * bytes_per_core:
-            return rows
-    if 0 < stored < _NOT_WORTH_SHUFFLING_BYTES:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    stored = stored_bytes(rows)
+    if stored >= cores * bytes_per_core or 0 < stored < _NOT_WORTH_SHUFFLING_BYTES:
         return rows
     return rows.repartition(max(cores, stored // _STORED_BYTES_PER_TASK), *by)
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` come from, as far as Spark knows it from planning."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
+def broadcast_if_small(table: DataFrame, n_values: int | None = None) -> DataFrame:
+    """Mark a stored table of numbers for broadcasting if it holds few of them; else its join shuffles.
+
+    `n_values` is their number, for a table with arrays.
+    """
+    if n_values is None:
+        n_values = table.count() * len(table.columns)
+    return F.broadcast(table) if n_values <= _MOST_BROADCAST_VALUES else table
+
+
 def spread_batch(batch: DataFrame, *by: Column | str) -> DataFrame:
     """`spread` for a micro-batch, which knows its partitions but not its files."""
     cores = batch.sparkSession.sparkContext.defaultParallelism

@@ -56,6 +56,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    file_system, resolved = _resolve(spark, folder)
+    file_system.delete(resolved, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
+from collections.abc import Mapping
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +24,38 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     A written table rather than `checkpoint()`: later steps read only the columns they need, and
     Spark plans their joins from its true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_reread(rows, scratch_folder(rows.sparkSession, purpose), {})
+
+
+class Workspace:
+    """Intermediate tables that are removed when the `with` block that made them ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        for table in list(self._folders):
+            self.discard(table)
+
+    def table(self, rows: DataFrame, purpose: str, options: Mapping[str, object] | None = None) -> DataFrame:
+        """`materialize`, with `options` for the Parquet writer."""
+        folder = scratch_folder(self._spark, purpose)
+        table = _write_and_reread(rows, folder, options or {})
+        self._folders[table] = folder
+        return table
+
+    def discard(self, table: DataFrame) -> None:
+        """Remove one of this workspace's tables early."""
+        files.remove_folder(self._spark, self._folders.pop(table))
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let one of this workspace's tables outlive it."""
+        del self._folders[table]
+        return table
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -33,6 +63,11 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def _write_and_reread(rows: DataFrame, folder: str, options: Mapping[str, object]) -> DataFrame:
+    rows.write.options(**options).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
