@@ -7,7 +7,7 @@ only if all four are known.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaphist.operators.graphs import REMAINDER_ROWS, hops_from, linked_groups
+from snaphist.operators.graphs import hops_from, linked_groups
 from snaphist.operators.partitioning import attach
 from snaphist.operators.versions import is_open
 from snaphist.registry import ADDRESS_ROLES, REGISTRY
@@ -40,20 +40,20 @@ def shared_addresses(history: DataFrame, top: int = 10) -> DataFrame:
     return ranked.where(F.col("position") <= top)
 
 
-def linked_company_groups(history: DataFrame, remainder: int = REMAINDER_ROWS) -> DataFrame:
+def linked_company_groups(history: DataFrame) -> DataFrame:
     """Each current company's group: all that a chain of shared tax or legal addresses connects it to.
 
     A group is named by its lowest key.
     """
     key, current = REGISTRY.key, history.where(is_open(REGISTRY))
-    linked = linked_groups(_memberships(current), remainder).withColumnRenamed("member", key)
+    linked = linked_groups(_memberships(current)).withColumnRenamed("member", key)
     everyone = current.select(key).distinct().join(linked, key, "left")
-    members = materialize(everyone.withColumn("group", F.coalesce("group", key)), "groups")
-    groups = members.groupBy("group").agg(F.min(key).alias("group_id"), F.count("*").alias("group_size"))
-    return attach(members, groups, ["group"], "inner").drop("group")
+    members = materialize(everyone.select(key, F.coalesce("group", key).alias("group_id")), "groups")
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return attach(members, sizes, ["group_id"], "inner")
 
 
-def address_link_distance(history: DataFrame, remainder: int = REMAINDER_ROWS) -> DataFrame:
+def address_link_distance(history: DataFrame) -> DataFrame:
     """How many shared addresses, of any time, lie between each company and the most used address.
 
     `hops` is 0 for the companies that ever had that address, and null if no chain leads there.
@@ -63,7 +63,7 @@ def address_link_distance(history: DataFrame, remainder: int = REMAINDER_ROWS) -
     origin = sizes.orderBy(F.desc("count"), "link").limit(1)
     useful = sizes.where("count > 1").unionByName(origin).select("link")
     shared = materialize(attach(memberships, useful, ["link"], "left_semi"), "shared-memberships")
-    hops = hops_from(shared, origin, remainder).withColumnRenamed("member", REGISTRY.key)
+    hops = hops_from(shared, origin).withColumnRenamed("member", REGISTRY.key)
     return history.select(REGISTRY.key).distinct().join(hops, REGISTRY.key, "left")
 
 

@@ -2,100 +2,90 @@
 
 A graph is given as *memberships*: rows of a bigint `member` and a non-null `link` of any type. The
 members of a link are never paired, so a link that a third of them share costs no more than its rows.
-
-Both searches shrink the graph with each pass. Once a count shows that no more than `remainder`
-rows are left, one task finishes them, which saves a long tail of nearly empty passes.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaphist.operators.graph_remainders import count_hops, label_components
 from snaphist.operators.partitioning import attach
-from snaphist.storage.scratch import materialize
-
-REMAINDER_ROWS = 100_000
-
-# After this many hops most of what can be reached has been, and what can't is set aside.
-_HOPS_BEFORE_PRUNING = 6
+from snaphist.storage import files
+from snaphist.storage.scratch import Workspace, materialize, scratch_folder
 
 
-def linked_groups(memberships: DataFrame, remainder: int = REMAINDER_ROWS) -> DataFrame:
+def linked_groups(memberships: DataFrame) -> DataFrame:
     """(member, group) for every member. Members connected by any chain of links have the same group.
 
-    A group is named by one of its members. `memberships` is read twice.
+    A group is named by its lowest member. `memberships` is read twice.
     """
     hubs = memberships.groupBy("link").agg(F.min("member").alias("hub"), F.max("member").alias("last"))
     shared = hubs.where("hub < last").drop("last")
     spokes = materialize(attach(memberships, shared, ["link"]).select("member", "hub"), "spokes")
     homes = spokes.groupBy("member").agg(F.coalesce(F.min("hub"), F.col("member")).alias("home"))
     bridges = attach(spokes, homes, ["member"], "inner").selectExpr("home AS a", "hub AS b")
-    components = connected_components(bridges, remainder).withColumnRenamed("node", "home")
+    components = connected_components(bridges).withColumnRenamed("node", "home")
     return attach(homes, components, ["home"]).selectExpr("member", "coalesce(component, home) AS group")
 
 
-def connected_components(edges: DataFrame, remainder: int = REMAINDER_ROWS) -> DataFrame:
-    """(node, component) for the nodes that edges (a, b) join to another. A component is one of its nodes.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for the nodes from which edges (a, b) lead to a lower one. The lowest is the component.
 
-    By randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node merges into its
-    neighbour with the lowest hash. That removes a constant share of the nodes whatever the shape of
-    the graph, so even a long chain takes a logarithmic number of passes.
+    By alternating large-star and small-star steps (Kiveris et al., SoCC 2014), which never add edges
+    and fold even a long chain in a logarithmic number of passes. Each step is a minimum, which tasks
+    reduce before the shuffle, and a join that Spark can split, so a hub stays spread out.
     """
-    merges = []
-    for step in count():
-        edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges = materialize(edges, "edges")
-        if edges.count() <= remainder:
-            break
-        reach = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        lowest = F.min_by("other", F.xxhash64("other", F.lit(step)))
-        merged = materialize(reach.groupBy("node").agg(lowest.alias("into")), "merges")
-        merges.append(merged)
-        edges = attach(edges, merged.toDF("a", "new_a"), ["a"], "inner")
-        edges = attach(edges, merged.toDF("b", "new_b"), ["b"], "inner").selectExpr("new_a AS a", "new_b AS b")
-
-    components = edges.coalesce(1).mapInArrow(label_components, "node bigint, component bigint")
-    for merged in reversed(merges):
-        followed = attach(merged, components.withColumnRenamed("node", "into"), ["into"])
-        components = materialize(followed.selectExpr("node", "coalesce(component, into) AS component"), "labels")
-    return components
-
-
-def hops_from(memberships: DataFrame, start_links: DataFrame, remainder: int = REMAINDER_ROWS) -> DataFrame:
+    downward = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    with Workspace(edges.sparkSession) as workspace:
+        links = workspace.table(downward.distinct(), "edges")
+        while True:
+            folded = workspace.table(_small_star(_large_star(links)), "edges")
+            workspace.discard(links)
+            links = folded
+            if _is_flat(links):
+                return workspace.keep(links).toDF("node", "component")
+
+
+def hops_from(memberships: DataFrame, start_links: DataFrame) -> DataFrame:
     """(member, hops) for the members that can be reached, by breadth-first search without a limit.
 
-    The members of a start link have 0 hops, and those who share a link with them 1.
+    The members of a start link have 0 hops, and those who share a link with them 1. Each hop reads
+    `memberships`, which should be stored, and writes only the members that it reaches. Their neighbours
+    are at most one hop nearer, so the last two hops tell who has been visited.
     """
-    remaining, frontier = memberships, start_links.select("link").distinct()
-    levels = []
+    spark = memberships.sparkSession
+    folder = scratch_folder(spark, "hops")
+    links, levels = start_links.select("link"), []
     for hops in count():
-        reached = attach(remaining, frontier, ["link"], "left_semi").select("member").distinct()
-        marked = materialize(attach(remaining, reached.withColumn("hops", F.lit(hops)), ["member"]), "search")
-        newly_reached, remaining = marked.where("hops IS NOT NULL"), marked.where("hops IS NULL").drop("hops")
-        levels.append(newly_reached.select("member", "hops"))
-        frontier = newly_reached.select("link").distinct()
-        n_reached, n_rows = marked.agg(F.count("hops"), F.count("*")).first()
-        if n_reached == 0:
-            break
-        if n_rows - n_reached <= remainder:
-            levels.append(_finish_search(remaining, frontier, hops + 1))
-            break
-        if hops == _HOPS_BEFORE_PRUNING:
-            remaining = _reachable(remaining, frontier, remainder)
-    return reduce(DataFrame.unionByName, levels).distinct()
-
-
-def _reachable(memberships: DataFrame, frontier: DataFrame, remainder: int) -> DataFrame:
-    grouped = materialize(attach(memberships, linked_groups(memberships, remainder), ["member"]), "grouped")
-    touched = attach(grouped, frontier, ["link"], "left_semi").select("group").distinct()
-    return materialize(attach(grouped, touched, ["group"], "left_semi").drop("group"), "reachable")
-
-
-def _finish_search(memberships: DataFrame, frontier: DataFrame, hops_so_far: int) -> DataFrame:
-    marked = attach(memberships, frontier.withColumn("is_start", F.lit(True)), ["link"])
-    plain = marked.selectExpr("member", "to_json(struct(link)) AS link", "is_start")
-    found = plain.repartition(1).mapInArrow(count_hops, "member bigint, hops int")
-    return found.withColumn("hops", F.col("hops") + hops_so_far)
+        reached = attach(memberships, links.distinct(), ["link"], "left_semi").select("member").distinct()
+        if levels:
+            reached = reached.join(spark.read.schema(reached.schema).parquet(*levels[-2:]), "member", "left_anti")
+        levels.append(files.join(folder, f"hops={hops}"))
+        reached.write.parquet(levels[-1])
+        frontier = spark.read.schema(reached.schema).parquet(levels[-1])
+        if frontier.isEmpty():
+            return spark.read.schema("member bigint, hops int").parquet(folder)
+        links = attach(memberships, frontier, ["member"], "left_semi").select("link")
+
+
+def _lowest_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every link moves on from its parent to that parent's own lowest one."""
+    lifted = attach(links, _lowest_parents(links).toDF("parent", "lowest"), ["parent"])
+    return lifted.selectExpr("node", "coalesce(lowest, parent) AS parent")
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Every node keeps its lowest parent, and hands its other parents to that one."""
+    joined = attach(links, _lowest_parents(links), ["node"], "inner")
+    return joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
+
+
+def _is_flat(links: DataFrame) -> bool:
+    """Whether every node has one parent and no children."""
+    ends = links.selectExpr("stack(2, node, 1, parent, 0) AS (node, n_parents)")
+    nodes = ends.groupBy("node").agg(F.expr("max(n_parents) = 1 AND count(*) > 1 AS is_inner"))
+    return nodes.where("is_inner").count() == 0

@@ -1,12 +1,12 @@
-"""The iterative operators, with their size limits set so low that every distributed step runs."""
+"""The iterative operators, on hubs, chains and crowded buckets."""
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
-from snaphist.operators.graphs import REMAINDER_ROWS, hops_from, linked_groups
+from snaphist.operators.graphs import connected_components, hops_from, linked_groups
 from snaphist.operators.similarity import BUCKET_PAIRS, similar_pairs
 from snaphist.session import small_frame
 from tests import plain
@@ -21,22 +21,28 @@ def random_memberships(chain_length: int) -> set[tuple[int, str]]:
     return hub | chain | {(dice.randrange(98, 300), f"other {dice.randrange(250)}") for _ in range(200)}
 
 
-@pytest.mark.parametrize("remainder", [0, REMAINDER_ROWS])
-def test_linked_groups(spark, remainder):
-    memberships = random_memberships(chain_length=40)
+def test_linked_groups_are_named_by_their_lowest_member(spark):
+    memberships = random_memberships(chain_length=500)
     graph, found = small_frame(spark, memberships, "member long, link string"), defaultdict(set)
-    for member, group in linked_groups(graph, remainder).collect():
+    for member, group in linked_groups(graph).collect():
         found[group].add(member)
     assert set(map(frozenset, found.values())) == plain.groups(memberships)
-    assert all(group in members for group, members in found.items())
+    assert all(group == min(members) for group, members in found.items())
 
 
-@pytest.mark.parametrize(("remainder", "chain_length"), [(0, 3), (100, 50), (REMAINDER_ROWS, 500)])
-def test_hops_from(spark, remainder, chain_length):
-    memberships = random_memberships(chain_length)
+def test_components_of_a_shuffled_chain_and_a_large_hub(spark):
+    chain = random.Random(7).sample(range(2_000), 2_000)
+    edges = [*pairwise(chain), *((50_000, leaf) for leaf in range(10_000, 30_000)), (7, 7), (None, 3)]
+    expected = [(node, 0) for node in range(1, 2_000)] + [(node, 10_000) for node in (*range(10_001, 30_000), 50_000)]
+    assert_same_rows(connected_components(small_frame(spark, edges, "a long, b long")), expected)
+
+
+@pytest.mark.parametrize("start", ["link 0", "nobody's link"])
+def test_hops_from(spark, start):
+    memberships = random_memberships(chain_length=25)
     graph = small_frame(spark, memberships, "member long, link string")
-    hops = hops_from(graph, small_frame(spark, [("link 0",)], "link string"), remainder)
-    assert_same_rows(hops, plain.hops(memberships, {"link 0"}).items())
+    hops = hops_from(graph, small_frame(spark, [(start,)], "link string"))
+    assert_same_rows(hops, plain.hops(memberships, {start}).items())
 
 
 @pytest.mark.parametrize(("max_edits", "bucket_pairs"), [(2, BUCKET_PAIRS), (2, 400), (1, 50)])
