@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaphist.llm.byte_bpe import ByteBpe
+from snaphist.llm.embedding_dedup import embedding_classes
+from snaphist.llm.jaccard_join import jaccard_classes
 from snaphist.llm.language_id import identify_languages, learn_languages
 from snaphist.llm.license_templates import NAME_PHRASES
 from snaphist.llm.licenses import scan_licenses
+from snaphist.llm.line_dedup import dedup_lines
 from snaphist.llm.packing import cut_pieces, pack
 from snaphist.llm.pseudonyms import pseudonymize
 from snaphist.llm.quality_rules import judge_quality
+from snaphist.llm.suffix_dedup import remove_repeats
 from snaphist.llm.tokenizing import tokenizer_file
 from snaphist.operators.partitioning import spread
 from snaphist.storage import files
@@ -83,6 +87,32 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_table(spark, data_dir))
 
 
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class, where sets of three-word shingles link from a Jaccard similarity of 0.9."""
+    return jaccard_classes(read_table(spark, data_dir), width=3, threshold=0.9)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 100 bytes that occurred before, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir), length=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's class, where vectors link from a cosine of 0.9."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines that nearly repeat an earlier one, and how many those were."""
+    return dedup_lines(read_table(spark, data_dir)).select("doc_id", "text", "n_removed_lines")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and of what they decode to."""
     codec = ByteBpe(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
