@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaphist.functions.numbers import valid_tax_id
-from snaphist.functions.text import fold_text
+from snaphist.functions.text import digits_of, fold_text
 from snaphist.operators.cleaning import clean_value, filter_valid
 from snaphist.operators.graphs import linked_groups
-from snaphist.operators.partitioning import attach
+from snaphist.operators.partitioning import TILE_ROWS, attach, tiled_join
 from snaphist.operators.similarity import BUCKET_PAIRS, similar_pairs
 from snaphist.operators.versions import is_open
 from snaphist.registry import PLACEHOLDER_ID, REGISTRY, TAX_ID_PATTERN
@@ -19,8 +19,8 @@ _FORM_ENDINGS = (
     "coop ltda", "cooperativa", "asoc civil", "asociacion civil", "fundacion", "mutual",
 )
 
-# An address and date of incorporation under which more names are filed belong to an agent, not a company.
-_MOST_NAMES_AT_A_SEAT = 2
+# A tax id in its three parts, with the padding, separators and tails that leave no doubt about its digits.
+_WRITTEN_ID = r"(?U)\A\s*0*(3[034])[- ]?([0-9]{8})[- ]?([0-9])(?:\.0+|[A-Za-z]+)?\s*\z"
 
 # Ids that end in six zeros stand in for many companies: the placeholder, and ids that a spreadsheet
 # has shortened to something like 3.07E+10.
@@ -53,13 +53,14 @@ def resolve_placeholder_ids(cleaned: DataFrame) -> DataFrame:
 def recoverable_tax_ids(raw: DataFrame, history: DataFrame) -> DataFrame:
     """The rows whose id is unusable only for how it is written, as in `30-12345678-9` or `30123456789x`.
 
-    `nu_cuit` is the id that its digits spell. `evidence` says whether a current company has that
-    id and the `same_name`, has it under an `other_name`, or the id is `unknown`.
+    `nu_cuit` is that id without its hyphens, padding, trailing letters or `.0`. No digit of it is ever
+    taken from a fraction or an exponent. `evidence` says whether a current company has that id and
+    the `same_name`, has it under an `other_name`, or the id is `unknown`.
     """
     key, name = REGISTRY.key_field, REGISTRY.field("nb_razon_social")
     usable = valid_tax_id(F.col(key.raw), TAX_ID_PATTERN) & clean_value(key).isNotNull()
-    digits = F.regexp_replace(key.raw, "[^0-9]+", "")
-    mended = raw.where(~usable & valid_tax_id(digits, TAX_ID_PATTERN, strict=True)).select(
+    digits = F.regexp_replace(key.raw, _WRITTEN_ID, "$1$2$3")
+    mended = raw.where(~usable & F.col(key.raw).rlike(_WRITTEN_ID)).select(
         "row_id",
         "period",
         F.col(key.raw).alias("raw_cuit"),
@@ -74,7 +75,7 @@ def recoverable_tax_ids(raw: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def similar_company_names(
-    history: DataFrame, max_edits: int = 2, bucket_pairs: int = BUCKET_PAIRS
+    history: DataFrame, max_edits: int = 2, bucket_pairs: int = BUCKET_PAIRS, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Every pair of current keys with the same date of incorporation and names within `max_edits`."""
     named = history.where(is_open(REGISTRY) & (F.col("nb_razon_social") != "")).selectExpr(
@@ -84,10 +85,14 @@ def similar_company_names(
     near = similar_pairs(named, ["day"], "name", max_edits, bucket_pairs)
     shared = companies.groupBy("day", "name").count().where("count > 1")
     names = near.unionByName(shared.selectExpr("day", "name AS text_a", "name AS text_b", "0 AS distance"))
-    first = attach(companies.toDF("day", "text_a", "first"), names, ["day", "text_a"], "inner")
-    both = attach(companies.toDF("day", "text_b", "second"), first, ["day", "text_b"], "inner")
+    names = materialize(names, "similar-names")
+    first, second = (
+        materialize(attach(companies.toDF("day", text, side), names, ["day", text], "inner"), "namesakes")
+        for text, side in (("text_a", "first"), ("text_b", "second"))
+    )
     return (
-        both.where("first != second")
+        tiled_join(first, second, names.columns, tile_rows)
+        .where("if(distance = 0, first < second, first != second)")
         .groupBy(F.least("first", "second").alias("cuit_a"), F.greatest("first", "second").alias("cuit_b"))
         .agg(F.min("distance").alias("distance"))
     )
@@ -98,27 +103,36 @@ def name_key(name: Column) -> Column:
     return F.regexp_replace(fold_text(name), rf" (?:{'|'.join(_FORM_ENDINGS)})\z| ", "")
 
 
-def link_records(cleaned: DataFrame, history: DataFrame) -> DataFrame:
+def link_records(
+    cleaned: DataFrame, history: DataFrame, shortest_name: int = 8, most_ids: int = 4, most_names: int = 2
+) -> DataFrame:
     """The different records of snapshots and history, each with the `entity` that it describes.
 
     Records are of one entity if a chain of these links connects them:
 
     - the same real tax id, which carries a company through renames and moves;
     - the same `name_key` and date of incorporation, which finds second ids and placeholder rows;
-    - names at most two edits apart with the same *seat*: date of incorporation and tax address;
-    - the same seat alone, if at most one real id and very few names are filed under it, which
+    - names with the same digits, at most two edits apart and of `shortest_name` characters or more, at
+      one *seat*: date of incorporation and tax address. A seat with over `most_ids` real ids is an
+      agent's office, whose shelf companies have alike names without being the same;
+    - the same seat alone, if at most one real id and `most_names` names are filed under it, which
       carries a company without an id through a rename.
+
+    An entity is named by its lowest member.
     """
     records = materialize(_distinct_records(cleaned, history), "records")
     named = records.where("name_key != '' AND fh_contrato_social IS NOT NULL")
     seated = records.dropna(subset=_SEAT).where("nb_calle_dom_fiscal != '' AND nu_calle_dom_fiscal > 0")
-    typos = similar_pairs(seated.where("length(name_key) >= 8"), _SEAT, "name_key", max_edits=2)
-    misspelt = attach(seated, typos.withColumnRenamed("text_b", "name_key"), [*_SEAT, "name_key"], "inner")
-    own_seats = (
-        seated.groupBy(*_SEAT)
-        .agg(F.expr("min(real_id) <=> max(real_id) AS one_id"), F.count_distinct("name_key").alias("n_names"))
-        .where(F.col("one_id") & F.col("n_names").between(2, _MOST_NAMES_AT_A_SEAT))
+    seats = seated.groupBy(*_SEAT).agg(
+        F.count_distinct("real_id").alias("n_ids"), F.count_distinct("name_key").alias("n_names")
+    )
+    seats = materialize(seats.where((F.col("n_names") > 1) & (F.col("n_ids") <= most_ids)), "seats")
+    comparable = attach(seated.where(F.length("name_key") >= shortest_name), seats, _SEAT, "left_semi")
+    typos = similar_pairs(comparable, _SEAT, "name_key", max_edits=2).where(
+        digits_of(F.col("text_a")) == digits_of(F.col("text_b"))
     )
+    misspelt = attach(seated, typos.withColumnRenamed("text_b", "name_key"), [*_SEAT, "name_key"], "inner")
+    own_seats = seats.where((F.col("n_ids") <= 1) & (F.col("n_names") <= most_names))
     memberships = (
         _linked_by(named, "name", "fh_contrato_social", "name_key")
         .union(_linked_by(misspelt, "name", "fh_contrato_social", "text_a"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaphist.functions.columns import literal_map
-from snaphist.functions.text import fold_text
+from snaphist.functions.text import digits_of, fold_text
 from snaphist.operators.partitioning import attach
 from snaphist.operators.similarity import similar_pairs
 from snaphist.registry import ADDRESS_ROLES
@@ -42,9 +42,6 @@ ABBREVIATIONS = {
 LOCALITY_DOMINANCE = 2
 STREET_DOMINANCE = 5
 
-# Short names, such as "sol" and "sal", are often one edit apart without being the same.
-_SHORTEST_CORRECTED = 5
-
 
 def standard_form(name: Column) -> Column:
     """A place name without accents and punctuation and with its abbreviations written out."""
@@ -53,12 +50,13 @@ def standard_form(name: Column) -> Column:
     return F.array_join(F.transform(words, lambda word: F.coalesce(F.try_element_at(full, word), word)), " ")
 
 
-def learn_spellings(uses: DataFrame, dominance: int) -> DataFrame:
+def learn_spellings(uses: DataFrame, dominance: int, shortest: int = 5) -> DataFrame:
     """From rows of (company, area, spelling) to one row of (spelling, standard) per spelling.
 
     A form is corrected to one that is a single edit away, has the same digits, and within one area
     has `dominance` times as many companies as the form has anywhere. The correction then holds in
-    all areas, so that a company whose area is mistyped keeps its standard name.
+    all areas, so that a company whose area is mistyped keeps its standard name. Forms of fewer than
+    `shortest` characters stay: "sol" and "sal" are one edit apart without being the same.
     """
     spellings = (
         uses.dropna(subset=["spelling"])
@@ -66,10 +64,10 @@ def learn_spellings(uses: DataFrame, dominance: int) -> DataFrame:
         .agg(F.greatest(F.count_distinct("company"), F.lit(1)).alias("n"))
     )
     spellings = materialize(spellings.withColumn("form", standard_form(F.col("spelling"))), "spellings")
-    located = spellings.where(F.col("area").isNotNull() & (F.length("form") >= _SHORTEST_CORRECTED))
+    located = spellings.where(F.col("area").isNotNull() & (F.length("form") >= shortest))
     neighbours = (
         similar_pairs(located, ["area"], "form", max_edits=1)
-        .where("regexp_replace(text_a, '[^0-9]', '') = regexp_replace(text_b, '[^0-9]', '')")
+        .where(digits_of(F.col("text_a")) == digits_of(F.col("text_b")))
         .selectExpr("area", "stack(2, text_a, text_b, text_b, text_a) AS (form, target)")
     )
     in_area = located.groupBy("area", F.col("form").alias("target")).agg(F.sum("n").alias("n_target"))
@@ -93,7 +91,7 @@ def standardize_addresses(cleaned: DataFrame) -> DataFrame:
     stacked = f"stack({len(ADDRESS_ROLES)}, {', '.join(both)}) AS (role, postal_code, locality, street)"
     addresses = materialize(cleaned.selectExpr("row_id", "period", "cuit AS nu_cuit", stacked), "addresses")
 
-    def learn(name: str, area: str, dominance: int) -> DataFrame:
+    def learn(name: str, area: str, dominance: int, shortest: int = 5) -> DataFrame:
         uses = addresses.select("nu_cuit", area, name).toDF("company", "area", "spelling")
         return learn_spellings(uses, dominance).toDF(name, f"standard_{name}")
 

@@ -66,6 +66,12 @@ def count_differences(old: str, new: str, names: Iterable[str]) -> Column:
     return F.expr(" + ".join(terms))
 
 
+def difference_bits(old: str, new: str, names: Iterable[str]) -> Column:
+    """A number in which bit i tells whether two struct columns differ in the i-th of up to 64 named fields."""
+    terms = (f"bigint(NOT {quoted(old)}.{quoted(name)} <=> {quoted(new)}.{quoted(name)})" for name in names)
+    return F.expr(" | ".join(f"shiftleft({term}, {bit})" for bit, term in enumerate(terms)))
+
+
 def canonical_values(rows: DataFrame, schema: StructType) -> DataFrame:
     """Cast the columns to `schema` and turn NaN into null, so that rows of any source compare alike."""
     floats = {field.name for field in rows.schema if isinstance(field.dataType, (FloatType, DoubleType))}

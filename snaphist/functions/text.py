@@ -2,6 +2,7 @@
 
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +36,13 @@ def fold_text(text: Column) -> Column:
     """Only the words of a text, in lower case and without accents, for matching spellings."""
     unaccented = F.regexp_replace(F.translate(F.lower(text), _ACCENTED, _UNACCENTED), r"\p{M}+", "")
     return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{N}]+", " "))
+
+
+def digits_of(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]+", "")
+
+
+def decomposed(text: Column) -> Column:
+    """Unicode's canonical decomposition (NFD), for which Spark has no function. ASCII text stays in the JVM."""
+    decompose = F.pandas_udf(lambda texts: pd.Series(texts, dtype="string").str.normalize("NFD"), "string")
+    return F.coalesce(decompose(F.when(F.octet_length(text) > F.length(text), text)), text)

@@ -10,9 +10,6 @@ from snaphist.operators.upkeep import rollback_history
 from snaphist.spec import FIRST_START, SnapshotSpec
 from snaphist.storage.scratch import materialize
 
-# How far back a key's changes are counted. It also bounds how many different feature rows there are.
-_MEMORY_MONTHS = 36
-
 _FEATURES = {
     "log_change_rate": "ln((n_changes + 0.5) / (months_known + 6))",
     "share_recent": "n_recent / (n_changes + 1)",
@@ -50,26 +47,29 @@ def ranking_report(predictions: DataFrame) -> dict[str, float | None]:
 
 
 def _describe_keys(history: DataFrame, spec: SnapshotSpec, began: int, cutoff: int, horizon: int) -> DataFrame:
-    """The features of each key, from the rows loaded by `cutoff` only, and whether it `changed` after."""
+    """The features of each key, from all rows loaded by `cutoff` and no others, and whether it `changed` after.
+
+    They count months, so the calendar bounds how many different feature rows there are.
+    """
     year_ago, last_day, horizon_end = (period_bounds(add_months(cutoff, step))[1] for step in (-12, 0, horizon))
     start, loaded_in = F.col(spec.valid_from), F.coalesce(F.col(spec.load_period), F.lit(began))
     known = loaded_in <= cutoff
     age = F.months_between(period_start(F.lit(cutoff)), period_start(loaded_in)).cast("int")
-    is_change = known & (start > FIRST_START) & (F.col("age") < _MEMORY_MONTHS)
+    is_change = known & (start > FIRST_START)
     touched = F.col(spec.last_update) > year_ago if spec.last_update else F.lit(False)
     keys = (
         history.withColumn("age", age)
         .groupBy(spec.key)
         .agg(
-            F.max(F.when(known, F.least("age", F.lit(_MEMORY_MONTHS)))).alias("months_known"),
-            F.bit_or(F.when(is_change, F.expr("shiftleft(1L, age)")).otherwise(0)).alias("change_months"),
+            F.max(F.when(known, F.col("age"))).alias("months_known"),
+            F.collect_set(F.when(is_change, F.col("age"))).alias("change_ages"),
             F.bool_or((known & touched).eqNullSafe(True)).alias("touched"),
             F.bool_or((start > last_day) & (start <= horizon_end)).alias("changed"),
         )
     )
-    recent = F.col("change_months").bitwiseAND(2 ** min(horizon, _MEMORY_MONTHS) - 1)
+    recent = F.filter("change_ages", lambda months: months < horizon)
     counted = keys.where("months_known IS NOT NULL").withColumns(
-        {"n_changes": F.bit_count("change_months"), "n_recent": F.bit_count(recent)}
+        {"n_changes": F.size("change_ages"), "n_recent": F.size(recent)}
     )
     features = (f"{value} AS {name}" for name, value in _FEATURES.items())
     return counted.selectExpr(spec.key, "changed", *features)

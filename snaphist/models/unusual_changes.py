@@ -6,13 +6,15 @@ once, mostly mean that a record was overwritten with another company's. Which ar
 from the history itself.
 """
 
+from collections.abc import Iterable
 from math import log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaphist.functions.columns import count_differences
-from snaphist.operators.successions import successions
+from snaphist.functions.columns import count_differences, struct_of
+from snaphist.operators.partitioning import TILE_ROWS, attach, tiled_join
+from snaphist.operators.successions import both_sides, successions
 from snaphist.registry import PLACEHOLDER_ID, REGISTRY
 from snaphist.session import small_frame
 from snaphist.storage.scratch import materialize
@@ -33,20 +35,42 @@ ASPECTS = {
 }
 
 
-def flag_unusual_changes(history: DataFrame, flagged_share: float = FLAGGED_SHARE) -> DataFrame:
+def flag_unusual_changes(
+    history: DataFrame, flagged_share: float = FLAGGED_SHARE, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """One row per key and day of change: its `aspects`, their `surprise` in bits, and `is_unusual`.
 
-    The placeholder id stands for another company every month, so its changes are scored but not
-    learned from.
+    Where several different rows end or start on a day, every old one is compared with every new one,
+    and the rarest kind of change is reported. The placeholder id stands for another company every
+    month, so its changes are scored but not learned from.
     """
-    touched = (count_differences("old", "new", columns) > 0 for columns in ASPECTS.values())
-    kind = sum(F.shiftleft(aspect.cast("int"), bit) for bit, aspect in enumerate(touched))
-    changes = successions(history, REGISTRY).select(REGISTRY.key, "changed_on", kind.alias("kind"))
-    changes = materialize(changes, "change-kinds")
+    when = [REGISTRY.key, "changed_on"]
+    kind = _kind(count_differences("old", "new", columns) > 0 for columns in ASPECTS.values())
+    days = successions(history, REGISTRY).select(*when, F.when(F.col("is_plain"), kind).alias("kind"))
+    days = materialize(days, "change-kinds")
+    changes, crowded = days.where("kind IS NOT NULL"), days.where("kind IS NULL").drop("kind")
+    if not crowded.isEmpty():
+        changes = changes.unionByName(materialize(_all_kinds(history, crowded, tile_rows), "change-kinds"))
     counts = dict(changes.where(F.col(REGISTRY.key) != PLACEHOLDER_ID).groupBy("kind").count().collect())
     schema = "kind int, aspects string, n_alike bigint, surprise double, is_unusual boolean"
     kinds = small_frame(history.sparkSession, _score_kinds(counts, flagged_share), schema)
-    return changes.join(F.broadcast(kinds), "kind").drop("kind")
+    rarest = F.max_by(struct_of(kinds.columns[1:]), F.expr("struct(surprise, bit_count(kind), kind)")).alias("rarest")
+    return changes.join(F.broadcast(kinds), "kind").groupBy(*when).agg(rarest).select(*when, "rarest.*")
+
+
+def _kind(touched: Iterable[Column]) -> Column:
+    return sum(F.shiftleft(aspect.cast("int"), bit) for bit, aspect in enumerate(touched))
+
+
+def _all_kinds(history: DataFrame, days: DataFrame, tile_rows: int) -> DataFrame:
+    """The distinct kinds of change on the given days. Each aspect is reduced to a hash before rows are paired."""
+    hashes = F.struct(*(F.xxhash64(F.to_json(struct_of(columns))).alias(name) for name, columns in ASPECTS.items()))
+    older, newer = (
+        materialize(attach(rows, days, days.columns, "left_semi").distinct(), "aspects")
+        for rows in both_sides(history, REGISTRY, hashes).values()
+    )
+    kind = _kind(F.col("old")[name] != F.col("new")[name] for name in ASPECTS)
+    return tiled_join(older, newer, days.columns, tile_rows).select(*days.columns, kind.alias("kind")).distinct()
 
 
 def _score_kinds(counts: dict[int, int], flagged_share: float) -> list[tuple]:

@@ -17,8 +17,12 @@ _HALF_A_SPLIT_BYTES = 2 * 2**20
 _NOT_WORTH_SHUFFLING_BYTES = 64 * 2**10
 _STORED_BYTES_PER_TASK = 32 * 2**20
 
+# Where many rows meet many others, they do so in tiles of about this many a side.
+TILE_ROWS = 500
+
 _UNKNOWN_SIZE = 2**63 - 1
 _MOST_BROADCAST_VALUES = 2_000_000
+_MOST_FILTER_VALUES = 2_000
 _MOST_PERIODS_SIDE_BY_SIDE = 24
 
 
@@ -36,10 +40,10 @@ def spread(rows: DataFrame, *by: Column | str, bytes_per_core: int = _HALF_A_SPL
 
 
 def stored_bytes(rows: DataFrame) -> int:
-    """The size of the tables that `rows` come from, as far as Spark knows it from planning."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
-    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+    """The size of the files that `rows` come from, which Spark knows from planning."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return sum(size for scan in scans if (size := scan.relation().sizeInBytes()) < _UNKNOWN_SIZE)
 
 
 def broadcast_if_small(table: DataFrame, n_values: int | None = None) -> DataFrame:
@@ -82,6 +86,45 @@ def attach(
     return joined.drop(*renamed.values()).withColumns(recomputed)
 
 
+def matching(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a stored table that have one of the distinct integers in the only column of `wanted`.
+
+    If those are few they become a filter on the scan, which reads only their pages of sorted files.
+    """
+    (column,) = wanted.columns
+    values = [str(value) for (value,) in wanted.take(_MOST_FILTER_VALUES + 1)]
+    if len(values) > _MOST_FILTER_VALUES:
+        return attach(stored, wanted, [column], "left_semi")
+    return stored.where(f"{quoted(column)} IN ({', '.join(values)})" if values else "false")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The inner join of two sides that may both have many different rows of one key. Each is read twice.
+
+    Such a join has little input and much output, so Spark would leave a key to one task. Here its work
+    is shared out as a grid: a row goes to one tile of its own side and to all of the other's.
+    """
+    sides = {"_left": left, "_right": right}
+    left_counts, right_counts = (
+        rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(f"{side}_tiles")) for side, rows in sides.items()
+    )
+    grids = materialize(left_counts.join(right_counts, list(keys)), "grids")
+    n_tiles = grids.selectExpr("sum(_left_tiles * _right_tiles)").first()[0] or 1
+    n_tasks = min(n_tiles, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tile = [*keys, "_left_tile", "_right_tile"]
+
+    def tiled(side: str, other: str) -> DataFrame:
+        return (
+            attach(sides[side], grids, keys, "inner")
+            .withColumn(f"{side}_tile", F.pmod(F.xxhash64(struct_of(sides[side].columns)), F.col(f"{side}_tiles")))
+            .withColumn(f"{other}_tile", F.expr(f"explode(sequence(0L, {other}_tiles - 1))"))
+            .drop("_left_tiles", "_right_tiles")
+            .repartition(n_tasks, *tile)
+        )
+
+    return tiled("_left", "_right").join(tiled("_right", "_left").hint("merge"), tile).drop("_left_tile", "_right_tile")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Of each key's rows, the greatest by the `order` columns.
 

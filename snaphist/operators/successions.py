@@ -8,30 +8,23 @@ of one day, so the sides are always reduced to distinct values before they meet.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaphist.functions.columns import count_differences, differences, quoted, struct_of
-from snaphist.operators.partitioning import attach
+from snaphist.functions.columns import count_differences, difference_bits, differences, quoted, struct_of
+from snaphist.operators.partitioning import TILE_ROWS, attach, tiled_join
 from snaphist.operators.versions import covers_any_day
 from snaphist.spec import SnapshotSpec
 from snaphist.storage.scratch import materialize
 
-# Where many old values meet many new ones, they do so in tiles of about this many rows a side.
-TILE_ROWS = 500
-
 
 def successions(history: DataFrame, spec: SnapshotSpec) -> DataFrame:
     """One row per key and `changed_on` day of a succession, with the tracked values `old` and `new`.
 
-    `n_old` and `n_new` count the rows on the two sides. Unless the day `is_plain`, the rows of a
-    side disagree, and the lowest stands for them.
+    Unless the day `is_plain`, the rows of a side disagree. Only the lowest is given then, and a
+    caller has to go back to `both_sides` for the others.
     """
     when = [spec.key, "changed_on"]
     older, newer = (
-        rows.groupBy(*when).agg(
-            F.min(side).alias(side),
-            F.count("*").alias(f"n_{side}"),
-            (F.min(side) == F.max(side)).alias(f"one_{side}"),
-        )
-        for side, rows in _sides(history, spec, struct_of(spec.tracked)).items()
+        rows.groupBy(*when).agg(F.min(side).alias(side), (F.min(side) == F.max(side)).alias(f"one_{side}"))
+        for side, rows in both_sides(history, spec, struct_of(spec.tracked)).items()
     )
     return older.join(newer, when).withColumn("is_plain", F.expr("one_old AND one_new")).drop("one_old", "one_new")
 
@@ -44,26 +37,24 @@ def change_feed(history: DataFrame, spec: SnapshotSpec, tile_rows: int = TILE_RO
     """
     when = [spec.key, "changed_on"]
     changes = F.when(F.col("is_plain"), F.array_compact(differences("old", "new", spec.tracked)))
-    tiles = (F.ceil(F.col(f"n_{side}") / tile_rows).alias(f"{side}_tiles") for side in ("old", "new"))
-    days = materialize(successions(history, spec).select(*when, changes.alias("changes"), *tiles), "days")
+    days = materialize(successions(history, spec).select(*when, changes.alias("changes")), "days")
     plain, crowded = days.select(*when, F.inline("changes")), days.where("changes IS NULL").drop("changes")
-    (n_tiles,) = crowded.selectExpr("sum(old_tiles * new_tiles)").first()
-    return plain.unionByName(_changes_by_column(history, spec, crowded, n_tiles)) if n_tiles else plain
+    return plain if crowded.isEmpty() else plain.unionByName(_changes_by_column(history, spec, crowded, tile_rows))
 
 
 def transitions(history: DataFrame, spec: SnapshotSpec, column: str) -> DataFrame:
     """The distinct (key, changed_on, old, new) of the successions that differ in a column of codes."""
-    older, newer = (rows.distinct() for rows in _sides(history, spec, F.col(column)).values())
+    older, newer = (rows.distinct() for rows in both_sides(history, spec, F.col(column)).values())
     return older.join(newer, [spec.key, "changed_on"]).where("NOT old <=> new")
 
 
-def reverted_changes(history: DataFrame, spec: SnapshotSpec) -> DataFrame:
+def reverted_changes(history: DataFrame, spec: SnapshotSpec, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The changes that the very next version undid, and how many columns they touched, the last update aside.
 
     First come the values that a key left and later took up again, found from their sets of days,
     which the calendar bounds. The rows that fill exactly the time in between are then compared with
-    one of those values. That settles the matter if it is the only one or if a row differs from it in
-    every column. Only otherwise are they compared with all.
+    one of those values. That settles the matter if it is the only one, or if a row differs from it in
+    every column in which these rows and values vary at all. Only otherwise do all meet, in tiles.
     """
     when = [spec.key, "changed_on", "reverted_on"]
     start, stop = F.col(spec.valid_from), F.date_add(spec.valid_to, 1)
@@ -76,48 +67,48 @@ def reverted_changes(history: DataFrame, spec: SnapshotSpec) -> DataFrame:
         .withColumn("reverted_on", F.explode(F.filter("starts", lambda day: day > F.col("changed_on"))))
         .drop("stops", "starts")
     )
-    n_columns = F.max(count_differences("restored", "values", spec.substantive)).alias("n_columns")
+    n_differing = count_differences("restored", "values", spec.substantive)
 
     first_return = returns.groupBy(*when).agg(F.min("restored").alias("restored"), F.count("*").alias("n_returns"))
-    found = attach(between, first_return, when, "inner").groupBy(*when, "n_returns").agg(n_columns)
-    found = materialize(found, "reverts")
-    is_settled = (F.col("n_returns") == 1) | (F.col("n_columns") == len(spec.substantive))
-    reverts, unsettled = found.where(is_settled).drop("n_returns"), found.where(~is_settled).select(*when)
+    both = between.withColumn("is_between", F.lit(True)).unionByName(
+        returns.withColumnRenamed("restored", "values"), allowMissingColumns=True
+    )
+    by_64 = [spec.substantive[first : first + 64] for first in range(0, len(spec.substantive), 64)]
+    found = (
+        attach(both, first_return, when, "inner")
+        .groupBy(*when, "n_returns")
+        .agg(
+            F.max(F.when(F.col("is_between"), n_differing)).alias("n_columns"),
+            sum(F.bit_count(F.bit_or(difference_bits("restored", "values", some))) for some in by_64).alias("n_varying"),
+        )
+    )
+    found = materialize(found.where("n_columns IS NOT NULL"), "reverts")
+    is_settled = F.expr("n_returns = 1 OR n_columns = n_varying")
+    reverts, unsettled = found.where(is_settled).select(*when, "n_columns"), found.where(~is_settled).select(*when)
     if not unsettled.isEmpty():
-        variants = attach(between, unsettled, when, "left_semi").distinct()
-        reverts = reverts.unionByName(attach(variants, returns, when, "inner").groupBy(*when).agg(n_columns))
+        sides = (attach(side, unsettled, when, "left_semi").distinct() for side in (between, returns))
+        met = tiled_join(*(materialize(side, "variants") for side in sides), when, tile_rows)
+        reverts = reverts.unionByName(met.groupBy(*when).agg(F.max(n_differing).alias("n_columns")))
     days_in_force = F.datediff("reverted_on", "changed_on").alias("days_in_force")
     return reverts.where("n_columns > 0").select(*when, days_in_force, "n_columns")
 
 
-def _sides(history: DataFrame, spec: SnapshotSpec, value: Column) -> dict[str, DataFrame]:
+def both_sides(history: DataFrame, spec: SnapshotSpec, value: Column) -> dict[str, DataFrame]:
     """Each row's `value` as the `old` one on the day after it ends, and as the `new` one when it starts."""
     rows = history.where(covers_any_day(spec))
     days = {"old": F.date_add(spec.valid_to, 1), "new": F.col(spec.valid_from)}
     return {side: rows.select(spec.key, day.alias("changed_on"), value.alias(side)) for side, day in days.items()}
 
 
-def _changes_by_column(history: DataFrame, spec: SnapshotSpec, days: DataFrame, n_tiles: int) -> DataFrame:
-    """The feed for the given keys and days.
-
-    Every two different values that meet here are a row of the feed, so there is no less work to be
-    had. It is shared out as a grid: a value goes to one tile of its own side and all of the other's.
-    """
+def _changes_by_column(history: DataFrame, spec: SnapshotSpec, days: DataFrame, tile_rows: int) -> DataFrame:
+    """The feed for the given keys and days. Every two different values that meet here are a row of it."""
     when = [spec.key, "changed_on"]
-    tile = [*when, "column_name", "old_tile", "new_tile"]
-    n_tasks = min(n_tiles, int(history.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    sides = _sides(history, spec, struct_of(spec.tracked))
 
-    def tiled(side: str, other: str) -> DataFrame:
+    def values(side: str, rows: DataFrame) -> DataFrame:
         cells = ", ".join(f"'{name}', string({side}.{quoted(name)})" for name in spec.tracked)
         stacked = f"stack({len(spec.tracked)}, {cells}) AS (column_name, {side}_value)"
-        values = attach(sides[side], days, when, "inner").selectExpr(*map(quoted, days.columns), stacked)
-        return (
-            values.distinct()
-            .withColumn(f"{side}_tile", F.expr(f"pmod(xxhash64({side}_value), {side}_tiles)"))
-            .withColumn(f"{other}_tile", F.expr(f"explode(sequence(0L, {other}_tiles - 1))"))
-            .repartition(n_tasks, *tile)
-        )
+        of_days = attach(rows, days, when, "left_semi").selectExpr(*map(quoted, when), stacked)
+        return materialize(of_days.distinct(), "values")
 
-    met = tiled("old", "new").join(tiled("new", "old").hint("merge"), tile).where("NOT old_value <=> new_value")
-    return met.select(*when, "column_name", "old_value", "new_value")
+    older, newer = (values(*side) for side in both_sides(history, spec, struct_of(spec.tracked)).items())
+    return tiled_join(older, newer, [*when, "column_name"], tile_rows).where("NOT old_value <=> new_value")

@@ -10,6 +10,10 @@ from snaphist.functions.columns import pick, struct_of
 from snaphist.operators.partitioning import attach
 from snaphist.operators.versions import covers_any_day
 from snaphist.spec import SnapshotSpec
+from snaphist.storage.scratch import materialize
+
+# The calendar is cut into buckets of 1, 2, 4 and so on days, up to a size that holds ten thousand years.
+_LEVELS = "explode(sequence(0, 22)) AS level"
 
 
 def history_as_of(history: DataFrame, spec: SnapshotSpec, days: Sequence[date]) -> DataFrame:
@@ -28,12 +32,13 @@ def history_as_of(history: DataFrame, spec: SnapshotSpec, days: Sequence[date])
     return pick(chosen.select("*", "version.*"), columns)
 
 
-def timeline(history: DataFrame, spec: SnapshotSpec, columns: Sequence[str]) -> DataFrame:
-    """Cut each key's covered days into stretches that don't overlap, from `first_day` to `last_day`.
+def point_in_time_join(
+    records: DataFrame, history: DataFrame, spec: SnapshotSpec, day: str, columns: Sequence[str]
+) -> DataFrame:
+    """Add to each record the start and `columns` of its key's version on its `day`, and `n_matches`.
 
-    A stretch has the number of rows that cover it, and the start and `columns` of one of them: the
-    latest start, then the greatest values. Rows with equal dates are merged before anything else,
-    so the calendar, not the number of rows, bounds the work for one key.
+    Of several versions the latest start wins, then the greatest values. The answer is worked out once
+    per key and day, so records are never multiplied, and those of a frequent key can be split.
     """
     spans = history.where(covers_any_day(spec)).select(
         spec.key,
@@ -41,37 +46,46 @@ def timeline(history: DataFrame, spec: SnapshotSpec, columns: Sequence[str]) ->
         F.date_add(spec.valid_to, 1).alias("stop"),
         struct_of([spec.valid_from, *columns]).alias("version"),
     )
-    cuts = spans.groupBy(spec.key).agg(F.expr("sort_array(array_union(collect_set(start), collect_set(stop))) AS cuts"))
-    intervals = spans.groupBy(spec.key, "start", "stop").agg(
-        F.count("*").alias("n_rows"), F.max("version").alias("version")
-    )
-    # Rows with one start are nested. Each speaks for itself and the longer ones, but only from where the
-    # next shorter one stops, so a start covers every day at most once.
-    longest_first = Window.partitionBy(spec.key, "start").orderBy(F.desc("stop"))
-    tails = intervals.repartition(spec.key).withColumns(
-        {
-            "since": F.coalesce(F.lead("stop").over(longest_first), "start"),
-            "n_rows": F.sum("n_rows").over(longest_first),
-            "version": F.max("version").over(longest_first),
-        }
+    swept = materialize(_sweep(spans, records.select(spec.key, F.col(day).alias("day")).dropna(), spec.key), "days")
+    answers, nested = swept.where("version IS NOT NULL"), swept.where("version IS NULL").drop("version")
+    if not nested.isEmpty():
+        answers = answers.unionByName(_search_buckets(spans, nested, spec.key))
+    answers = answers.select(spec.key, F.col("day").alias(day), "n_matches", "version.*")
+    return attach(records, answers, [spec.key, day]).fillna(0, ["n_matches"])
+
+
+def _sweep(spans: DataFrame, asked: DataFrame, key: str) -> DataFrame:
+    """The asked days that are covered, with `n_matches` from a running sum of +1 per start and -1 per stop.
+
+    `version` is the best of the last ones to have started, or null if it has ended since. Events are
+    merged by day first, so the calendar, not the number of rows, bounds the window of one key.
+    """
+    events = (
+        spans.select(key, F.expr("stack(2, start, 1, struct(version, stop), stop, -1, NULL) AS (day, step, begun)"))
+        .unionByName(asked.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)
+        .groupBy(key, "day")
+        .agg(F.sum("step").alias("step"), F.max("begun").alias("begun"), F.max("is_asked").alias("is_asked"))
     )
-    pieces = tails.join(cuts, spec.key).withColumn(
-        "cut", F.expr("explode(sequence(int(array_position(cuts, since)), int(array_position(cuts, stop)) - 1))")
+    so_far = Window.partitionBy(key).orderBy("day")
+    states = events.withColumns(
+        {"n_matches": F.sum("step").over(so_far), "begun": F.last("begun", ignorenulls=True).over(so_far)}
     )
-    stretches = pieces.groupBy(
-        spec.key, F.expr("cuts[cut - 1] AS first_day"), F.expr("date_sub(cuts[cut], 1) AS last_day")
-    ).agg(F.sum("n_rows").alias("n_matches"), F.max("version").alias("version"))
-    return stretches.select(spec.key, "first_day", "last_day", "n_matches", "version.*")
+    version = F.expr("if(begun.stop > day, begun.version, NULL) AS version")
+    return states.where("is_asked AND n_matches > 0").select(key, "day", "n_matches", version)
 
 
-def point_in_time_join(
-    records: DataFrame, history: DataFrame, spec: SnapshotSpec, day: str, columns: Sequence[str]
-) -> DataFrame:
-    """Add to each record the start and `columns` of its key's version on its `day`, and `n_matches`.
+def _search_buckets(spans: DataFrame, days: DataFrame, key: str) -> DataFrame:
+    """Add the best covering `version` to days on which an older row has outlasted a newer one.
 
-    A record meets at most one stretch of the `timeline`, so records are neither multiplied nor
-    grouped, and those of a frequent key can be split over many tasks.
+    The first and the last bucket of each size that lie within a span cover it. So each span is entered
+    in a few buckets, and a day looks into the one of each size that it is in.
     """
-    within = F.col(day).between(F.col("first_day"), F.col("last_day"))
-    matched = attach(records, timeline(history, spec, columns), [spec.key], condition=within)
-    return matched.drop("first_day", "last_day").fillna(0, ["n_matches"])
+    levels = attach(spans, days.select(key).distinct(), [key], "left_semi").selectExpr("*", _LEVELS)
+    within = levels.selectExpr(
+        "*", "shiftright(unix_date(start) - 1, level) + 1 AS first", "shiftright(unix_date(stop), level) - 1 AS last"
+    )
+    entered = within.where("first <= last").withColumn("bucket", F.expr("explode(array(first, last))"))
+    best = F.max("version").alias("version")
+    looking = days.selectExpr("*", _LEVELS).withColumn("bucket", F.expr("shiftright(unix_date(day), level)"))
+    found = attach(looking, entered.groupBy(key, "level", "bucket").agg(best), [key, "level", "bucket"], "inner")
+    return found.groupBy(key, "day", "n_matches").agg(best)

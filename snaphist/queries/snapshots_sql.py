@@ -81,15 +81,17 @@ LEFT JOIN (SELECT * FROM valid WHERE cuit <> 30000000000 AND razon_social <> '')
 USING (razon_social, fh_contrato_social)
 WHERE p.cuit = 30000000000 GROUP BY p.row_id, p.period"""
 
+_WRITTEN_ID = r"^[\s\pZ]*0*(3[034][- ]?[0-9]{8}[- ]?[0-9])(\.0+|[A-Za-z]+)?[\s\pZ]*$"
+
 RECOVERABLE_TAX_IDS = f"""
 WITH {CLEANED},
 mended AS (
-    SELECT *, regexp_replace(raw_cuit, '[^0-9]', '', 'g') AS digits FROM cleaned
-    WHERE (NOT cuit_valido OR cuit IS NULL) AND regexp_full_match(digits, '3[034][0-9]{{9}}'))
+    SELECT *, translate(regexp_extract(raw_cuit, '{_WRITTEN_ID}', 1), '- ', '') AS digits FROM cleaned
+    WHERE (NOT cuit_valido OR cuit IS NULL) AND digits != '')
 SELECT row_id, period, raw_cuit, digits::BIGINT AS nu_cuit,
        CASE bool_or(nb_razon_social IS NOT DISTINCT FROM razon_social) FILTER (h.nu_cuit IS NOT NULL)
             WHEN true THEN 'same_name' WHEN false THEN 'other_name' ELSE 'unknown' END AS evidence
-FROM mended LEFT JOIN company_history h ON h.nu_cuit = digits::BIGINT AND {OPEN}
+FROM mended LEFT JOIN company_history h ON h.nu_cuit = TRY_CAST(digits AS BIGINT) AND {OPEN}
 GROUP BY row_id, period, raw_cuit, digits"""
 
 NULL_PROFILE = f"""

@@ -101,6 +101,11 @@ def test_records_of_one_company_become_one_entity(spark):
         record(f, "alfa s.r.l.", 2005, "first"),
         (None, None, None, None, None, None, 202201),
     ]
+    shelf = {30_500_000_000 + number: f"inversora del sur {number} s.a." for number in range(100, 300)}
+    shelf |= {30_600_000_001 + number: f"inversora del sur {letter} s.a." for number, letter in enumerate("bdefg")}
+    numbered = {30_700_000_001: "torre del parque 1", 30_700_000_002: "torre del parque 2"}
+    cleaned += [record(*company, 2006, "agent") for company in shelf.items()]
+    cleaned += [record(*company, 2007, "agent") for company in numbered.items()]
     schema = (
         "cuit long, razon_social string, fh_contrato_social date, dom_fiscal_localidad string, "
         "dom_fiscal_calle string, dom_fiscal_numero long, period int"
@@ -114,6 +119,7 @@ def test_records_of_one_company_become_one_entity(spark):
         (d, "neighbour one", "office", 1, 2, 0),
         (e, "another tenant", "office", 1, 2, 0),
         (f, "alfa s.r.l.", "first", 1, 1, 0),
+        *((*company, "agent", 1, 1, 0) for company in (shelf | numbered).items()),
     ]
     assert_same_rows(identity.best_records(linked).select(shown), expected)
 
