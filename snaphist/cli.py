@@ -20,6 +20,7 @@ from snaphist.session import get_session
 from snaphist.sources.database import Database
 from snaphist.sources.inputs import FOLDER_READERS, HISTORY, Inputs
 from snaphist.storage.database_history import DatabaseHistory
+from snaphist.streaming.register import end_stream
 
 _LOADS = {
     "update": load.monthly_update,
@@ -28,9 +29,10 @@ _LOADS = {
     "catch-up": load.catch_up,
 }
 _ONE_OFF_JOBS = {
-    "initial-load": bootstrap.initial_load,
     "backfill": bootstrap.backfill,
     "apply-staged": maintenance.apply_staged_versions,
+    "recode": maintenance.recode_unknown_labels,
+    "end-stream": end_stream,
 }
 _PERIOD_JOBS = {"roll-back": maintenance.roll_back, "restate": maintenance.restate_late_snapshot}
 
@@ -54,6 +56,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         file_folders=dict(arguments.files),
         archive_stem=arguments.archive_stem,
     )
+    if arguments.header_file:
+        inputs = inputs.with_header_file(arguments.header_file)
     outcome = arguments.run(inputs, arguments)
     print(json.dumps(outcome, default=asdict, ensure_ascii=False, indent=2))
     last = outcome[-1] if isinstance(outcome, list) else outcome
@@ -73,12 +77,12 @@ def _parser() -> ArgumentParser:
         _add_locations(command)
         return command
 
+    _add_database(add_job("initial-load", bootstrap.initial_load, _run_initial_load))
     for name, job in _LOADS.items():
         command = add_job(name, job, _run_load)
         command.add_argument("--no-profile", action="store_true", help="skip null rates and unknown labels")
         command.add_argument("--changes-only", action="store_true", help="don't rewrite the open versions")
-        command.add_argument("--database-url", help="keep the history in the database of this JDBC URL")
-        command.add_argument("--database-table", default=HISTORY, help="the name of the history there")
+        _add_database(command)
     for name, job in _ONE_OFF_JOBS.items():
         add_job(name, job, lambda inputs, given: given.job(inputs, given.output))
     for name, job in _PERIOD_JOBS.items():
@@ -104,14 +108,29 @@ def _add_locations(command: ArgumentParser) -> None:
     command.add_argument("--table", help="another Parquet location for a table", **repeatable)
     command.add_argument("--files", help=f"ordinary files for {', '.join(FOLDER_READERS)}", **repeatable)
     command.add_argument("--archive-stem", default=ARCHIVE_STEM, help="what precedes the year in a link")
+    command.add_argument("--header-file", help="a line with the columns of the CSV files, in their order")
+
+
+def _add_database(command: ArgumentParser) -> None:
+    command.add_argument("--database-url", help="keep the history in the database of this JDBC URL")
+    command.add_argument("--database-table", default=HISTORY, help="the name of the history there")
+
+
+def _database(inputs: Inputs, arguments: Namespace) -> DatabaseHistory | None:
+    if not arguments.database_url:
+        return None
+    connection = Database.configured(inputs.spark, arguments.database_url)
+    database = DatabaseHistory(connection, inputs.spec, arguments.database_table)
+    database.prepare(with_history=False)
+    return database
+
+
+def _run_initial_load(inputs: Inputs, arguments: Namespace) -> dict[str, Any]:
+    return bootstrap.initial_load(inputs, arguments.output, _database(inputs, arguments))
 
 
 def _run_load(inputs: Inputs, arguments: Namespace) -> Run | list[Run]:
-    database = None
-    if arguments.database_url:
-        connection = Database.configured(inputs.spark, arguments.database_url)
-        database = DatabaseHistory(connection, inputs.spec, arguments.database_table)
-        database.prepare_staging()
+    database = _database(inputs, arguments)
     options = load.LoadOptions(not arguments.no_profile, not arguments.changes_only, database=database)
     return arguments.job(inputs, arguments.output, options)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaphist.functions.columns import differences, struct_of
+from snaphist.functions.periods import period_start
 from snaphist.operators.cleaning import IS_VALID, filter_valid
 from snaphist.operators.partitioning import attach
 from snaphist.operators.versions import is_open
@@ -26,6 +27,31 @@ def column_changes(snapshot: DataFrame, history: DataFrame, spec: SnapshotSpec)
     return changes.where("column_name IS NOT NULL").distinct()
 
 
+def verify_history(snapshots: DataFrame, history: DataFrame, spec: SnapshotSpec, periods: Sequence[int]) -> DataFrame:
+    """For each conformed record, the `n_versions` in force on its period's first day and the `n_matching` it.
+
+    `status` is `missing` without a version, `differs` if none matches, `conflicting` if only some do, else `ok`.
+    Equal versions are counted before the join, and the values are part of its key, so no key is frequent in it.
+    """
+    record, values = ["period", spec.key], struct_of(spec.tracked).alias("values")
+    in_force = history.withColumn("period", F.explode(F.lit(list(periods)).cast("array<int>"))).where(
+        period_start(F.col("period")).between(F.col(spec.valid_from), F.col(spec.valid_to))
+    )
+    counted = (
+        snapshots.select(*record, values)
+        .join(in_force.groupBy(*record).agg(F.count("*").alias("n_versions")), record, "left")
+        .join(in_force.groupBy(*record, values).agg(F.count("*").alias("n_matching")), [*record, "values"], "left")
+        .fillna(0, ["n_versions", "n_matching"])
+    )
+    status = (
+        F.when(F.col("n_versions") == 0, "missing")
+        .when(F.col("n_matching") == 0, "differs")
+        .when(F.col("n_matching") < F.col("n_versions"), "conflicting")
+        .otherwise("ok")
+    )
+    return counted.select(*record, "n_versions", "n_matching", status.alias("status"))
+
+
 def absent_keys(cleaned: DataFrame, history: DataFrame, spec: SnapshotSpec, newest: int | None) -> DataFrame:
     """Open keys without a valid row in the `newest` period: `rejected` there, or `absent` from it."""
     sightings = cleaned.groupBy(F.col(spec.key_field.cleaned).alias(spec.key)).agg(

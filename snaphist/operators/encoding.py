@@ -9,7 +9,7 @@ from snaphist.functions.columns import quoted
 from snaphist.functions.text import normalize_text
 from snaphist.operators.cleaning import filter_valid
 from snaphist.operators.lookups import Lookups
-from snaphist.operators.partitioning import attach, latest_per_period
+from snaphist.operators.partitioning import attach, latest_per_key, latest_per_period
 from snaphist.operators.versions import is_open
 from snaphist.spec import UNKNOWN_CODE, Kind, SnapshotSpec
 
@@ -92,6 +92,26 @@ def suggest_label_codes(
     return best.select("lookup", "label", "n_values", "nearest.*")
 
 
+def recode_unknown(versions: DataFrame, cleaned: DataFrame, spec: SnapshotSpec, added: Lookups) -> DataFrame:
+    """Give the open versions the codes of newly `added` labels in place of UNKNOWN_CODE.
+
+    The history doesn't keep labels, so they are taken from the key's last valid row in `cleaned`, unless
+    the version was loaded after that row's period. No version is opened or closed.
+    """
+    labels = filter_valid(cleaned).select(
+        F.col(spec.key_field.cleaned).alias(spec.key), "period", "row_id", *(field.raw for field in spec.labels)
+    )
+    columns = {f"_added_{field.stored}": (field.raw, field.lookup) for field in spec.labels}
+    sources = added.with_codes(latest_per_key(labels, [spec.key], ["period", "row_id"]), columns)
+    sources = sources.select(spec.key, "period", *columns).dropna(how="all", subset=list(columns))
+    applies = is_open(spec) & (F.col("period") >= F.coalesce(spec.load_period, F.lit(0)))
+    codes = {
+        name: F.coalesce(F.when(F.col(name) == UNKNOWN_CODE, F.col(f"_added_{name}")), name)
+        for name in (field.stored for field in spec.labels)
+    }
+    return attach(versions, sources, [spec.key], condition=applies).withColumns(codes).drop("period", *columns)
+
+
 def lookup_audit(history: DataFrame, spec: SnapshotSpec, lookups: Lookups) -> DataFrame:
     """Each code that is listed or used, how often the history uses it, and what is wrong with it.
 

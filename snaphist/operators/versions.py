@@ -143,8 +143,9 @@ def count_changes(changes: DataFrame, spec: SnapshotSpec) -> DataFrame:
 def close_versions(history: DataFrame, successors: DataFrame, spec: SnapshotSpec) -> DataFrame:
     """End every open row of a key on the day before the earliest of its `successors` starts."""
     closings = successors.groupBy(spec.key).agg(F.date_sub(F.min(spec.valid_from), 1).alias("closes_on"))
-    end = F.coalesce(F.when(is_open(spec), F.col("closes_on")), F.col(spec.valid_to))
-    return attach(history, closings, [spec.key]).withColumn(spec.valid_to, end).drop("closes_on")
+    current = attach(history.where(is_open(spec)), closings, [spec.key])
+    ended = current.withColumn(spec.valid_to, F.coalesce("closes_on", spec.valid_to)).drop("closes_on")
+    return ended.unionByName(history.where(~F.col(spec.valid_to).eqNullSafe(OPEN_END)))
 
 
 def chain_versions(versions: DataFrame, spec: SnapshotSpec) -> DataFrame:

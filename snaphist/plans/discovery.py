@@ -1,7 +1,7 @@
 """Finding what there is to load after a watermark, on each of the channels by which snapshots arrive."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Row
@@ -11,7 +11,7 @@ from snaphist.functions.periods import add_months
 from snaphist.operators.cleaning import clean_snapshot
 from snaphist.operators.encoding import conform_snapshot
 from snaphist.operators.lookups import Lookups
-from snaphist.operators.partitioning import distinct_periods, spread
+from snaphist.operators.partitioning import spread
 from snaphist.session import concurrently, small_frame
 from snaphist.sources import archives, portal
 from snaphist.sources.csv_files import READABLE, files_of, pending_snapshots, records_of
@@ -39,21 +39,26 @@ class Delivery:
         status: how discovery went: OK, NOTHING_NEW or ERROR.
         periods: the periods that can be loaded, oldest first.
         rows: their cleaned rows.
+        n_rows: how many rows each of them has.
         order: the columns by which the last of a key's rows in a period wins.
         failure: the period with an unreadable file, before which `periods` ends.
         files: every file that was looked at: `name`, `period`, `status` and its `origin`.
         url: the archive link that was chosen.
         error: why discovery failed.
+        read: set while the files are still unread; gives the whole delivery. Until then, `periods` has
+            only the first one.
     """
 
     status: str
     periods: Sequence[int] = ()
     rows: DataFrame | None = None
+    n_rows: Mapping[int, int] = field(default_factory=dict)
     order: Sequence[str] = ()
     failure: Failure | None = None
     files: DataFrame | None = None
     url: str | None = None
     error: str | None = None
+    read: Callable[[], "Delivery"] | None = None
 
     def snapshots(self, spec: SnapshotSpec, lookups: Lookups) -> DataFrame:
         """One conformed record per period and key."""
@@ -63,16 +68,21 @@ class Delivery:
 def parsed_rows(inputs: Inputs, watermark: int | None, max_periods: int | None = None) -> Delivery:
     """The pending periods of the table of parsed rows, or only the oldest `max_periods` of them."""
     pending = inputs.read(SNAPSHOT_ROWS).where(F.col("period") > (watermark or 0))
-    periods = distinct_periods(pending)[:max_periods]
+    n_rows = dict(pending.groupBy("period").count().collect())
+    periods = sorted(n_rows)[:max_periods]
     rows = pending.where(F.col("period") <= max(periods, default=0))
     cleaned = clean_snapshot(spread(rows, "row_id"), inputs.spec)
-    return Delivery(OK if periods else NOTHING_NEW, periods, cleaned, ["row_id"])
+    return Delivery(OK if periods else NOTHING_NEW, periods, cleaned, n_rows, ["row_id"])
 
 
 def landed_files(inputs: Inputs, watermark: int | None) -> Delivery:
     """The CSV files in the landing folder whose period is pending."""
-    scan = scan_landed_files(inputs, F.col("period") > (watermark or 0))
-    return _from_scan(inputs, scan, "file_name", ["file_id"])
+    (first,) = pending_snapshots(inputs.read(SNAPSHOT_FILES), watermark).agg(F.min("period")).first()
+
+    def read() -> Delivery:
+        return _from_scan(inputs, scan_landed_files(inputs, F.col("period") >= first), "file_name", ["file_id"])
+
+    return Delivery(OK, [first], read=read) if first else Delivery(NOTHING_NEW)
 
 
 def publisher_archive(inputs: Inputs, watermark: int | None) -> Delivery:
@@ -88,15 +98,26 @@ def publisher_archive(inputs: Inputs, watermark: int | None) -> Delivery:
     volumes = inputs.read(SNAPSHOT_ARCHIVES).where(F.col("url") == _volume_url(inputs, choice.href))
     if volumes.select("url").isEmpty():
         return Delivery(ERROR, url=choice.href, error="the archive hasn't been downloaded")
-    scan = archives.scan_archives(volumes, inputs.spec, wanted)
-    return replace(_from_scan(inputs, scan, "member_name", ["archive_id", "member_no"]), url=choice.href)
+    members = materialize(archives.list_archive_members(volumes), "members")
+    first, corrupt = members.selectExpr(
+        f"min(period) FILTER (WHERE period >= {wanted})", f"min(archive_id) FILTER (WHERE status = '{archives.CORRUPT}')"
+    ).first()
+    origin = ["archive_id", "member_no"]
+    if corrupt is not None:
+        files = _listing(members.where(F.col("status") == archives.CORRUPT), "member_name", origin)
+        return Delivery(ERROR, files=files, url=choice.href, error=f"volume {corrupt} is corrupt")
+
+    def read() -> Delivery:
+        scan = archives.scan_archives(volumes, inputs.spec, wanted, members=members)
+        return replace(_from_scan(inputs, scan, "member_name", origin), url=choice.href)
+
+    return Delivery(OK, [first], url=choice.href, read=read) if first else Delivery(NOTHING_NEW, url=choice.href)
 
 
 def files_or_archive(inputs: Inputs, watermark: int | None) -> Delivery:
     """Landed files if any are pending, else the publisher's archive."""
-    if pending_snapshots(inputs.read(SNAPSHOT_FILES), watermark).select("period").isEmpty():
-        return publisher_archive(inputs, watermark)
-    return landed_files(inputs, watermark)
+    landed = landed_files(inputs, watermark)
+    return landed if landed.periods else publisher_archive(inputs, watermark)
 
 
 def discover_updates(inputs: Inputs, watermarks: Sequence[int]) -> DataFrame:
@@ -155,20 +176,25 @@ def _volume_url(inputs: Inputs, href: str) -> str:
 def _from_scan(inputs: Inputs, scan: DataFrame, name: str, origin: Sequence[str]) -> Delivery:
     """Parse and clean once, then sort the periods out by the statuses of their files."""
     cleaned = materialize(clean_snapshot(scan, inputs.spec), "cleaned")
-    files = files_of(cleaned, [name, "period", *origin]).select(
-        F.col(name).alias("name"), "period", "status", F.to_json(F.struct(*origin)).alias("origin")
-    )
+    files = _listing(files_of(cleaned, [name, "period", *origin]), name, origin)
     fault = F.when(F.col("status") != READABLE, F.concat_ws(" ", "status", "name", "origin"))
-    faults = dict(files.groupBy("period").agg(F.min(fault)).collect())
-    if None in faults:
-        return Delivery(ERROR, files=files, error=faults[None])
+    faults, n_rows = concurrently(
+        inputs.spark,
+        lambda: dict(files.groupBy("period").agg(F.min(fault)).collect()),
+        lambda: dict(cleaned.groupBy("period").agg(F.count_if(F.col("record_no") > 0)).collect()),
+    )
     failed = min((period for period in faults if faults[period]), default=None)
     periods = sorted(period for period in faults if failed is None or period < failed)
     return Delivery(
-        status=OK if faults else NOTHING_NEW,
+        status=OK,
         periods=periods,
         rows=records_of(cleaned).where(F.col("period") <= max(periods, default=0)),
+        n_rows=n_rows,
         order=[*origin, "record_no"],
         failure=failed and Failure(failed, "read", faults[failed]),
-        files=files if faults else None,
+        files=files,
     )
+
+
+def _listing(files: DataFrame, name: str, origin: Sequence[str]) -> DataFrame:
+    return files.select(F.col(name).alias("name"), "period", "status", F.to_json(F.struct(*origin)).alias("origin"))

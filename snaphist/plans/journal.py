@@ -1,8 +1,8 @@
-"""What a load tells about itself: audit rows, the JSON run log, and reports read back from them."""
+"""What a load tells about itself: the JSON run log, and reports read back from it and from the audit."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,15 +11,12 @@ from pyspark.sql import functions as F
 from snaphist.functions.periods import add_months
 from snaphist.operators.partitioning import with_position
 from snaphist.plans.discovery import Delivery, Failure
-from snaphist.plans.warehouse import AUDIT, FILES_SEEN, UNKNOWN_LABELS, Warehouse
+from snaphist.plans.warehouse import UNKNOWN_LABELS, Warehouse
 from snaphist.session import small_frame
-from snaphist.sources.inputs import STEP_LOG_SCHEMA
 from snaphist.sources.run_logs import ERROR, OK
-
-STEPS = ("read", "clean", "filter", "encode", "diff", "insert", "update", "end")
-
-# A log spells out file names and unknown labels up to this many. Beyond it, it names their table.
-LIST_LIMIT = 10_000
+from snaphist.spec import SnapshotSpec
+from snaphist.storage.audit_log import STEPS
+from snaphist.storage.documents import Document, Listed
 
 _LOG_SCHEMA = """
     periodo_actual_en_mysql string,
@@ -36,7 +33,7 @@ _LOG_SCHEMA = """
 
 @dataclass(frozen=True)
 class PeriodLoad:
-    """The record of one period that has been applied. Times are seconds since the epoch."""
+    """The record of one period that has been applied."""
 
     period: int
     load_id: int
@@ -47,8 +44,6 @@ class PeriodLoad:
     n_updated: int
     history_rows: int
     open_rows: int
-    started_at: float
-    ended_at: float
     null_rates: dict[str, float] | None = None
     invalid_id_rate: float | None = None
 
@@ -70,61 +65,52 @@ class Run:
     @property
     def end_period(self) -> int | None:
         """The watermark for the next run, which after a failure takes up the failed period again."""
-        if self.failure:
+        if self.failure and self.failure.step == "read":
             return add_months(self.failure.period, -1)
         return self.loaded[-1].period if self.loaded else self.start_period
 
 
-def step_audit(
-    warehouse: Warehouse, loaded: Sequence[PeriodLoad], failure: Failure | None, failed_load_id: int | None
-) -> DataFrame:
-    """Eight audit rows for each applied period, and one for the step that failed.
-
-    Spark runs the steps of all periods fused, so their times are those of the period as a whole.
-    """
-    rows = []
-    for load in loaded:
-        n_changes = load.n_inserted + load.n_updated
-        counts = [load.n_read] * 2 + [load.n_valid] * 2 + [n_changes, load.n_inserted, load.n_updated, None]
-        times = [datetime.fromtimestamp(seconds, UTC) for seconds in (load.started_at, load.ended_at)]
-        for number, (step, count) in enumerate(zip(STEPS, counts, strict=True), start=1):
-            rows.append((load.load_id, number, step, load.period, OK, count, *times))
-    if failure:
-        number, now = STEPS.index(failure.step) + 1, datetime.now(UTC)
-        rows.append((failed_load_id, number, failure.step, failure.period, ERROR, None, now, now))
-    return small_frame(warehouse.spark, rows, STEP_LOG_SCHEMA).coalesce(1)
-
-
-def audit_trail(warehouse: Warehouse) -> DataFrame:
-    """The audit rows of all loads so far."""
-    return _read_or_empty(warehouse, AUDIT, STEP_LOG_SCHEMA)
+def audit_by_attempt(warehouse: Warehouse) -> DataFrame:
+    """The audit rows of all loads so far, each with the number of the run that it belongs to."""
+    runs = warehouse.history.ledger.events("load_ids", "attempt int, ids array<bigint>")
+    audit = warehouse.audit.read()
+    attempts = runs.selectExpr("attempt", "explode(ids) AS cd_log_proceso")
+    return audit.join(attempts, "cd_log_proceso").select("attempt", *audit.columns)
 
 
-def watermark_log(start_period: int | None, end_period: int | None, status: str = OK) -> dict[str, Any]:
+def watermark_log(start_period: int | None, end_period: int | None, status: str = OK) -> Document:
     """The least that a run log says: where the run started, how discovery went and where it ended."""
-    return {
-        "periodo_actual_en_mysql": start_period and str(start_period),
-        "descargas": {"status": status, "archivos_para_actualizar": "" if status == ERROR else []},
-        "ultimo_periodo_actualizado": end_period,
-    }
+    return Document(
+        {
+            "periodo_actual_en_mysql": start_period and str(start_period),
+            "descargas": {"status": status, "archivos_para_actualizar": "" if status == ERROR else []},
+            "ultimo_periodo_actualizado": end_period,
+        }
+    )
 
 
-def run_log(warehouse: Warehouse, run: Run, delivery: Delivery, loaded: Sequence[PeriodLoad]) -> dict:
-    """The log of a run. `loaded` may also hold periods that an earlier run applied but never logged."""
-    document = watermark_log(run.start_period, run.end_period, run.discovery_status)
-    discovery = document["descargas"]
+def run_log(warehouse: Warehouse, run: Run, delivery: Delivery, loaded: Sequence[PeriodLoad]) -> Document:
+    """The log of a run, with every file and every unknown label, however many there are.
+
+    `loaded` may also hold periods that an earlier run applied but never logged.
+    """
+    content, lists = watermark_log(run.start_period, run.end_period, run.discovery_status).content, []
+    discovery = content["descargas"]
     discovery |= {name: value for name in ("url", "error") if (value := getattr(delivery, name))}
     if delivery.files is not None and delivery.status == OK:
-        found = _few_enough_to_list(delivery.files.select("name"))
-        names = {"tabla": FILES_SEEN} if found is None else [name for (name,) in found]
-        discovery["archivos_para_actualizar"] = names
+        discovery["archivos_para_actualizar"] = Listed("files")
+        lists.append(delivery.files.selectExpr("'files' AS list", "name AS item"))
+    if profiled := [load.load_id for load in loaded if load.null_rates is not None]:
+        labels = _unknown_labels(warehouse).where(F.col("load_id").isin(profiled))
+        lists.append(labels.selectExpr("concat(load_id, ' ', column_name) AS list", "label AS item"))
 
-    labels = _logged_labels(warehouse, [load for load in loaded if load.null_rates is not None])
-    entries = {load.period: _period_entry(load, labels.get(load.period)) for load in loaded}
+    entries = {load.period: _period_entry(load, warehouse.history.spec) for load in loaded}
     if failure := run.failure:
         step = {"step_name": failure.step, "step_num": STEPS.index(failure.step) + 1}
         entries[failure.period] = {"load_status": ERROR, **step, "error": failure.error}
-    return document | ({"archivo_procesado": entries} if entries else {})
+    if entries:
+        content["archivo_procesado"] = entries
+    return Document(content, reduce(DataFrame.union, lists) if lists else None)
 
 
 def run_report(warehouse: Warehouse) -> DataFrame:
@@ -191,7 +177,7 @@ def _own_logs(warehouse: Warehouse) -> DataFrame:
     return warehouse.logs().select("log_name", F.from_json("body", _LOG_SCHEMA).alias("log")).select("*", "log.*")
 
 
-def _period_entry(load: PeriodLoad, labels: dict | None) -> dict[str, Any]:
+def _period_entry(load: PeriodLoad, spec: SnapshotSpec) -> dict[str, Any]:
     entry = {
         "cd_log_proceso": load.load_id,
         "inicio": {"registros_iniciales": load.n_read, "load_status": OK},
@@ -204,33 +190,12 @@ def _period_entry(load: PeriodLoad, labels: dict | None) -> dict[str, Any]:
     }
     if load.null_rates is not None:
         summary = {"nulos": load.null_rates, "p_cuits_invalidos": load.invalid_id_rate, "load_status": OK}
+        labels = {field.raw: Listed(f"{load.load_id} {field.raw}") for field in spec.labels}
         entry |= {"resumen": summary, "valores_no_registrados": labels}
     return entry
 
 
 def _unknown_labels(warehouse: Warehouse) -> DataFrame:
     schema = "period int, column_name string, label string, n_rows bigint, load_id bigint"
-    return _read_or_empty(warehouse, UNKNOWN_LABELS, schema)
-
-
-def _read_or_empty(warehouse: Warehouse, name: str, schema: str) -> DataFrame:
-    table = warehouse.table(name)
+    table = warehouse.table(UNKNOWN_LABELS)
     return table.read() if table.exists() else small_frame(warehouse.spark, [], schema)
-
-
-def _logged_labels(warehouse: Warehouse, profiled: Sequence[PeriodLoad]) -> dict[int, dict]:
-    if not profiled:
-        return {}
-    of_loads = _unknown_labels(warehouse).where(F.col("load_id").isin([load.load_id for load in profiled]))
-    found = _few_enough_to_list(of_loads.select("period", "column_name", "label"))
-    if found is None:
-        return {load.period: {"tabla": UNKNOWN_LABELS} for load in profiled}
-    labels = {load.period: {field.raw: [] for field in warehouse.history.spec.labels} for load in profiled}
-    for period, column, label in found:
-        labels[period][column].append(label)
-    return labels
-
-
-def _few_enough_to_list(rows: DataFrame) -> list | None:
-    found = rows.take(LIST_LIMIT + 1)
-    return sorted(found) if len(found) <= LIST_LIMIT else None

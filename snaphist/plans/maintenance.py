@@ -1,12 +1,15 @@
 """Jobs for when a load has to be looked at first, finished by hand, undone or amended."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaphist.functions.columns import struct_of
 from snaphist.operators import upkeep
 from snaphist.operators.cleaning import clean_snapshot
-from snaphist.operators.encoding import conform_snapshot
+from snaphist.operators.encoding import conform_snapshot, recode_unknown
+from snaphist.operators.lookups import Lookups
 from snaphist.operators.partitioning import spread
 from snaphist.operators.versions import append_versions, changed_rows, close_versions
 from snaphist.plans.discovery import parsed_rows
@@ -29,7 +32,7 @@ def stage_next_snapshot(inputs: Inputs, output: str) -> DataFrame:
     delivery, lookups, last_id = concurrently(
         inputs.spark,
         lambda: parsed_rows(inputs, warehouse.watermark(inputs), max_periods=1),
-        inputs.lookups,
+        partial(warehouse.lookups, inputs),
         warehouse.history.last_load_id,
     )
     changes = materialize(warehouse.history.diff(delivery.snapshots(spec, lookups), F.lit(last_id + 1)), "changes")
@@ -78,8 +81,9 @@ def roll_back(inputs: Inputs, output: str, period: int) -> None:
 
 def restate_late_snapshot(inputs: Inputs, output: str, period: int) -> None:
     """Splice the parsed rows of a period that the loads skipped into the history. The watermark stays."""
-    spec, history = inputs.spec, Warehouse.seeded(inputs, output).history
-    lookups, last_id = concurrently(inputs.spark, inputs.lookups, history.last_load_id)
+    warehouse = Warehouse.seeded(inputs, output)
+    spec, history = inputs.spec, warehouse.history
+    lookups, last_id = concurrently(inputs.spark, partial(warehouse.lookups, inputs), history.last_load_id)
     rows = spread(inputs.read(SNAPSHOT_ROWS).where(F.col("period") == period), "row_id")
     snapshot = conform_snapshot(clean_snapshot(rows, spec), spec, lookups, ["row_id"], [period])
     restated = upkeep.restate_period(history.read(), snapshot, spec, period, last_id + 1)
@@ -87,6 +91,23 @@ def restate_late_snapshot(inputs: Inputs, output: str, period: int) -> None:
     history.replace(restated, {"restatement": period}, last_load_id=last_id + 1, last_restated=last_restated)
 
 
+def recode_unknown_labels(inputs: Inputs, output: str) -> None:
+    """Add the newly approved labels to the lookups, and put their codes into the open versions in place.
+
+    Otherwise the next load would open a version for every company that has one of them. A label that a
+    lookup has already keeps its code. The lookups are stored last, so a stopped run can be repeated.
+    """
+    spec, warehouse = inputs.spec, Warehouse.seeded(inputs, output)
+    known = {name: warehouse.lookup(inputs, name) for name in spec.lookups}
+    added = {name: inputs.label_additions(name).join(known[name], "label", "left_anti").distinct() for name in known}
+    watermark, new_codes = concurrently(inputs.spark, partial(warehouse.watermark, inputs), partial(Lookups, added))
+    loaded = spread(inputs.read(SNAPSHOT_ROWS).where(F.col("period") <= (watermark or 0)), "row_id")
+    recode = partial(recode_unknown, cleaned=clean_snapshot(loaded, spec), spec=spec, added=new_codes)
+    warehouse.history.rewrite_open(recode, {"recoding": watermark})
+    for name in known:
+        warehouse.stored_lookup(name).replace(known[name].unionByName(added[name]).coalesce(1))
+
+
 def _last_restated(history: HistoryStore) -> int:
     """Both pieces of a version cut by a restatement keep its load period, so a rollback would reopen both."""
     return history.ledger.state.get("last_restated", 0)

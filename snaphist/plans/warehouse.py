@@ -8,17 +8,19 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snaphist.operators.lookups import Lookups
 from snaphist.registry import REGISTRY
 from snaphist.sources.folders import json_logs
 from snaphist.sources.inputs import HISTORY, RUN_LOGS, STEP_LOGS, Inputs
 from snaphist.sources.run_logs import current_watermark
 from snaphist.spec import SnapshotSpec
 from snaphist.storage import files
+from snaphist.storage.audit_log import AuditLog
+from snaphist.storage.documents import Document
 from snaphist.storage.history import HistoryStore
 from snaphist.storage.table import Table
 
 # The tables that loads append to.
-AUDIT = "audit"
 UNKNOWN_LABELS = "unknown_labels"
 FILES_SEEN = "files_seen"
 
@@ -26,7 +28,7 @@ _LOG_NAME = "log_%Y%m%d_%H%M%S.json"
 
 
 class Warehouse:
-    """A folder with `history/`, `run_logs/`, `reports/` and further tables by name.
+    """A folder with `history/`, `audit/`, `run_logs/`, `reports/` and further tables by name.
 
     A change of the history and the log that tells of it can't be written as one. So every commit
     that moves the watermark also notes it as `unlogged_watermark`, and writing the log clears the
@@ -39,6 +41,7 @@ class Warehouse:
         self.spark = spark
         self.location = location
         self.history = HistoryStore(spark, files.join(location, "history"), spec, seed)
+        self.audit = AuditLog(spark, files.join(location, "audit"))
         self._log_folder = files.join(location, "run_logs")
 
     @classmethod
@@ -60,13 +63,25 @@ class Warehouse:
     def logs(self) -> DataFrame:
         return json_logs(self.spark, self._log_folder)
 
+    def stored_lookup(self, name: str) -> Table:
+        return self.table(f"lookups/{name}")
+
+    def lookup(self, inputs: Inputs, name: str) -> DataFrame:
+        """A lookup of `inputs`, with the labels that have been added to it here."""
+        stored = self.stored_lookup(name)
+        return inputs.read(name).unionByName(stored.read()).distinct() if stored.exists() else inputs.read(name)
+
+    def lookups(self, inputs: Inputs) -> Lookups:
+        return Lookups({name: self.lookup(inputs, name) for name in inputs.spec.lookups})
+
     def overlay(self, inputs: Inputs) -> Inputs:
-        """`inputs` with this warehouse's history, logs and audit trail in place of their own, for queries."""
-        frames, audit = {HISTORY: self.history.read()}, self.table(AUDIT)
+        """`inputs` with this warehouse's history, lookups, logs and audit in place of their own, for queries."""
+        extended = [name for name in inputs.spec.lookups if self.stored_lookup(name).exists()]
+        frames = {HISTORY: self.history.read()} | {name: self.lookup(inputs, name) for name in extended}
         if "last_log" in self.history.ledger.state:
             frames[RUN_LOGS] = self.logs()
-        if audit.exists():
-            frames[STEP_LOGS] = audit.read()
+        if self.audit.exists():
+            frames[STEP_LOGS] = self.audit.read()
         return replace(inputs, frames={**inputs.frames, **frames})
 
     def status(self) -> dict[str, Any]:
@@ -87,16 +102,21 @@ class Warehouse:
         """The warehouse's own watermark or, until it has one, that of the run logs among `inputs`."""
         return self.own_watermark() or current_watermark(inputs.read(RUN_LOGS))
 
-    def write_log(self, document: dict[str, Any]) -> None:
-        """Add a run log, named by the current UTC time but always after the one before."""
-        ledger = self.history.ledger
+    def write_log(self, document: Document) -> None:
+        self.confirm_log(self.create_log(document))
+
+    def create_log(self, document: Document) -> str:
+        """Add a run log and return its name: the current UTC time, but always after the one before."""
         moment = datetime.now(UTC).replace(tzinfo=None)
-        if last_log := ledger.state.get("last_log"):
+        if last_log := self.history.ledger.state.get("last_log"):
             moment = max(moment, datetime.strptime(last_log, _LOG_NAME))
         while files.exists(self.spark, path := files.join(self._log_folder, moment.strftime(_LOG_NAME))):
             moment += timedelta(seconds=1)
-        files.create_text(self.spark, path, json.dumps(document, ensure_ascii=False))
-        ledger.commit(last_log=moment.strftime(_LOG_NAME), unlogged_watermark=None, unlogged_periods=[])
+        document.create(self.spark, path)
+        return moment.strftime(_LOG_NAME)
+
+    def confirm_log(self, name: str) -> None:
+        self.history.ledger.commit(last_log=name, unlogged_watermark=None, unlogged_periods=[])
 
     def write_report(self, name: str, document: dict[str, Any]) -> str:
         """Add a JSON report for people to read, and return its path."""

@@ -11,6 +11,7 @@ from snaphist.registry import REGISTRY
 from snaphist.sources import archives, csv_files, portal
 from snaphist.sources.inputs import PORTAL_PAGES, RUN_LOGS, SNAPSHOT_ARCHIVES, SNAPSHOT_FILES, Data, as_inputs
 from snaphist.sources.run_logs import current_watermark
+from snaphist.storage.scratch import materialize
 
 
 def discover_updates(spark: SparkSession, data: Data, first: int = 202109, last: int = 202212) -> DataFrame:
@@ -32,10 +33,10 @@ def detect_headers(spark: SparkSession, data: Data) -> DataFrame:
 
 def read_snapshot_files(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The raw records of all landed snapshots. The unreadable ones are listed in a table under `output`."""
-    snapshots = _landed_snapshots(spark, data)
-    publish(csv_files.unreadable_files(snapshots, REGISTRY).drop("content"), output, "unreadable_files")
-    records = csv_files.read_snapshot(snapshots.drop("file_name"), REGISTRY)
-    return pick(records, ["file_id", "record_no", "period", *REGISTRY.raw_columns])
+    scan = materialize(csv_files.scan_csv(_landed_snapshots(spark, data), REGISTRY), "records")
+    statuses = csv_files.files_of(scan, ["file_id", "file_name", "period"])
+    publish(statuses.where(statuses.status != csv_files.READABLE), output, "unreadable_files")
+    return pick(csv_files.records_of(scan), ["file_id", "record_no", "period", *REGISTRY.raw_columns])
 
 
 def validate_snapshot_files(spark: SparkSession, data: Data) -> DataFrame:
@@ -68,6 +69,7 @@ def read_archives(
 ) -> DataFrame:
     """The raw records of all archived months from `min_period` on. Faults are listed under `output`."""
     scan = archives.scan_archives(as_inputs(spark, data).read(SNAPSHOT_ARCHIVES), REGISTRY, min_period)
+    scan = materialize(scan, "records")
     publish(archives.unreadable_members(scan), output, "unreadable_members")
     origin = ["archive_id", "member_no", "record_no", "period"]
     return pick(csv_files.records_of(scan), [*origin, *REGISTRY.raw_columns])

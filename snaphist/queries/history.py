@@ -6,17 +6,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaphist.analytics import addresses, identity, population
+from snaphist.analytics import addresses, identity, moves, population
 from snaphist.functions.columns import pick
 from snaphist.functions.periods import period_of
-from snaphist.operators import encoding, successions, temporal, upkeep
-from snaphist.operators.cleaning import clean_value
+from snaphist.operators import comparison, encoding, successions, temporal, upkeep
+from snaphist.operators.cleaning import clean_snapshot, clean_value
+from snaphist.operators.partitioning import distinct_periods
 from snaphist.operators.versions import is_open
 from snaphist.queries.common import cleaned_rows, company_history, output_location, publish, raw_rows
 from snaphist.registry import REGISTRY
-from snaphist.sources.inputs import Data, as_inputs
+from snaphist.sources import archives
+from snaphist.sources.csv_files import records_of
+from snaphist.sources.inputs import ABBREVIATIONS, RETYPED_HISTORY, RUN_LOGS, SNAPSHOT_ARCHIVES, Data, as_inputs
+from snaphist.sources.run_logs import current_watermark
 from snaphist.storage import files
 from snaphist.storage.csv_export import export_csv, read_export
+from snaphist.storage.scratch import materialize
 
 AS_OF_DAYS = (date(2019, 12, 31), date(2020, 12, 31), date(2021, 6, 1))
 
@@ -60,6 +65,21 @@ def history_integrity(spark: SparkSession, data: Data) -> DataFrame:
     return upkeep.history_integrity(company_history(spark, data), REGISTRY)
 
 
+def verify_history_against_archives(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Whether the history reproduces each archived record up to the watermark, to find lost writes.
+
+    Corrupt volumes and unreadable members are listed in the table `unchecked` under `output`.
+    """
+    inputs = as_inputs(spark, data)
+    watermark = current_watermark(inputs.read(RUN_LOGS))
+    scan = archives.scan_archives(inputs.read(SNAPSHOT_ARCHIVES), inputs.spec, max_period=watermark or 0)
+    cleaned = materialize(clean_snapshot(scan, inputs.spec), "cleaned")
+    publish(archives.unreadable_members(cleaned), output, "unchecked")
+    records, order = records_of(cleaned), ["archive_id", "member_no", "record_no"]
+    snapshots = encoding.conform_snapshot(records, inputs.spec, inputs.lookups(), order)
+    return comparison.verify_history(snapshots, company_history(spark, data), inputs.spec, distinct_periods(records))
+
+
 def repair_history(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """A new table with sound validity intervals, rebuilt from the load periods."""
     repaired = upkeep.repair_history(company_history(spark, data), REGISTRY)
@@ -96,6 +116,13 @@ def province_moves(spark: SparkSession, data: Data) -> DataFrame:
     return population.province_moves(company_history(spark, data))
 
 
+def real_moves(spark: SparkSession, data: Data) -> DataFrame:
+    """The changes of address that remain once streets and localities are standardized."""
+    inputs = as_inputs(spark, data)
+    versions = company_history(spark, data).unionByName(inputs.read(RETYPED_HISTORY))
+    return moves.real_moves(versions, inputs.read(ABBREVIATIONS))
+
+
 def version_survival(spark: SparkSession, data: Data, until: date = date(2021, 9, 30)) -> DataFrame:
     """How long a company's record stays current, per legal form, as observed up to `until`."""
     return population.version_survival(company_history(spark, data), until)

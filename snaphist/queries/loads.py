@@ -1,7 +1,10 @@
 """Queries that run a load and return what it wrote."""
 
-from contextlib import nullcontext, suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext, suppress
+from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from snaphist.plans import bootstrap, journal, load, maintenance
@@ -10,8 +13,10 @@ from snaphist.plans.load import LoadOptions
 from snaphist.plans.warehouse import Warehouse
 from snaphist.queries.common import output_location, publish, written_history
 from snaphist.sources.database import URL_SETTING, Database, embedded_database
-from snaphist.sources.inputs import Data, as_inputs
+from snaphist.sources.inputs import Data, Inputs, as_inputs
+from snaphist.storage import files
 from snaphist.storage.database_history import DatabaseHistory
+from snaphist.storage.scratch import scratch_folder
 
 
 def initial_load(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -123,6 +128,13 @@ def restate_late_snapshot(
     return written_history(spark, output)
 
 
+def recode_unknown_labels(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """The history with the codes of newly approved labels in its open versions, in place of -1."""
+    output = output_location(spark, output)
+    maintenance.recode_unknown_labels(as_inputs(spark, data), output)
+    return written_history(spark, output)
+
+
 def database_merge(
     spark: SparkSession, data: Data, output: str | None = None, url: str | None = None
 ) -> DataFrame:
@@ -132,15 +144,33 @@ def database_merge(
     either it is an embedded one, which only works when Spark runs on one machine.
     """
     inputs, output = as_inputs(spark, data), output_location(spark, output)
-    url = url or spark.conf.get(URL_SETTING, None)
-    with nullcontext(Database.configured(spark, url)) if url else embedded_database(spark) as database:
-        history = DatabaseHistory(database, inputs.spec)
+    with _database_history(inputs, url) as history:
         history.create(inputs)
         run = load.catch_up(inputs, output, LoadOptions(profile=False, database=history), max_periods=1)
         load_id = run.loaded[-1].load_id if run.loaded else None
         return publish(history.touched_rows(load_id), output, "touched_rows")
 
 
+def database_bootstrap_and_update(
+    spark: SparkSession, data: Data, output: str | None = None, url: str | None = None, header_file: str | None = None
+) -> DataFrame:
+    """The history in a SQL database after the initial load and one monthly run over the CSV files.
+
+    The database is chosen as for `database_merge`. `header_file` gives the order of the files' columns.
+    Without it, one is written with the register's usual order.
+    """
+    inputs, output = as_inputs(spark, data), output_location(spark, output)
+    if header_file is None:
+        header_file = files.join(scratch_folder(spark, "header"), "columns.csv")
+        files.create_text(spark, header_file, ",".join(inputs.spec.raw_columns))
+    inputs = inputs.with_header_file(header_file)
+    with _database_history(inputs, url) as history:
+        history.store_lookups(inputs)
+        if bootstrap.initial_load(inputs, output, history)["period"]:
+            load.incremental_load(inputs, output, LoadOptions(database=history))
+        return publish(history.read(), output, "database_history")
+
+
 def stage_counts(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """For each pending month of the parsed rows: how many are read, valid, new and changed."""
     output = output_location(spark, output)
@@ -152,13 +182,38 @@ def step_audit(spark: SparkSession, data: Data, output: str | None = None) -> Da
     """The audit trail of an incremental load: its steps per period, up to the one that failed."""
     output = output_location(spark, output)
     load.incremental_load(as_inputs(spark, data), output, LoadOptions(profile=False, consolidate=False))
-    return journal.audit_trail(Warehouse(spark, output)).selectExpr(
+    return Warehouse(spark, output).audit.read().selectExpr(
         "period", "step_num", "step_name", "step_status", "registros_procesados AS n_rows", "cd_log_proceso"
     )
 
 
+def audit_load_attempts(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """A drill of the audit: the next month's load fails for want of its lookups, is killed, and succeeds."""
+    inputs, output = as_inputs(spark, data), output_location(spark, output)
+    astray = dict.fromkeys(inputs.spec.lookups, scratch_folder(spark, "no-lookups"))
+    without_lookups = replace(inputs, tables={**inputs.tables, **astray})
+
+    def stop(period: PeriodLoad) -> None:
+        raise AbruptStop
+
+    with suppress(AnalysisException):
+        load.catch_up(without_lookups, output, LoadOptions(profile=False), max_periods=1)
+    with suppress(AbruptStop):
+        load.catch_up(inputs, output, LoadOptions(profile=False, before_commit=stop), max_periods=1)
+    load.catch_up(inputs, output, LoadOptions(profile=False), max_periods=1)
+    return journal.audit_by_attempt(Warehouse(spark, output))
+
+
 def run_report(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The report of a catch-up: each month's counts, null rates, invalid ids and unknown labels."""
     output = output_location(spark, output)
     load.catch_up(as_inputs(spark, data), output, LoadOptions(consolidate=False))
     return journal.run_report(Warehouse(spark, output))
+
+
+@contextmanager
+def _database_history(inputs: Inputs, url: str | None) -> Iterator[DatabaseHistory]:
+    spark = inputs.spark
+    url = url or spark.conf.get(URL_SETTING, None)
+    with nullcontext(Database.configured(spark, url)) if url else embedded_database(spark) as database:
+        yield DatabaseHistory(database, inputs.spec)

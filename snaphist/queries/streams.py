@@ -55,7 +55,7 @@ def stream_drop_repeats(spark: SparkSession, data: Data, output: str | None = No
     """The snapshot rows without redelivered copies; corrections stay."""
     output = output_location(spark, output)
     drain(ingest.drop_repeats(as_inputs(spark, data).stream(SNAPSHOT_ROWS), REGISTRY, output))
-    return ingest.distinct_rows_table(spark, output).read()
+    return ingest.distinct_rows_table(spark, output).read().drop("digest")
 
 
 def stream_quality_windows(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

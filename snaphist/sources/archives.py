@@ -42,19 +42,26 @@ def list_archive_members(volumes: DataFrame) -> DataFrame:
 
 
 def scan_archives(
-    volumes: DataFrame, spec: SnapshotSpec, min_period: int, block_bytes: int = BLOCK_BYTES
+    volumes: DataFrame,
+    spec: SnapshotSpec,
+    min_period: int = 1_01,
+    block_bytes: int = BLOCK_BYTES,
+    max_period: int = 9999_12,
+    members: DataFrame | None = None,
 ) -> DataFrame:
-    """`scan_csv` of the members from `min_period` on; no others are unpacked.
+    """`scan_csv` of the members from `min_period` to `max_period`; no others are unpacked.
 
     A corrupt volume appears as a file with status CORRUPT and no period. Members larger than a block
-    are streamed out of their volume and parsed by many tasks.
+    are streamed out of their volume and parsed by many tasks. `members` is their `list_archive_members`,
+    for a caller that has stored it.
     """
-    limits = {"min_period": min_period, "block_bytes": block_bytes}
-    wanted = F.col("period") >= min_period
+    limits = {"periods": range(min_period, max_period + 1), "block_bytes": block_bytes}
+    wanted = F.col("period").between(min_period, max_period)
     small = _open_volumes(volumes, partial(unzip.whole_if_small, **limits))
     scan = scan_csv(small.where(wanted | (F.col("member_no") == 0)).select(*MEMBER_COLUMNS, "content"), spec)
 
-    large = _open_volumes(volumes, unzip.list_only).where(wanted & (F.col("n_bytes") > block_bytes))
+    members = list_archive_members(volumes) if members is None else members
+    large = members.where(wanted & (F.col("n_bytes") > block_bytes))
     if not large.isEmpty():
         path = F.concat_ws("/", "archive_id", "member_no").alias("path")
         blocks = _open_volumes(volumes, partial(unzip.blocks_if_large, **limits)).where(wanted)

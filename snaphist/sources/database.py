@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import pairwise
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -19,6 +20,12 @@ URL_SETTING = f"{SETTINGS_PREFIX}url"
 # The SQL state with which the embedded database confirms that it has been dropped.
 _DROPPED = "08006"
 
+# The class of SQL states in which a missing table is reported.
+_UNKNOWN_NAME = "42"
+
+# About this many keys tell where a table is cut into ranges.
+_SAMPLED_KEYS = 2_000
+
 
 class DatabaseWriteError(RuntimeError):
     """A write that the database refused or that didn't arrive whole."""
@@ -48,14 +55,27 @@ class Database:
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
         """A whole table. Filters and column selection reach the database.
 
-        With `split_on`, a non-null integer column, all connections share the read. They do so by
-        remainder rather than by range, because ids crowd into a few narrow ranges.
+        With `split_on`, a non-null integer column, the connections share the read by ranges, which an
+        index can serve. Ids crowd into a few narrow stretches, so the ranges are cut at quantiles.
         """
-        shares = split_on and [
-            f"MOD(ABS({self.column(split_on)}), {self.connections}) = {share}"
-            for share in range(self.connections)
-        ]
-        return self.spark.read.jdbc(self.url, table, predicates=shares, properties=dict(self.properties))
+        ranges = None
+        if cuts := split_on and self._quantiles(table, split_on):
+            key = self.column(split_on)
+            inner = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
+            ranges = [f"{key} < {cuts[0]}", *inner, f"{key} >= {cuts[-1]}"]
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=dict(self.properties))
+
+    def has_table(self, table: str) -> bool:
+        try:
+            self.select_numbers(f"SELECT COUNT(*) FROM {table} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            if str(error.java_exception.getSQLState()).startswith(_UNKNOWN_NAME):
+                return False
+            raise
+        return True
+
+    def count(self, table: str) -> int:
+        return self.select_numbers(f"SELECT COUNT(*) FROM {table}")[0]
 
     def read_lookup(self, table: str) -> DataFrame:
         """A lookup's first two columns, whatever their names, as (code, label)."""
@@ -66,12 +86,17 @@ class Database:
         """Create a table with the columns and rows of a DataFrame. It is an error if it exists."""
         self._write(rows, table, "errorifexists")
 
-    def append_rows(self, rows: DataFrame, table: str) -> None:
-        """Append by column name. Each task commits on its own, so a retried one can double its rows."""
+    def append_rows(self, rows: DataFrame, table: str) -> int:
+        """Append by column name, and return by how many rows the table has grown.
+
+        Each task commits on its own, so a retried one can double its rows. The count shows that.
+        """
+        before = self.count(table) if self.has_table(table) else 0
         self._write(rows, table, "append")
+        return self.count(table) - before
 
-    def stage_rows(self, rows: DataFrame, table: str, attempts: int = 3) -> None:
-        """Make the given rows, which may be none, the exact content of a staging table.
+    def stage_rows(self, rows: DataFrame, table: str, attempts: int = 3) -> int:
+        """Make the given rows, which may be none, the exact content of a staging table, and count them.
 
         A task that is lost just after its commit runs again. A count shows that, and the table is
         then loaded anew.
@@ -79,9 +104,8 @@ class Database:
         n_rows = rows.count()
         for _ in range(attempts):
             self.execute([f"TRUNCATE TABLE {table}"])
-            self.append_rows(rows, table)
-            if self.select_numbers(f"SELECT COUNT(*) FROM {table}") == [n_rows]:
-                return
+            if self.append_rows(rows, table) == n_rows:
+                return n_rows
         raise DatabaseWriteError(f"{table} doesn't hold the {n_rows} rows that were sent to it")
 
     def execute(self, statements: Sequence[str]) -> None:
@@ -103,6 +127,13 @@ class Database:
             result.next()
             return [result.getLong(column + 1) for column in range(result.getMetaData().getColumnCount())]
 
+    def _quantiles(self, table: str, column: str) -> list[int]:
+        """Cuts between the connections' shares, from the keys that a number ending in 1 divides."""
+        key, step = self.column(column), self.count(table) // (10 * _SAMPLED_KEYS) * 10 + 1
+        sample = self.read(f"(SELECT DISTINCT {key} FROM {table} WHERE MOD({key}, {step}) = 0) sampled")
+        shares = [share / self.connections for share in range(1, self.connections)]
+        return sorted(set(map(int, sample.approxQuantile(column, shares, 0.01))))
+
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.options(batchsize=self.batch_rows, numPartitions=self.connections)
         try:

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaphist.operators.partitioning import with_position
-from snaphist.session import small_frame
 
 # Spark can't hold more than 2 GiB in one value. Larger files than this are passed on by location.
 LARGEST_CONTENT_BYTES = 2**30
@@ -46,7 +45,7 @@ def numbered_listing(spark: SparkSession, folder: str, pattern: str = "*") -> Da
     for a failed delivery, so the rows come from Spark's listing. Such a file has no `landed_at`.
     """
     scan = _binary_files(spark, folder, pattern)
-    listed = small_frame(spark, [(uri,) for uri in scan.inputFiles()], "uri string").select(plain_path("uri"))
+    listed = _listed_files(scan).select(plain_path("value"))
     times = scan.select(plain_path("_metadata.file_path"), F.col("modificationTime").alias("landed_at"))
     numbered = with_position(listed.join(times, "path", "left"), ["landed_at", "path"], "file_id")
     return numbered.withColumn("file_name", _name_in("path"))
@@ -74,6 +73,14 @@ def _with_content(spark: SparkSession, folder: str, pattern: str, largest_conten
     return files.select("file_id", "file_name", "landed_at", *contents.columns[1:])
 
 
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """The URIs that Spark holds in planning a scan, as a table. They don't pass through Python."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
+
+
 def _name_in(path: str) -> Column:
     return F.substring_index(path, "/", -1)
 

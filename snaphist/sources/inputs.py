@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +22,9 @@ HISTORY = "company_history"
 STAGED_VERSIONS = "staged_versions"
 RUN_LOGS = "run_logs"
 STEP_LOGS = "step_logs"
+RETYPED_HISTORY = "retyped_history"
+ABBREVIATIONS = "address_abbreviations"
+LABEL_ADDITIONS = "label_additions"
 
 LOOKUP_SCHEMA = "code bigint, label string"
 STEP_LOG_SCHEMA = (
@@ -35,6 +38,7 @@ _FIXED_SCHEMAS = {
     PORTAL_PAGES: "page_id bigint, url string, fetched_at timestamp, html string",
     RUN_LOGS: "log_name string, body string",
     STEP_LOGS: STEP_LOG_SCHEMA,
+    ABBREVIATIONS: "abbreviation_id bigint, short_form string, full_form string",
 }
 
 # The tables that a folder of ordinary files can stand in for.
@@ -70,8 +74,10 @@ class Inputs:
         return given or files.join(self.folder, f"{table}.parquet")
 
     def schema(self, table: str) -> StructType | str:
-        if table in (HISTORY, STAGED_VERSIONS):
+        if table in (HISTORY, STAGED_VERSIONS, RETYPED_HISTORY):
             return self.spec.history_schema
+        if table == LABEL_ADDITIONS:
+            return ", ".join(["label string", *(f"{_code_column(name)} bigint" for name in self.spec.lookups)])
         if table == SNAPSHOT_ROWS:
             raw = ", ".join(f"{quoted(name)} string" for name in self.spec.raw_columns)
             return f"row_id bigint, period int, landed_at timestamp, {raw}"
@@ -99,6 +105,14 @@ class Inputs:
     def lookups(self) -> Lookups:
         return Lookups({name: self.read(name) for name in self.spec.lookups})
 
+    def label_additions(self, lookup: str) -> DataFrame:
+        """The (code, label) that have been newly approved for a lookup."""
+        return self.read(LABEL_ADDITIONS).selectExpr(f"{_code_column(lookup)} AS code", "label").dropna()
+
+    def with_header_file(self, path: str) -> "Inputs":
+        """The same input, with the columns of its CSV files in the order of the one line of a file."""
+        return replace(self, spec=self.spec.with_header(files.read_text(self.spark, path)))
+
 
 # What a query reads: the folder of the input tables, or `Inputs` where they lie apart.
 Data = str | Inputs
@@ -106,3 +120,7 @@ Data = str | Inputs
 
 def as_inputs(spark: SparkSession, data: Data) -> Inputs:
     return data if isinstance(data, Inputs) else Inputs(spark, str(data))
+
+
+def _code_column(lookup: str) -> str:
+    return quoted(f"cd_{lookup.removeprefix('look_')}")

@@ -64,18 +64,18 @@ def list_only(archive: ZipFile, member: ZipInfo) -> Iterator[dict]:
     yield {}
 
 
-def whole_if_small(archive: ZipFile, member: ZipInfo, min_period: int, block_bytes: int) -> Iterator[dict]:
+def whole_if_small(archive: ZipFile, member: ZipInfo, periods: range, block_bytes: int) -> Iterator[dict]:
     """The content of a wanted member that fits in one block; null if it can't be unpacked."""
-    if _is_wanted(member, min_period) and member.file_size <= block_bytes:
+    if _is_wanted(member, periods) and member.file_size <= block_bytes:
         try:
             yield {"content": archive.read(member)}
         except _DAMAGE:
             yield {"content": None}
 
 
-def blocks_if_large(archive: ZipFile, member: ZipInfo, min_period: int, block_bytes: int) -> Iterator[dict]:
+def blocks_if_large(archive: ZipFile, member: ZipInfo, periods: range, block_bytes: int) -> Iterator[dict]:
     """A larger wanted member in blocks of whole lines. A block that can't be unpacked is null, and the last."""
-    if _is_wanted(member, min_period) and member.file_size > block_bytes:
+    if _is_wanted(member, periods) and member.file_size > block_bytes:
         numbers = count()
         try:
             with archive.open(member) as stream:
@@ -106,6 +106,6 @@ def _rows(volume: BinaryIO, unpack: Unpack) -> Iterator[dict]:
             yield from (entry | row for row in unpack(archive, member))
 
 
-def _is_wanted(member: ZipInfo, min_period: int) -> bool:
+def _is_wanted(member: ZipInfo, periods: range) -> bool:
     digits = re.search("[0-9]{6}", member.filename)
-    return digits is not None and int(digits[0]) >= min_period
+    return digits is not None and int(digits[0]) in periods and 1 <= int(digits[0]) % 100 <= 12

@@ -4,7 +4,7 @@ A *period* is a month, written as the integer YYYYMM. A history holds one row pe
 version, valid from one day to another with both days included.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum, auto
 
@@ -99,6 +99,13 @@ class SnapshotSpec:
         if not self.key_field.required:
             raise ValueError("the key must be a required field")
 
+    def with_header(self, line: str) -> "SnapshotSpec":
+        """The same dataset, delivered in the order of a comma-separated line of names."""
+        names = tuple(name.strip().strip('"') for name in line.removeprefix("\N{BYTE ORDER MARK}").split(","))
+        if names[0] != self.key_field.raw or len(set(names)) < len(names):
+            raise ValueError(f"a header must start with {self.key_field.raw} and name no column twice")
+        return replace(self, raw_columns=names)
+
     def field(self, stored: str) -> Field:
         """The field with the given history name."""
         return self.fields[self.business.index(stored)]

@@ -22,8 +22,9 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of everything in a folder."""
     file_system, resolved = _resolve(spark, path)
-    return file_system.getFileStatus(resolved).getLen()
+    return file_system.getContentSummary(resolved).getLength()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -56,6 +57,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file. Raises FileExistsError if the new name is taken."""
+    (file_system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise FileExistsError(new_path)
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     file_system, resolved = _resolve(spark, folder)
     file_system.delete(resolved, True)

@@ -1,11 +1,11 @@
 """A version history on Parquet, which can't be updated in place."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,8 +16,7 @@ from snaphist.spec import SnapshotSpec
 from snaphist.storage import files
 from snaphist.storage.ledger import Ledger
 
-_KINDS_OF_PART = ("closed", "open", "changes")
-_LAST_PERIOD = 9999_12
+_KINDS_OF_PART = ("closed", "open", "changes", "revisions")
 
 
 @dataclass(frozen=True)
@@ -30,11 +29,12 @@ class Totals:
 
 
 class HistoryStore:
-    """A history as three lists of folders, so that a load writes little more than what changed.
+    """A history as lists of folders, so that a load writes little more than what changed.
 
     - `closed`: versions that have ended. A load neither compares nor rewrites them.
     - `open`: the current versions as of the last consolidation.
     - `changes`: the change sets since, each with its last committed period. `read` applies them.
+    - `revisions`: the change sets of a stream. Each takes the place of the earlier ones for its keys.
 
     A new store starts from the Parquet table at `seed`, if any, which it only reads. The seed is
     fixed by the first committed change, and no longer needed after the first consolidation.
@@ -44,7 +44,7 @@ class HistoryStore:
         self.spark = spark
         self.spec = spec
         self.ledger = Ledger(spark, location)
-        state = {"seed": seed, "closed": [], "open": [], "changes": {}} | self.ledger.state
+        state = {"seed": seed, "closed": [], "open": [], "changes": {}, "revisions": []} | self.ledger.state
         if seed and state["seed"] and not state["changes"]:
             state["seed"] = files.qualified(spark, seed)
         self.ledger.state = state
@@ -60,10 +60,13 @@ class HistoryStore:
 
     def diff(self, snapshots: DataFrame, load_id: Column) -> DataFrame:
         """The changes that conformed snapshots make to the history."""
-        pending = self.committed_changes() if self.ledger.state["changes"] else None
+        pending = self.committed_changes() if self._has_changes else None
         return diff_snapshot(snapshots, self._base(), self.spec, load_id, pending)
 
     def totals(self) -> Totals:
+        """The figures that the last load left in the ledger or, after any other change, those of a count."""
+        if noted := self.ledger.state.get("totals"):
+            return Totals(**noted | {"last_load_id": self.ledger.state["last_load_id"]})
         last_id = F.greatest(F.max(self.spec.load_id), F.lit(self.ledger.state.get("last_load_id", 0)))
         return Totals(*self.read().agg(F.count("*"), F.count_if(is_open(self.spec)), last_id).first())
 
@@ -79,18 +82,29 @@ class HistoryStore:
     def read_changes(self, *parts: str) -> DataFrame:
         return self._read_parts(parts, change_schema(self.spec))
 
-    def commit_period(self, part: str, period: int, event: dict | None = None, **state: Any) -> None:
-        """Put a stored change set in force up to and including `period`."""
+    def commit_period(
+        self, part: str, period: int, totals: Totals | None = None, event: dict | None = None, **state: Any
+    ) -> None:
+        """Put a stored change set in force up to and including `period`, which leads to `totals`."""
         self._refuse_if_pinned()
-        self.ledger.commit(event, changes={**self.ledger.state["changes"], part: period}, **state)
+        changes = {**self.ledger.state["changes"], part: period}
+        self.ledger.commit(event, changes=changes, totals=totals and asdict(totals), **state)
 
     def pin(self, **state: Any) -> None:
         """Hold the stored versions as they are, for a stream that keeps working out its changes from them."""
         self.ledger.commit(pinned=True, **state)
 
-    def replace_changes(self, changes: DataFrame, **state: Any) -> None:
-        """Store a change set and put it in force instead of all those since the last consolidation."""
-        self.ledger.commit(changes={self.write_changes(changes): _LAST_PERIOD}, **state)
+    def unpin(self, **state: Any) -> None:
+        self.ledger.commit(pinned=False, **state)
+
+    def revise_changes(self, keys: DataFrame | None, changes: DataFrame, batch_id: int) -> None:
+        """Put `changes` in force, and withdraw what earlier batches made of `keys`. Nothing else is rewritten."""
+        rows = changes if keys is None else changes.unionByName(keys, allowMissingColumns=True)
+        part = self.write_changes(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        parts = [*self.ledger.state["revisions"], part]
+        if merged := self.ledger.parts_to_merge(parts):
+            parts = [*parts[: -len(merged)], self.write_changes(self._latest_revisions(merged))]
+        self.ledger.commit(revisions=parts, totals=None, batch_id=batch_id)
 
     def committed_changes(self) -> DataFrame:
         """The changes in force since the last consolidation."""
@@ -98,12 +112,18 @@ class HistoryStore:
             self.read_changes(part).where(F.col(self.spec.load_period) <= last_period)
             for part, last_period in self.ledger.state["changes"].items()
         ]
+        if revisions := self.ledger.state["revisions"]:
+            in_force.append(self._latest_revisions(revisions).where("change_type IS NOT NULL").drop("batch_id"))
         return reduce(DataFrame.unionByName, in_force or [self.read_changes()])
 
     def consolidate(self) -> None:
         """Write the committed changes into the stored versions, so that reading needs no join."""
-        if self.ledger.state["changes"] or self.ledger.state["seed"]:
-            self.rewrite_open(lambda versions: versions)
+        if self._has_changes or self.ledger.state["seed"]:
+            self.rewrite_open(lambda versions: versions, totals=self.ledger.state.get("totals"))
+
+    def sort_open_versions(self) -> None:
+        """Consolidate into files that are sorted by key, so that a few keys can be read without the others."""
+        self._commit_versions(self._changeable(), self.ledger.state["closed"], None, {}, by_key=True)
 
     def rewrite_open(
         self, change: Callable[[DataFrame], DataFrame], event: dict | None = None, **state: Any
@@ -122,6 +142,10 @@ class HistoryStore:
     def unused_folders(self) -> list[str]:
         return self.ledger.unused_folders(part for kind in _KINDS_OF_PART for part in self.ledger.state[kind])
 
+    @property
+    def _has_changes(self) -> bool:
+        return bool(self.ledger.state["changes"] or self.ledger.state["revisions"])
+
     def _refuse_if_pinned(self) -> None:
         if self.ledger.state.get("pinned"):
             raise RuntimeError(f"a stream keeps the history at {self.ledger.location}; nothing else may change it")
@@ -132,14 +156,24 @@ class HistoryStore:
         return self._read_parts(self.ledger.state["open"])
 
     def _changeable(self) -> DataFrame:
-        if not self.ledger.state["changes"]:
+        if not self._has_changes:
             return self._base()
         return apply_changes(self._base(), self.committed_changes(), self.spec)
 
-    def _commit_versions(self, versions: DataFrame, kept: list[str], event: dict | None, state: dict) -> None:
+    def _latest_revisions(self, parts: Sequence[str]) -> DataFrame:
+        """Each key's rows of the last batch that touched it. A row without a change type only marks the key."""
+        rows = self._read_parts(parts, change_schema(self.spec).add("batch_id", "long"))
+        is_latest = F.col("batch_id") == F.max("batch_id").over(Window.partitionBy(self.spec.key))
+        return rows.withColumn("is_latest", is_latest).where("is_latest").drop("is_latest")
+
+    def _commit_versions(
+        self, versions: DataFrame, kept: list[str], event: dict | None, state: dict, by_key: bool = False
+    ) -> None:
         self._refuse_if_pinned()
         part = self.ledger.new_part()
         flagged = pick(versions, self.spec.history_columns).withColumn("open", is_open(self.spec))
+        if by_key:
+            flagged = flagged.sortWithinPartitions("open", self.spec.key)
         flagged.write.partitionBy("open").parquet(self.ledger.path(part))
         written = [name for name in files.names_in(self.spark, self.ledger.path(part)) if "=" in name]
         self.ledger.commit(
@@ -148,7 +182,8 @@ class HistoryStore:
             closed=kept + [f"{part}/{name}" for name in written if name != "open=true"],
             open=[f"{part}/{name}" for name in written if name == "open=true"],
             changes={},
-            **state,
+            revisions=[],
+            **{"totals": None} | state,
         )
 
     def _read_parts(self, parts: Sequence[str], schema: StructType | None = None) -> DataFrame:

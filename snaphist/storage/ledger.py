@@ -2,7 +2,7 @@
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaphist.storage import files
 
+_MOST_PARTS = 16
+
 
 class Ledger:
     """The record of what has been committed at one location.
@@ -51,6 +53,16 @@ class Ledger:
         records = self.spark.read.schema(f"event struct<{kind}: struct<{fields}>>").json(self._record_folder)
         return records.where(f"event.{kind} IS NOT NULL").select(f"event.{kind}.*")
 
+    def parts_to_merge(self, parts: Sequence[str]) -> list[str]:
+        """Once there are many parts, the newest ones, back to the oldest that those after it outweigh.
+
+        A part is thus rewritten only into one of twice its size, and so a logarithmic number of times.
+        """
+        if len(parts) < _MOST_PARTS:
+            return []
+        sizes = [files.size(self.spark, self.path(part)) for part in parts]
+        return next((list(parts[at:]) for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), [])
+
     def unused_folders(self, parts_in_use: Iterable[str]) -> list[str]:
         """The written folders of which nothing is in use: superseded, or left by a failed write.
 

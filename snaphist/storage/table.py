@@ -13,11 +13,12 @@ class Table:
     """Parquet folders under `location`, of which a ledger names those that count.
 
     A stream passes its `batch_id` with each write, so that a batch replayed after a restart is
-    stored only once.
+    stored only once. With `sort_by`, each file is sorted, so that a filter can skip most of its pages.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, location: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()):
         self._ledger = Ledger(spark, location)
+        self._sort_by = tuple(sort_by)
         self._partition_by = tuple(partition_by)
 
     @property
@@ -34,9 +35,7 @@ class Table:
     def read(self) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"nothing has been committed at {self._ledger.location}")
-        schema = StructType.fromJson(self._ledger.state["schema"])
-        reader = self._ledger.spark.read.schema(schema).option("basePath", self._ledger.data_folder)
-        return pick(reader.parquet(*self.folders), schema.names)
+        return self._read_parts(self._parts)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
         """Make `rows` the whole content, even if there are none. They may be derived from `read()`."""
@@ -45,6 +44,11 @@ class Table:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
         return self._write(rows, self._parts, batch_id)
 
+    def compact(self) -> None:
+        """Merge the small parts that many appends have left."""
+        if merged := self._ledger.parts_to_merge(self._parts):
+            self._write(self._read_parts(merged).hint("rebalance"), self._parts[: -len(merged)], None)
+
     def unused_folders(self) -> list[str]:
         return self._ledger.unused_folders(self._parts)
 
@@ -52,10 +56,17 @@ class Table:
     def _parts(self) -> list[str]:
         return self._ledger.state.get("parts", [])
 
+    def _read_parts(self, parts: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._ledger.state["schema"])
+        reader = self._ledger.spark.read.schema(schema).option("basePath", self._ledger.data_folder)
+        return pick(reader.parquet(*map(self._ledger.path, parts)), schema.names)
+
     def _write(self, rows: DataFrame, kept: list[str], batch_id: int | None) -> "Table":
         if batch_id is not None and self.has_batch(batch_id):
             return self
         part = self._ledger.new_part()
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         rows.write.partitionBy(*self._partition_by).parquet(self._ledger.path(part))
         progress = {} if batch_id is None else {"batch_id": batch_id}
         self._ledger.commit(parts=[*kept, part], schema=rows.schema.jsonValue(), **progress)

@@ -9,33 +9,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from snaphist.functions.columns import struct_of
-from snaphist.operators.partitioning import distinct_periods
+from snaphist.operators.partitioning import distinct_periods, matching
 from snaphist.session import concurrently
 from snaphist.sources.csv_files import pending_snapshots, read_snapshot, unreadable_files
 from snaphist.spec import SnapshotSpec
 from snaphist.storage import files
-from snaphist.storage.scratch import materialize
+from snaphist.storage.scratch import Workspace, materialize
 from snaphist.storage.table import Table
 from snaphist.streaming.sinks import checkpointed
 
 
 def drop_repeats(rows: DataFrame, spec: SnapshotSpec, output: str) -> DataStreamWriter:
-    """Append each row to `distinct_rows_table` unless its period has one with the very same raw values."""
+    """Append each row to `distinct_rows_table` unless its period has one with the very same raw values.
+
+    A batch looks up the stored `digest` of its rows first, and reads the values only of those that it finds.
+    """
     table = distinct_rows_table(rows.sparkSession, output)
     values = struct_of(spec.raw_columns).alias("values")
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            return
         unseen = batch.groupBy("period", values).agg(F.min("row_id").alias("row_id"))
-        if table.exists():
-            stored = table.read().where(F.col("period").isin(distinct_periods(batch)))
-            unseen = unseen.join(stored.select("period", values), ["period", "values"], "left_anti")
-        table.append(unseen.select("row_id", "period", "values.*"), batch_id)
+        unseen = unseen.withColumn("digest", F.xxhash64("period", "values"))
+        with Workspace(batch.sparkSession) as workspace:
+            if table.exists():
+                arrived = workspace.table(unseen, "arrived")
+                stored = table.read().where(F.col("period").isin(distinct_periods(arrived)))
+                found = matching(stored.select("digest"), arrived.select("digest").distinct()).distinct()
+                alike = matching(stored, workspace.table(found, "digests")).select("digest", "period", values)
+                unseen = arrived.join(alike, alike.columns, "left_anti")
+            table.append(unseen.select("row_id", "period", "values.*", "digest"), batch_id)
+        table.compact()
 
     return checkpointed(rows, output).foreachBatch(store)
 
 
 def distinct_rows_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, files.join(output, "rows"), ["period"])
+    return Table(spark, files.join(output, "rows"), ["period"], sort_by=["digest"])
 
 
 class FileIngest:

@@ -11,14 +11,15 @@ from snaphist.functions.columns import pick, struct_of
 from snaphist.operators.cleaning import clean_snapshot
 from snaphist.operators.encoding import valid_records
 from snaphist.operators.lookups import Lookups
-from snaphist.operators.partitioning import attach, latest_per_key, spread_batch
+from snaphist.operators.partitioning import attach, latest_per_key, matching, spread_batch
 from snaphist.operators.versions import diff_snapshot, is_open
+from snaphist.plans.journal import watermark_log
 from snaphist.plans.warehouse import Warehouse
 from snaphist.session import concurrently
 from snaphist.sources.inputs import Inputs
 from snaphist.spec import SnapshotSpec
 from snaphist.storage import files
-from snaphist.storage.scratch import materialize
+from snaphist.storage.scratch import Workspace, materialize
 from snaphist.storage.table import Table
 from snaphist.streaming.sinks import UpsertTable, checkpointed
 
@@ -28,11 +29,14 @@ def merge_into_history(rows: DataFrame, inputs: Inputs, output: str) -> DataStre
 
     A late row or a correction can change versions that an earlier batch made. So the history as of
     the first start stays as it is, each key's best record per period is kept, and a batch works
-    the changes out anew for just the keys that it touches. Other jobs can no longer change it.
+    the changes out anew and writes them for just the keys that it touches. Other jobs can't change the
+    history until `end_stream`.
     """
     spec, warehouse = inputs.spec, Warehouse.seeded(inputs, output)
-    history, records = warehouse.history, warehouse.table("streamed_records")
-    lookups, start = concurrently(inputs.spark, inputs.lookups, partial(_starting_point, warehouse, inputs))
+    history, records = warehouse.history, _streamed_records(warehouse)
+    lookups, start = concurrently(
+        inputs.spark, partial(warehouse.lookups, inputs), partial(_starting_point, warehouse, inputs)
+    )
     load_id = F.col("period").cast("bigint") + start["last_load_id"]
     best_per_period = partial(latest_per_key, keys=[spec.key, "period"], order=["row_id"])
 
@@ -42,27 +46,53 @@ def merge_into_history(rows: DataFrame, inputs: Inputs, output: str) -> DataStre
         arrived = best_per_period(_valid_records(spread_batch(batch, "row_id"), spec, lookups))
         records.append(arrived.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         stored, original = records.read(), history.consolidated_open_versions()
-        if len(records.folders) == 1:
-            changes = diff_snapshot(stored, original, spec, load_id)
-        else:
-            touched = stored.where(F.col("batch_id") == batch_id).select(spec.key).distinct()
-            snapshots = best_per_period(stored.join(touched, spec.key, "left_semi"))
-            current = attach(original, touched, [spec.key], "left_semi")
-            untouched = history.committed_changes().join(touched, spec.key, "left_anti")
-            changes = diff_snapshot(snapshots, current, spec, load_id).unionByName(untouched)
-        history.replace_changes(changes, batch_id=batch_id)
+        if not history.ledger.state["revisions"]:
+            history.revise_changes(None, diff_snapshot(stored, original, spec, load_id), batch_id)
+            return
+        with Workspace(batch.sparkSession) as workspace:
+            touched = workspace.table(stored.where(F.col("batch_id") == batch_id).select(spec.key).distinct(), "keys")
+            snapshots, current = best_per_period(matching(stored, touched)), matching(original, touched)
+            history.revise_changes(touched, diff_snapshot(snapshots, current, spec, load_id), batch_id)
+        records.compact()
 
     return checkpointed(rows.where(F.col("period") > (start["watermark"] or 0)), output).foreachBatch(merge)
 
 
+def end_stream(inputs: Inputs, output: str) -> int | None:
+    """Hand the history of a stopped stream over to the batch loads, and return their watermark.
+
+    That is the highest period that the stream has merged, so end it only when that period is complete.
+    """
+    warehouse = Warehouse.existing(inputs.spark, output, inputs.spec)
+    history, state = warehouse.history, warehouse.history.ledger.state
+    if not state.get("pinned"):
+        raise ValueError(f"no stream keeps the history at {output}")
+    start, last_period = state["stream_start"], None
+    if "batch_id" in state:
+        merged = _streamed_records(warehouse).read().where(F.col("batch_id") <= state["batch_id"])
+        (last_period,) = merged.agg(F.max("period")).first()
+    watermark = last_period or start["watermark"]
+    history.unpin(unlogged_watermark=watermark, last_load_id=start["last_load_id"] + (last_period or 0))
+    history.consolidate()
+    warehouse.write_log(watermark_log(start["watermark"], watermark))
+    return watermark
+
+
+def _streamed_records(warehouse: Warehouse) -> Table:
+    location = files.join(warehouse.location, "streamed_records")
+    return Table(warehouse.spark, location, sort_by=[warehouse.history.spec.key])
+
+
 def _starting_point(warehouse: Warehouse, inputs: Inputs) -> dict:
     """The watermark and last load id as of the stream's first start, which also copies the history."""
     history = warehouse.history
     if "stream_start" not in history.ledger.state:
         watermark, last_id, _ = concurrently(
-            inputs.spark, partial(warehouse.watermark, inputs), history.last_load_id, history.consolidate
+            inputs.spark, partial(warehouse.watermark, inputs), history.last_load_id, history.sort_open_versions
         )
         history.pin(stream_start={"watermark": watermark, "last_load_id": last_id})
+    if not history.ledger.state["pinned"]:
+        raise ValueError(f"the stream at {warehouse.location} has been ended")
     return history.ledger.state["stream_start"]
 
 

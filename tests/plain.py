@@ -11,8 +11,16 @@ from decimal import Decimal
 from html.parser import HTMLParser
 
 from snaphist.registry import ARCHIVE_STEM, REGISTRY
-from snaphist.sources.csv_files import NULL_TOKENS
-from snaphist.spec import FIRST_START, INCREMENTAL, OPEN_END, Kind
+from snaphist.spec import Kind, Rules
+
+# Stated here once more, so that a slip in the library's own values shows.
+FIRST_START, OPEN_END = date(1900, 1, 1), date(2100, 12, 31)
+INCREMENTAL = Rules("incremental", allow_month_end=False, short_text_limit=20, reject_malformed_keys=True)
+INITIAL = Rules("initial", allow_month_end=True, short_text_limit=None, reject_malformed_keys=False)
+NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 _END_MARK = "\N{END OF TEXT}"
 

@@ -20,6 +20,9 @@ TABLES = (
     "staged_versions",
     "run_logs",
     "step_logs",
+    "retyped_history",
+    "address_abbreviations",
+    "label_additions",
     *REGISTRY.lookups,
 )
 

@@ -22,13 +22,14 @@ def read_table(data_dir: str, name: str) -> list[dict]:
 
 
 def add_rows(inputs: Inputs, table: str, rows: Iterable[tuple | Mapping]) -> None:
-    """Add one Parquet file to an input table."""
+    """Add one Parquet file to an input table, at once, since a stream may be watching."""
     schema = inputs.schema(table)
     schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
     folder = Path(inputs.location(table))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(named, schema), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(pa.Table.from_pylist(named, schema), folder / ".draft")
+    (folder / ".draft").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def bag(rows) -> Counter:

@@ -60,6 +60,25 @@ def test_a_load_can_keep_its_history_in_a_database(spark, sample_dir, output, ca
     assert totals == Totals(last["history_rows"], last["open_rows"], last["load_id"])
 
 
+def test_a_database_is_started_and_updated_from_files_in_another_column_order(spark, sample_dir, tmp_path, output, capsys):
+    key, name, founded, *others = REGISTRY.raw_columns
+    (tmp_path / "header.txt").write_text("\ufeff" + ",".join([key, founded, name, *others]) + "\r\n")
+    (tmp_path / "landing").mkdir()
+    # A made-up company.
+    for period, title in [(202001, "Alfa"), (202002, "Beta")]:
+        (tmp_path / "landing" / f"{period}.csv").write_text(f"30123456789,2001-01-01,{title}")
+    with embedded_database(spark) as database:
+        history = DatabaseHistory(database, REGISTRY)
+        history.store_lookups(Inputs(spark, sample_dir))
+        arguments = ["--output", output, "--database-url", database.url, "--header-file", f"{tmp_path}/header.txt"]
+        arguments += ["--files", f"snapshot_files={tmp_path}/landing"]
+        assert cli.main(["initial-load", *arguments]) == 0
+        assert json.loads(capsys.readouterr().out)["appended_rows"] == 1
+        assert [cli.main([job, *arguments]) for job in ("update", "load-files")] == [0, 0]
+        stored = history.read().select("nb_razon_social", "cd_periodo_proceso")
+        assert_same_rows(stored, [("alfa", None), ("beta", 202002)])
+
+
 def test_a_query_stores_its_result(spark, sample_dir, output, capsys):
     assert cli.main(["query", "last_watermark", "--input", sample_dir, "--output", output]) == 0
     stored = json.loads(capsys.readouterr().out)

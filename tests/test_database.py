@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from snaphist.plans.bootstrap import initial_load
 from snaphist.plans.load import LoadOptions, catch_up
 from snaphist.sources.database import Database, DatabaseWriteError, embedded_database
-from snaphist.sources.inputs import SNAPSHOT_ROWS
+from snaphist.sources.inputs import SNAPSHOT_FILES, SNAPSHOT_ROWS
 from snaphist.storage.database_history import DatabaseHistory
 from tests.shops import SHOPS, delivered, shop_inputs, snapshots_of, version
 from tests.support import add_rows, assert_same_rows, final_plan
@@ -61,8 +62,9 @@ def test_a_refused_row_undoes_the_whole_period(database, history, inputs, output
 
 
 def test_every_row_arrives_when_the_count_is_a_multiple_of_the_batch_size(spark, database):
-    database.append_rows(spark.range(20_000, numPartitions=1).withColumn("twice", F.col("id") * 2), "numbers")
-    database.append_rows(spark.range(1).selectExpr("7L AS twice", "id"), "numbers")
+    numbers = spark.range(20_000, numPartitions=1).withColumn("twice", F.col("id") * 2)
+    assert database.append_rows(numbers, "numbers") == 20_000
+    assert database.append_rows(spark.range(1).selectExpr("7L AS twice", "id"), "numbers") == 1
     assert database.select_numbers("SELECT COUNT(*) FROM numbers") == [20_001]
     assert database.select_numbers('SELECT COUNT(*) FROM numbers WHERE "twice" = 7') == [1]
 
@@ -72,9 +74,28 @@ def test_staging_recovers_from_a_task_that_ran_twice(spark, database, monkeypatc
     database.append_rows(rows, "staging")
 
     def append_repeatedly(self, *arguments):
-        for _ in range(next(repeats)):
-            append(self, *arguments)
+        return sum(append(self, *arguments) for _ in range(next(repeats)))
 
     monkeypatch.setattr(Database, "append_rows", append_repeatedly)
     database.stage_rows(rows, "staging")
     assert database.select_numbers("SELECT COUNT(*) FROM staging") == [5]
+
+
+def test_keys_that_crowd_into_narrow_stretches_are_read_in_even_ranges(spark, database):
+    database.create_table(spark.range(4_000).selectExpr("id + if(id % 10 = 0, 9000000000000, 0) AS id"), "numbers")
+    sizes = database.read("numbers", split_on="id").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in sizes) == 4_000 and max(size for _, size in sizes) < 600
+
+
+def test_touched_rows_show_what_the_history_really_holds(database, history, inputs, output):
+    (loaded,) = catch_up(inputs, output, LoadOptions(profile=False, database=history), max_periods=1).loaded
+    database.execute([f"""UPDATE {history.table} SET "valid_to" = '2001-01-01' WHERE "valid_to" = '2019-12-31'"""])
+    closed = history.touched_rows(loaded.load_id).where("effect = 'closed'").drop("effect")
+    assert_same_rows(closed, [version(301, "old", end="2001-01-01")] * 2)
+
+
+def test_an_initial_load_leaves_an_existing_history_alone(history, inputs, output):
+    add_rows(inputs, SNAPSHOT_FILES, [])
+    with pytest.raises(ValueError, match="would discard"):
+        initial_load(inputs, output, history)
+    assert_same_rows(history.read(), BEFORE)

@@ -17,13 +17,14 @@ from snaphist.plans.warehouse import FILES_SEEN, Warehouse
 from snaphist.queries.loads import AbruptStop
 from snaphist.sources.inputs import (
     HISTORY,
+    LABEL_ADDITIONS,
     PORTAL_PAGES,
     SNAPSHOT_ARCHIVES,
     SNAPSHOT_FILES,
     SNAPSHOT_ROWS,
     STAGED_VERSIONS,
 )
-from snaphist.sources.run_logs import parse_run_logs
+from snaphist.sources.run_logs import logged_unknown_labels, parse_run_logs
 from tests.shops import LANDED, SHOPS, delivered, shop_inputs, version, zipped
 from tests.support import add_rows, assert_same_rows
 
@@ -99,7 +100,7 @@ def test_an_unreadable_file_ends_the_load_before_its_period(spark, inputs, outpu
         [(201912, 202003, "ERROR", "read"), (202003, 202003, "ERROR", "read")],
     )
     assert_same_rows(
-        journal.audit_trail(warehouse).groupBy("cd_log_proceso", "period", "step_status").count(),
+        warehouse.audit.read().groupBy("cd_log_proceso", "period", "step_status").count(),
         [(2, 202001, "OK", 8), (3, 202002, "OK", 8), (4, 202004, "ERROR", 1), (5, 202004, "ERROR", 1)],
     )
     broken = warehouse.table(FILES_SEEN).read().where("status != 'ok' AND attempt = 1")
@@ -123,7 +124,8 @@ def test_a_stopped_run_leaves_the_last_whole_period_and_is_finished_by_the_next(
     assert [(period.period, period.attempt) for period in resumed.loaded] == [(202003, 2)]
     assert_same_rows(names_and_periods(spark, output), [*so_far, ("name 3", 202003)])
     assert list(logs_in(output)[0]["archivo_procesado"]) == ["202001", "202002", "202003"]
-    assert journal.audit_trail(stored(spark, output)).count() == 24
+    steps = stored(spark, output).audit.read().groupBy("cd_log_proceso").agg(F.count("step_status"), F.count("*"))
+    assert_same_rows(steps, [(2, 8, 8), (3, 8, 8), (4, 6, 7), (5, 8, 8)])
     assert load.catch_up(three_months, output, QUICK).discovery_status == "Sin actualizaciones"
 
 
@@ -152,7 +154,8 @@ def test_an_error_is_logged_and_raised_and_keeps_its_period_out(spark, three_mon
         load.catch_up(three_months, output, LoadOptions(profile=False, before_commit=refuse_february))
     (log,) = logs_in(output)
     assert log["ultimo_periodo_actualizado"] == 202001
-    assert log["archivo_procesado"]["202002"]["error"] == "too many changes"
+    failure = {"load_status": "ERROR", "step_name": "update", "step_num": 7, "error": "too many changes"}
+    assert log["archivo_procesado"]["202002"] == failure
     assert_same_rows(names_and_periods(spark, output), [("old", 201912), ("name 1", 202001)])
 
 
@@ -269,13 +272,35 @@ def test_staging_is_emptied_when_nothing_has_changed(spark, three_months, output
     assert stored(spark, output).table(maintenance.STAGING).read().isEmpty()
 
 
-def test_a_log_names_the_table_when_there_are_too_many_labels_to_list(spark, inputs, output, monkeypatch):
-    monkeypatch.setattr(journal, "LIST_LIMIT", 1)
-    add_rows(inputs, SNAPSHOT_ROWS, [delivered(n, 202001, "301", "x", town) for n, town in enumerate("ab")])
-    load.catch_up(inputs, output)
-    assert logs_in(output)[0]["archivo_procesado"]["202001"]["valores_no_registrados"] == {"tabla": "unknown_labels"}
-    report = json.loads(journal.run_report(stored(spark, output)).first().report)
-    assert report["valores_no_registrados"] == {"town": ["a", "b"]}
+def test_a_log_lists_every_file_and_every_unknown_label(spark, inputs, output):
+    land(inputs, {f"{n}-202001.csv": f'301,x,"[""{n}\\ñ]"'.encode() for n in range(10_001)})
+    load.incremental_load(inputs, output)
+    logs = stored(spark, output).logs()
+    assert_same_rows(parse_run_logs(logs).select("n_files"), [(10_001,)])
+    labels = logged_unknown_labels(logs, SHOPS, inputs.lookups()).select("label")
+    assert_same_rows(labels, [(f'["{n}\\ñ]',) for n in range(10_001)])
+    assert len(logs_in(output)[0]["archivo_procesado"]["202001"]["valores_no_registrados"]["town"]) == 10_001
+
+
+def test_a_load_that_fails_while_encoding_says_so_and_keeps_its_watermark(spark, inputs, output):
+    add_rows(inputs, SNAPSHOT_ROWS, [delivered(1, 202003, "301", "new")])
+    with pytest.raises(AnalysisException):
+        load.catch_up(replace(inputs, tables={"towns": f"{output}-nowhere"}), output)
+    (log,) = logs_in(output)
+    assert (log["archivo_procesado"]["202003"]["step_name"], log["ultimo_periodo_actualizado"]) == ("encode", 201912)
+    expected = [("read", "OK"), ("clean", "OK"), ("filter", "OK"), ("encode", "ERROR")]
+    assert_same_rows(stored(spark, output).audit.read().select("step_name", "step_status"), expected)
+
+
+def test_after_recoding_a_newly_known_label_opens_no_version(spark, tmp_path, output):
+    inputs = shop_inputs(spark, tmp_path, version(301, "a", town=-1), version(302, "b"))
+    towns = [("301", "a", "East"), ("302", "b", "North")]
+    add_rows(inputs, SNAPSHOT_ROWS, [delivered(0, period, *shop) for period in (201912, 202001) for shop in towns])
+    add_rows(inputs, LABEL_ADDITIONS, [("east", 7), ("east", 8), ("north", 9), (None, 10), ("west", None)])
+    for _ in range(2):
+        maintenance.recode_unknown_labels(inputs, output)
+    assert load.catch_up(inputs, output, QUICK).loaded[0].n_updated == 0
+    assert_same_rows(stored(spark, output).history.read(), [version(301, "a", town=8), version(302, "b")])
 
 
 def test_a_period_without_a_valid_row_still_moves_the_watermark(spark, tmp_path, output):

@@ -1,16 +1,19 @@
 """Queries that SQL can't state return what plain Python works out, row by row and month by month."""
 
 import json
+import unicodedata
 from collections import Counter, defaultdict
-from itertools import combinations
+from datetime import date, timedelta
+from itertools import combinations, pairwise, product
 
 import pytest
+import regex
 
 from snaphist.functions.periods import add_months, period_range
 from snaphist.queries import deliveries, history, loads, operations_sql, snapshots, snapshots_sql, streams
 from snaphist.registry import ADDRESS_ROLES, REGISTRY
-from snaphist.spec import FIRST_START, INITIAL, OPEN_END
 from tests import plain
+from tests.plain import FIRST_START, INITIAL, OPEN_END
 from tests.support import assert_same_rows, read_table, records
 
 
@@ -166,6 +169,7 @@ def test_initial_load(result_of, landed, lookups):
 
 
 def test_incremental_load_and_its_step_audit(result_of, versions, landed, lookups, watermark):
+    used_ids = {row["cd_log_proceso"] for row in versions} | {None}
     applied, failed = load_files(versions, [file for file in landed if file["period"] > watermark], lookups)
     assert_same_rows(result_of(loads.incremental_load), versions)
 
@@ -175,6 +179,107 @@ def test_incremental_load_and_its_step_audit(result_of, versions, landed, lookup
         counts |= {"insert": new, "update": changed, "end": None}
         expected += [(period, no, step, "OK", counts[step]) for no, step in enumerate(counts, start=1)]
     assert_same_rows(result_of(loads.step_audit).drop_columns("cd_log_proceso"), expected)
+    audited = {(row["period"], row["cd_log_proceso"]) for row in records(result_of(loads.step_audit))}
+    assert len(audited) == len(dict(audited)) == len(set(dict(audited).values()) - used_ids)
+    added = (row for row in versions if row["cd_log_proceso"] not in used_ids)
+    assert {(row["cd_periodo_proceso"], row["cd_log_proceso"]) for row in added} <= audited
+
+
+def test_audit_load_attempts(result_of, data_dir, versions, lookups, watermark):
+    rows = sorted(read_table(data_dir, "snapshot_rows"), key=lambda row: row["row_id"])
+    period = min(row["period"] for row in rows if row["period"] > watermark)
+    last_id = max(row["cd_log_proceso"] or 0 for row in versions)
+    raws = [row for row in rows if row["period"] == period]
+    valid = plain.accepted(raws, period, lookups)
+    new, changed = plain.merge(versions, valid, period, 0)
+    names = ["read", "clean", "filter", "encode", "diff", "insert", "update", "end"]
+    sound = [("OK", count) for count in [len(raws)] * 2 + [len(valid)] * 2 + [new + changed, new, changed, None]]
+    attempts = {1: [*sound[:3], ("ERROR", None)], 2: [*sound[:6], (None, None)], 3: sound}
+    expected = [
+        (attempt, last_id + attempt, number + 1, names[number], period, *outcome)
+        for attempt, outcomes in attempts.items()
+        for number, outcome in enumerate(outcomes)
+    ]
+    audit = result_of(loads.audit_load_attempts)
+    assert_same_rows(audit.drop_columns(["started_at", "ended_at"]), expected)
+    steps = sorted(records(audit), key=lambda row: (row["attempt"], row["step_num"]))
+    assert all((row["ended_at"] is None) == (row["step_status"] is None) for row in steps)
+    times = [moment for row in steps for moment in (row["started_at"], row["ended_at"]) if moment]
+    assert all(earlier < later for earlier, later in pairwise(times))
+
+
+def test_database_bootstrap_and_update(result_of, landed, lookups):
+    period = min(file["period"] for file in landed)
+    raws = [raw for f in landed if f["period"] == period for raw in plain.raw_records(f["content"], by_name=True)]
+    stamps = dict(zip(REGISTRY.history_columns[-4:], [FIRST_START, OPEN_END, None, None], strict=True))
+    versions = [record | stamps for record in plain.accepted(raws, period, lookups, INITIAL)]
+    load_files(versions, [file for file in landed if file["period"] > period], lookups)
+    assert_same_rows(result_of(loads.database_bootstrap_and_update), versions)
+
+
+def test_recode_unknown_labels(result_of, data_dir, versions, lookups, watermark):
+    additions = read_table(data_dir, "label_additions")
+    rows = sorted(read_table(data_dir, "snapshot_rows"), key=lambda row: (row["period"], row["row_id"]))
+    loaded = (row for row in rows if row["period"] <= watermark and plain.accepted([row], row["period"], lookups))
+    sources = {(clean := plain.clean(row, row["period"]))["nu_cuit"]: (row["period"], clean) for row in loaded}
+    n_recoded = 0
+    for row, field in product(versions, REGISTRY.labels):
+        period, source = sources.get(row["nu_cuit"], (-1, None))
+        if row["fh_fin_registro"] == OPEN_END and row[field.stored] == -1 and period >= (row["cd_periodo_proceso"] or 0):
+            label, column = source[field.stored], field.lookup.replace("look_", "cd_")
+            codes = [added[column] for added in additions if added["label"] == label and added[column] is not None]
+            if codes and label is not None and all(entry["label"] != label for entry in lookups[field.lookup]):
+                row[field.stored], n_recoded = max(codes), n_recoded + 1
+    assert n_recoded
+    assert_same_rows(result_of(loads.recode_unknown_labels), versions)
+
+
+def test_verify_history_against_archives(result_of, versions, volumes, lookups, watermark):
+    archived, by_key, expected = {}, defaultdict(list), []
+    for member in sorted((m for volume in volumes for m in volume["members"] or []), key=lambda m: m["order"]):
+        if (period := member["period"]) and period <= watermark:
+            valid = plain.accepted(plain.raw_records(member["content"]), period, lookups)
+            archived |= {(period, record["nu_cuit"]): record for record in valid}
+    for row in versions:
+        by_key[row["nu_cuit"]].append(row)
+    for (period, key), record in archived.items():
+        day = date(period // 100, period % 100, 1)
+        in_force = (row for row in by_key[key] if row["fh_inicio_registro"] <= day <= row["fh_fin_registro"])
+        matches = [record.items() <= row.items() for row in in_force]
+        status = {(): "missing", (False,): "differs", (True,): "ok"}.get(tuple(set(matches)), "conflicting")
+        expected.append((period, key, len(matches), sum(matches), status))
+    assert_same_rows(result_of(history.verify_history_against_archives), expected)
+
+
+def test_real_moves(result_of, data_dir, versions):
+    entries = sorted(read_table(data_dir, "address_abbreviations"), key=lambda entry: entry["abbreviation_id"])
+    full = {entry["short_form"]: entry["full_form"] for entry in entries}
+
+    def standard(text):
+        words = regex.findall(r"[\p{L}0-9]+", regex.sub(r"\p{M}", "", unicodedata.normalize("NFD", (text or "").lower())))
+        return " ".join(full.get(word, word) for word in words) or None
+
+    def parts(row, role):
+        province, number = row[f"cd_provincia_dom_{role}"], row[f"nu_calle_dom_{role}"] or 0
+        names = (standard(row[f"nb_{name}_dom_{role}"]) for name in ("localidad", "calle"))
+        return (None if province == -1 else province, *names, number if number > 0 else None)
+
+    def differ(a, b):
+        if isinstance(a, str) and isinstance(b, str) and min(len(a), len(b)) > 5:
+            return regex.sub("[^0-9]", "", a) != regex.sub("[^0-9]", "", b) or plain.edit_distance(a, b, 1) > 1
+        return None not in (a, b) and a != b
+
+    days, expected = defaultdict(lambda: (set(), set())), []
+    for row, role in product(versions + read_table(data_dir, "retyped_history"), ADDRESS_ROLES):
+        if row["fh_inicio_registro"] <= row["fh_fin_registro"]:
+            days[row["nu_cuit"], row["fh_fin_registro"] + timedelta(1), role][0].add(parts(row, role))
+            days[row["nu_cuit"], row["fh_inicio_registro"], role][1].add(parts(row, role))
+    for change, sides in days.items():
+        compared = ((list(map(differ, old, new)), *old, *new) for old, new in product(*sides))
+        if moves := [(differing.index(True), *shown) for differing, *shown in compared if any(differing)]:
+            scope, *shown = min(moves, key=lambda move: [(value is not None, value) for value in move])
+            expected.append((*change, ["province", "locality", "street", "number"][scope], *shown))
+    assert_same_rows(result_of(history.real_moves), expected)
 
 
 def test_archive_refresh_load(result_of, versions, pages, volumes, lookups, watermark):

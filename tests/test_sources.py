@@ -1,5 +1,6 @@
 """Files, archives, pages and logs. Every broken one here is made up for the test."""
 
+import io
 import json
 import os
 import random
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaphist.session import small_frame
-from snaphist.sources import archives, csv_files, folders, landing, portal, run_logs
+from snaphist.sources import archives, csv_files, folders, landing, portal, run_logs, unzip
 from tests import plain
 from tests.shops import SHOPS, zipped
 from tests.support import assert_same_rows
@@ -34,6 +35,12 @@ def test_quoting_null_tokens_and_short_records(spark):
     assert_same_rows(csv_files.read_snapshot(files_of(spark, content.encode()), SHOPS), expected)
 
 
+def test_every_null_token_is_null(spark):
+    content = "".join(f'301,{token},"{token}"\n' for token in plain.NULL_TOKENS).encode()
+    parsed = csv_files.read_snapshot(files_of(spark, content), SHOPS)
+    assert_same_rows(parsed.select("name", "town"), [(None, None)] * 19)
+
+
 def random_files(count: int, most_pieces: int) -> list[bytes]:
     dice = random.Random(2)
     pieces = [b",", b'"', b'""', b',"', b'",', b"\n", b"\n", b"\r\n", b"a", b" ", b"\\", b"NA", "ñ".encode()]
@@ -118,6 +125,12 @@ def test_a_damaged_member_spoils_neither_its_volume_nor_the_job(spark, block_byt
     )
 
 
+def test_only_members_of_a_wanted_real_month_are_unpacked():
+    archive = zipfile.ZipFile(io.BytesIO(zipped(dict.fromkeys(["201912", "202001", "202013", "999999"], b"301"))))
+    wanted = range(202001, 10**6)
+    assert [m.filename for m in archive.infolist() if list(unzip.whole_if_small(archive, m, wanted, 9))] == ["202001"]
+
+
 def test_random_members_unpacked_in_blocks_of_a_few_bytes(spark):
     contents = random_files(2000, most_pieces=40)
     volume = zipped({f"202001-{number}.csv": content for number, content in enumerate(contents)})

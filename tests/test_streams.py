@@ -9,13 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from snaphist.plans.load import catch_up
 from snaphist.plans.maintenance import roll_back
 from snaphist.plans.warehouse import Warehouse
 from snaphist.queries import streams, streams_sql
 from snaphist.session import small_frame
 from snaphist.sources.inputs import SNAPSHOT_FILES, SNAPSHOT_ROWS
-from snaphist.streaming.ingest import FileIngest
-from snaphist.streaming.register import merge_into_history
+from snaphist.storage import ledger
+from snaphist.streaming.ingest import FileIngest, distinct_rows_table, drop_repeats
+from snaphist.streaming.register import end_stream, merge_into_history
 from snaphist.streaming.sinks import UpsertTable, drain
 from tests.rough_tables import TABLES
 from tests.shops import LANDED, SHOPS, delivered, shop_inputs, version
@@ -90,6 +92,39 @@ def test_a_late_correction_withdraws_a_version_and_no_other_job_may_interfere(sp
         roll_back(inputs, output, 201911)
 
 
+def test_small_batches_leave_a_large_one_alone_and_a_batch_load_can_take_over(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(ledger, "_MOST_PARTS", 6)
+    inputs = shop_inputs(spark, tmp_path, version(301, "old"))
+    names = {int(f"30{number}"): f"shop {number}" for number in range(5_000)}
+    add_rows(inputs, SNAPSHOT_ROWS, [delivered(0, 202001, str(shop), name) for shop, name in names.items()])
+    stream = merge_into_history(inputs.stream(SNAPSHOT_ROWS), inputs, output).start()
+    stream.processAllAvailable()
+    (large,) = Warehouse(spark, output, SHOPS).history.folders()["revisions"]
+    for number in range(10):
+        names[300 + number] = "old"
+        add_rows(inputs, SNAPSHOT_ROWS, [delivered(1, 202001, str(300 + number), "old")])
+        stream.processAllAvailable()
+    stream.stop()
+
+    first, *later = Warehouse(spark, output, SHOPS).history.folders()["revisions"]
+    assert first == large and len(later) < 6 and spark.read.parquet(*later).count() <= 20
+    assert end_stream(inputs, output) == 202001
+    assert_same_rows(Warehouse(spark, output, SHOPS).history.read().select("shop", "name"), names.items())
+    add_rows(inputs, SNAPSHOT_ROWS, [delivered(2, 202002, "301", "new")])
+    assert [(load.period, load.n_updated) for load in catch_up(inputs, output).loaded] == [(202002, 1)]
+    with pytest.raises(ValueError, match="has been ended"):
+        merge_into_history(inputs.stream(SNAPSHOT_ROWS), inputs, output)
+
+
+def test_rows_with_one_digest_are_told_apart_by_their_values(spark, tmp_path, output):
+    inputs = shop_inputs(spark, tmp_path)
+    for row_id, values in enumerate([("a", None), (None, "a"), ("a", None)]):
+        add_rows(inputs, SNAPSHOT_ROWS, [delivered(row_id, 202001, "301", *values)])
+        drain(drop_repeats(inputs.stream(SNAPSHOT_ROWS), SHOPS, output))
+    stored = distinct_rows_table(spark, output).read()
+    assert_same_rows(stored.agg(F.sum("row_id"), F.count("*"), F.count_distinct("digest")), [(1, 2, 1)])
+
+
 def test_an_upsert_table_is_the_same_before_and_after_it_is_compacted(spark, output):
     table = UpsertTable(spark, output, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), max_parts=2)
     for batch_id in range(4):
