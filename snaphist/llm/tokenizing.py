@@ -5,7 +5,7 @@ numbers. `unpacked` turns such a value into an array.
 """
 
 import os
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from snaphist.llm.arrays import binary_array, flat
+from snaphist.llm.arrays import binary_array, bounds_of, flat
 from snaphist.llm.expressions import text_or_empty
 
 ID = np.dtype("<u4")
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 _MOST_KNOWN_WORDS = 1_000_000
 _LONGEST_KNOWN_WORD = 40
 _WORDS_PER_CALL = 2_000
+_WORDS_PER_PHRASE = 40
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,38 +53,61 @@ class WordEncoder:
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the UTF-8 texts that lie between `bounds` in `data`, and the bounds of each text's ids."""
-        cuts = _word_bounds(data, bounds)
+        is_cut = _is_between_words(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        distinct = pa.array(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, id_bounds = flat(distinct.take(words.indices), ID)
+        ids, id_bounds = flat(pa.array(self._ids_of(words.dictionary), pa.large_binary()).take(words.indices), ID)
         return ids, id_bounds[np.searchsorted(cuts, bounds)]
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        # Spark gives each task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def _ids_of(self, distinct: pa.Array) -> list[bytes]:
         tokenizer, known = self._shared.value
         if len(known) > _MOST_KNOWN_WORDS:
-            known.clear()
+            # The words that came first are mostly the frequent ones.
+            while len(known) > _MOST_KNOWN_WORDS // 2:
+                known.popitem()
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(known.get, words))
         missing = [place for place, found in enumerate(ids) if found is None]
         for start in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[start : start + _WORDS_PER_CALL]
-            encodings = tokenizer.encode_batch_fast([words[at].decode() for at in places], add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                ids[place] = array("I", encoding.ids).tobytes()
+            for place, found in zip(places, _tokenized(tokenizer, distinct.take(places)), strict=True):
+                ids[place] = found
                 if len(words[place]) <= _LONGEST_KNOWN_WORD:
-                    known[words[place]] = ids[place]
+                    known[words[place]] = found
         return ids
 
 
-def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and every space or line feed behind a character that surely is no white space.
+def _tokenized(tokenizer: Tokenizer, words: pa.Array) -> np.ndarray:
+    """The packed ids of each word.
+
+    Most of the library's time for one word is overhead, so the words are strung together into phrases,
+    and the tokens' offsets tell them apart again.
+    """
+    # Spark gives each task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    data, bounds = flat(words)
+    breaks = np.flatnonzero(~_is_between_words(data)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_PHRASE == 0))
+    phrases = binary_array(data, bounds[breaks]).view(pa.string()).to_pylist()
+    encodings = tokenizer.encode_batch(phrases, add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID)
+    starts = np.array([start for encoding in encodings for start, _ in encoding.offsets], np.int64)
+    character_bounds = bounds_of(starts_character(data))[bounds]
+    starts += np.repeat(character_bounds[breaks[:-1]], list(map(len, encodings)))
+    return binary_array(ids, np.searchsorted(starts, character_bounds)).to_numpy(zero_copy_only=False)
+
+
+def starts_character(data: np.ndarray) -> np.ndarray:
+    return (data & 0xC0) != 0x80
+
+
+def _is_between_words(data: np.ndarray) -> np.ndarray:
+    """For each place up to the end: whether a space or line feed follows a character that surely is no white space.
 
     Those characters are printable ASCII and U+00C0 to U+07FF, whose first byte is 0xC3 to 0xDF.
     """
     ends_word = (data > 0x20) & (data < 0x7F)
     ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_word[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
-    is_cut[bounds] = True
-    return np.flatnonzero(is_cut)
+    is_between = np.zeros(len(data) + 1, bool)
+    is_between[1:-1] = ends_word[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    return is_between
