@@ -1,15 +1,17 @@
 """Remove the lines that repeat an earlier line in nearly the same words, by an exact set-similarity join.
 
-1. Lines with the same words in the same order are settled by a digest.
+1. Equal lines are settled by a digest.
 2. The words of the others are ordered by rarity. Two similar lines share one of their first few words,
    the *prefix*, so only those are indexed.
-3. Entries of a word that pass the length and positional filters with any other entry are *suspects*.
+3. Entries of a word that pass the length and positional filters with any other entry are *suspects*. So are
+   all entries of a word that is too frequent for one task.
 4. Suspects are verified by their Jaccard similarity: first against the earliest line of each of their
    words, which settles a large group of near copies without pairing its lines, then against all the rest.
 
 Everything is written in Spark's own functions.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -24,11 +26,18 @@ from snaphist.storage.scratch import Workspace, materialize
 # is, which costs candidates but no match, since all lines still agree on the order.
 _MOST_CELLS = 2**20
 
+# A word of up to so many lines is rare, and one of up to so many is never too frequent for a task.
+_RARE = 16
+_NEVER_CROWDED = 128
+
 # A line's `parity` has each word flip one of 64 bits. Long lines would fill those, so they have further
 # parities, over a half or a quarter of the hashes: by name, the line size from which, and the hashes.
-_PARITIES = {"parity": (0, 0), "parity_1": (64, 1), "parity_2": (160, 2), "parity_3": (160, 3)}
+_PARITIES = {"parity": (0, 0), "parity_1": (72, 1), "parity_2": (180, 2), "parity_3": (180, 3)}
+_OTHER_SPACES = "\t\v\f\r"
 _ENTRY = ("line", "size", "rest", *_PARITIES)
-_WORD_DICTIONARY = {"parquet.dictionary.page.size": 16 * 2**20}
+
+# Hashes don't compress.
+_PLAIN_PARQUET = {"parquet.enable.dictionary": False, "parquet.block.size": 16 * 2**20}
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -57,110 +66,158 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(doc_id, line_no) of the lines whose words have a Jaccard similarity of `threshold` with an earlier line's.
 
     Lines are numbered from 0, and earlier means under a lower id or with a lower number. An earlier line
-    counts even if it is repeated in turn. Words are separated by ASCII white space, lowered, and compared
-    by their 64-bit hashes. Blank lines, null texts and rows without an id take no part. Of rows that share
-    an id, neither is the earlier.
+    counts even if it is repeated in turn. Words are separated by ASCII white space and lowered. The filters
+    see their hashes, and verification the words themselves. Blank lines, null texts and rows without an id
+    take no part. Of rows that share an id, neither is the earlier.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
     with Workspace(docs.sparkSession) as workspace:
-        lines = workspace.table(_word_sets(docs), "lines", _WORD_DICTIONARY)
-        copies = workspace.table(_copies(lines), "copies")
+        lines = workspace.table(_hashed(_lines(docs)), "lines", _PLAIN_PARQUET)
+        copies = workspace.table(_copies(lines, workspace), "copies")
         distinct = lines.join(broadcast_if_small(copies.select("line")), "line", "left_anti")
-        n_cells = min(1 << (16 * lines.count()).bit_length(), _MOST_CELLS)
-        suspects = workspace.table(_suspects(_prefix_entries(distinct, n_cells, ratio), ratio), "suspects")
+        suspects = workspace.table(_suspects(_prefix_entries(distinct, lines.count(), ratio), ratio), "suspects")
         suspected = broadcast_if_small(workspace.table(suspects.select("line").distinct(), "suspected"))
-        sets = workspace.table(lines.join(suspected, "line", "left_semi").drop("digest"), "sets", _WORD_DICTIONARY)
+        places = workspace.table(lines.join(suspected, "line", "left_semi").select("line", "place"), "places")
         workspace.discard(lines)
 
-        entries = workspace.table(attach(suspects, sets.select("line", "place"), ["line"], "inner"), "entries")
+        places = broadcast_if_small(places)
+        holders = docs.select("doc_id", "text").join(places, F.expr("doc_id = place.doc_id"), "left_semi")
+        sets = workspace.table(_word_sets(_lines(holders).join(places, "place")), "sets")
+        entries = attach(suspects, places, ["line"], "inner")
         earliest = entries.groupBy("word").agg(F.min(F.struct("place", *_ENTRY)).alias("entry"))
         settled = _matched(entries, earliest.select("word", "entry.*"), sets, ratio, workspace)
-        others = _matched(entries.join(settled, "line", "left_anti"), entries, sets, ratio, workspace)
+        unsettled = entries.join(broadcast_if_small(settled.select("line")), "line", "left_anti")
+        others = _matched(unsettled, entries, sets, ratio, workspace)
         repeated = copies.where("is_later").select("line", "place").union(settled).union(others)
         return materialize(repeated.select("place.*"), "repeated-lines")
 
 
-def _word_sets(docs: DataFrame) -> DataFrame:
-    """(line, place, digest, words) for each line that has a word."""
-    lowered = F.regexp_replace(F.lower("text"), r"[\x09\x0B-\x0D]", " ")
-    lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split(lowered, "\n")).alias("no", "text"))
-    hashes = "array_except(transform(split(text, ' '), word -> xxhash64(word)), array(xxhash64('')))"
-    sets = lines.where("trim(text) != ''").selectExpr(
-        "struct(CAST(doc_id AS long) AS doc_id, no AS line_no) AS place", f"{hashes} AS words"
+def _lines(docs: DataFrame) -> DataFrame:
+    """(place, text) for each line that has a word, lowered and with plain spaces."""
+    text = F.col("text")
+    has_other_spaces = F.greatest(*map(text.contains, _OTHER_SPACES))
+    lowered = F.lower(F.when(has_other_spaces, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text))
+    numbered = F.posexplode_outer(F.split(lowered, "\n")).alias("line_no", "text")
+    lines = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), numbered)
+    return lines.where("trim(text) != ''").selectExpr("struct(doc_id, line_no) AS place", "text")
+
+
+def _hashed(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
+        "monotonically_increasing_id() AS line",
+        "place",
+        "xxhash64(text) AS digest",
+        "xxhash64(1, text) AS second_digest",
+        "array_except(transform(split(text, ' '), word -> hash(word)), array(hash(''))) AS words",
     )
-    digest = "struct(xxhash64(words) AS high, xxhash64(1, words) AS low)"
-    return sets.selectExpr("monotonically_increasing_id() AS line", "place", f"{digest} AS digest", "words")
 
 
-def _copies(lines: DataFrame) -> DataFrame:
-    """(line, place, is_later) for all lines of a digest but the first."""
-    firsts = lines.groupBy("digest").agg(F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("n"))
-    copies = attach(lines, firsts.where("n > 1"), ["digest"], "inner").where("line != first.line")
+def _word_sets(lines: DataFrame) -> DataFrame:
+    """(line, place, size, words), with the distinct words as one text."""
+    sets = lines.withColumn("words", F.expr("array_except(split(text, ' '), array(''))"))
+    return sets.selectExpr("line", "place", "size(words) AS size", "array_join(words, ' ') AS words")
+
+
+def _copies(lines: DataFrame, workspace: Workspace) -> DataFrame:
+    """(line, place, is_later) for all equal lines but the first. Most lines send only half their digest."""
+    shared = workspace.table(lines.groupBy("digest").count().where("count > 1").drop("count"), "digests")
+    alike, digest = lines.join(broadcast_if_small(shared), "digest", "left_semi"), ["digest", "second_digest"]
+    firsts = alike.groupBy(*digest).agg(F.min(F.struct("place", "line")).alias("first"))
+    copies = attach(alike, firsts, digest, "inner").where("line != first.line")
     return copies.selectExpr("line", "place", "place > first.place AS is_later")
 
 
-def _prefix_entries(lines: DataFrame, n_cells: int, threshold: Fraction) -> DataFrame:
-    """One row for each `word` of a line's prefix. `rest` counts the line's words from that one on."""
-    cells = lines.selectExpr("explode(words) AS word").selectExpr(f"word & {n_cells - 1} AS cell")
-    counts = cells.union(lines.sparkSession.range(n_cells)).groupBy("cell").count()
-    levels = counts.agg(F.expr("sort_array(collect_list(cell * 128 + ceil(2 * log2(count)))) AS cells"))
-    levels = levels.selectExpr("transform(cells, cell -> tinyint(cell % 128))").scalar()
+def _word_levels(lines: DataFrame, n_cells: int) -> Column:
+    """An array with the *level* of each cell: twice the binary logarithm of the number of lines that have it."""
+    spark = lines.sparkSession
+    words = lines.coalesce(2 * spark.sparkContext.defaultParallelism).selectExpr("explode(words) AS word")
+    counts = words.selectExpr(f"word & {n_cells - 1} AS cell").union(spark.range(n_cells)).groupBy("cell").count()
+    cells = counts.agg(F.expr("sort_array(collect_list(cell * 128 + ceil(2 * log2(count)))) AS cells"))
+    return cells.selectExpr("transform(cells, cell -> tinyint(cell % 128))").scalar()
 
-    ranked = f"transform(words, w -> coalesce(shiftleft(bigint(levels[int(w & {n_cells - 1})]), 56) | w >>> 8, 0))"
-    needed = f"(bigint(size(words)) * {threshold.numerator} + {threshold.denominator - 1}) DIV {threshold.denominator}"
-    prefix = f"slice(sort_array({ranked}), 1, int(size(words) - {needed} + 1)) AS prefix"
-    parities = (_parity(*rule).alias(name) for name, rule in _PARITIES.items())
-    described = lines.withColumn("levels", levels).select("line", F.size("words").alias("size"), F.expr(prefix), *parities)
-    entries = described.select("*", F.posexplode_outer("prefix").alias("position", "ranked"))
-    return entries.withColumn("rest", F.expr("size - position")).select(F.hash("ranked").alias("word"), *_ENTRY)
 
+def _prefix_entries(lines: DataFrame, n_lines: int, threshold: Fraction) -> DataFrame:
+    """One row for each `word` of a line's prefix. `rest` counts the line's words from that one on.
 
-def _parity(least_size: int, hashes: int) -> Column:
-    bit = "shiftleft(1L, int(w >>> 58))" if not hashes else f"if(w & {hashes} = {hashes}, shiftleft(1L, int(w >>> 58)), 0)"
-    return F.expr(f"if(size(words) >= {least_size}, aggregate(words, 0L, (bits, w) -> bits ^ {bit}), NULL)")
+    An entry can only serve pairs that need an overlap from the line's `least` to its `rest`. So the list of
+    a word that isn't rare is divided into bands by that overlap, and an entry goes to the bands it spans.
+    A very frequent word is given as `crowded_word`, and `word` then is a salt that spreads its entries.
+    """
+    n_cells = min(1 << (4 * n_lines).bit_length(), _MOST_CELLS)
+    ranked = f"transform(words, w -> coalesce(bigint(levels[w & {n_cells - 1}]) << 32 | w & {2**32 - 1}, 0))"
+    least = f"int((size(words) * {threshold.numerator}L + {threshold.denominator - 1}) DIV {threshold.denominator})"
+    described = lines.withColumn("levels", _word_levels(lines, n_cells)).select(
+        "line",
+        F.size("words").alias("size"),
+        F.expr(f"floor(2 * log2({least})) AS lowest_band"),
+        F.expr(f"slice(sort_array({ranked}), 1, size(words) - {least} + 1) AS prefix"),
+        *(_parity(*rule).alias(name) for name, rule in _PARITIES.items()),
+    )
+    entries = described.select("*", F.posexplode_outer("prefix").alias("position", "ranked")).drop("prefix")
+    entries = entries.selectExpr("*", "size - position AS rest", "ranked >> 32 AS level")
+
+    steps = F.explode(F.lit(list(range(math.ceil(-2 * math.log2(threshold)) + 1))))
+    is_rare = f"level <= {round(2 * math.log2(_RARE))}"
+    banded = entries.withColumn("band", F.expr(f"if({is_rare}, -1, floor(2 * log2(rest)))")).withColumn("step", steps)
+    banded = banded.where("step = 0 OR band - step >= lowest_band").selectExpr("*", "hash(ranked, band - step) AS word")
+    lines_per_task = n_lines / int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_crowded = f"level > {math.ceil(2 * math.log2(max(lines_per_task, _NEVER_CROWDED)))}"
+    return banded.selectExpr(
+        f"if({is_crowded}, hash(word, line), word) AS word", *_ENTRY, f"if({is_crowded}, word, NULL) AS crowded_word"
+    )
 
 
-def _as_other(entries: DataFrame) -> DataFrame:
-    return entries.toDF(*(name if name == "word" else f"other_{name}" for name in entries.columns))
+def _parity(least_size: int, hashes: int) -> Column:
+    bit = "shiftleft(1L, w >>> 26)"
+    if hashes:
+        bit = f"if(w & {hashes} = {hashes}, {bit}, 0)"
+    return F.expr(f"if(size(words) >= {least_size}, aggregate(words, 0L, (bits, w) -> bits ^ {bit}), NULL)")
 
 
 def _may_match(threshold: Fraction) -> Column:
-    """Whether two lines can reach the threshold if the word of these two entries is the first that they share."""
+    """Whether the lines of the entries `own` and `other` can be similar if this is the first word they share."""
     above, below = threshold.numerator, threshold.denominator
-    length = f"least(size, other_size) * {below}L >= greatest(size, other_size) * {above}L"
-    position = f"least(rest, other_rest) * {above + below}L >= (size + other_size) * {above}L"
+    length = f"least(own.size, other.size) * {below}L >= greatest(own.size, other.size) * {above}L"
+    position = f"least(own.rest, other.rest) * {above + below}L >= (own.size + other.size) * {above}L"
 
     # Each bit in which the parities of disjoint parts differ takes a word that only one of the lines has.
-    whole, first, second, both = (f"{name} ^ other_{name}" for name in _PARITIES)
+    whole, first, second, both = (f"own.{name} ^ other.{name}" for name in _PARITIES)
     halves = [first, f"{whole} ^ {first}"]
     quarters = [both, f"{first} ^ {both}", f"{second} ^ {both}", f"{whole} ^ {first} ^ {second} ^ {both}"]
     parities = [
         f"(({' + '.join(f'bit_count({part})' for part in parts)}) * {above + below}L"
-        f" <= (size + other_size) * {below - above}L) IS NOT FALSE"
+        f" <= (own.size + other.size) * {below - above}L) IS NOT FALSE"
         for parts in ([whole], halves, quarters)
     ]
-    return F.expr(" AND ".join([length, position, *parities]))
+    # The first test rules out nearly every pair, so that the others are rarely reached.
+    return F.expr(" AND ".join([parities[0], length, position, *parities[1:]]))
 
 
 def _suspects(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """A semi join, so that an entry's search ends with its first partner and no pair is put out."""
-    others = _as_other(entries).withColumnRenamed("word", "other_word")
-    return entries.join(others, F.expr("word = other_word AND line != other_line") & _may_match(threshold), "left_semi")
+    """A semi join, so that an entry's search ends with its first partner. A salted entry finds itself.
+
+    The condition asks the same of both sides, which lets them read the same shuffle.
+    """
+    is_salted = F.expr("own.crowded_word = other.crowded_word")
+    is_partner = is_salted | _may_match(threshold) & F.expr("own.line != other.line")
+    found = entries.alias("own").join(entries.alias("other"), F.expr("own.word = other.word") & is_partner, "left_semi")
+    return found.selectExpr("coalesce(crowded_word, word) AS word", *_ENTRY)
 
 
 def _matched(
     entries: DataFrame, partners: DataFrame, sets: DataFrame, threshold: Fraction, workspace: Workspace
 ) -> DataFrame:
     """(line, place) of the lines of `entries` that are similar to an earlier line among `partners`."""
-    is_candidate = F.expr("other_place < place") & _may_match(threshold)
-    pairs = attach(entries, _as_other(partners), ["word"], "inner", is_candidate).select("line", "other_line")
+    is_candidate = F.expr("other.place < own.place") & _may_match(threshold)
+    met = attach(entries.alias("own"), partners.alias("other"), ["word"], "inner", is_candidate)
+    pairs = met.selectExpr("own.line", "other.line AS other_line")
     pairs = broadcast_if_small(workspace.table(pairs.distinct(), "pairs"))
     later = attach(sets, pairs, ["line"], "left_semi")
-    earlier = attach(_as_other(sets.select("line", "words")), pairs, ["other_line"], "inner")
-    is_similar = F.expr(
-        f"size(array_intersect(words, other_words)) * {threshold.numerator + threshold.denominator}L"
-        f" >= (size(words) + size(other_words)) * {threshold.numerator}L"
-    )
-    return workspace.table(attach(later, earlier, ["line"], "left_semi", is_similar).select("line", "place"), "matched")
+    earlier = attach(sets.withColumnRenamed("line", "other_line"), pairs, ["other_line"], "inner")
+    n_shared = F.size(F.array_intersect(F.split("own.words", " "), F.split("other.words", " "))).cast("long")
+    needed = F.expr(f"(own.size + other.size) * {threshold.numerator}L")
+    is_similar = n_shared * (threshold.numerator + threshold.denominator) >= needed
+    matched = attach(later.alias("own"), earlier.alias("other"), ["line"], "left_semi", is_similar)
+    return workspace.table(matched.select("line", "place"), "matched")

@@ -4,6 +4,7 @@ from fractions import Fraction
 
 import pytest
 
+from snaphist.llm import line_dedup
 from snaphist.llm.line_dedup import dedup_lines
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, rows_of
 
@@ -37,6 +38,21 @@ def test_removal_equals_that_by_all_pairs(spark, threshold):
         assert found[doc_id]["numbers"] == found[doc_id]["owner"] == "extra"
 
 
+def test_the_prefix_entries_are_shuffled_once_and_in_the_jvm(spark, monkeypatch):
+    session, plans, find_suspects = spark.newSession(), [], line_dedup._suspects
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def watched(*arguments):
+        suspects = find_suspects(*arguments)
+        suspects.collect()
+        plans.append(suspects._jdf.queryExecution().executedPlan().toString())
+        return suspects
+
+    monkeypatch.setattr(line_dedup, "_suspects", watched)
+    assert line_dedup.repeated_lines(documents(session, ["a b c d", "a b c d e"])).collect() == [(1, 0)]
+    assert re.search(r"ReusedExchange \[word#", plans[0]) and "Python" not in plans[0]
+
+
 def test_odd_tables(spark):
     found = dedup_lines(rows_of(spark, [(None, "a\na"), (1, "a\na"), (1, "a\na"), (2, "b\na")]))
     assert found.orderBy("doc_id").collect() == [(None, "a\na", 0), (1, "a", 1), (1, "a", 1), (2, "b", 1)]
