@@ -40,7 +40,7 @@ def jaccard_classes(
     family_sets: int = FAMILY_SETS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """(doc_id, n_shingles, component_id, n_links), where documents link if their Jaccard similarity reaches `threshold`.
+    """(doc_id, n_shingles, component_id, n_links), where documents link from a Jaccard similarity of `threshold`.
 
     A document's set holds its distinct runs of `width` words, which ASCII white space separates and in
     which A to Z are lowered. Shingles are compared by their hashes. `component_id` is the lowest id that

@@ -1,5 +1,7 @@
 """Each operator with production parameters, as a function of a session and the folder of the tables."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from snaphist.llm.tokenizing import tokenizer_file
 from snaphist.operators.partitioning import spread
 from snaphist.storage import files
 
+logger = logging.getLogger(__name__)
+
 PSEUDONYM_KEY_SETTING = "spark.snaphist.pseudonyms.secret"
 
 # Public, and so fit for trials only: anyone can reverse the pseudonyms made with it.
@@ -29,7 +33,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, _TRIAL_KEY)
+    if key := spark.conf.get(PSEUDONYM_KEY_SETTING, None):
+        return key
+    logger.warning("%s isn't set, so anyone can reverse the pseudonyms", PSEUDONYM_KEY_SETTING)
+    return _TRIAL_KEY
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from snaphist.session import small_frame
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "word", "Ünï 日本語 \U0001f600 a b c \x00 İ K", "same", "same"]
+_FOREIGN = "Ünï 日本語 \U0001f600 a\xa0b\u2028c \x00 İ \N{KELVIN SIGN}"
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "word", _FOREIGN, "same", "same"]
 
 _SYLLABLES = "ba ke lo mi nu ra se ti vo za é ñ".split()
 

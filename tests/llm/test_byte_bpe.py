@@ -56,5 +56,6 @@ def test_a_split_character_belongs_to_each_of_its_tokens(spark, codec):
 
 
 def test_odd_tables(spark, codec):
-    assert [row.text for row in codec.decode(codec.encode(rows_of(spark, [(None, "a"), (1, "a"), (1, "a")]))).collect()] == [*"aaa"]
+    encoded = codec.encode(rows_of(spark, [(None, "a"), (1, "a"), (1, "a")]))
+    assert [row.text for row in codec.decode(encoded).collect()] == ["a"] * 3
     assert codec.round_trip(documents(spark, [])).collect() == []

@@ -56,6 +56,7 @@ def test_a_reworded_notice_counts_only_with_its_key_phrases(spark):
 
 
 def test_own_templates_and_odd_tables(spark):
-    scanned = scan_licenses(rows_of(spark, [(None, "WTFPL"), (1, "wtfpl"), (1, "wtfpl")]), [Template("w", "w", "{wtfpl}")])
+    docs = rows_of(spark, [(None, "WTFPL"), (1, "wtfpl"), (1, "wtfpl")])
+    scanned = scan_licenses(docs, [Template("w", "w", "{wtfpl}")])
     assert [len(row.licenses) for row in scanned.collect()] == [1, 1, 1]
     assert scan_licenses(documents(spark, [])).collect() == []

@@ -49,7 +49,7 @@ def test_pieces_hold_the_librarys_ids_and_fill_their_sequences(spark):
     placed = pack(pieces.selectExpr("*", "0 AS number", "0 AS offset", "0 AS row", "0 AS _id"), capacity=64)
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for row in sorted(placed.collect(), key=lambda row: row.piece):
-        assert (row.start, row.length) == (len(by_document[row.doc_id]), len(row.ids) // 4) and row.start == 64 * row.piece
+        assert row.start == len(by_document[row.doc_id]) == 64 * row.piece and row.length == len(row.ids) // 4
         by_document[row.doc_id] += np.frombuffer(row.ids, "<u4").tolist()
         by_sequence[row.sequence_id].append(row)
     for doc_id, text in enumerate(texts):

@@ -43,7 +43,8 @@ def test_removal_equals_that_by_a_set_of_all_windows(spark, length, block_bytes,
     dice = random.Random(11)
     passage, line, long = prose(dice, 150), prose(dice, 12), prose(dice, 20_000)
     plain = passage.encode("ascii", "ignore").decode()
-    texts = [*ODD_TEXTS, long, long[40_000:41_000], "a" * 70_000, "ab" * 200, "\x00" * 150, "日本" * 80, *[passage] * 5]
+    texts = [*ODD_TEXTS, long, long[40_000:41_000], "a" * 70_000, "ab" * 200, "\x00" * 150, "日本" * 80]
+    texts += [passage] * 5
     texts += [f"<{plain[:size]}>" for size in (97, 97)] + [f"{mark}{plain[200:300]}{mark}" for mark in "()"]
     texts += [edited(dice, passage, dice.randint(1, 12)) for _ in range(40)]
     texts += [f"{prose(dice, dice.randrange(20))}\n{line}\n{prose(dice, dice.randrange(20))}" for _ in range(60)]
