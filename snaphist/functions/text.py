@@ -2,7 +2,6 @@
 
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,5 +43,5 @@ def digits_of(text: Column) -> Column:
 
 def decomposed(text: Column) -> Column:
     """Unicode's canonical decomposition (NFD), for which Spark has no function. ASCII text stays in the JVM."""
-    decompose = F.pandas_udf(lambda texts: pd.Series(texts, dtype="string").str.normalize("NFD"), "string")
+    decompose = F.pandas_udf(lambda texts: texts.astype("string").str.normalize("NFD"), "string")
     return F.coalesce(decompose(F.when(F.octet_length(text) > F.length(text), text)), text)

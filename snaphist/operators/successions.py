@@ -74,13 +74,11 @@ def reverted_changes(history: DataFrame, spec: SnapshotSpec, tile_rows: int = TI
         returns.withColumnRenamed("restored", "values"), allowMissingColumns=True
     )
     by_64 = [spec.substantive[first : first + 64] for first in range(0, len(spec.substantive), 64)]
+    n_varying = sum(F.bit_count(F.bit_or(difference_bits("restored", "values", some))) for some in by_64)
     found = (
         attach(both, first_return, when, "inner")
         .groupBy(*when, "n_returns")
-        .agg(
-            F.max(F.when(F.col("is_between"), n_differing)).alias("n_columns"),
-            sum(F.bit_count(F.bit_or(difference_bits("restored", "values", some))) for some in by_64).alias("n_varying"),
-        )
+        .agg(F.max(F.when(F.col("is_between"), n_differing)).alias("n_columns"), n_varying.alias("n_varying"))
     )
     found = materialize(found.where("n_columns IS NOT NULL"), "reverts")
     is_settled = F.expr("n_returns = 1 OR n_columns = n_varying")

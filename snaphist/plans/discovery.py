@@ -100,7 +100,8 @@ def publisher_archive(inputs: Inputs, watermark: int | None) -> Delivery:
         return Delivery(ERROR, url=choice.href, error="the archive hasn't been downloaded")
     members = materialize(archives.list_archive_members(volumes), "members")
     first, corrupt = members.selectExpr(
-        f"min(period) FILTER (WHERE period >= {wanted})", f"min(archive_id) FILTER (WHERE status = '{archives.CORRUPT}')"
+        f"min(period) FILTER (WHERE period >= {wanted})",
+        f"min(archive_id) FILTER (WHERE status = '{archives.CORRUPT}')",
     ).first()
     origin = ["archive_id", "member_no"]
     if corrupt is not None:

@@ -16,7 +16,9 @@ class Table:
     stored only once. With `sort_by`, each file is sorted, so that a filter can skip most of its pages.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, location: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ):
         self._ledger = Ledger(spark, location)
         self._sort_by = tuple(sort_by)
         self._partition_by = tuple(partition_by)

@@ -60,7 +60,7 @@ def test_a_load_can_keep_its_history_in_a_database(spark, sample_dir, output, ca
     assert totals == Totals(last["history_rows"], last["open_rows"], last["load_id"])
 
 
-def test_a_database_is_started_and_updated_from_files_in_another_column_order(spark, sample_dir, tmp_path, output, capsys):
+def test_a_database_is_started_and_updated_in_another_column_order(spark, sample_dir, tmp_path, output, capsys):
     key, name, founded, *others = REGISTRY.raw_columns
     (tmp_path / "header.txt").write_text("\ufeff" + ",".join([key, founded, name, *others]) + "\r\n")
     (tmp_path / "landing").mkdir()

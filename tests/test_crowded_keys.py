@@ -21,7 +21,8 @@ from tests.support import assert_same_rows
 def test_the_pairs_of_one_key_are_made_once_and_by_several_tasks(spark):
     left, right = (spark.range(300).selectExpr("id DIV 300 AS key", f"id AS {name}") for name in "ab")
     pairs = tiled_join(left, right, ["key"], tile_rows=50).withColumn("task", F.spark_partition_id())
-    assert_same_rows(pairs.agg(F.count("*"), F.count_distinct("a", "b"), F.count_distinct("task")), [(90_000, 90_000, 4)])
+    figures = pairs.agg(F.count("*"), F.count_distinct("a", "b"), F.count_distinct("task"))
+    assert_same_rows(figures, [(90_000, 90_000, 4)])
 
 
 def test_reverts_of_a_crowded_key_are_settled_without_pairing_its_rows(spark, monkeypatch):
@@ -48,7 +49,8 @@ def test_point_in_time_join_with_thousands_of_overlapping_versions(spark):
     for day in days:
         covering = [(start, name) for _, name, _, _, start, end, _, _ in versions if start <= day <= end]
         expected.append((301, day, len(covering), *max(covering, default=(None, None))))
-    assert_same_rows(temporal.point_in_time_join(records, history_of(spark, *versions), SHOPS, "day", ["name"]), expected)
+    joined = temporal.point_in_time_join(records, history_of(spark, *versions), SHOPS, "day", ["name"])
+    assert_same_rows(joined, expected)
 
 
 def test_many_companies_of_one_name_are_all_paired(spark):

@@ -225,7 +225,7 @@ def test_recode_unknown_labels(result_of, data_dir, versions, lookups, watermark
     n_recoded = 0
     for row, field in product(versions, REGISTRY.labels):
         period, source = sources.get(row["nu_cuit"], (-1, None))
-        if row["fh_fin_registro"] == OPEN_END and row[field.stored] == -1 and period >= (row["cd_periodo_proceso"] or 0):
+        if (row["fh_fin_registro"], row[field.stored]) == (OPEN_END, -1) and period >= (row["cd_periodo_proceso"] or 0):
             label, column = source[field.stored], field.lookup.replace("look_", "cd_")
             codes = [added[column] for added in additions if added["label"] == label and added[column] is not None]
             if codes and label is not None and all(entry["label"] != label for entry in lookups[field.lookup]):
@@ -256,7 +256,8 @@ def test_real_moves(result_of, data_dir, versions):
     full = {entry["short_form"]: entry["full_form"] for entry in entries}
 
     def standard(text):
-        words = regex.findall(r"[\p{L}0-9]+", regex.sub(r"\p{M}", "", unicodedata.normalize("NFD", (text or "").lower())))
+        unaccented = regex.sub(r"\p{M}", "", unicodedata.normalize("NFD", (text or "").lower()))
+        words = regex.findall(r"[\p{L}0-9]+", unaccented)
         return " ".join(full.get(word, word) for word in words) or None
 
     def parts(row, role):

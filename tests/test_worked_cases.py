@@ -55,7 +55,8 @@ def test_cleaning_losses(spark):
 def test_resolve_placeholder_ids(spark):
     known = [(A, "Alfa"), (A, "alfa"), (B, "beta"), (C, "beta"), (D, " "), ("20123456781", "gama")]
     rows = [row(10 + number, 202111, *filed) for number, filed in enumerate(known)]
-    rows += [row(n, 202110, PLACEHOLDER_ID, name) for n, name in enumerate([" ALFA", "álfa", "beta", " ", "gama", None])]
+    names = [" ALFA", "álfa", "beta", " ", "gama", None]
+    rows += [row(number, 202110, PLACEHOLDER_ID, name) for number, name in enumerate(names)]
     expected = [(0, 1, A), (1, 0, None), (2, 2, None), (3, 0, None), (4, 0, None)]
     found = snapshots.resolve_placeholder_ids(spark, register(spark, snapshot_rows=rows))
     assert_same_rows(found.drop("period"), expected)
@@ -63,7 +64,8 @@ def test_resolve_placeholder_ids(spark):
 
 def test_period_coverage(spark):
     in_time, late = datetime(2022, 1, 31, 23, 59, 59, tzinfo=UTC), datetime(2022, 2, 1, tzinfo=UTC)
-    rows = [row(1, 202112, A, landed_at=in_time), row(2, 202112, None, landed_at=late), row(3, 202202, A, landed_at=late)]
+    rows = [row(1, 202112, A, landed_at=in_time), row(2, 202112, None, landed_at=late)]
+    rows += [row(3, 202202, A, landed_at=late)]
     expected = [
         (202112, day("2021-12-01"), day("2021-12-31"), 202111, 202201, 2, 1, in_time, late),
         (202201, day("2022-01-01"), day("2022-01-31"), 202112, 202202, 0, 0, None, None),
@@ -122,9 +124,11 @@ def test_lookup_audit(spark):
 def test_history_as_of(spark):
     versions = [company(A, "first", end="2020-06-30"), company(A, "second", "2020-07-01")]
     versions += [company(B, "early"), company(B, "z", "2020-01-01", "2020-12-31"), company(B, "long", "2020-01-01")]
-    versions += [company(C, "z"), company(C, "é"), company(C, "é"), company(D, "reversed", "2020-07-01", "2020-06-30")]
+    versions += [company(C, "z"), company(C, "é"), company(C, "é")]
+    versions += [company(D, "reversed", "2020-07-01", "2020-06-30")]
     found = history.history_as_of(spark, register(spark, company_history=versions), [date(2020, 6, 30)])
-    assert_same_rows(found.select("nu_cuit", "nb_razon_social", "n_covering"), [(A, "first", 1), (B, "long", 3), (C, "é", 3)])
+    expected = [(A, "first", 1), (B, "long", 3), (C, "é", 3)]
+    assert_same_rows(found.select("nu_cuit", "nb_razon_social", "n_covering"), expected)
 
 
 def test_compact_history(spark):
@@ -196,9 +200,10 @@ def test_logged_unknown_labels(spark):
         entries = {period[1:]: {"valores_no_registrados": labels} for period, labels in periods.items()}
         return json.dumps({"archivo_procesado": entries})
 
+    column = "dom_legal_provincia"
     logs = [
-        ("a", log(p202001={"dom_legal_provincia": ["north", "North", None, ""]}, p202003={"dom_legal_provincia": [""]})),
-        ("b", log(p202002={"dom_legal_provincia": ["", ""], "other": ["x"]}, p2020={"tipo_societario": ["x"]})),
+        ("a", log(p202001={column: ["north", "North", None, ""]}, p202003={column: [""]})),
+        ("b", log(p202002={column: ["", ""], "other": ["x"]}, p2020={"tipo_societario": ["x"]})),
         ("c", log(p202004={"tipo_societario": ["cut off"]})[:-1]),
     ]
     found = operations.logged_unknown_labels(spark, register(spark, run_logs=logs, look_provincia=[(1, "north")]))
@@ -228,8 +233,8 @@ def test_real_moves(spark):
     versions += move(3, [(1, "salto", "a", 1)], [(1, "salta", "b", 1)])
     versions += move(4, [(1, "b", "a", 1), (2, "z", "a", 1), (2, None, "a", 1)], [(1, "c", "a", 1), (1, "d", "a", 1)])
     versions += move(5, [(1, "lomitas", "a", 1), (1, "lomitos x", "a", 1)], [(1, "lomitos", "a", 2)])
-    abbreviations = [(1, "av", "aviador"), (2, "av", "avenida"), (3, "gral", "general"), (4, "general", "twice")]
-    inputs = register(spark, company_history=versions[::2], retyped_history=versions, address_abbreviations=abbreviations)
+    entries = [(1, "av", "aviador"), (2, "av", "avenida"), (3, "gral", "general"), (4, "general", "twice")]
+    inputs = register(spark, company_history=versions[::2], retyped_history=versions, address_abbreviations=entries)
     expected = [
         (2, "legal", "street", 1, None, "calle 14", 5, 1, "town", "calle 15", 6),
         (3, "legal", "locality", 1, "salto", "a", 1, 1, "salta", "b", 1),
