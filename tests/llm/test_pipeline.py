@@ -36,7 +36,7 @@ def test_each_stages_decisions_take_effect(spark, tmp_path):
     assert dict(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids_crc32").collect()) == checksums
 
 
-@pytest.mark.parametrize(("stage", "n_rows"), zip(dict(corpus_pipeline.STAGES).values(), [3, 10, 10, 11, 11]))
+@pytest.mark.parametrize(("stage", "n_rows"), list(zip(dict(corpus_pipeline.STAGES).values(), [3, 10, 10, 11, 11])))
 def test_odd_rows_and_empty_tables(spark, stage, n_rows):
     clean = prose(random.Random(16), 100)
     rows = [*enumerate(ODD_TEXTS), (None, clean), (20, clean), (20, clean)]
