@@ -27,9 +27,12 @@ from snaphist.storage.scratch import Workspace, materialize
 _MOST_CELLS = 2**20
 
 # A word of up to so many lines is rare, and one of up to so many is never too frequent for a task.
-_RARE = 16
+_RARE = 64
 _NEVER_CROWDED = 128
 
+# Each bound is twice the one before.
+_BAND_BOUNDS = (14, 28, 56, 112)
+
 # A line's `parity` has each word flip one of 64 bits. Long lines would fill those, so they have further
 # parities, over a half or a quarter of the hashes: by name, the line size from which, and the hashes.
 _PARITIES = {"parity": (0, 0), "parity_1": (72, 1), "parity_2": (180, 2), "parity_3": (180, 3)}
@@ -143,7 +146,7 @@ def _prefix_entries(lines: DataFrame, n_lines: int, threshold: Fraction) -> Data
 
     An entry can only serve pairs that need an overlap from the line's `least` to its `rest`. So the list of
     a word that isn't rare is divided into bands by that overlap, and an entry goes to the bands it spans.
-    A very frequent word is given as `crowded_word`, and `word` then is a salt that spreads its entries.
+    The entries of a very frequent word are salted, which a negative `rest` tells.
     """
     n_cells = min(1 << (4 * n_lines).bit_length(), _MOST_CELLS)
     ranked = f"transform(words, w -> coalesce(bigint(levels[w & {n_cells - 1}]) << 32 | w & {2**32 - 1}, 0))"
@@ -151,22 +154,36 @@ def _prefix_entries(lines: DataFrame, n_lines: int, threshold: Fraction) -> Data
     described = lines.withColumn("levels", _word_levels(lines, n_cells)).select(
         "line",
         F.size("words").alias("size"),
-        F.expr(f"floor(2 * log2({least})) AS lowest_band"),
+        F.expr(f"{_band(least)} AS lowest_band"),
         F.expr(f"slice(sort_array({ranked}), 1, size(words) - {least} + 1) AS prefix"),
         *(_parity(*rule).alias(name) for name, rule in _PARITIES.items()),
     )
-    entries = described.select("*", F.posexplode_outer("prefix").alias("position", "ranked")).drop("prefix")
-    entries = entries.selectExpr("*", "size - position AS rest", "ranked >> 32 AS level")
-
-    steps = F.explode(F.lit(list(range(math.ceil(-2 * math.log2(threshold)) + 1))))
-    is_rare = f"level <= {round(2 * math.log2(_RARE))}"
-    banded = entries.withColumn("band", F.expr(f"if({is_rare}, -1, floor(2 * log2(rest)))")).withColumn("step", steps)
-    banded = banded.where("step = 0 OR band - step >= lowest_band").selectExpr("*", "hash(ranked, band - step) AS word")
-    lines_per_task = n_lines / int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_crowded = f"level > {math.ceil(2 * math.log2(max(lines_per_task, _NEVER_CROWDED)))}"
-    return banded.selectExpr(
-        f"if({is_crowded}, hash(word, line), word) AS word", *_ENTRY, f"if({is_crowded}, word, NULL) AS crowded_word"
+    steps = list(range(int(-math.log2(threshold)) + 2))
+    entries = (
+        described.select("*", F.posexplode_outer("prefix").alias("position", "ranked"))
+        .selectExpr("*", "size - position AS rest", "ranked >> 32 AS level")
+        .withColumn("band", F.expr(f"if(level <= {_level(_RARE)}, -1, {_band('rest')})"))
+        .withColumn("step", F.explode(F.lit(steps)))
+        .where("step = 0 OR band - step >= lowest_band")
+        .selectExpr("hash(ranked, band - step) AS word", *_ENTRY, "level")
     )
+    lines_per_task = n_lines / int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_crowded = F.col("level") > _level(max(lines_per_task, _NEVER_CROWDED))
+    return _toggle_salt(entries, is_crowded).drop("level")
+
+
+def _level(n_lines: float) -> int:
+    return math.ceil(2 * math.log2(n_lines))
+
+
+def _band(overlap: str) -> str:
+    return " + ".join(f"int({overlap} >= {bound})" for bound in _BAND_BOUNDS)
+
+
+def _toggle_salt(entries: DataFrame, condition: Column) -> DataFrame:
+    """Spread the chosen entries of a word over all tasks, or undo that."""
+    salted = {"word": F.expr("word ^ hash(line)"), "rest": -F.col("rest")}
+    return entries.withColumns({name: F.when(condition, new).otherwise(F.col(name)) for name, new in salted.items()})
 
 
 def _parity(least_size: int, hashes: int) -> Column:
@@ -200,10 +217,10 @@ def _suspects(entries: DataFrame, threshold: Fraction) -> DataFrame:
 
     The condition asks the same of both sides, which lets them read the same shuffle.
     """
-    is_salted = F.expr("own.crowded_word = other.crowded_word")
+    is_salted = F.expr("own.rest < 0 AND other.rest < 0")
     is_partner = is_salted | _may_match(threshold) & F.expr("own.line != other.line")
     found = entries.alias("own").join(entries.alias("other"), F.expr("own.word = other.word") & is_partner, "left_semi")
-    return found.selectExpr("coalesce(crowded_word, word) AS word", *_ENTRY)
+    return _toggle_salt(found, F.col("rest") < 0)
 
 
 def _matched(
