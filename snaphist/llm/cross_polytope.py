@@ -55,7 +55,7 @@ class Hashing:
 
     def probes(self, vectors: np.ndarray) -> np.ndarray:
         """Buckets by vector, table and rank. Rank 0 is the vector's own; no two tables or dimensions share one."""
-        columns = np.zeros((self.n_axes, len(vectors)))
+        columns = np.zeros((self.n_axes, len(vectors)), np.float32)
         columns[: vectors.shape[1]] = unit_length(vectors).T
         tables = [self._probes_in(table, columns, vectors.shape[1]) for table in range(self.n_tables)]
         return np.stack(tables, axis=1).view(np.int64)
@@ -63,7 +63,8 @@ class Hashing:
     def _probes_in(self, table: int, columns: np.ndarray, dimension: int) -> np.ndarray:
         """The cheapest combinations of axes, where an axis costs its squared shortfall from the nearest one."""
         n_vectors = columns.shape[1]
-        signs = np.random.default_rng([self.seed, table]).choice([-1.0, 1.0], (self.n_hashes, 3, self.n_axes, 1))
+        dice = np.random.default_rng([self.seed, table])
+        signs = dice.choice(np.float32([-1, 1]), (self.n_hashes, 3, self.n_axes, 1))
         buckets = mixed(np.full((n_vectors, 1), table << 32, np.uint64), np.uint64(dimension))
         costs = np.zeros((n_vectors, 1))
         for rotation in signs:

@@ -6,7 +6,6 @@ cosines are computed in double precision. A crowded bucket is cut into tiles, so
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +49,8 @@ def embedding_classes(
         leaders = workspace.table(leaders, "vectors")
         n_vectors, dimension = leaders.agg(F.count("*"), F.max(F.size("embedding"))).first()
         hashing = Hashing.tuned(dimension or 1, n_vectors or 1, threshold, recall, seed)
-        hashed = workspace.table(_hashed(leaders, hashing), "hashed")
-        seats = workspace.table(_seats(hashed, tile_side), "seats")
+        hashed = workspace.table(_hashed(leaders, hashing), "hashed", {"parquet.enable.dictionary": False})
+        seats = workspace.table(_seats(hashed, tile_side, workspace), "seats")
         summaries = workspace.table(_verified(seats, hashed, hashing, threshold), "links")
         members = attach(usable, leaders.drop("embedding"), ["digest"], "inner").select("vec_id", "leader", "copies")
         members = members.union(rows.where(~is_usable).selectExpr("vec_id", "vec_id AS leader", "1L AS copies"))
@@ -60,50 +59,48 @@ def embedding_classes(
 
 
 def _hashed(leaders: DataFrame, hashing: Hashing) -> DataFrame:
-    """The vectors, numbered, with the buckets that are their `homes` and those they `visit`, and both as `probes`."""
+    """The vectors, numbered, with their `homes`, all `buckets` that they probe, and those shortened as `probes`."""
 
     def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at_once = max(_VALUES_PER_CALL // hashing.n_axes, 1)
         for batch in batches:
             for start in range(0, batch.num_rows, at_once):
                 for part, vectors in _by_dimension(batch.slice(start, at_once)):
-                    probes, rows = hashing.probes(vectors), np.arange(part.num_rows + 1)
-                    for name, buckets in (("homes", probes[:, :, 0]), ("visits", probes[:, :, 1:])):
-                        part = part.append_column(name, list_array(buckets.ravel(), rows * buckets[0].size))
-                    yield part.append_column("probes", binary_array(probes.ravel(), rows * probes[0].size))
+                    probes = hashing.probes(vectors)
+                    bounds = np.arange(part.num_rows + 1) * probes[0].size
+                    part = part.append_column("homes", list_array(probes[:, :, 0].ravel(), bounds // hashing.n_probes))
+                    part = part.append_column("buckets", list_array(probes.ravel(), bounds))
+                    yield part.append_column("probes", binary_array(probes.astype(np.int32).ravel(), bounds))
 
     vectors = leaders.select("leader", "copies", "embedding")
-    schema = f"{vectors.schema.toDDL()}, homes array<long>, visits array<long>, probes binary"
+    schema = f"{vectors.schema.toDDL()}, homes array<long>, buckets array<long>, probes binary"
     return vectors.mapInArrow(add_buckets, schema).withColumn("number", F.monotonically_increasing_id())
 
 
-def _seats(hashed: DataFrame, tile_side: int) -> DataFrame:
-    """(number, tile, table, is_host, is_guest). In a tile, each guest is compared with the hosts of lower ids.
+def _seats(hashed: DataFrame, tile_side: int, workspace: Workspace) -> DataFrame:
+    """(number, tile, table, is_host). In a tile, each guest is compared with the hosts of lower ids.
 
-    A bucket's hosts are the vectors at home in it, and its guests those and the visitors. Both are cut into
+    A bucket's hosts are the vectors at home in it, and its guests all that probe it. Both are cut into
     strips of about `tile_side`, and each two strips make a tile.
     """
-    homes = hashed.selectExpr("number", "leader", "true AS is_home", "posexplode(homes) AS (table, bucket)")
-    visits = hashed.selectExpr("number", "leader", "false AS is_home", "explode(visits) AS bucket")
-    entries = homes.unionByName(visits, allowMissingColumns=True)
-    buckets = entries.groupBy("bucket").agg(
-        F.expr("min(leader) FILTER (WHERE is_home) < max(leader) AS has_pairs"),
-        F.ceil(F.count_if("is_home") / tile_side).alias("n_rows"),
-        F.ceil(F.count("*") / tile_side).alias("n_columns"),
+    homes = hashed.selectExpr("number", "leader", "posexplode(homes) AS (table, bucket)")
+    occupied = homes.groupBy("bucket", "table").agg(
+        F.min("leader").alias("first_host"), F.ceil(F.count("*") / tile_side).alias("n_rows")
     )
-    placed = attach(entries, buckets.where("has_pairs"), ["bucket"], "inner").withColumns(
-        {"row": F.expr("pmod(xxhash64(number), n_rows)"), "column": F.expr("pmod(xxhash64(number), n_columns)")}
+    probes = hashed.selectExpr("number", "leader", "explode(buckets) AS bucket")
+    guests = workspace.table(attach(probes, occupied, ["bucket"], "inner", F.expr("leader > first_host")), "guests")
+    visited = guests.groupBy("bucket", "table", "n_rows").agg(
+        F.max("leader").alias("last_guest"), F.ceil(F.count("*") / tile_side).alias("n_columns")
     )
-    as_guest = "transform(sequence(0, n_rows - 1), r -> r * n_columns + column)"
-    as_host = "transform(sequence(0, n_columns - 1), c -> row * n_columns + c)"
-    tiled = placed.withColumn("cell", F.expr(f"explode(if(is_home, array_union({as_guest}, {as_host}), {as_guest}))"))
-    return tiled.selectExpr(
-        "number",
-        "xxhash64(bucket, cell) AS tile",
-        "coalesce(table, 0) AS table",
-        "is_home AND cell DIV n_columns = row AS is_host",
-        "cell % n_columns = column AS is_guest",
+    everyone = homes.selectExpr("number", "leader", "bucket", "true AS is_host").union(
+        guests.selectExpr("number", "leader", "bucket", "false AS is_host")
     )
+    placed = attach(everyone, visited, ["bucket"], "inner", F.expr("NOT is_host OR leader < last_guest"))
+    strips = placed.withColumn("own", F.expr("pmod(xxhash64(number), if(is_host, n_rows, n_columns))")).withColumn(
+        "across", F.expr("explode(sequence(0, if(is_host, n_columns, n_rows) - 1))")
+    )
+    tile = "if(is_host, xxhash64(bucket, own, across), xxhash64(bucket, across, own)) AS tile"
+    return strips.selectExpr("number", tile, "table", "is_host")
 
 
 def _verified(seats: DataFrame, hashed: DataFrame, hashing: Hashing, threshold: float) -> DataFrame:
@@ -112,29 +109,32 @@ def _verified(seats: DataFrame, hashed: DataFrame, hashing: Hashing, threshold:
     n_groups = max(seats.count() * hashing.n_axes // _VALUES_PER_GROUP, 4 * spark.sparkContext.defaultParallelism)
 
     def verify(group: pa.Table) -> pa.Table:
-        by_tile = group.sort_by("tile").combine_chunks().to_batches()[0]
+        by_tile = group.sort_by([("tile", "ascending"), ("is_host", "descending")]).combine_chunks().to_batches()[0]
         parts = _by_dimension(by_tile)
         return pa.Table.from_batches([found for part in parts for found in _links(*part, hashing, threshold)])
 
-    seated = attach(seats, hashed.drop("homes", "visits"), ["number"], "inner")
+    # Only the probes of earlier tables are needed. Zeros in place of the others take no room in the shuffle.
+    earlier = F.expr(f"rpad(substr(probes, 1, table * {4 * hashing.n_probes}), length(probes), X'00')")
+    seated = attach(seats, hashed.drop("homes", "buckets"), ["number"], "inner").withColumn("probes", earlier)
     return seated.withColumn("group", F.pmod("tile", F.lit(n_groups))).groupBy("group").applyInArrow(verify, SUMMARY)
 
 
 def _links(seats: pa.RecordBatch, vectors: np.ndarray, hashing: Hashing, threshold: float) -> Iterator[pa.RecordBatch]:
     """A pair meets in several tables, but counts only in the first of them."""
-    tiles, tables, ids, copies, is_host, is_guest = (
-        seats[name].to_numpy(zero_copy_only=False)
-        for name in ("tile", "table", "leader", "copies", "is_host", "is_guest")
+    tiles, tables, ids, copies, is_host = (
+        seats[name].to_numpy(zero_copy_only=False) for name in ("tile", "table", "leader", "copies", "is_host")
     )
-    probes = flat(seats["probes"], np.int64)[0].reshape(len(ids), hashing.n_tables, hashing.n_probes)
+    probes = flat(seats["probes"], np.int32)[0].reshape(len(ids), hashing.n_tables, hashing.n_probes)
     vectors = rescaled(vectors)
     norms = np.linalg.norm(vectors, axis=1)
     pairs, n_pairs = [], 0
-    for start, end in pairwise([*run_starts(tiles).tolist(), len(ids)]):
-        hosts, guests = start + np.flatnonzero(is_host[start:end]), start + np.flatnonzero(is_guest[start:end])
+    starts = run_starts(tiles)
+    middles, ends = starts + np.add.reduceat(is_host, starts), np.append(starts[1:], len(ids))
+    for start, middle, end in zip(starts.tolist(), middles.tolist(), ends.tolist(), strict=True):
+        hosts, guests = slice(start, middle), slice(middle, end)
         cosines = vectors[hosts] @ vectors[guests].T / (norms[hosts, None] * norms[guests])
         rows, columns = np.nonzero((cosines >= threshold) & (ids[hosts, None] < ids[guests]))
-        pairs.append((hosts[rows], guests[columns]))
+        pairs.append((start + rows, middle + columns))
         n_pairs += len(rows)
         if n_pairs >= _VALUES_PER_CALL or end == len(ids):
             first, second = map(np.concatenate, zip(*pairs, strict=True))
