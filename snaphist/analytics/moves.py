@@ -63,13 +63,9 @@ def standard_names(names: DataFrame, abbreviations: DataFrame) -> DataFrame:
 
 def _part_values(history: DataFrame, abbreviations: DataFrame) -> DataFrame:
     """Each known `value` of a `part` on either `side` of a day, with the lowest address that has it as `parts`."""
-    addresses = F.array(*map(_address, ADDRESS_ROLES))
-    older, newer = (
-        rows.select(REGISTRY.key, "changed_on", F.lit(side).alias("side"), F.inline(side))
-        for side, rows in both_sides(history, REGISTRY, addresses).items()
-    )
-    names = newer.select(F.explode(F.array(*_TYPED_PARTS)).alias("name"))
-    standards, rows = materialize(standard_names(names, abbreviations), "standard-names"), older.union(newer)
+    rows = materialize(_rewritten_addresses(history), "addresses")
+    names = rows.select(F.explode(F.array(*_TYPED_PARTS)).alias("name"))
+    standards = materialize(standard_names(names, abbreviations), "standard-names")
     for part in _TYPED_PARTS:
         rows = attach(rows, standards.toDF(part, "standard"), [part]).drop(part).withColumnRenamed("standard", part)
     values = F.posexplode(F.array(*(F.col(part).cast("string") for part in PARTS))).alias("part", "value")
@@ -77,6 +73,18 @@ def _part_values(history: DataFrame, abbreviations: DataFrame) -> DataFrame:
     return cells.groupBy(*_PART_CHANGE, "side", "value").agg(F.min("parts").alias("parts"))
 
 
+def _rewritten_addresses(history: DataFrame) -> DataFrame:
+    """The addresses on either `side` of the successions in which they aren't simply carried over."""
+    older, newer = (
+        rows.select(REGISTRY.key, "changed_on", F.lit(side).alias("side"), F.inline(side))
+        for side, rows in both_sides(history, REGISTRY, F.array(*map(_address, ADDRESS_ROLES))).items()
+    )
+    both, digest = older.union(newer), F.xxhash64(*PARTS)
+    has_both_sides = F.expr("bool_or(side = 'old') AND bool_or(side = 'new')")
+    days = both.groupBy(*_CHANGE).agg((has_both_sides & (F.min(digest) != F.max(digest))).alias("is_rewritten"))
+    return attach(both, days.where("is_rewritten"), _CHANGE, "left_semi")
+
+
 def _address(role: str) -> Column:
     return F.expr(
         f"struct('{role}' AS address, nullif(cd_provincia_dom_{role}, {UNKNOWN_CODE}) AS province, "
