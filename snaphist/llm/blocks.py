@@ -11,16 +11,19 @@ from typing import NamedTuple, Protocol, TypeVar
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from snaphist.llm.arrays import binary_array, bounded, bounds_of, flat, run_starts
-from snaphist.llm.expressions import text_or_empty
+from snaphist.llm.expressions import text_or_empty, total
+from snaphist.session import small_frame
 from snaphist.storage.scratch import Workspace
 
 BLOCK_BYTES = 4 * 2**20
 
+_BLOCKS_PER_TASK = 4
 _KEYS_PER_BUCKET = 2_000_000
+_ANSWERS = "block int, bucket int, levels binary"
 _LARGE_ROWS = {"compression": "none", "parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 
 
@@ -52,22 +55,30 @@ class Blocks:
 
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().cast("binary").alias("text"))
         rows = texts.dropna().mapInArrow(compress, "doc_ids array<long>, lengths array<long>, content binary")
-        self.table = workspace.table(rows.withColumn("block", F.monotonically_increasing_id()), "blocks", _LARGE_ROWS)
-        self.n_bytes = self.table.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0] or 0
+        rows = rows.selectExpr("*", "spark_partition_id() AS part", f"monotonically_increasing_id() % {2**33} AS row")
+        self.table = workspace.table(rows, "blocks", _LARGE_ROWS)
+        sizes = self.table.groupBy("part").agg(F.count("*"), F.sum(total(F.col("lengths")))).collect()
+        *firsts, self._n_blocks = bounds_of([n_blocks for _, n_blocks, _ in sizes]).tolist()
+        self.n_bytes = sum(n_bytes for _, _, n_bytes in sizes)
+        # One row per partition of the input numbers the blocks without gaps.
+        parts = small_frame(docs.sparkSession, zip([size.part for size in sizes], firsts), "part int, first int")
+        numbered = self.table.join(F.broadcast(parts), "part")
+        self._rows = numbered.selectExpr("int(first + row) AS block", "doc_ids", "lengths", "content")
 
     def n_buckets(self, items_per_byte: float, items_per_bucket: int) -> int:
         partitions = int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return max(partitions, round(self.n_bytes * items_per_byte / items_per_bucket))
 
-    def receive(
-        self, messages: DataFrame, process: Callable[[Block, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
+    def receive(self, messages: DataFrame, process: Callable[[Block, pa.Table], pa.Table], schema: str) -> DataFrame:
         """`process` each block together with the `messages` whose column `block` names it."""
 
         def deliver(stored: pa.Table, received: pa.Table) -> pa.Table:
             return process(_unpack(stored), received)
 
-        return self.table.groupBy("block").cogroup(messages.groupBy("block")).applyInArrow(deliver, schema)
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(min(self._n_blocks, 2 * cores), self._n_blocks // _BLOCKS_PER_TASK, 1)
+        stored, received = (dealt_out(rows, "block", n_tasks) for rows in (self._rows, messages))
+        return stored.cogroup(received).applyInArrow(deliver, schema)
 
     def with_frequencies(
         self,
@@ -94,11 +105,16 @@ class Blocks:
             _, asked_at = np.unique(_cells(drawn.keys, n_buckets), return_inverse=True)
             return process(block, drawn, flat(answers.sort_by("bucket")["levels"])[0][asked_at])
 
-        questions = self.table.mapInArrow(ask, "block long, bucket long, cells binary, counts binary")
-        answers = questions.groupBy("bucket").applyInArrow(_answers, "block long, bucket long, levels binary")
+        questions = self._rows.mapInArrow(ask, "block int, bucket int, cells binary, counts binary")
+        answers = dealt_out(questions, "bucket", n_buckets).applyInArrow(_answers, _ANSWERS)
         return self.receive(answers, resume, schema)
 
 
+def dealt_out(rows: DataFrame, number: str, n_tasks: int) -> GroupedData:
+    """Group by an int column whose values go to the tasks in turn, and so more evenly than by their hashes."""
+    return rows.repartitionById(n_tasks, number).groupBy(number)
+
+
 def _unpack(row: pa.Table | pa.RecordBatch) -> Block:
     data = np.frombuffer(zstandard.decompress(row["content"][0].as_py()), np.uint8)
     doc_ids, lengths = (row[name][0].values.to_numpy() for name in ("doc_ids", "lengths"))
@@ -113,11 +129,11 @@ def _cells(keys: np.ndarray, n_buckets: int) -> np.ndarray:
 
 def _questions(block: int, cells: np.ndarray) -> pa.RecordBatch:
     distinct, counts = np.unique(cells, return_counts=True)
-    buckets = (distinct >> np.uint64(32)).astype(np.int64)
+    buckets = (distinct >> np.uint64(32)).astype(np.int32)
     bounds = np.append(run_starts(buckets), len(buckets))
     return pa.record_batch(
         {
-            "block": np.full(len(bounds) - 1, block),
+            "block": np.full(len(bounds) - 1, block, np.int32),
             "bucket": buckets[bounds[:-1]],
             "cells": binary_array(distinct.astype(np.uint32), bounds),
             "counts": binary_array(np.minimum(counts, 2**16 - 1).astype(np.uint16), bounds),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from snaphist.llm import anchors
 from snaphist.llm.anchors import ANCHOR, Anchors
 from snaphist.llm.arrays import binary_array, bounds_of, flat, list_array, run_starts
-from snaphist.llm.blocks import BLOCK_BYTES, Block, Blocks
+from snaphist.llm.blocks import BLOCK_BYTES, Block, Blocks, dealt_out
 from snaphist.llm.suffix_runs import Run, common_prefixes, front_coded, merge, sorted_order
 from snaphist.storage.scratch import Workspace
 
@@ -30,7 +30,7 @@ from snaphist.storage.scratch import Workspace
 _SORTED_BYTES = 6 * 2**20
 _BUCKET_BYTES = 24 * 2**20
 
-_PARCELS = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "payload": pa.binary()})
+_PARCELS = pa.schema({"bucket": pa.int32(), "block": pa.int32(), "payload": pa.binary()})
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -52,9 +52,8 @@ def remove_repeats(
     if not 1 <= length < 2**15:
         raise ValueError("the length must be from 1 to 32,767")
     anchors_per_byte = 2 / (anchors.n_leads(length) + 1)
-    with Workspace(docs.sparkSession) as workspace:
-        blocks = Blocks(docs, workspace, block_bytes)
-        workspace.keep(blocks.table)
+    # The result reads the blocks, so their workspace is left open.
+    blocks = Blocks(docs, Workspace(docs.sparkSession), block_bytes)
     n_buckets = blocks.n_buckets(anchors_per_byte, _BUCKET_BYTES // length)
     crowded_level = math.log2(crowded_above or max(blocks.n_bytes * anchors_per_byte / n_buckets / 2, 2**12))
     send = partial(_sorted_runs, length=length, n_buckets=n_buckets, crowded_level=crowded_level)
@@ -63,9 +62,9 @@ def remove_repeats(
         return _merged_spans(parcels, length)
 
     runs = blocks.with_frequencies(
-        partial(anchors.find_anchors, length=length), anchors_per_byte, send, "bucket long, block long, payload binary"
+        partial(anchors.find_anchors, length=length), anchors_per_byte, send, "bucket int, block int, payload binary"
     )
-    spans = runs.groupBy("bucket").applyInArrow(merge_runs, "block long, payload binary")
+    spans = dealt_out(runs, "bucket", n_buckets).applyInArrow(merge_runs, "block int, payload binary")
     return blocks.receive(spans, _cut, _RESULT).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
