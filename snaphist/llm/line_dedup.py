@@ -33,9 +33,14 @@ _NEVER_CROWDED = 128
 # Each bound is twice the one before.
 _BAND_BOUNDS = (14, 28, 56, 112)
 
-# A line's `parity` has each word flip one of 64 bits. Long lines would fill those, so they have further
-# parities, over a half or a quarter of the hashes: by name, the line size from which, and the hashes.
-_PARITIES = {"parity": (0, 0), "parity_1": (72, 1), "parity_2": (180, 2), "parity_3": (180, 3)}
+# A line's `parity` has each word's hash `w` flip one of 64 bits. Long lines would fill those, so they have
+# further parities, over two different halves of the hashes and what these share: from which size, and which.
+_PARITIES = {
+    "parity": (0, "true"),
+    "parity_1": (72, "w < 0"),
+    "parity_2": (180, "w << 1 >= 0"),
+    "parity_3": (180, f"w < {-(2**30)}"),
+}
 _OTHER_SPACES = "\t\v\f\r"
 _ENTRY = ("line", "size", "rest", *_PARITIES)
 
@@ -133,12 +138,12 @@ def _copies(lines: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def _word_levels(lines: DataFrame, n_cells: int) -> Column:
-    """An array with the *level* of each cell: twice the binary logarithm of the number of lines that have it."""
+    """An array with the `_level` of each cell, by the number of lines that have it, in the top six bits."""
     spark = lines.sparkSession
     words = lines.coalesce(2 * spark.sparkContext.defaultParallelism).selectExpr("explode(words) AS word")
     counts = words.selectExpr(f"word & {n_cells - 1} AS cell").union(spark.range(n_cells)).groupBy("cell").count()
-    cells = counts.agg(F.expr("sort_array(collect_list(cell * 128 + ceil(2 * log2(count)))) AS cells"))
-    return cells.selectExpr("transform(cells, cell -> tinyint(cell % 128))").scalar()
+    cells = counts.agg(F.expr("sort_array(collect_list(cell * 64 + least(ceil(2 * log2(count)), 63))) AS cells"))
+    return cells.selectExpr("transform(cells, cell -> int(cell % 64 - 32) << 26)").scalar()
 
 
 def _prefix_entries(lines: DataFrame, n_lines: int, threshold: Fraction) -> DataFrame:
@@ -149,7 +154,7 @@ def _prefix_entries(lines: DataFrame, n_lines: int, threshold: Fraction) -> Data
     The entries of a very frequent word are salted, which a negative `rest` tells.
     """
     n_cells = min(1 << (4 * n_lines).bit_length(), _MOST_CELLS)
-    ranked = f"transform(words, w -> coalesce(bigint(levels[w & {n_cells - 1}]) << 32 | w & {2**32 - 1}, 0))"
+    ranked = f"transform(words, w -> coalesce(levels[w & {n_cells - 1}] | w >>> 6, 0))"
     least = f"int((size(words) * {threshold.numerator}L + {threshold.denominator - 1}) DIV {threshold.denominator})"
     described = lines.withColumn("levels", _word_levels(lines, n_cells)).select(
         "line",
@@ -161,7 +166,7 @@ def _prefix_entries(lines: DataFrame, n_lines: int, threshold: Fraction) -> Data
     steps = list(range(int(-math.log2(threshold)) + 2))
     entries = (
         described.select("*", F.posexplode_outer("prefix").alias("position", "ranked"))
-        .selectExpr("*", "size - position AS rest", "ranked >> 32 AS level")
+        .selectExpr("*", "size - position AS rest", "ranked >> 26 AS level")
         .withColumn("band", F.expr(f"if(level <= {_level(_RARE)}, -1, {_band('rest')})"))
         .withColumn("step", F.explode(F.lit(steps)))
         .where("step = 0 OR band - step >= lowest_band")
@@ -173,7 +178,8 @@ def _prefix_entries(lines: DataFrame, n_lines: int, threshold: Fraction) -> Data
 
 
 def _level(n_lines: float) -> int:
-    return math.ceil(2 * math.log2(n_lines))
+    """Twice the binary logarithm, as a signed number of six bits that leaves room for one above."""
+    return min(math.ceil(2 * math.log2(n_lines)), 62) - 32
 
 
 def _band(overlap: str) -> str:
@@ -186,11 +192,9 @@ def _toggle_salt(entries: DataFrame, condition: Column) -> DataFrame:
     return entries.withColumns({name: F.when(condition, new).otherwise(F.col(name)) for name, new in salted.items()})
 
 
-def _parity(least_size: int, hashes: int) -> Column:
-    bit = "shiftleft(1L, w >>> 26)"
-    if hashes:
-        bit = f"if(w & {hashes} = {hashes}, {bit}, 0)"
-    return F.expr(f"if(size(words) >= {least_size}, aggregate(words, 0L, (bits, w) -> bits ^ {bit}), NULL)")
+def _parity(least_size: int, hashes: str) -> Column:
+    flipped = f"if({hashes}, bits ^ shiftleft(1L, w), bits)"
+    return F.expr(f"if(size(words) >= {least_size}, aggregate(words, 0L, (bits, w) -> {flipped}), NULL)")
 
 
 def _may_match(threshold: Fraction) -> Column:
