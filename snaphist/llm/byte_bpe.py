@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from snaphist.llm.arrays import binary_array, bounded, bounds_of, flat
-from snaphist.llm.tokenizing import ID, SLICE_BYTES, WordEncoder, valid_texts
+from snaphist.llm.tokenizing import ID, SLICE_BYTES, WordEncoder, starts_character, valid_texts
 
 # Merges never cross the matches of this pattern.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -61,7 +61,7 @@ class ByteBpe:
 
     def __init__(self, spark: SparkSession, ranks_path: str) -> None:
         tokenizer = tokenizer_from_ranks(ranks_path)
-        self._encoder = WordEncoder(spark, tokenizer)
+        self._encoder = WordEncoder(spark, tokenizer.to_str())
         table = {ord(character): byte for byte, character in enumerate(byte_characters())}
         known = {rank: token.translate(table).encode("latin-1") for token, rank in tokenizer.get_vocab().items()}
         # The entry behind the last token stands for all unknown ids.
@@ -100,7 +100,7 @@ class ByteBpe:
         n_tokens = np.diff(id_bounds)
         token_bounds = bounds_of(np.diff(flat(self._tokens.value)[1])[ids])
         characters_begun = np.zeros(len(data) + 1, ID)
-        np.cumsum((data & 0xC0) != 0x80, dtype=ID, out=characters_begun[1:])
+        np.cumsum(starts_character(data), dtype=ID, out=characters_begun[1:])
         before_text = np.repeat(characters_begun[bounds[:-1]], n_tokens)
         starts = characters_begun[token_bounds[:-1] + 1] - 1 - before_text
         ends = characters_begun[token_bounds[1:]] - before_text

@@ -8,12 +8,12 @@ The pieces are then numbered in order of length, and each takes the slot that be
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from snaphist.llm.arrays import binary_array, bounded, bounds_of, flat, owners, ranges
 from snaphist.llm.tokenizing import SLICE_BYTES, WordEncoder, valid_texts
@@ -32,7 +32,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
     The file holds a tokenizer that suits `WordEncoder`. A null or empty text gives one piece with
     `end_id` alone. Every row gets its own pieces, whatever its id; other columns are not returned.
     """
-    encoder = WordEncoder(docs.sparkSession, Tokenizer.from_file(tokenizer_path))
+    encoder = WordEncoder(docs.sparkSession, Path(tokenizer_path).read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", SLICE_BYTES):

@@ -48,8 +48,9 @@ class WordEncoder:
     kept with the broadcast value, so that a worker has them at hand from one task to the next.
     """
 
-    def __init__(self, spark: SparkSession, tokenizer: Tokenizer) -> None:
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+    def __init__(self, spark: SparkSession, definition: str) -> None:
+        """`definition` is the tokenizer's JSON, which only the workers load."""
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the UTF-8 texts that lie between `bounds` in `data`, and the bounds of each text's ids."""
@@ -61,7 +62,10 @@ class WordEncoder:
         return ids, id_bounds[np.searchsorted(cuts, bounds)]
 
     def _ids_of(self, distinct: pa.Array) -> list[bytes]:
-        tokenizer, known = self._shared.value
+        shared = self._shared.value
+        if "tokenizer" not in shared:
+            shared |= {"tokenizer": Tokenizer.from_str(shared["definition"]), "known": {}}
+        tokenizer, known = shared["tokenizer"], shared["known"]
         if len(known) > _MOST_KNOWN_WORDS:
             # The words that came first are mostly the frequent ones.
             while len(known) > _MOST_KNOWN_WORDS // 2:
