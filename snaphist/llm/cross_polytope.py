@@ -2,16 +2,26 @@
 
 A vector is turned by three fast Hadamard transforms with random signs, and hashed to the nearest of the
 signed axes. A table joins several such hashes into a bucket. Besides its own bucket a vector probes those
-that it missed most narrowly, so that few tables are enough.
+that it missed most narrowly, so that few tables are enough. The signs of further rotations are its *sketch*,
+which tells most strangers in a bucket apart without their vectors.
 """
 
 import math
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 
 from snaphist.llm.arrays import mixed
 
+SKETCH_BITS = 256
+
+# No more vectors than this are at home in an average bucket, however many there are.
+BUCKET_ROWS = 256
+
+# The sketches may lose this share of the pairs that may be lost at all, and the tables the rest.
+_SKETCH_SHARE = 0.1
+
 _LEAST_AXES = 32
 _TRIAL_PAIRS = 2_000
 
@@ -30,59 +40,100 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Hashing:
+    """Each hash of a table chooses among as many axes as `widths` says. Near sketches differ in `most_flips` bits.
+
+    A vector's buckets are the same on every machine and in every batch, so they can be computed twice.
+    """
+
     n_axes: int
-    n_hashes: int
+    widths: tuple[int, ...]
     n_probes: int
+    most_flips: int
     seed: int
     n_tables: int = 1
 
     @classmethod
     def tuned(cls, dimension: int, n_vectors: int, threshold: float, recall: float, seed: int) -> "Hashing":
-        """Enough buckets for most to be empty, and enough tables to find `recall` of the pairs on the threshold.
+        """Enough buckets for `BUCKET_ROWS`, and enough tables to find `recall` of the pairs on the threshold.
 
         What one table finds is measured on random pairs of that cosine. The data isn't looked at.
         """
         n_axes = max(1 << (dimension - 1).bit_length(), _LEAST_AXES)
-        n_hashes = max(math.ceil(math.log(8 * n_vectors, 2 * n_axes)), 2)
-        one_table = cls(n_axes, n_hashes, 2 * n_hashes, seed)
+        bits_per_hash = n_axes.bit_length()
+        n_whole, spare_bits = divmod(max((n_vectors // BUCKET_ROWS).bit_length(), bits_per_hash), bits_per_hash)
+        widths = (n_axes,) * n_whole + ((2 ** (spare_bits - 1),) if spare_bits else ())
+        one_table = cls(n_axes, widths, 2 * len(widths), _most_flips(threshold, (1 - recall) * _SKETCH_SHARE), seed)
         first, across = np.random.default_rng(seed).standard_normal((2, _TRIAL_PAIRS, n_axes))
         first = unit_length(first)
         across = unit_length(across - first * (first * across).sum(axis=1, keepdims=True))
-        second = threshold * first + math.sqrt(1 - threshold**2) * across
-        n_found = (one_table.probes(first) == one_table.probes(second)[:, :, :1]).sum()
-        missed = 1 - (n_found + 1) / (_TRIAL_PAIRS + 2)
-        return replace(one_table, n_tables=math.ceil(math.log(1 - recall, missed)))
+        own, other = map(one_table.probes, (first, threshold * first + math.sqrt(1 - threshold**2) * across))
+        missed = 1 - ((visits(own, other) | visits(other, own)).sum() + 1) / (_TRIAL_PAIRS + 2)
+        return replace(one_table, n_tables=math.ceil(math.log((1 - recall) * (1 - _SKETCH_SHARE), missed)))
 
     def probes(self, vectors: np.ndarray) -> np.ndarray:
-        """Buckets by vector, table and rank. Rank 0 is the vector's own; no two tables or dimensions share one."""
-        columns = np.zeros((self.n_axes, len(vectors)), np.float32)
-        columns[: vectors.shape[1]] = unit_length(vectors).T
+        """Buckets by vector, table and rank. Rank 0 is the vector's home; no two tables or dimensions share one."""
+        columns = self._columns(vectors)
         tables = [self._probes_in(table, columns, vectors.shape[1]) for table in range(self.n_tables)]
         return np.stack(tables, axis=1).view(np.int64)
 
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """`SKETCH_BITS` signs for each vector, as a row of 64-bit words."""
+        columns, dice = self._columns(vectors), np.random.default_rng([self.seed, self.n_tables])
+        signs = np.hstack([_rotated(columns, dice) > 0 for _ in range(0, SKETCH_BITS, self.n_axes)])
+        return np.packbits(signs[:, :SKETCH_BITS], axis=1).view(np.uint64)
+
+    def _columns(self, vectors: np.ndarray) -> np.ndarray:
+        columns = np.zeros((self.n_axes, len(vectors)), np.float32)
+        columns[: vectors.shape[1]] = rescaled(vectors).T
+        return columns
+
     def _probes_in(self, table: int, columns: np.ndarray, dimension: int) -> np.ndarray:
-        """The cheapest combinations of axes, where an axis costs its squared shortfall from the nearest one."""
+        """The cheapest combinations of one signed axis from each hash."""
         n_vectors = columns.shape[1]
         dice = np.random.default_rng([self.seed, table])
-        signs = dice.choice(np.float32([-1, 1]), (self.n_hashes, 3, self.n_axes, 1))
         buckets = mixed(np.full((n_vectors, 1), table << 32, np.uint64), np.uint64(dimension))
         costs = np.zeros((n_vectors, 1))
-        for rotation in signs:
-            turned = columns
-            for flips in rotation:
-                turned = hadamard(turned * flips)
-            turned = np.ascontiguousarray(turned.T)
-            axes = np.argsort(-np.abs(turned), axis=1)[:, : self.n_probes]
-            values = np.take_along_axis(turned, axes, axis=1)
-            shortfalls = (np.abs(values[:, :1]) - np.abs(values)) ** 2
+        for width in self.widths:
+            n_choices = min(self.n_probes, 2 * width)
+            corners, shortfalls = _nearest_corners(_rotated(columns, dice)[:, :width], n_choices)
             combined = (costs[:, :, None] + shortfalls[:, None, :]).reshape(n_vectors, -1)
             best = np.argsort(combined, axis=1, kind="stable")[:, : self.n_probes]
-            corners = np.take_along_axis(2 * axes + (values < 0), best % self.n_probes, axis=1)
-            buckets = mixed(np.take_along_axis(buckets, best // self.n_probes, axis=1), corners.astype(np.uint64))
+            chosen = np.take_along_axis(corners, best % n_choices, axis=1)
+            buckets = mixed(np.take_along_axis(buckets, best // n_choices, axis=1), chosen.astype(np.uint64))
             costs = np.take_along_axis(combined, best, axis=1)
         return buckets
 
 
+def visits(guests: np.ndarray, hosts: np.ndarray) -> np.ndarray:
+    """Whether each guest probes its host's home, given the probes of both with the rank as the last axis."""
+    return (guests == hosts[..., :1]).any(axis=-1)
+
+
+def _rotated(columns: np.ndarray, dice: np.random.Generator) -> np.ndarray:
+    """The columns after a random rotation, as rows."""
+    for flips in dice.choice(np.float32([-1, 1]), (3, len(columns), 1)):
+        columns = hadamard(columns * flips)
+    return np.ascontiguousarray(columns.T)
+
+
+def _nearest_corners(turned: np.ndarray, n_choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest signed axes, and what they cost: their squared shortfall from the very nearest."""
+    nearness, rows = np.hstack([turned, -turned]), np.arange(len(turned))
+    corners, values = np.empty((len(rows), n_choices), np.int64), np.empty((len(rows), n_choices))
+    for rank in range(n_choices):
+        corners[:, rank] = nearest = nearness.argmax(axis=1)
+        values[:, rank] = nearness[rows, nearest]
+        nearness[rows, nearest] = -np.inf
+    return corners, (values[:, :1] - values) ** 2
+
+
+def _most_flips(cosine: float, loss: float) -> int:
+    """A bound that the sketches of all but `loss` of such pairs keep. A bit flips with the odds of angle to pi."""
+    odds, flips = math.acos(cosine) / math.pi, range(SKETCH_BITS + 1)
+    within = accumulate(math.comb(SKETCH_BITS, n) * odds**n * (1 - odds) ** (SKETCH_BITS - n) for n in flips)
+    return sum(share < 1 - loss for share in within)
+
+
 def rescaled(vectors: np.ndarray) -> np.ndarray:
     """Rows in double precision, scaled exactly, by powers of two, so that their squares can't overflow."""
     vectors = vectors.astype(np.float64)

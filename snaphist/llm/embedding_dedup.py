@@ -1,11 +1,13 @@
 """Group embeddings that point almost the same way.
 
-Equal vectors become one. The others are hashed (see `cross_polytope`), and only ids travel to the
-buckets at first. Vectors follow to the buckets in which a probe meets another vector, where the
-cosines are computed in double precision. A crowded bucket is cut into tiles, so none is capped.
+Equal vectors become one. The others are hashed (see `cross_polytope`), and only their sketches travel
+to the buckets at first. A bucket's *hosts* are the vectors at home in it, and its *guests* all that probe
+it. Vectors follow only to where a host's sketch is near a guest's, and there the cosines are computed in
+double precision. A crowded bucket is cut into tiles, so none is capped.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaphist.llm.arrays import binary_array, flat, list_array, run_starts
-from snaphist.llm.cross_polytope import Hashing, rescaled
+from snaphist.llm.cross_polytope import SKETCH_BITS, Hashing, rescaled, visits
 from snaphist.llm.links import SUMMARY, summarize, with_classes
-from snaphist.operators.partitioning import attach
+from snaphist.operators.partitioning import attach, broadcast_if_small
 from snaphist.storage.scratch import Workspace, materialize
 
-TILE_SIDE = 1_024
+TILE_SIDE = 2_048
 
 _VALUES_PER_CALL = 2**17
 _VALUES_PER_GROUP = 2**20
+_PLAIN_PARQUET = {"parquet.enable.dictionary": False}
 
 
 def embedding_classes(
@@ -41,108 +44,149 @@ def embedding_classes(
         raise ValueError("the threshold must be above 0 and at most 1, and the recall between 0 and 1")
     rows = embeddings.selectExpr("CAST(vec_id AS long) AS vec_id", "embedding").where("vec_id IS NOT NULL")
     is_usable = F.expr("(forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)) IS TRUE")
-    usable = rows.where(is_usable).withColumn("digest", F.unhex(F.sha2(F.col("embedding").cast("string"), 256)))
-    leaders = usable.groupBy("digest").agg(
+    digests = {"digest": F.xxhash64("embedding"), "second_digest": F.xxhash64(F.lit(1), "embedding")}
+    usable = rows.where(is_usable).withColumns(digests)
+    leaders = usable.groupBy(*digests).agg(
         F.min("vec_id").alias("leader"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
     )
     with Workspace(embeddings.sparkSession) as workspace:
-        leaders = workspace.table(leaders, "vectors")
-        n_vectors, dimension = leaders.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        hashing = Hashing.tuned(dimension or 1, n_vectors or 1, threshold, recall, seed)
-        hashed = workspace.table(_hashed(leaders, hashing), "hashed", {"parquet.enable.dictionary": False})
-        seats = workspace.table(_seats(hashed, tile_side, workspace), "seats")
-        summaries = workspace.table(_verified(seats, hashed, hashing, threshold), "links")
-        members = attach(usable, leaders.drop("embedding"), ["digest"], "inner").select("vec_id", "leader", "copies")
+        numbered = leaders.withColumns({"number": F.monotonically_increasing_id(), "dimension": F.size("embedding")})
+        leaders = workspace.table(numbered, "vectors", _PLAIN_PARQUET)
+        n_vectors, dimension = leaders.agg(F.count("*"), F.max("dimension")).first()
+        hashing = Hashing.tuned(dimension or 1, n_vectors, threshold, recall, seed)
+        hashed = workspace.table(_hashed(leaders, hashing), "hashed", _PLAIN_PARQUET)
+        seats = workspace.table(_promising(_seats(hashed, hashing, tile_side, workspace), hashing, n_vectors), "seats")
+        workspace.discard(hashed)
+        summaries = workspace.table(_verified(seats, leaders, hashing, threshold), "links")
+        members = attach(usable, leaders.drop("embedding"), list(digests), "inner").select("vec_id", "leader", "copies")
         members = members.union(rows.where(~is_usable).selectExpr("vec_id", "vec_id AS leader", "1L AS copies"))
         classes = materialize(with_classes(members, summaries), "classes")
     return classes.selectExpr("vec_id", "n_links", "component_id", "vec_id = component_id AS kept")
 
 
 def _hashed(leaders: DataFrame, hashing: Hashing) -> DataFrame:
-    """The vectors, numbered, with their `homes`, all `buckets` that they probe, and those shortened as `probes`."""
+    """Each vector's `number`, its `sketch` and the `buckets` that it probes, table by table."""
 
-    def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at_once = max(_VALUES_PER_CALL // hashing.n_axes, 1)
         for batch in batches:
             for start in range(0, batch.num_rows, at_once):
                 for part, vectors in _by_dimension(batch.slice(start, at_once)):
-                    probes = hashing.probes(vectors)
-                    bounds = np.arange(part.num_rows + 1) * probes[0].size
-                    part = part.append_column("homes", list_array(probes[:, :, 0].ravel(), bounds // hashing.n_probes))
-                    part = part.append_column("buckets", list_array(probes.ravel(), bounds))
-                    yield part.append_column("probes", binary_array(probes.astype(np.int32).ravel(), bounds))
+                    sketches, probes = hashing.sketches(vectors), hashing.probes(vectors)
+                    bounds = np.arange(part.num_rows + 1)
+                    sketch = binary_array(sketches.ravel(), bounds * sketches[0].size)
+                    buckets = list_array(probes.ravel(), bounds * probes[0].size)
+                    yield pa.record_batch({"number": part["number"], "sketch": sketch, "buckets": buckets})
 
-    vectors = leaders.select("leader", "copies", "embedding")
-    schema = f"{vectors.schema.toDDL()}, homes array<long>, buckets array<long>, probes binary"
-    return vectors.mapInArrow(add_buckets, schema).withColumn("number", F.monotonically_increasing_id())
+    vectors = leaders.select("number", "embedding")
+    return vectors.mapInArrow(hash_vectors, "number long, sketch binary, buckets array<long>")
 
 
-def _seats(hashed: DataFrame, tile_side: int, workspace: Workspace) -> DataFrame:
-    """(number, tile, table, is_host). In a tile, each guest is compared with the hosts of lower ids.
+def _seats(hashed: DataFrame, hashing: Hashing, tile_side: int, workspace: Workspace) -> DataFrame:
+    """(number, tile, side, probe, sketch), where `probe` counts a vector's buckets through all tables.
 
-    A bucket's hosts are the vectors at home in it, and its guests all that probe it. Both are cut into
-    strips of about `tile_side`, and each two strips make a tile.
+    A crowded bucket is cut into strips of about `tile_side`. Each two strips share a tile, on the sides -1
+    and 1, and each strip has one to itself, on side 0. Any other bucket is one strip.
     """
-    homes = hashed.selectExpr("number", "leader", "posexplode(homes) AS (table, bucket)")
-    occupied = homes.groupBy("bucket", "table").agg(
-        F.min("leader").alias("first_host"), F.ceil(F.count("*") / tile_side).alias("n_rows")
+    probes = hashed.selectExpr("number", "sketch", "posexplode(buckets) AS (probe, bucket)")
+    crowded = probes.groupBy("bucket").agg(F.ceil(F.count("*") / tile_side).alias("n_strips")).where("n_strips > 1")
+    strips = (
+        attach(probes, broadcast_if_small(workspace.table(crowded, "crowded")), ["bucket"])
+        .fillna(1, "n_strips")
+        .withColumn("own", F.expr("pmod(xxhash64(number), n_strips)"))
+        .withColumn("across", F.expr("explode(sequence(0, n_strips - 1))"))
     )
-    probes = hashed.selectExpr("number", "leader", "explode(buckets) AS bucket")
-    guests = workspace.table(attach(probes, occupied, ["bucket"], "inner", F.expr("leader > first_host")), "guests")
-    visited = guests.groupBy("bucket", "table", "n_rows").agg(
-        F.max("leader").alias("last_guest"), F.ceil(F.count("*") / tile_side).alias("n_columns")
-    )
-    everyone = homes.selectExpr("number", "leader", "bucket", "true AS is_host").union(
-        guests.selectExpr("number", "leader", "bucket", "false AS is_host")
-    )
-    placed = attach(everyone, visited, ["bucket"], "inner", F.expr("NOT is_host OR leader < last_guest"))
-    strips = placed.withColumn("own", F.expr("pmod(xxhash64(number), if(is_host, n_rows, n_columns))")).withColumn(
-        "across", F.expr("explode(sequence(0, if(is_host, n_columns, n_rows) - 1))")
-    )
-    tile = "if(is_host, xxhash64(bucket, own, across), xxhash64(bucket, across, own)) AS tile"
-    return strips.selectExpr("number", tile, "table", "is_host")
+    tile = "xxhash64(bucket, least(own, across), greatest(own, across)) AS tile"
+    return strips.selectExpr("number", tile, "tinyint(sign(own - across)) AS side", "probe", "sketch")
+
+
+def _promising(seats: DataFrame, hashing: Hashing, n_vectors: int) -> DataFrame:
+    """The seats at which a vector meets another whose sketch is near its own, without the sketches."""
+    n_words = SKETCH_BITS // 64
 
+    def screen(group: pa.RecordBatch) -> list[pa.RecordBatch]:
+        words = flat(group["sketch"], np.uint64)[0].reshape(-1, n_words).T
+        has_partner = np.zeros(group.num_rows, bool)
+        for hosts, guests in _meetings(group, hashing):
+            flips = np.zeros((len(hosts), len(guests)), np.uint16)
+            for word in words:
+                flips += np.bitwise_count(word[hosts, None] ^ word[guests])
+            is_near = (flips <= hashing.most_flips) & (hosts[:, None] != guests)
+            has_partner[hosts] |= is_near.any(axis=1)
+            has_partner[guests] |= is_near.any(axis=0)
+        return [group.drop_columns("sketch").filter(has_partner)]
 
-def _verified(seats: DataFrame, hashed: DataFrame, hashing: Hashing, threshold: float) -> DataFrame:
-    """Link summaries. Most tiles are tiny, so a task gets many of them in one group."""
-    spark = seats.sparkSession
-    n_groups = max(seats.count() * hashing.n_axes // _VALUES_PER_GROUP, 4 * spark.sparkContext.defaultParallelism)
+    n_values = n_vectors * hashing.n_tables * hashing.n_probes * n_words
+    return _by_tiles(seats, n_values, screen, seats.drop("sketch").schema.toDDL())
 
-    def verify(group: pa.Table) -> pa.Table:
-        by_tile = group.sort_by([("tile", "ascending"), ("is_host", "descending")]).combine_chunks().to_batches()[0]
-        parts = _by_dimension(by_tile)
-        return pa.Table.from_batches([found for part in parts for found in _links(*part, hashing, threshold)])
 
-    # Only the probes of earlier tables are needed. Zeros in place of the others take no room in the shuffle.
-    earlier = F.expr(f"rpad(substr(probes, 1, table * {4 * hashing.n_probes}), length(probes), X'00')")
-    seated = attach(seats, hashed.drop("homes", "buckets"), ["number"], "inner").withColumn("probes", earlier)
-    return seated.withColumn("group", F.pmod("tile", F.lit(n_groups))).groupBy("group").applyInArrow(verify, SUMMARY)
+def _verified(seats: DataFrame, leaders: DataFrame, hashing: Hashing, threshold: float) -> DataFrame:
+    """Link summaries."""
+
+    def verify(group: pa.RecordBatch) -> list[pa.RecordBatch]:
+        return [found for part in _by_dimension(group) for found in _links(*part, hashing, threshold)]
+
+    vectors = leaders.select("number", "leader", "copies", "embedding")
+    seated = attach(broadcast_if_small(seats), vectors, ["number"], "inner")
+    return _by_tiles(seated, seats.count() * hashing.n_axes, verify, SUMMARY)
+
+
+def _by_tiles(
+    seats: DataFrame, n_values: int, function: Callable[[pa.RecordBatch], list[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Apply `function` to groups of whole tiles, in the order of the tiles. `n_values` sizes the groups."""
+    n_groups = max(n_values // _VALUES_PER_GROUP, 4 * seats.sparkSession.sparkContext.defaultParallelism)
+
+    def apply(group: pa.Table) -> pa.Table:
+        (by_tile,) = group.drop_columns("group").sort_by("tile").combine_chunks().to_batches()
+        return pa.Table.from_batches(function(by_tile))
+
+    return seats.withColumn("group", F.pmod("tile", F.lit(n_groups))).groupBy("group").applyInArrow(apply, schema)
+
+
+def _meetings(seats: pa.RecordBatch, hashing: Hashing) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of some hosts of a tile, and of all guests on the opposite side, in blocks of bounded size."""
+    tiles, sides, probes = (seats[name].to_numpy() for name in ("tile", "side", "probe"))
+    is_host = probes % hashing.n_probes == 0
+    for start, end in pairwise([*run_starts(tiles).tolist(), len(tiles)]):
+        for side in (-1, 1) if sides[start] else (0,):
+            hosts = start + np.flatnonzero(is_host[start:end] & (sides[start:end] == side))
+            guests = start + np.flatnonzero(sides[start:end] == -side)
+            at_once = _VALUES_PER_CALL // (end - start) + 1
+            for first in range(0, len(hosts), at_once):
+                yield hosts[first : first + at_once], guests
 
 
 def _links(seats: pa.RecordBatch, vectors: np.ndarray, hashing: Hashing, threshold: float) -> Iterator[pa.RecordBatch]:
-    """A pair meets in several tables, but counts only in the first of them."""
-    tiles, tables, ids, copies, is_host = (
-        seats[name].to_numpy(zero_copy_only=False) for name in ("tile", "table", "leader", "copies", "is_host")
-    )
-    probes = flat(seats["probes"], np.int32)[0].reshape(len(ids), hashing.n_tables, hashing.n_probes)
-    vectors = rescaled(vectors)
+    """A pair meets in several tables, but counts only in the first of them.
+
+    If each is the other's guest there, it counts at the home of the lower id.
+    """
+    ids, copies = seats["leader"].to_numpy(), seats["copies"].to_numpy()
+    tables, probes = seats["probe"].to_numpy() // hashing.n_probes, hashing.probes(vectors)
+    for hosts, guests in _near_pairs(seats, rescaled(vectors), hashing, threshold):
+        is_mutual = visits(probes[hosts, tables[hosts]], probes[guests, tables[hosts]])
+        counts = np.where(is_mutual, ids[hosts] < ids[guests], ids[hosts] != ids[guests])
+        for table in range(hashing.n_tables - 1):
+            hosts, guests = hosts[counts], guests[counts]
+            own, other = probes[hosts, table], probes[guests, table]
+            counts = (tables[hosts] <= table) | ~(visits(own, other) | visits(other, own))
+        yield summarize(hosts[counts], guests[counts], ids, copies)
+
+
+def _near_pairs(seats: pa.RecordBatch, vectors: np.ndarray, hashing: Hashing, threshold: float) -> Iterator[np.ndarray]:
+    """A row of hosts over a row of guests whose cosines reach the threshold, in one or more bounded batches."""
     norms = np.linalg.norm(vectors, axis=1)
-    pairs, n_pairs = [], 0
-    starts = run_starts(tiles)
-    middles, ends = starts + np.add.reduceat(is_host, starts), np.append(starts[1:], len(ids))
-    for start, middle, end in zip(starts.tolist(), middles.tolist(), ends.tolist(), strict=True):
-        hosts, guests = slice(start, middle), slice(middle, end)
+    pairs, n_pairs = [np.empty((2, 0), np.int64)], 0
+    for hosts, guests in _meetings(seats, hashing):
+        if n_pairs >= _VALUES_PER_GROUP:
+            yield np.hstack(pairs)
+            pairs, n_pairs = [], 0
         cosines = vectors[hosts] @ vectors[guests].T / (norms[hosts, None] * norms[guests])
-        rows, columns = np.nonzero((cosines >= threshold) & (ids[hosts, None] < ids[guests]))
-        pairs.append((start + rows, middle + columns))
+        rows, columns = np.nonzero(cosines >= threshold)
+        pairs.append(np.stack([hosts[rows], guests[columns]]))
         n_pairs += len(rows)
-        if n_pairs >= _VALUES_PER_CALL or end == len(ids):
-            first, second = map(np.concatenate, zip(*pairs, strict=True))
-            for table in range(hashing.n_tables - 1):
-                met_before = (tables[first] > table) & (probes[first, table, :1] == probes[second, table]).any(axis=1)
-                first, second = first[~met_before], second[~met_before]
-            yield summarize(first, second, ids, copies)
-            pairs, n_pairs = [], 0
+    yield np.hstack(pairs)
 
 
 def _by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -1,6 +1,7 @@
 import numpy as np
+import pytest
 
-from snaphist.llm.cross_polytope import hadamard, unit_length
+from snaphist.llm.cross_polytope import Hashing, hadamard, unit_length, visits
 from snaphist.llm.embedding_dedup import embedding_classes
 from snaphist.session import small_frame
 from tests.llm.corpus import by_id, classes
@@ -26,6 +27,26 @@ def test_the_fast_transform_is_the_hadamard_matrix():
     assert hadamard(np.eye(16)).tolist() == [[(-1) ** (i & j).bit_count() for j in range(16)] for i in range(16)]
 
 
+@pytest.mark.parametrize(("dimension", "n_vectors"), [(64, 999), (64, 50_000), (64, 10**8), (20, 10**6), (384, 10**7)])
+def test_the_recall_holds_for_tables_tuned_to_any_size(dimension, n_vectors):
+    dice, hashing = np.random.default_rng(10), Hashing.tuned(dimension, n_vectors, 0.9, 0.99, seed=0)
+    first = unit_length(dice.standard_normal((2_000, dimension)))
+    second = at_cosine(dice, first, 0.9)
+    own, other = hashing.probes(first), hashing.probes(second)
+
+    def look_near(these, those):
+        return np.bitwise_count(hashing.sketches(these) ^ hashing.sketches(those)).sum(axis=1) <= hashing.most_flips
+
+    assert ((visits(own, other) | visits(other, own)).any(axis=1) & look_near(first, second)).mean() >= 0.98
+    assert look_near(first, at_cosine(dice, first, 0.5)).mean() <= 0.01
+
+
+def test_a_vectors_buckets_do_not_depend_on_its_batch():
+    hashing = Hashing.tuned(48, 10**6, 0.9, 0.99, seed=0)
+    vectors = np.vstack([np.random.default_rng(11).standard_normal((40, 48)), np.eye(48)])
+    assert np.array_equal(hashing.probes(vectors), np.vstack([hashing.probes(vector[None]) for vector in vectors]))
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     dice = np.random.default_rng(12)
     units = unit_length(dice.standard_normal((1_000, 64)))
