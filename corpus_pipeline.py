@@ -11,6 +11,7 @@ from snaphist.functions.columns import pick
 from snaphist.llm.expressions import unused_name
 from snaphist.llm.jaccard_join import jaccard_classes
 from snaphist.llm.line_dedup import dedup_lines
+from snaphist.llm.personal_formats import CAUTIOUS_FORMATS
 from snaphist.llm.pseudonyms import pseudonymize
 from snaphist.llm.quality_rules import judge_quality
 from snaphist.llm.queries import packing_manifest, pseudonym_key, read_table
@@ -38,7 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms. Every row stays, and so does a null text."""
-    return _restored(pseudonymize(_wrapped(docs), pseudonym_key(spark)), docs)
+    return _restored(pseudonymize(_wrapped(docs), pseudonym_key(spark), CAUTIOUS_FORMATS), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

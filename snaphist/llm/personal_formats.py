@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from snaphist.functions.columns import let
 from snaphist.llm.expressions import total
 
 _SYMBOL = "[A-Za-z0-9]"
@@ -106,6 +107,31 @@ class Day(Characters):
         return F.date_format(F.date_add(F.lit(self._FIRST), digits[0] * self._LOW + digits[1]), self._layout)
 
 
+class UncheckedCard(Characters):
+    """A number that keeps its first digit and misses the Luhn check by as much as before.
+
+    So one that is no valid card number never gets the pseudonym of one that is.
+    """
+
+    def radices(self, body: Column) -> Column:
+        return super().radices(self._middle(body))
+
+    def read(self, body: Column) -> Column:
+        return super().read(self._middle(body))
+
+    def write(self, body: Column, digits: Column) -> Column:
+        def last_digit(number: Column) -> Column:
+            return F.right(number, F.lit(1)).cast("int")
+
+        payload = F.concat(F.left(body, F.lit(1)), super().write(self._middle(body), digits))
+        miss = last_digit(body) - last_digit(with_luhn_digit(body))
+        check_digit = last_digit(let(F.concat(payload, F.lit("0")), with_luhn_digit))
+        return F.concat(payload, F.pmod(check_digit + miss, F.lit(10)).cast("string"))
+
+    def _middle(self, body: Column) -> Column:
+        return F.substr(body, F.lit(2), F.length(body) - 2)
+
+
 def with_luhn_digit(number: Column) -> Column:
     """A card number with its last digit set so that it passes the Luhn check."""
     payload = F.left(number, F.length(number) - 1)
@@ -177,5 +203,9 @@ FORMATS = (
     Format("phone", r"\d{7,13}", head=r"\+(?:[17]|[2-9]\d)"),
 )
 
+# A card number with a typing error fails validation, yet gives nearly all of the real one away. These formats
+# therefore also take any other sixteen digits, at the price of changing order numbers of that length.
+CAUTIOUS_FORMATS = (*FORMATS, Format("unchecked_card", r"\d{16}|\d{4}(?:-\d{4}){3}", digits=UncheckedCard()))
+
 # Every value of these formats holds a match of this pattern, which is much quicker to search for.
 CLUE = "[0-9@=:_]|A[KS]IA"

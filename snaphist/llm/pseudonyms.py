@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snaphist.functions.columns import let
 from snaphist.llm.expressions import with_fields
-from snaphist.llm.personal_formats import CLUE, FORMATS, Format, interleaved
+from snaphist.llm.personal_formats import CAUTIOUS_FORMATS, CLUE, FORMATS, Format, interleaved
 
 FEISTEL_STEPS = 10
 
@@ -42,7 +42,7 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 
         return let(F.transform(found, lambda match: _parsed(match, formats)), outcome)
 
-    may_hold_values = text.rlike(CLUE) if set(formats) <= set(FORMATS) else text.isNotNull()
+    may_hold_values = text.rlike(CLUE) if set(formats) <= set(CAUTIOUS_FORMATS) else text.isNotNull()
     result = F.when(may_hold_values, let(F.regexp_extract_all(text, F.lit(pattern), 0), rewritten))
     return with_fields(docs, result.otherwise(_outcome(text, F.array().cast("array<string>"))))
 

@@ -13,6 +13,7 @@ from snaphist.llm.license_templates import NAME_PHRASES
 from snaphist.llm.licenses import scan_licenses
 from snaphist.llm.line_dedup import dedup_lines
 from snaphist.llm.packing import cut_pieces, pack
+from snaphist.llm.personal_formats import CAUTIOUS_FORMATS
 from snaphist.llm.pseudonyms import pseudonymize
 from snaphist.llm.quality_rules import judge_quality
 from snaphist.llm.suffix_dedup import remove_repeats
@@ -59,8 +60,11 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text with pseudonyms for its personal data, and how many values of which kinds it held."""
-    return pseudonymize(read_table(spark, data_dir), pseudonym_key(spark)).select(
+    """Each text with pseudonyms for its personal data, and how many values of which kinds it held.
+
+    Sixteen digits count as personal even if they fail a card's checksum.
+    """
+    return pseudonymize(read_table(spark, data_dir), pseudonym_key(spark), CAUTIOUS_FORMATS).select(
         "doc_id",
         "text",
         F.size("pii_kinds").cast("long").alias("n_replaced"),

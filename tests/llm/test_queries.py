@@ -12,7 +12,6 @@ from tokenizers import Tokenizer
 from snaphist.llm import queries, queries_sql
 from snaphist.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import by_id
-from tests.llm.test_pseudonyms import passes_luhn
 from tests.llm.test_suffix_dedup import plain_removal
 from tests.support import assert_same_rows, read_table, records
 
@@ -56,9 +55,8 @@ def test_personal_data_goes_and_other_texts_stay(spark, sample_dir, docs):
     for doc in docs:
         row = found[doc["doc_id"]]
         values = re.findall(r"\S+@\S+|\(\d{3}\) \d{3}-\d{4}|(?:\d+\.){3}\d+|AKIA\w{16}|[0-9a-f]{16,}", doc["text"])
-        look_alikes = [value for value in values if len(value) == 16 and value.isdigit() and not passes_luhn(value)]
-        assert [value for value in values if value in row["text"]] == look_alikes
-        assert row["n_replaced"] == len(values) - len(look_alikes)
+        assert [value for value in values if value in row["text"]] == []
+        assert row["n_replaced"] == len(values)
         assert len(row["text"]) == len(doc["text"]) and (values or row["text"] == doc["text"])
 
 
