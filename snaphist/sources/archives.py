@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from snaphist.functions.periods import period_from_member_name
 from snaphist.sources import unzip
-from snaphist.sources.csv_blocks import scan_lines
+from snaphist.sources.csv_blocks import read_both_ways, scan_lines
 from snaphist.sources.csv_files import READABLE, files_of, scan_csv, text_of
 from snaphist.spec import SnapshotSpec
 
@@ -65,7 +65,7 @@ def scan_archives(
     if not large.isEmpty():
         path = F.concat_ws("/", "archive_id", "member_no").alias("path")
         blocks = _open_volumes(volumes, partial(unzip.blocks_if_large, **limits)).where(wanted)
-        lines = _lines(blocks.select(path, "block", "content"))
+        lines = read_both_ways(_lines(blocks.select(path, "block", "content")), spec)
         scan = scan.unionByName(scan_lines(large.select(path, *MEMBER_COLUMNS), lines, spec))
     return _name_corrupt_volumes(scan)
 
