@@ -1,11 +1,16 @@
 """Changes of address that are more than a new way of writing the old one."""
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaphist.functions.columns import evaluated_once, literal_map
 from snaphist.functions.text import decomposed, digits_of
-from snaphist.operators.partitioning import TILE_ROWS, attach, tiled_join
-from snaphist.operators.successions import both_sides
+from snaphist.operators.lookups import INLINE_LIMIT
+from snaphist.operators.partitioning import TILE_ROWS, attach, broadcast_if_small, tiled_join
+from snaphist.operators.successions import both_sides, successions
 from snaphist.registry import ADDRESS_ROLES, REGISTRY
 from snaphist.spec import UNKNOWN_CODE
 from snaphist.storage.scratch import materialize
@@ -14,7 +19,9 @@ from snaphist.storage.scratch import materialize
 PARTS = ("province", "locality", "street", "number")
 _TYPED_PARTS = ("locality", "street")
 
-_CHANGE = (REGISTRY.key, "changed_on", "address")
+_SIDES = ("old", "new")
+_DAY = (REGISTRY.key, "changed_on")
+_CHANGE = (*_DAY, "address")
 _PART_CHANGE = (*_CHANGE, "part")
 
 
@@ -25,78 +32,146 @@ def real_moves(history: DataFrame, abbreviations: DataFrame, tile_rows: int = TI
     agree if they are one edit apart. An unknown part is shown as null and differs from nothing. `scope` is
     the widest part that differs. Where a day has several rows, the lowest pair of that scope is shown.
 
+    Nearly always one address ends and one starts, and the two are compared within one row. Only where
+    there are more is the history read again, to match the distinct values of each part.
+    """
+    days = materialize(successions(history, REGISTRY, _addresses()).where("NOT (is_plain AND old = new)"), "days")
+    moves = _plain_moves(days.where("is_plain"), abbreviations)
+    crowded = materialize(days.where("NOT is_plain").select(*_DAY), "crowded-days")
+    if not crowded.isEmpty():
+        moves = moves.unionByName(_moves_by_part(history, crowded, abbreviations, tile_rows))
+    shown = (F.col(side)[part].alias(f"{side}_{part}") for side, part in product(_SIDES, PARTS))
+    return moves.select(*_CHANGE, F.lit(list(PARTS))[F.col("part")].alias("scope"), *shown)
+
+
+def standard_names(names: DataFrame, abbreviations: DataFrame) -> DataFrame:
+    """(name, standard) for each distinct `name` that has a word: a run of letters and ASCII digits.
+
+    The standard has the words in lower case and without accents, each short form replaced once by the full
+    form of its entry with the highest `abbreviation_id`.
+    """
+    words = F.posexplode(_words(F.col("name"))).alias("place", "short_form")
+    written_out = attach(names.distinct().select("name", words), _meanings(abbreviations), ["short_form"])
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.coalesce("full_form", "short_form").alias("word"))))
+    return written_out.groupBy("name").agg(_name_of(in_order["word"]).alias("standard"))
+
+
+def _plain_moves(days: DataFrame, abbreviations: DataFrame) -> DataFrame:
+    """The moves of days with one `old` and one `new` address of each role, and the widest `part` of each."""
+    rewritten = days.select(*_DAY, _each_address(*_SIDES)).where("old != new")
+    differing = (
+        F.when(_differs(F.lit(place), *(F.col(side)[part].cast("string") for side in _SIDES)), place)
+        for place, part in enumerate(PARTS)
+    )
+    compared = _standardized(rewritten, _SIDES, abbreviations).withColumn("part", F.coalesce(*differing))
+    return compared.where("part IS NOT NULL")
+
+
+def _moves_by_part(history: DataFrame, days: DataFrame, abbreviations: DataFrame, tile_rows: int) -> DataFrame:
+    """The moves of the given keys and days, however many addresses end and start on them.
+
     Each part's new values first meet only its lowest old one, which settles all but a few days. The
     values of those meet in tiles, so that a key with many versions on one day is no burden.
     """
-    values = materialize(_part_values(history, abbreviations), "address-parts")
+    values = materialize(_part_values(history, days, abbreviations), "address-parts")
     older, newer = (
         values.where(F.col("side") == side).selectExpr(*_PART_CHANGE, f"value AS {side}_value", f"parts AS {side}")
-        for side in ("old", "new")
+        for side in _SIDES
     )
     lowest = older.groupBy(*_PART_CHANGE).agg(
         F.min("old").alias("old"), F.min_by("old_value", "old").alias("old_value"), F.count("*").alias("n_old")
     )
-    move = F.min(F.when(_differs(), F.struct("part", "old", "new"))).alias("move")
+    differs = _differs(F.col("part"), F.col("old_value"), F.col("new_value"))
+    move = F.min(F.when(differs, F.struct("part", *_SIDES))).alias("move")
     tried = materialize(attach(newer, lowest, _PART_CHANGE, "inner").groupBy(*_PART_CHANGE, "n_old").agg(move), "moves")
     moves, unsettled = tried.drop("n_old"), tried.where("move IS NULL AND n_old > 1").select(*_PART_CHANGE)
     if not unsettled.isEmpty():
+        unsettled = materialize(unsettled, "unsettled-parts")
         sides = (attach(side, unsettled, _PART_CHANGE, "left_semi") for side in (older, newer))
         moves = moves.unionByName(tiled_join(*sides, _PART_CHANGE, tile_rows).groupBy(*_PART_CHANGE).agg(move))
-    widest = moves.where("move IS NOT NULL").groupBy(*_CHANGE).agg(F.min("move").alias("move"))
-    shown = (F.col(f"move.{side}.{part}").alias(f"{side}_{part}") for side in ("old", "new") for part in PARTS)
-    return widest.select(*_CHANGE, F.lit(list(PARTS))[F.col("move.part")].alias("scope"), *shown)
+    return moves.where("move IS NOT NULL").groupBy(*_CHANGE).agg(F.min("move").alias("move")).select(*_CHANGE, "move.*")
 
 
-def standard_names(names: DataFrame, abbreviations: DataFrame) -> DataFrame:
-    """(name, standard) for each distinct `name` that has a word: a run of letters and ASCII digits.
+def _part_values(history: DataFrame, days: DataFrame, abbreviations: DataFrame) -> DataFrame:
+    """Each known `value` of a `part` on either `side` of `days`, with the lowest address that has it as `parts`."""
+    wanted = broadcast_if_small(days)
+    older, newer = (
+        attach(rows, wanted, _DAY, "left_semi")
+        .select(*_DAY, F.lit(side).alias("side"), _each_address(side))
+        .withColumnRenamed(side, "parts")
+        for side, rows in both_sides(history, REGISTRY, _addresses()).items()
+    )
+    rows = _standardized(materialize(older.union(newer), "addresses"), ["parts"], abbreviations)
+    values = F.posexplode(F.array(*(F.col("parts")[part].cast("string") for part in PARTS))).alias("part", "value")
+    cells = rows.select(*_CHANGE, "side", "parts", values).where("value IS NOT NULL")
+    return cells.groupBy(*_PART_CHANGE, "side", "value").agg(F.min("parts").alias("parts"))
 
-    The standard has the words in lower case and without accents, each short form replaced once by the full
-    form of its entry with the highest `abbreviation_id`.
-    """
-    plain = F.regexp_replace(decomposed(F.lower("name")), r"\p{M}+", "")
-    words = F.posexplode(F.regexp_extract_all(plain, F.lit(r"[\p{L}0-9]+"), 0)).alias("place", "short_form")
-    meanings = abbreviations.groupBy("short_form").agg(F.max_by("full_form", "abbreviation_id").alias("full_form"))
-    written_out = attach(names.distinct().select("name", words), meanings, ["short_form"])
-    in_order = F.sort_array(F.collect_list(F.struct("place", F.coalesce("full_form", "short_form").alias("word"))))
-    return written_out.groupBy("name").agg(F.nullif(F.array_join(in_order["word"], " "), F.lit("")).alias("standard"))
 
+def _standardized(rows: DataFrame, columns: Sequence[str], abbreviations: DataFrame) -> DataFrame:
+    """`rows` with `standard_names` in the `columns`, each of which holds an address.
 
-def _part_values(history: DataFrame, abbreviations: DataFrame) -> DataFrame:
-    """Each known `value` of a `part` on either `side` of a day, with the lowest address that has it as `parts`."""
-    rows = materialize(_rewritten_addresses(history), "addresses")
-    names = rows.select(F.explode(F.array(*_TYPED_PARTS)).alias("name"))
+    A short list of abbreviations becomes a constant map, so that no row is shuffled. A long one is joined.
+    """
+    meanings = _meanings(abbreviations).take(INLINE_LIMIT + 1)
+    if len(meanings) <= INLINE_LIMIT:
+        full_forms = literal_map(dict(meanings), "string")
+        standard = F.struct(*(_standard_address(F.col(column), full_forms).alias(column) for column in columns))
+        others = [name for name in rows.columns if name not in columns]
+        return rows.select(*others, evaluated_once(standard).alias("standard")).select(*others, "standard.*")
+    typed = list(product(columns, _TYPED_PARTS))
+    names = rows.select(F.explode(F.array(*(F.col(column)[part] for column, part in typed))).alias("name"))
     standards = materialize(standard_names(names, abbreviations), "standard-names")
-    for part in _TYPED_PARTS:
-        rows = attach(rows, standards.toDF(part, "standard"), [part]).drop(part).withColumnRenamed("standard", part)
-    values = F.posexplode(F.array(*(F.col(part).cast("string") for part in PARTS))).alias("part", "value")
-    cells = rows.select(*_CHANGE, "side", F.struct(*PARTS).alias("parts"), values).where("value IS NOT NULL")
-    return cells.groupBy(*_PART_CHANGE, "side", "value").agg(F.min("parts").alias("parts"))
+    for column, part in typed:
+        named = attach(rows.withColumn("name", F.col(column)[part]), standards, ["name"])
+        rows = named.withColumn(column, F.col(column).withField(part, F.col("standard"))).drop("name", "standard")
+    return rows
 
 
-def _rewritten_addresses(history: DataFrame) -> DataFrame:
-    """The addresses on either `side` of the successions in which they aren't simply carried over."""
-    older, newer = (
-        rows.select(REGISTRY.key, "changed_on", F.lit(side).alias("side"), F.inline(side))
-        for side, rows in both_sides(history, REGISTRY, F.array(*map(_address, ADDRESS_ROLES))).items()
-    )
-    both, digest = older.union(newer), F.xxhash64(*PARTS)
-    has_both_sides = F.expr("bool_or(side = 'old') AND bool_or(side = 'new')")
-    days = both.groupBy(*_CHANGE).agg((has_both_sides & (F.min(digest) != F.max(digest))).alias("is_rewritten"))
-    return attach(both, days.where("is_rewritten"), _CHANGE, "left_semi")
+def _standard_address(address: Column, full_forms: Column) -> Column:
+    def written_out(word: Column) -> Column:
+        return F.coalesce(F.try_element_at(full_forms, word), word)
+
+    names = {part: _name_of(F.transform(_words(address[part]), written_out)) for part in _TYPED_PARTS}
+    return F.struct(*(names.get(part, address[part]).alias(part) for part in PARTS))
+
+
+def _meanings(abbreviations: DataFrame) -> DataFrame:
+    return abbreviations.groupBy("short_form").agg(F.max_by("full_form", "abbreviation_id").alias("full_form")).dropna()
+
+
+def _words(name: Column) -> Column:
+    plain = F.regexp_replace(decomposed(F.lower(name)), r"\p{M}+", "")
+    return F.regexp_extract_all(plain, F.lit(r"[\p{L}0-9]+"), 0)
+
+
+def _name_of(words: Column) -> Column:
+    return F.nullif(F.array_join(words, " "), F.lit(""))
+
+
+def _addresses() -> Column:
+    return F.struct(*(_address(role).alias(role) for role in ADDRESS_ROLES))
 
 
 def _address(role: str) -> Column:
     return F.expr(
-        f"struct('{role}' AS address, nullif(cd_provincia_dom_{role}, {UNKNOWN_CODE}) AS province, "
+        f"struct(nullif(cd_provincia_dom_{role}, {UNKNOWN_CODE}) AS province, "
         f"nb_localidad_dom_{role} AS locality, nb_calle_dom_{role} AS street, "
         f"if(nu_calle_dom_{role} > 0, nu_calle_dom_{role}, NULL) AS number)"
     )
 
 
-def _differs() -> Column:
-    old, new = F.col("old_value"), F.col("new_value")
+def _each_address(*sides: str) -> Column:
+    """From columns of `_addresses` to a row for each `address`, in which they hold only that one."""
+    rows = (
+        F.struct(F.lit(role).alias("address"), *(F.col(side)[role].alias(side) for side in sides))
+        for role in ADDRESS_ROLES
+    )
+    return F.inline(F.array(*rows))
+
+
+def _differs(part: Column, old: Column, new: Column) -> Column:
     is_slip = (
-        F.col("part").isin([PARTS.index(part) for part in _TYPED_PARTS])
+        part.isin([PARTS.index(typed) for typed in _TYPED_PARTS])
         & (F.least(F.length(old), F.length(new)) > 5)
         & (F.levenshtein(old, new, 1) == 1)
         & (digits_of(old) == digits_of(new))

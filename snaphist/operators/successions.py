@@ -15,8 +15,8 @@ from snaphist.spec import SnapshotSpec
 from snaphist.storage.scratch import materialize
 
 
-def successions(history: DataFrame, spec: SnapshotSpec) -> DataFrame:
-    """One row per key and `changed_on` day of a succession, with the tracked values `old` and `new`.
+def successions(history: DataFrame, spec: SnapshotSpec, value: Column | None = None) -> DataFrame:
+    """One row per key and `changed_on` day of a succession, with `value` or else all tracked ones as `old` and `new`.
 
     Unless the day `is_plain`, the rows of a side disagree. Only the lowest is given then, and a
     caller has to go back to `both_sides` for the others.
@@ -24,7 +24,7 @@ def successions(history: DataFrame, spec: SnapshotSpec) -> DataFrame:
     when = [spec.key, "changed_on"]
     older, newer = (
         rows.groupBy(*when).agg(F.min(side).alias(side), (F.min(side) == F.max(side)).alias(f"one_{side}"))
-        for side, rows in both_sides(history, spec, struct_of(spec.tracked)).items()
+        for side, rows in both_sides(history, spec, struct_of(spec.tracked) if value is None else value).items()
     )
     return older.join(newer, when).withColumn("is_plain", F.expr("one_old AND one_new")).drop("one_old", "one_new")
 

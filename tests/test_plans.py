@@ -7,14 +7,18 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from snaphist.analytics import moves
 from snaphist.functions.periods import add_months
 from snaphist.operators import versions
 from snaphist.operators.audit import exact_median
+from snaphist.operators.lookups import INLINE_LIMIT
 from snaphist.operators.partitioning import attach, spread, with_position
 from snaphist.plans.discovery import parsed_rows
 from snaphist.queries import deliveries, snapshots
 from snaphist.session import small_frame
-from snaphist.sources.inputs import HISTORY, SNAPSHOT_ROWS, Inputs
+from snaphist.sources.inputs import ABBREVIATIONS, HISTORY, SNAPSHOT_ROWS, Inputs
+from snaphist.storage.scratch import materialize
+from tests.companies import company, register
 from tests.shops import SHOPS, delivered, shop_inputs, version
 from tests.support import add_rows, assert_same_rows, final_plan
 
@@ -57,6 +61,45 @@ def test_a_diff_reduces_both_sides_before_its_few_shuffles(spark, tmp_path, as_i
     assert "GreaterThan(period,201912)" in plan and "EqualTo(valid_to,2100-12-31)" in plan
 
 
+def street_change(key: int | None, older: list[str | None], newer: list[str | None]) -> list[dict]:
+    ended = [company(key, end="2019-12-31", nb_calle_dom_legal=street) for street in older]
+    return ended + [company(key, start="2020-01-01", nb_calle_dom_legal=street) for street in newer]
+
+
+def test_a_move_between_two_addresses_is_stored_as_one_row_and_not_shuffled_again(spark, as_if_large, monkeypatch):
+    stored = []
+
+    def store(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(moves, "materialize", store)
+    rows = [row for key in range(50) for row in street_change(key, [f"Av. {key}"] * 2, [f"calle {key}"])]
+    rows += street_change(50, ["unchanged"], ["unchanged"])
+    inputs = register(spark, company_history=rows, address_abbreviations=[(1, "av", "avenida")])
+    found = moves.real_moves(inputs.read(HISTORY), inputs.read(ABBREVIATIONS))
+    expected = [(key, f"avenida {key}", f"calle {key}") for key in range(50)]
+    assert_same_rows(found.select("nu_cuit", "old_street", "new_street"), expected)
+    assert sum(table.count() for table in stored) == 50
+    assert "Exchange" not in final_plan(found)
+
+
+@pytest.mark.parametrize("n_unused", [0, INLINE_LIMIT])
+def test_moves_are_the_same_whether_abbreviations_are_inlined_or_joined(spark, as_if_large, n_unused):
+    rows = street_change(1, ["Av. Peña"], ["avenida pena"]) + street_change(2, ["Av. Peña"], ["Pje. Null"])
+    rows += street_change(3, ["-"], ["sol"]) + street_change(None, ["sol"], ["luna"])
+    rows += street_change(4, ["av. sol", "Av. Zonda", None], ["avenida sal", "AV SOL"])
+    rows += street_change(5, ["av. sol", "avenida sol"], ["AV SOL"])
+    rows += street_change(6, ["Gral. Paz"], ["General Paz"])
+    entries = [(1, "av", "aviador"), (2, "av", "avenida"), (3, "gral", "general"), (4, "general", "twice")]
+    entries += [(5, None, "x"), (6, "pje", None)]
+    entries += [(10 + n, f"short{n}", "unused") for n in range(n_unused)]
+    inputs = register(spark, company_history=rows, address_abbreviations=entries)
+    found = moves.real_moves(inputs.read(HISTORY), inputs.read(ABBREVIATIONS), tile_rows=1)
+    expected = [(2, "avenida pena", "pje null"), (4, "avenida zonda", "avenida sal"), (6, "general paz", "twice paz")]
+    assert_same_rows(found.select("nu_cuit", "old_street", "new_street"), expected)
+
+
 def test_only_the_columns_that_a_query_needs_are_read(spark, sample_dir, as_if_large):
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", final_plan(snapshots.presence_spells(spark, sample_dir)))
     assert re.findall(r"(\w+):", columns) == ["row_id", "period", "cuit", "razon_social", "fecha_contrato_social"]
