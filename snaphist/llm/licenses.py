Find word boundaries by table lookup in the licence scan

Symptom: license_scan took 413 CPU seconds a GB, nearly all of it in the JVM.
Evidence: Its two passes cost about the same (100 and 108 s of JVM CPU on 0.51 GB). What they share is the word pattern, a negated class of four ranges that Java tests through a chain of calls for every character.
Fix: List the same separators one by one, which Java looks up in a table. Words, places and scores are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 584 -> 211 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.62 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5186 -> 799 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.15 GB, longest task 61 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 261 -> 168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -20,7 +20,9 @@ from snaphist.functions.columns import let
 from snaphist.llm.expressions import text_or_empty, total, with_fields
 from snaphist.llm.license_templates import TEMPLATES, Template
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed one by one, since Java looks single characters up in a table but tests ranges in a chain of calls.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _TEMPLATE = "struct<name:string,label:string,words:array<string>,weights:array<double>,phrases:array<string>,slack:int>"
 _POSTINGS = "map<string,array<struct<template:int,position:int>>>"
 

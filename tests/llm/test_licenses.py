@@ -60,3 +60,12 @@ def test_own_templates_and_odd_tables(spark):
     scanned = scan_licenses(docs, [Template("w", "w", "{wtfpl}")])
     assert [len(row.licenses) for row in scanned.collect()] == [1, 1, 1]
     assert scan_licenses(documents(spark, [])).collect() == []
+
+
+def test_words_are_cut_at_the_same_characters_without_testing_ranges(spark):
+    gaps = [*map(chr, range(0x180)), "\N{LINE SEPARATOR}", "\N{KELVIN SIGN}", "\U0001f600"]
+    scanned = scan_licenses(documents(spark, [*(f"MIT{gap}License" for gap in gaps), None, ""]))
+    expected = [(2, 1) if gap.isascii() and not gap.isalnum() else (1, 0) for gap in gaps] + [(0, 0), (0, 0)]
+    assert [(row["n_words"], len(row["licenses"])) for _, row in sorted(by_id(scanned).items())] == expected
+    (separators,) = set(re.findall(r"\[\^(.*?)\]\+", scanned._jdf.queryExecution().executedPlan().toString()))
+    assert "-" not in separators
