Cut each text into words once in the licence scan

Symptom: license_scan still took 159 CPU seconds a GB.
Evidence: It read, lower-cased and cut every text twice, to weigh the templates' words and then to match them: 36 and 43 s of JVM CPU on 0.51 GB.
Fix: Reduce each text once to an outline of the template words in it, and run both steps on the stored outlines. scan_licenses does so when `keep` names the columns to carry; without it nothing is stored, as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 584 -> 211 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.62 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5186 -> 799 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.15 GB, longest task 61 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 261 -> 168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,6 +1,7 @@
 """Find licence notices through a positional index of their rarest words.
 
-A first pass weighs each word of the templates by its inverse document frequency (IDF) in the corpus.
+Each text is reduced to an outline: the words of the templates that it has, and where they stand.
+A first pass over the outlines weighs each of those words by its inverse document frequency (IDF).
 The rarest words of each template are indexed with their positions. The second pass looks a document's
 words up in that index. Where two of them put a template's start on the same word, the template's key
 phrases are verified there and its wording is scored. The index is as small as the templates, so it
@@ -17,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaphist.functions.columns import let
-from snaphist.llm.expressions import text_or_empty, total, with_fields
+from snaphist.llm.expressions import text_or_empty, total, unused_name, with_fields
 from snaphist.llm.license_templates import TEMPLATES, Template
+from snaphist.storage.scratch import materialize
 
 # Listed one by one, since Java looks single characters up in a table but tests ranges in a chain of calls.
 _SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
@@ -33,6 +35,7 @@ def scan_licenses(
     indexed_words: int = 6,
     slack: int = 4,
     min_score: float = 0.6,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """`docs` with `n_words` and all their `licenses`: (start, template, label, score), ordered by start.
 
@@ -42,37 +45,73 @@ def scan_licenses(
     Templates are written in ASCII, and the `indexed_words` rarest words of each are looked up.
 
     Every row gets its own result from its whole text, whatever its id. A null text is an empty one.
+
+    If `keep` names the only columns of `docs` that the result needs, these and the outlines are stored
+    under `spark.checkpoint.dir`, and the texts are read once instead of twice.
     """
     wordings = [_words_of(template.text) for template in templates]
+    vocabulary = sorted({word for wording in wordings for word in wording})
     # The Kelvin sign is the one character beyond ASCII whose lower case lies within it.
     lowered = F.lower(F.replace(text_or_empty(), F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}")))
     words = F.regexp_extract_all(lowered, F.lit(_WORD), 0)
-    idf = _inverse_frequencies(docs, words, sorted({word for wording in wordings for word in wording}))
+    name = unused_name(docs, "outline")
+    outlined = docs.withColumn(name, let(words, lambda words: _outline(words, vocabulary, templates)))
+    if keep is not None:
+        outlined = materialize(outlined.select(*keep, name), "license-outlines")
+    idf = _inverse_frequencies(outlined, F.col(name)["present"], vocabulary)
     postings = _postings(wordings, idf, indexed_words)
     catalogue = _constant([_describe(template, idf, slack) for template in templates], f"array<{_TEMPLATE}>")
 
-    def scan(words: Column) -> Column:
+    def licenses(words: Column) -> Column:
         candidates = let(_proposed_starts(words, postings), lambda starts: _agreed(starts, catalogue))
         scored = F.transform(candidates, lambda c: _match(words, catalogue[c["template"]], c["start"]))
-        matches = let(F.filter(scored, lambda match: match["score"] >= min_score), _without_echoes)
-        return F.struct(F.size(words).cast("long").alias("n_words"), F.sort_array(matches).alias("licenses"))
+        return F.sort_array(let(F.filter(scored, lambda match: match["score"] >= min_score), _without_echoes))
+
+    def scan(outline: Column) -> Column:
+        found = let(F.split(outline["words"], " "), licenses)
+        return F.struct(outline["n_words"].alias("n_words"), found.alias("licenses"))
 
-    return with_fields(docs, let(words, scan))
+    return with_fields(outlined, let(F.col(name), scan)).drop(name)
 
 
 def _words_of(text: str) -> list[str]:
     return re.findall(_WORD, text.lower())
 
 
+def _key_phrases(template: Template) -> list[list[str]]:
+    return [_words_of(phrase) for phrase in re.findall(r"\{(.*?)\}", template.text)]
+
+
 def _constant(value: object, data_type: str) -> Column:
     """A nested value in a form that the optimizer folds into one literal."""
     return F.parse_json(F.lit(json.dumps(value))).cast(data_type)
 
 
-def _inverse_frequencies(docs: DataFrame, words: Column, vocabulary: Sequence[str]) -> dict[str, float]:
+def _outline(words: Column, vocabulary: Sequence[str], templates: Sequence[Template]) -> Column:
+    """A text's `n_words`, which of the vocabulary are `present`, and its `words` with a dash for each other one.
+
+    A template matches only where all words of its key phrases are present. If that rules out every
+    template, `words` is left empty.
+    """
+    key_words = [[word for phrase in _key_phrases(template) for word in phrase] for template in templates]
+    required = _constant(key_words, "array<array<string>>")
+    in_place = F.transform(words, lambda word: F.when(word.isin(vocabulary), word).otherwise("-"))
+
+    def outline(present: Column) -> Column:
+        may_match = F.exists(required, lambda needed: F.forall(needed, lambda word: F.array_contains(present, word)))
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            present.alias("present"),
+            F.when(may_match, F.array_join(in_place, " ")).otherwise("").alias("words"),
+        )
+
+    return let(F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary))), outline)
+
+
+def _inverse_frequencies(docs: DataFrame, present: Column, vocabulary: Sequence[str]) -> dict[str, float]:
     """The smoothed IDF of each word. The empty word stands in every document, and so counts them."""
-    present = F.array_append(F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary))), "")
-    n_docs = defaultdict(int, docs.select(F.explode(present).alias("word")).groupBy("word").count().collect())
+    counted = F.explode(F.array_append(present, ""))
+    n_docs = defaultdict(int, docs.select(counted.alias("word")).groupBy("word").count().collect())
     return {word: 1 + math.log((1 + n_docs[""]) / (1 + n_docs[word])) for word in vocabulary}
 
 
@@ -88,7 +127,7 @@ def _postings(wordings: Sequence[list[str]], idf: Mapping[str, float], per_templ
 
 def _describe(template: Template, idf: Mapping[str, float], slack: int) -> dict:
     words = _words_of(template.text)
-    phrases = [_words_of(phrase) for phrase in re.findall(r"\{(.*?)\}", template.text)]
+    phrases = _key_phrases(template)
     return {
         "name": template.name,
         "label": template.label,

@@ -47,7 +47,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
 
     named = F.filter("licenses", lambda match: match["template"].isin([phrase.name for phrase in NAME_PHRASES]))
-    return scan_licenses(read_table(spark, data_dir)).select(
+    return scan_licenses(read_table(spark, data_dir), keep=["doc_id"]).select(
         "doc_id",
         "n_words",
         F.size(named).cast("long").alias("n_base"),

@@ -2,9 +2,11 @@ import random
 import re
 import string
 
-from snaphist.llm.license_templates import NOTICES, STATEMENTS, TAGS, Template
+from snaphist.llm import queries
+from snaphist.llm.license_templates import NOTICES, STATEMENTS, TAGS, TEMPLATES, Template
 from snaphist.llm.licenses import scan_licenses
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, rows_of, runs_python
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, rows_of, runs_python
+from tests.support import assert_same_rows
 
 PHRASES = {"mit name": "mit license", "apache name": "apache license", "gpl name": "general public license"}
 
@@ -69,3 +71,23 @@ def test_words_are_cut_at_the_same_characters_without_testing_ranges(spark):
     assert [(row["n_words"], len(row["licenses"])) for _, row in sorted(by_id(scanned).items())] == expected
     (separators,) = set(re.findall(r"\[\^(.*?)\]\+", scanned._jdf.queryExecution().executedPlan().toString()))
     assert "-" not in separators
+
+
+def test_the_query_scans_stored_outlines_instead_of_reading_the_texts_again(spark, sample_dir):
+    read = queries.license_scan(spark, sample_dir).inputFiles()
+    assert read and all("license-outlines" in path for path in read)
+
+
+def test_stored_outlines_give_the_same_licences(spark):
+    dice = random.Random(5)
+    notices = [f"{prose(dice, 9)} {edited(dice, template.text, 2)} {prose(dice, 9)}" for template in TEMPLATES * 4]
+    docs = documents(spark, [*ODD_TEXTS, *notices], "outline")
+    assert by_id(scan_licenses(docs, keep=["doc_id", "outline"])) == by_id(scan_licenses(docs).drop("text"))
+
+
+def test_stored_outlines_keep_odd_rows_and_templates_without_key_phrases(spark):
+    rows = [(None, "do what you want"), (1, "so do as you want"), (1, "so do as you want"), (1, None), (2, "")]
+    scanned = scan_licenses(rows_of(spark, rows), [Template("w", "w", "do what you want")], keep=["doc_id"])
+    expected = [(None, 4, 0), (1, 5, 1), (1, 5, 1), (1, 0, None), (2, 0, None)]
+    assert_same_rows(scanned.selectExpr("doc_id", "n_words", "explode_outer(licenses.start)"), expected)
+    assert scan_licenses(documents(spark, []), keep=["doc_id"]).collect() == []
