Shuffle a digest of each record in duplicate_keys

Symptom: duplicate_keys wrote and read 220 MB of shuffle for 0.06 GB of input.
Evidence: 203 MB came from grouping by all 21 cleaned values. Few rows are copies, so 1,084,028 of 1,156,549 rows travelled at full width, only to be counted.
Fix: Group by period, key and 128 bits of a SHA-256 of the values, encoded so that nulls, empty texts and their places stay apart. A frequent key is still shared among all tasks, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 586 -> 471 s, shuffle 2.24 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 42 -> 33 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 2192 -> 1982 s, shuffle 13.49 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.41 GB, longest task 55 -> 53 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 601 -> 558 s, shuffle 2.22 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 48 -> 42 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -27,6 +27,16 @@ def struct_of(names: Iterable[str]) -> Column:
     return F.expr(f"struct({', '.join(map(quoted, names))})")
 
 
+def digest_of(names: Iterable[str]) -> Column:
+    """16 bytes that stand for the named texts, numbers and dates where only their equality matters.
+
+    They are half the SHA-256 of the values as a JSON array, which keeps each value's place and tells null
+    from any text. The chance that two of a billion different rows share a digest is below 1e-20.
+    """
+    values = ", ".join(f"string({quoted(name)})" for name in names)
+    return F.expr(f"unhex(left(sha2(to_json(array({values})), 256), 32))")
+
+
 def literal_map(entries: Mapping[str, object], value_type: str) -> Column:
     """A constant map with text keys, handed to the JVM in a single call."""
     return F.from_json(F.lit(json.dumps(dict(entries))), f"map<string,{value_type}>")

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaphist.functions.columns import quoted
+from snaphist.functions.columns import digest_of, quoted
 from snaphist.functions.dates import parse_date_prefix, utc_date
 from snaphist.functions.numbers import valid_tax_id
 from snaphist.functions.periods import period_end, period_of, period_start, shift_period
@@ -123,10 +123,15 @@ def _loss(field: Field, rules: Rules) -> Column:
 
 
 def duplicate_keys(cleaned: DataFrame, spec: SnapshotSpec, row_id: str) -> DataFrame:
-    """Keys with several valid rows in a period. One variant means harmless copies, more a conflict."""
+    """Keys with several valid rows in a period. One variant means harmless copies, more a conflict.
+
+    Variants are only counted, so a digest of the values is shuffled in their place. Grouping by it first
+    shares a frequent key out among all tasks.
+    """
     variants = (
         filter_valid(cleaned)
-        .groupBy("period", *(field.cleaned for field in spec.fields))
+        .withColumn("_variant", digest_of(field.cleaned for field in spec.fields))
+        .groupBy("period", spec.key_field.cleaned, "_variant")
         .agg(F.count("*").alias("n"), F.min(row_id).alias("first"), F.max(row_id).alias("last"))
     )
     per_key = variants.groupBy("period", F.col(spec.key_field.cleaned).alias(spec.key)).agg(

@@ -105,6 +105,13 @@ def test_only_the_columns_that_a_query_needs_are_read(spark, sample_dir, as_if_l
     assert re.findall(r"(\w+):", columns) == ["row_id", "period", "cuit", "razon_social", "fecha_contrato_social"]
 
 
+def test_repeated_keys_are_found_without_shuffling_or_broadcasting_their_values(spark, sample_dir, as_if_large):
+    plan = final_plan(snapshots.duplicate_keys(spark, sample_dir))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\), ENSURE_REQUIREMENTS", plan)
+    assert [re.findall(r"(\w+)#", keys) for keys in shuffles] == [["period", "cuit"], ["period", "cuit", "_variant"]]
+    assert "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("query", [snapshots.clean_snapshot, deliveries.read_snapshot_files, deliveries.select_archive])
 def test_parsing_and_cleaning_stay_in_the_jvm(spark, sample_dir, query):
     assert not re.search("EvalPython|InArrow|InPandas", final_plan(query(spark, sample_dir)))

@@ -34,6 +34,20 @@ def test_duplicate_keys(spark):
     assert_same_rows(snapshots.duplicate_keys(spark, register(spark, snapshot_rows=rows)), expected)
 
 
+def test_variants_stay_apart_however_alike_their_values_read(spark):
+    # Made up so that the values would run together if they were simply joined.
+    places = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", "null"), (None, None), ("ab", "c"), ("a", "bc")]
+    places += [("a,b", "c"), ("a", "b,c"), ('a","b', "c"), ("a", 'b","c'), ("a\x00", "c"), ("a\\u0000", "c")]
+    rows = [
+        row(number, 202110, A, dom_fiscal_provincia=province, dom_fiscal_localidad=locality)
+        for number, (province, locality) in enumerate(places)
+    ]
+    rows += [row(20, 202110, None), row(21, 202110, B, None), row(22, 202110, C)]
+    found = snapshots.duplicate_keys(spark, register(spark, snapshot_rows=rows * 2))
+    assert_same_rows(found, [(202110, A, 28, 14, 0, 13), (202110, C, 2, 1, 22, 22)])
+    assert_same_rows(snapshots.duplicate_keys(spark, register(spark, snapshot_rows=[])), [])
+
+
 def test_cleaning_losses(spark):
     rows = [
         row(1, 202110, "30x", dom_fiscal_numero="S/N", fecha_actualizacion="2021-10-31"),
