Compare small blocks of names without cutting them into buckets

Symptom: similar_company_names wrote and read 165 MB of shuffle for 13 MB of input.
Evidence: Every name went to a dozen segment buckets, however few names its date had. 138,281 names became 1,653,936 rows, and counting and joining those took 131 MB.
Fix: Shuffle the texts of a small block once and compare them there, testing length and shared segments before the distance. Crowded blocks are still divided by segment. standardize_addresses and resolve_company_entities use the same search; their cost was not measured.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 513 -> 373 s, shuffle 1.86 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.67 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 244 -> 104 MB; at 6 GB of input CPU 1434 -> 1073 s, shuffle 11.10 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 4.00 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 872 -> 344 MB; with hot keys, at 1 GB of input CPU 447 -> 371 s, shuffle 1.86 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.67 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 244 -> 104 MB.

@@ -7,10 +7,14 @@ inside buckets that share a segment.
 Company names share long parts, such as "transportes" or "s.r.l.", which makes some buckets large.
 These are never compared. The shared segment is cut out instead, and what remains, which is within
 k edits too, is bucketed again, until every bucket is small.
+
+For two edits, a text is shuffled to a dozen buckets. A block that has few texts of each length is
+small as it stands, so its texts are shuffled once and compared there.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +26,9 @@ from snaphist.storage.scratch import materialize
 # A bucket that would take more comparisons than this is divided further.
 BUCKET_PAIRS = 20_000
 
+# However much their lengths differ, no more texts than this are compared as one block.
+_MOST_BLOCK_TEXTS = 5_000
+
 
 def similar_pairs(
     rows: DataFrame, block: Sequence[str], column: str, max_edits: int, bucket_pairs: int = BUCKET_PAIRS
@@ -31,7 +38,54 @@ def similar_pairs(
     The result has the block columns, `text_a` lower than `text_b`, and their edit `distance`.
     `rows` is read several times, so it should be cheap or stored.
     """
-    entries = _enter(rows, block, column, max_edits)
+    texts = rows.dropna(subset=[column]).select(F.struct(*block).alias("block"), F.col(column).alias("text"))
+    texts = texts.withColumn("bucket", F.xxhash64("block"))
+    crowded = materialize(_crowded_blocks(texts, bucket_pairs), "crowded-blocks")
+    if crowded.isEmpty():
+        candidates = _compare_by_block(texts, max_edits)
+    else:
+        few, many = (attach(texts, crowded, ["bucket"], how).drop("bucket") for how in ("left_anti", "left_semi"))
+        candidates = _compare_by_block(few, max_edits).unionByName(_compare_by_segment(many, max_edits, bucket_pairs))
+    pairs = candidates.distinct()
+    distance = evaluated_once(F.levenshtein("text_a", "text_b", max_edits))
+    return pairs.select("block.*", "text_a", "text_b", distance.alias("distance")).where("distance >= 0")
+
+
+def _crowded_blocks(texts: DataFrame, bucket_pairs: int) -> DataFrame:
+    """The blocks that have too many texts, of one length or in all, to be compared whole. Repeats count."""
+    by_length = texts.groupBy("bucket", F.length("text")).count()
+    sizes = by_length.groupBy("bucket").agg(F.expr("pow(max(count), 2) AS pairs"), F.expr("sum(count) AS n"))
+    return sizes.where((F.col("pairs") > bucket_pairs) | (F.col("n") > _MOST_BLOCK_TEXTS)).select("bucket")
+
+
+def _compare_by_block(texts: DataFrame, max_edits: int) -> DataFrame:
+    """The close pairs in each block. Only texts of like length that share a segment have their distance measured.
+
+    Both sides of the join read the same shuffle, and the hint keeps either from being broadcast. The join has
+    much work for its bytes, so the number of tasks is stated, or Spark would merge them into a few.
+    """
+    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.xxhash64("block")
+    sized = texts.repartition(n_tasks, bucket, "block").withColumns({"bucket": bucket, "n": F.length("text")})
+    cuts = [f"int(n * {cut} DIV {max_edits + 1})" for cut in range(max_edits + 2)]
+    segments = {
+        f"segment_{number}": F.expr(f"substring(text, {start} + 1, {stop} - {start})")
+        for number, (start, stop) in enumerate(pairwise(cuts))
+    }
+    others = sized.selectExpr("bucket", "block", "text AS other", "n AS other_n")
+    intact = " OR ".join(f"contains(other, {segment})" for segment in segments)
+    # One condition with the cheap tests first: Spark may apply separate filters in another order.
+    is_close = (
+        f"abs(n - other_n) <= {max_edits} AND text < other AND ({intact}) "
+        f"AND levenshtein(text, other, {max_edits}) >= 0"
+    )
+    close = sized.withColumns(segments).join(others.hint("merge"), ["bucket", "block"]).where(is_close)
+    return close.selectExpr("block", "text AS text_a", "other AS text_b")
+
+
+def _compare_by_segment(texts: DataFrame, max_edits: int, bucket_pairs: int) -> DataFrame:
+    """Pairs that include all close ones, from buckets that are divided until none is crowded."""
+    entries = _enter(texts, max_edits)
     candidates = []
     while True:
         entries = _bucket_by_segment(entries, max_edits)
@@ -42,14 +96,11 @@ def similar_pairs(
         candidates.append(_compare(attach(entries, crowded, ["bucket"], "left_anti"), max_edits))
         remaining = materialize(attach(entries, crowded, ["bucket"], "left_semi").distinct(), "crowded-texts")
         entries = _strip_shared_ends(remaining)
-    pairs = reduce(DataFrame.unionByName, candidates).distinct()
-    distance = evaluated_once(F.levenshtein("text_a", "text_b", max_edits))
-    return pairs.select("block.*", "text_a", "text_b", distance.alias("distance")).where("distance >= 0")
+    return reduce(DataFrame.unionByName, candidates)
 
 
-def _enter(rows: DataFrame, block: Sequence[str], column: str, max_edits: int) -> DataFrame:
+def _enter(texts: DataFrame, max_edits: int) -> DataFrame:
     """Put each text in the bucket of its own length, and of each shorter one that it has a `surplus` over."""
-    texts = rows.dropna(subset=[column]).select(F.struct(*block).alias("block"), F.col(column).alias("text"))
     surplus = F.explode(F.lit(list(range(max_edits + 1))))
     entries = spread(texts.distinct(), "text").withColumn("surplus", surplus)
     return entries.where("length(text) >= surplus").selectExpr(

@@ -1,16 +1,20 @@
 """The iterative operators, on hubs, chains and crowded buckets."""
 
 import random
+import re
 from collections import defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
+from unittest.mock import Mock
 
 import pytest
 
+from snaphist.operators import similarity
 from snaphist.operators.graphs import connected_components, hops_from, linked_groups
 from snaphist.operators.similarity import BUCKET_PAIRS, similar_pairs
 from snaphist.session import small_frame
+from snaphist.storage.scratch import materialize
 from tests import plain
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 
 def random_memberships(chain_length: int) -> set[tuple[int, str]]:
@@ -60,3 +64,35 @@ def test_similar_pairs_misses_nothing(spark, max_edits, bucket_pairs):
     ]
     rows = small_frame(spark, [*texts, *texts, (0, None)], "day int, name string")
     assert_same_rows(similar_pairs(rows, ["day"], "name", max_edits, bucket_pairs), expected)
+
+
+def test_texts_of_small_blocks_are_shuffled_once_and_not_broadcast(spark):
+    rows = materialize(spark.range(300).selectExpr("id % 30 AS day", "concat('name ', id) AS name"), "names")
+    plan = final_plan(similar_pairs(rows, ["day"], "name", 2))
+    of_texts = [keys for keys in re.findall(r"- Exchange (.*)", plan) if "text_a" not in keys]
+    assert len(of_texts) == 1 and "Broadcast" not in plan
+    assert re.search(r"SortMergeJoin .*abs\(.*Contains\(.*levenshtein\(", plan)
+
+
+@pytest.mark.parametrize("n_numbered", [0, 200])
+def test_similar_pairs_of_odd_rows_in_small_and_crowded_blocks(spark, n_numbered):
+    texts = [(day, name) for day in (None, 1, 2) for name in ("", " ", "ab", "abcd", "\U0001f3edb")]
+    texts += [(2, f"lote {number:03d}") for number in range(n_numbered)]
+    expected = [
+        (day, a, b, distance)
+        for (day, a), (other_day, b) in permutations(texts, 2)
+        if day == other_day and a < b and (distance := plain.edit_distance(a, b, 2)) <= 2
+    ]
+    rows = small_frame(spark, [*texts, *texts, (1, None), (2, None), (None, None)], "day int, name string")
+    assert_same_rows(similar_pairs(rows, ["day"], "name", 2), expected)
+    assert_same_rows(similar_pairs(rows.limit(0), ["day"], "name", 2), [])
+
+
+@pytest.mark.parametrize(("n_texts", "n_lengths"), [(200, 1), (6_000, 60)])
+def test_a_crowded_block_is_never_compared_whole(spark, monkeypatch, n_texts, n_lengths):
+    compare = Mock(wraps=similarity._compare_by_block)
+    monkeypatch.setattr(similarity, "_compare_by_block", compare)
+    name = f"left(sha2(string(id), 512), 20 + id % {n_lengths}) AS name"
+    rows = spark.range(n_texts).selectExpr("id < 3 AS small", name)
+    assert similar_pairs(rows, ["small"], "name", 2).count() == 0
+    assert compare.call_args.args[0].count() == 3
