Drop repeated rows only for companies that have a similar name

Symptom: similar_company_names still wrote 26 MB of shuffle and read 31 MB for 13 MB of input.
Evidence: The name search accounts for about 6 MB. Most of the rest came from de-duplicating all current companies three times: to find shared names, and again for each side of the pairs.
Fix: Find shared names in one aggregation, and de-duplicate once, after keeping only the companies whose name is in a pair. No broadcast is forced, so that join shuffles when the pairs are many.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 513 -> 373 s, shuffle 1.86 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.67 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 244 -> 104 MB; at 6 GB of input CPU 1434 -> 1073 s, shuffle 11.10 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 4.00 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 872 -> 344 MB; with hot keys, at 1 GB of input CPU 447 -> 371 s, shuffle 1.86 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.67 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 244 -> 104 MB.

@@ -81,11 +81,12 @@ def similar_company_names(
     named = history.where(is_open(REGISTRY) & (F.col("nb_razon_social") != "")).selectExpr(
         "fh_contrato_social AS day", "nb_razon_social AS name", "nu_cuit AS cuit"
     )
-    companies = named.distinct()
     near = similar_pairs(named, ["day"], "name", max_edits, bucket_pairs)
-    shared = companies.groupBy("day", "name").count().where("count > 1")
+    shared = named.groupBy("day", "name").agg(F.expr("min(cuit) < max(cuit) AS several_keys")).where("several_keys")
     names = near.unionByName(shared.selectExpr("day", "name AS text_a", "name AS text_b", "0 AS distance"))
     names = materialize(names, "similar-names")
+    paired = names.selectExpr("day", "explode(array(text_a, text_b)) AS name").distinct()
+    companies = materialize(attach(named, paired, ["day", "name"], "left_semi").distinct(), "paired-companies")
     first, second = (
         materialize(attach(companies.toDF("day", text, side), names, ["day", text], "inner"), "namesakes")
         for text, side in (("text_a", "first"), ("text_b", "second"))

@@ -7,7 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from snaphist.analytics import moves
+from snaphist.analytics import identity, moves
 from snaphist.functions.periods import add_months
 from snaphist.operators import versions
 from snaphist.operators.audit import exact_median
@@ -112,6 +112,22 @@ def test_repeated_keys_are_found_without_shuffling_or_broadcasting_their_values(
     assert "Broadcast" not in plan
 
 
+def test_only_companies_with_a_similar_name_are_joined_to_the_pairs(spark, as_if_large, monkeypatch):
+    joined = []
+
+    def join(rows, details, keys, how):
+        joined.append((how, rows.count()))
+        return attach(rows, details, keys, how)
+
+    monkeypatch.setattr(identity, "attach", join)
+    names = [(1, "alfa"), (2, "alfa"), (3, "alfas"), (None, "alfa"), (4, "omicron"), (None, "omicron")]
+    names += [(5, ""), (6, ""), (7, None), (8, None), (9, "epsilon srl")]
+    rows = [company(*named) for named in names] + [company(key, fh_contrato_social=None) for key in (10, 11)]
+    found = identity.similar_company_names(register(spark, company_history=rows * 2).read(HISTORY))
+    assert_same_rows(found, [(1, 2, 0), (1, 3, 1), (2, 3, 1)])
+    assert [n_rows for how, n_rows in joined if how == "inner"] == [4, 4]
+
+
 @pytest.mark.parametrize("query", [snapshots.clean_snapshot, deliveries.read_snapshot_files, deliveries.select_archive])
 def test_parsing_and_cleaning_stay_in_the_jvm(spark, sample_dir, query):
     assert not re.search("EvalPython|InArrow|InPandas", final_plan(query(spark, sample_dir)))
